@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The feed's tyre compounds, trimmed and upper-cased, and what it writes when it does not know one.
 DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
@@ -22,6 +23,16 @@ def lower_case_names(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def with_declared_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` first, null where ``rows`` lack them, and then any others."""
+    found = rows.columns
+    declared = [
+        quoted(field.name) if field.name in found else f"NULL::{field.dataType.simpleString()} AS {quoted(field.name)}"
+        for field in schema
+    ]
+    return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in schema.names))
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark ranks NaN above every number and lets it spoil sums and means."""
     floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cleaning import lower_case_names, nan_to_null
 from pitwall.operators.deliveries import newer_than_stored, newest_deliveries, rows_of, supersedes_stored
 from pitwall.operators.event_details import result_details
-from pitwall.schemas import SESSION
+from pitwall.schemas import DELIVERY, SESSION, SOURCE_ID
 from pitwall.sources.lake import BRONZE, RESULTS, Lake
 from pitwall.sources.scratch import Scratch
 from pitwall.sources.table import Table
@@ -43,13 +43,26 @@ def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None
 
     With ``details``, only the sessions listed there are taken, and they gain its columns. The
     table changes last: if the block fails, the next run finds the same work still to do.
+
+    A stream may meet one delivery in several files, batches apart. Where both the stored and the
+    delivered rows know their source, an equal delivery is therefore taken too, and the stored rows
+    from other files stay with it. A file that comes again only replaces its own rows.
     """
     offers = newest_deliveries(delivered)
     if details is not None:
         offers = offers.join(details, SESSION)
+    stored = rivals = table.read_around(delivered)
+    in_parts = SOURCE_ID in delivered.columns and SOURCE_ID in stored.columns
+    if in_parts:
+        rivals = stored.withColumn("delivery", F.col("delivery") - F.col(SOURCE_ID).isNotNull().cast("bigint"))
+
     with Scratch(table.spark, "merge") as scratch:
-        accepted = scratch.pin(newer_than_stored(offers, table.read_around(delivered)))
-        merge = Merge(accepted.select(*SESSION), rows_of(delivered, accepted), table)
+        accepted = scratch.pin(newer_than_stored(offers, rivals))
+        added = rows_of(delivered, accepted)
+        if in_parts:
+            other_files = stored.join(delivered.select(SOURCE_ID).distinct(), SOURCE_ID, "left_anti")
+            added = added.unionByName(other_files.join(accepted, DELIVERY, "left_semi"), allowMissingColumns=True)
+        merge = Merge(accepted.select(*SESSION), added, table)
         yield merge
         table.replace(merge.sessions, merge.added)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall import schemas
-from pitwall.functions.cleaning import nan_to_null
+from pitwall.functions.cleaning import nan_to_null, with_declared_columns
 from pitwall.functions.file_names import (
     LAPS_FOLDER,
     RESULTS_FOLDER,
@@ -56,7 +56,8 @@ def load_result_files(lake: Lake, writes: DataFrame) -> DataFrame:
 
     Unreadable and wrongly named files go to the report ``rejected_driver_results_files``.
     """
-    return _load(lake, writes, RESULTS_FOLDER, RESULTS, struct(schemas.BRONZE_RESULTS, teamcolor=STRING))
+    declared = struct(schemas.BRONZE_RESULTS, teamcolor=STRING)
+    return with_declared_columns(_load(lake, writes, RESULTS_FOLDER, RESULTS, declared), declared)
 
 
 def load_lap_files(lake: Lake, writes: DataFrame) -> DataFrame:

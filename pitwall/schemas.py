@@ -25,6 +25,9 @@ SESSION_DRIVER = [*SESSION, "driverid"]
 LAP = [*SESSION_DRIVER, "lapnumber"]
 FILE = ["series_id", "folder", "file_name"]
 
+# Streamed rows carry this column, a hash of the landed file that they came from.
+SOURCE_ID = "source_id"
+
 RACE = "R"
 SPRINT = "S"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall import schemas
@@ -35,11 +36,11 @@ class Inputs:
         ``extras`` declares further feed columns to carry through to bronze. An unreadable file fails
         the job, unless ``tolerant`` is set: then it gives no rows.
         """
-        return self._read("raw_results", schemas.struct(schemas.LANDED_RESULTS, extras or []), tolerant)
+        return self._read_landed("raw_results", schemas.struct(schemas.LANDED_RESULTS, extras or []), tolerant)
 
     def landed_laps(self, extras: StructType | None = None, tolerant: bool = False) -> DataFrame:
         """Every delivery of every session's laps."""
-        return self._read("raw_laps", schemas.struct(schemas.LANDED_LAPS, extras or []), tolerant)
+        return self._read_landed("raw_laps", schemas.struct(schemas.LANDED_LAPS, extras or []), tolerant)
 
     def unchecked_results(self) -> DataFrame:
         """Landed results with whatever columns and types the files declare, for validation."""
@@ -64,6 +65,10 @@ class Inputs:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _read_landed(self, name: str, schema: StructType, tolerant: bool) -> DataFrame:
+        rows = self._read(name, schema, tolerant)
+        return rows.withColumn(schemas.SOURCE_ID, F.xxhash64("_metadata.file_path")) if self.streaming else rows
+
     def _read(self, name: str, schema: StructType, tolerant: bool = False) -> DataFrame:
         reader = self.spark.readStream if self.streaming else self.spark.read
         reader = reader.schema(schema).option("ignoreCorruptFiles", tolerant)

@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitwall.functions.cleaning import lower_case_names, quoted
+from pitwall.functions.cleaning import lower_case_names, with_declared_columns
 from pitwall.operators.joins import with_keys, without_keys
 from pitwall.sources import filesystem
 from pitwall.sources.journal import Journal
 
+# Partitions are named by their folders, relative to the table's own. An unpartitioned table has one.
+_WHOLE = [""]
+_BUCKET = re.compile(r"bucket_of_(\d+)")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -53,7 +57,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, under lower-case names. A table that was never written is empty."""
-        return self._scan(self.path, [""] if self.exists() else [])
+        return self._scan(self.path, _WHOLE if self.exists() else [])
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of just the partitions that ``keys`` fall into. No other folder is even listed."""
@@ -130,18 +134,12 @@ class Table:
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
         schema = self.layout.schema
-        if partitions:
-            reader = self.spark.read if partitions == [""] else self.spark.read.option("basePath", root)
-            reader = reader.option("mergeSchema", True) if self.layout.keeps_extras else reader.schema(schema)
-            rows = lower_case_names(reader.parquet(*(f"{root}/{name}" for name in partitions)))
-        else:
-            rows = self.spark.range(0).limit(0).select()
-        found = [name for name in rows.columns if not re.fullmatch(r"bucket_of_\d+", name)]
-        declared = [
-            field.name if field.name in found else f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}"
-            for field in schema
-        ]
-        return rows.selectExpr(*declared, *(quoted(name) for name in found if name not in schema.names))
+        if not partitions:
+            return with_declared_columns(self.spark.range(0).limit(0).select(), schema)
+        reader = self.spark.read if partitions == _WHOLE else self.spark.read.option("basePath", root)
+        reader = reader.option("mergeSchema", True) if self.layout.keeps_extras else reader.schema(schema)
+        rows = lower_case_names(reader.parquet(*(f"{root}/{name}" for name in partitions)))
+        return with_declared_columns(rows.drop(*filter(_BUCKET.match, rows.columns)), schema)
 
     @cached_property
     def _partitioning(self) -> dict[str, Column]:
@@ -157,14 +155,14 @@ class Table:
         """The folder names record the bucket count, so a table keeps the one it was created with."""
         for partition in filesystem.entries(self.spark, self.path):
             for name in filesystem.entries(self.spark, f"{self.path}/{partition}"):
-                bucket = re.fullmatch(r"bucket_of_(\d+)=\d+", name)
+                bucket = _BUCKET.match(name)
                 return int(bucket[1]) if bucket else 1
         return self._buckets_if_new
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in: at most seasons x buckets short names."""
         if not self._partitioning:
-            return [""]
+            return _WHOLE
         values = rows.select(*self._partitioning.values()).distinct().collect()
         return ["/".join(f"{name}={value}" for name, value in zip(self._partitioning, row)) for row in values]
 
@@ -172,7 +170,7 @@ class Table:
         """The partition folders under ``root``, looking only ``within`` some top-level ones if given."""
         names = filesystem.entries(self.spark, root)
         if not self._partitioning:
-            return [""] if names else []
+            return _WHOLE if names else []
         if not all(name.startswith(f"{self.layout.partition_by}=") for name in names):
             raise ValueError(f"{root} is not partitioned by {self.layout.partition_by}; import it first")
         names = names if within is None else sorted(set(names) & set(within))

@@ -13,7 +13,7 @@ from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.season_walk import Selection
 from pitwall.plans.careers import update_careers
 from pitwall.plans.merge import merge_sessions
-from pitwall.schemas import DELIVERY, LAP_DETAILS
+from pitwall.schemas import DELIVERY, LAP_DETAILS, SOURCE_ID
 from pitwall.sources.lake import BRONZE, CAREERS, LAPS, RESULTS, SILVER, Lake
 from pitwall.streaming.batches import drain
 
@@ -50,4 +50,4 @@ def laps_manifest(laps: DataFrame) -> DataFrame:
 
 def _ingest(lake: Lake, name: str, landed: DataFrame, details: DataFrame) -> DataFrame:
     drain(lake, name, landed, lambda current, batch: merge_sessions(current.table(BRONZE, name), batch, details))
-    return lake.read(BRONZE, name)
+    return lake.read(BRONZE, name).drop(SOURCE_ID)
