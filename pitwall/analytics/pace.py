@@ -10,6 +10,7 @@ from pitwall.operators.deliveries import current_laps, only_newest
 from pitwall.operators.event_details import venues
 from pitwall.operators.percentiles import exact_percentiles
 from pitwall.schemas import DELIVERY, RACE, SESSION, SESSION_DRIVER, WEEKEND
+from pitwall.sources.scratch import pinned
 
 _RECORD_ORDER = ["lap_start", "lap_time_ms", *WEEKEND, "driverid", "lapnumber"]
 _VENUE_SALTS = 1024
@@ -67,6 +68,7 @@ def team_percentiles(landed_laps: DataFrame) -> DataFrame:
         .withColumn("ratio", F.col("clean_ms") / F.median("clean_ms").over(Window.partitionBy(*SESSION)))
         .where("teamid IS NOT NULL")
     )
+    ratios = pinned(ratios.select(*SESSION, "teamid", "ratio"), "lap-ratios")
     sizes = (
         ratios.groupBy("teamid", *SESSION)
         .count()

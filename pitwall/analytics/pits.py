@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pitwall.functions.cleaning import known_compound
 from pitwall.functions.laps import clean_time, pitted
 from pitwall.operators.deliveries import current_laps
+from pitwall.operators.joins import look_up
 from pitwall.operators.percentiles import exact_percentiles
 from pitwall.schemas import LAP, SESSION, SESSION_DRIVER
+from pitwall.sources.scratch import pinned
 
 
 def with_filled_stints(laps: DataFrame) -> DataFrame:
@@ -54,9 +56,10 @@ def stops(landed_laps: DataFrame) -> DataFrame:
             out_lap["compound"].alias("compound_after"),
         )
     )
+    made = pinned(made, "pit-stops")
     team = ["teamid", "season"]
     usual = exact_percentiles(made.where("teamid IS NOT NULL"), team, "lane_ms", {"team_median_ms": 0.5})
-    return made.join(usual, team, "left").select(*made.columns, "team_median_ms")
+    return look_up(made, usual, team, "left").select(*made.columns, "team_median_ms")
 
 
 def undercuts(landed_laps: DataFrame, within_laps: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.careers import first_cars
 from pitwall.operators.components import connected_components
+from pitwall.operators.joins import look_up
 from pitwall.schemas import SESSION, WEEKEND
 from pitwall.sources.scratch import Scratch
 
@@ -68,4 +69,4 @@ def networks(results: DataFrame) -> DataFrame:
         .groupBy("driverid")
         .agg((F.count_distinct("mate") - 1).alias("teammates"))
     )
-    return members.join(sizes, "network").join(teammates, "driverid")
+    return look_up(members, sizes, "network").join(teammates, "driverid")

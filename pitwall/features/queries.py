@@ -27,8 +27,7 @@ def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 statistics of every active driver over the 365 days up to each session day."""
     results = Inputs(spark, data_dir).results()
-    days = calendar.snapshot_days(results)
-    return snapshots.point_in_time_snapshots(results, days, window_days=365).drop("year_ref")
+    return snapshots.trailing_snapshots(results, calendar.snapshot_days(results)).drop("year_ref")
 
 
 def recent_form_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.features.careers import statistics_by, tallies_by
 from pitwall.functions.clock import day_of
 from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
+from pitwall.schemas import BIGINT
 
 
-def stamped_careers(results: DataFrame, date_ref: date) -> DataFrame:
+def stamped_careers(results: DataFrame, date_ref: date | Column) -> DataFrame:
     """One lifetime snapshot, sorted by driver. ``date_ref`` is a label and filters nothing."""
     return statistics_by(results, "driverid").select(F.lit(date_ref).alias("date_ref"), "*").orderBy("driverid")
 
@@ -29,72 +30,99 @@ def lifetime_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     always = F.lit(None).cast("date")
     careers = statistics_by(results, "driverid").withColumns({"valid_from": always, "valid_until": always})
-    return _on_calendar(careers, calendar)
+    return _on_days(_arranged(_in_years(careers, calendar)), calendar)
 
 
-def point_in_time_snapshots(results: DataFrame, calendar: DataFrame, window_days: int | None = None) -> DataFrame:
-    """Every driver's statistics as they stood at the end of each day of ``calendar``.
+def point_in_time_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every driver's statistics as they stood at the end of each day of ``calendar``, from their debut on."""
+    return _on_days(_arranged(_in_years(_states_to_date(results, "driverid"), calendar)), calendar)
 
-    With ``window_days`` only that many days count, the snapshot's own included. A driver without
-    rows that count has no snapshot.
-    """
-    return _on_calendar(running_statistics(results, "driverid", window_days), calendar)
+
+def trailing_snapshots(results: DataFrame, calendar: DataFrame, days: int = 365) -> DataFrame:
+    """Every driver's statistics over the ``days`` that end with each day of ``calendar``, if they have any."""
+    return _on_days(_in_years(_trailing_states(results, "driverid", days), calendar), calendar)
 
 
 def team_snapshots(results: DataFrame) -> DataFrame:
     """Every team's statistics to date, on each day on which it had a car in a session."""
-    states = running_statistics(results.where("teamid IS NOT NULL"), "teamid")
+    states = _states_to_date(results.where("teamid IS NOT NULL"), "teamid")
     day = F.col("valid_from")
     return states.select(day.alias("date_ref"), "teamid", *STATISTIC_COLUMNS.names, F.year(day).alias("year_ref"))
 
 
-def running_statistics(results: DataFrame, entity: str, window_days: int | None = None) -> DataFrame:
-    """The states of each ``entity``, from ``valid_from`` to the day before ``valid_until``, if any.
+def _daily_tallies(results: DataFrame, entity: str) -> DataFrame:
+    """After this, even a team or driver with a third of the table has about one row per calendar day."""
+    return tallies_by(results.where("date IS NOT NULL"), entity, day_of("date").alias("day"))
+
+
+def _states_to_date(results: DataFrame, entity: str) -> DataFrame:
+    so_far = _frame(entity, "UNBOUNDED")
+    totals = [f"sum({name}) {so_far} AS {name}" for name in TALLY_COLUMNS.names]
+    return _states(_daily_tallies(results, entity), entity, totals, f"collect_set(year) {so_far}")
+
 
-    Rows are tallied per day before the window, which therefore holds about one row per calendar
-    day even for a team or driver with a third of the table. Undated rows never count.
+def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
+    """A state also changes when a tally expires, so each tally comes again on that day, with sign -1.
+
+    Counts are cheap running sums of the signed tallies. Taking floating-point numbers back out of a
+    sum leaves a residue, so those few are added up afresh over the sliding frame.
     """
-    changes = tallies_by(results.where("date IS NOT NULL"), entity, day_of("date").alias("day"))
-    if window_days:
-        changes = _with_expiries(changes, entity, window_days)
-    timeline = f"PARTITION BY {entity} ORDER BY day"
-    counted = f"({timeline} RANGE {window_days - 1 if window_days else 'UNBOUNDED'} PRECEDING)"
+    changes = (
+        _daily_tallies(results, entity)
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("day", F.expr(f"if(sign = 1, day, date_add(day, {days}))"))
+    )
+    so_far, recent = _frame(entity, "UNBOUNDED"), _frame(entity, days - 1)
+    totals = [
+        f"sum(sign * {tally.name}) {so_far} AS {tally.name}"
+        if tally.dataType == BIGINT
+        else f"sum(if(sign = 1, {tally.name}, NULL)) {recent} AS {tally.name}"
+        for tally in TALLY_COLUMNS
+    ]
+    return _states(changes, entity, totals, f"collect_set(if(sign = 1, year, NULL)) {recent}")
+
+
+def _frame(entity: str, days_back: int | str) -> str:
+    return f"OVER (PARTITION BY {entity} ORDER BY day RANGE {days_back} PRECEDING)"
+
+
+def _states(changes: DataFrame, entity: str, totals: list[str], years: str) -> DataFrame:
+    """The statistics from ``valid_from`` to the day before ``valid_until``, which is null for the last."""
     states = changes.selectExpr(
         entity,
         "day AS valid_from",
-        f"lead(day) OVER ({timeline}) AS valid_until",
-        *(f"sum({name}) OVER {counted} AS {name}" for name in TALLY_COLUMNS.names),
-        f"CAST(size(collect_set(year) OVER {counted}) AS BIGINT) AS {SEASONS_COUNT}",
+        f"lead(day) OVER (PARTITION BY {entity} ORDER BY day) AS valid_until",
+        *totals,
+        f"CAST(size({years}) AS BIGINT) AS {SEASONS_COUNT}",
     )
     lasting = states.where("total_sessions > 0 AND NOT valid_until <=> valid_from")
     return lasting.select(entity, "valid_from", "valid_until", *from_tallies(), SEASONS_COUNT)
 
 
-def _with_expiries(changes: DataFrame, entity: str, window_days: int) -> DataFrame:
-    """Add an empty row on the day each tally leaves the window, since the state changes then too."""
-    return changes.withColumn("delay", F.explode(F.lit([0, window_days]))).selectExpr(
-        entity,
-        "date_add(day, delay) AS day",
-        *(f"if(delay = 0, {name}, NULL) AS {name}" for name in ["year", *TALLY_COLUMNS.names]),
+def _holds_between(first_day: str, last_day: str) -> str:
+    return f"(valid_from <= {last_day}) IS NOT FALSE AND (valid_until > {first_day}) IS NOT FALSE"
+
+
+def _in_years(states: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each state once per calendar year that it reaches into, which turns a range join into an equi-join."""
+    spans = calendar.groupBy("year_ref").agg(F.min("date_ref").alias("first"), F.max("date_ref").alias("last"))
+    reached = F.expr(f"filter(spans, span -> {_holds_between('span.first', 'span.last')}).year_ref")
+    return (
+        states.withColumn("spans", spans.agg(F.collect_list(F.struct(*spans.columns))).scalar())
+        .withColumn("year_ref", F.explode(reached))
+        .drop("spans")
     )
 
 
-def _on_calendar(states: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Copy each driver's states to the calendar days that they cover.
+def _arranged(states: DataFrame) -> DataFrame:
+    """Balance and sort by year *before* the rows multiply, so that they can be written as they come."""
+    return states.hint("rebalance", "year_ref").sortWithinPartitions("year_ref", "driverid", "valid_from")
 
-    This range join runs as an equi-join on the year. The calendar has one short row per day however
-    large the lake grows, so it is safe to broadcast. The states are balanced by year *before* they
-    multiply, which leaves the result ready to be written year by year.
-    """
-    days = calendar.withColumn("calendar_year", F.year("date_ref"))
-    years = days.agg(F.collect_set("calendar_year")).scalar()
-    covered = "filter(years, y -> y BETWEEN coalesce(year(valid_from), y) AND coalesce(year(valid_until), y))"
+
+def _on_days(states: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The calendar has one eight-byte row per day however large the lake grows, so it is broadcast."""
     return (
-        states.withColumn("years", years)
-        .withColumn("calendar_year", F.explode(F.expr(covered)))
-        .drop("years")
-        .hint("rebalance", "calendar_year")
-        .join(F.broadcast(days), "calendar_year")
-        .where("(valid_from IS NULL OR date_ref >= valid_from) AND (valid_until IS NULL OR date_ref < valid_until)")
+        states.join(F.broadcast(calendar), "year_ref")
+        .where(_holds_between("date_ref", "date_ref"))
         .select("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
     )

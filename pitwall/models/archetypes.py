@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.entries import race_entries
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.scratch import pinned
 
 RATES = {
     "win_rate": "position = 1",
@@ -32,7 +32,7 @@ def career_rates(results: DataFrame, min_races: int = 10) -> DataFrame:
 
 def cluster_drivers(results: DataFrame, clusters: int = 5, starts: int = 2) -> DataFrame:
     """``career_rates`` with a ``cluster``, from the tightest of a few k-means runs on standardised rates."""
-    rates = Scratch(results.sparkSession, "archetypes").pin(career_rates(results))
+    rates = pinned(career_rates(results), "career-rates")
     moments = rates.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in RATES)).first()
     varying = {name: (mean, spread) for name, (mean, spread) in moments.asDict().items() if spread}
     if not varying:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.teammates import teammate_pairs
 from pitwall.operators.entries import race_entries
+from pitwall.operators.joins import look_up
 from pitwall.operators.linear import solve_fixed_point
 from pitwall.schemas import SEASON
 from pitwall.sources.scratch import Scratch
@@ -40,7 +41,7 @@ def dominance(results: DataFrame, damping: float = 0.85, relative_error: float =
         .agg(F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost"))
     )
     nodes = records.select("node", F.lit(1.0).alias("constant"), F.lit(relative_error / 2).alias("tolerance"))
-    shares = duels.join(records, F.col("loser") == F.col("node")).select(
+    shares = look_up(duels, records, F.col("loser") == F.col("node")).select(
         F.col("loser").alias("source"),
         F.col("winner").alias("target"),
         (damping * F.col("duels") / F.col("duels_lost")).alias("weight"),
@@ -76,7 +77,7 @@ def driver_and_car_effects(results: DataFrame, penalty: float = 10.0, error: flo
         (F.col("excess") / F.col("divisor")).alias("constant"),
         (error * penalty / F.col("divisor")).alias("tolerance"),
     )
-    weights = sides.join(totals, "node").selectExpr("other AS source", "node AS target", "-races / divisor AS weight")
+    weights = look_up(sides, totals, "node").selectExpr("other AS source", "node AS target", "-races / divisor AS weight")
     effects = solve_fixed_point(nodes, weights, scratch)
 
     driven = (

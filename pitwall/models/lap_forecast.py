@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import COMPOUNDS, known_compound
 from pitwall.functions.laps import clean_time
-from pitwall.models.training import QUANTITY, LinearModel, with_features
+from pitwall.models.training import LinearModel, Outcome, with_features
 from pitwall.operators.deliveries import current_laps
 from pitwall.schemas import LAP, SESSION, SESSION_DRIVER
 
@@ -29,7 +29,7 @@ _FEATURES = {
     **{f"older_{name.lower()}": _change(f"int(tyre = '{name}') * tyrelife") for name in COMPOUNDS},
 }
 
-NEXT_LAP = LinearModel(tuple(_FEATURES), "change_percent", QUANTITY)
+NEXT_LAP = LinearModel(tuple(_FEATURES), "change_percent", Outcome.QUANTITY)
 
 
 def lap_cases(landed_laps: DataFrame) -> DataFrame:
@@ -65,7 +65,6 @@ def lap_cases(landed_laps: DataFrame) -> DataFrame:
 
 def predict_laps(cases: DataFrame, model_path: str, from_season: int = 2025) -> DataFrame:
     """Learn from earlier seasons, then forecast every case from ``from_season`` on."""
-    upcoming = F.col("season") >= from_season
-    scored = NEXT_LAP.train_and_score(cases.where(~upcoming), cases.where(upcoming), model_path)
+    scored = NEXT_LAP.train_and_score(cases, from_season, model_path)
     forecast = F.expr("baseline_ms * (1 + least(greatest(score, -10), 10) / 100)")
     return scored.select(*LAP, "lap_time_ms", "previous_ms", forecast.alias("predicted_ms"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import day_of
-from pitwall.models.training import CHANCE, QUANTITY, LinearModel, with_features
+from pitwall.models.training import LinearModel, Outcome, with_features, with_score
 from pitwall.operators.entries import race_entries
 from pitwall.operators.history import earlier_totals
 from pitwall.schemas import RACE_ENTRY, SEASON, WEEKEND
@@ -38,9 +40,9 @@ _FEATURES = {
     "form_without_grid": f"if(start IS NULL, {_OVERALL_FORM}, 0)",
 }
 
-PODIUM = LinearModel(tuple(_FEATURES), "podium", CHANCE)
-WIN = LinearModel(tuple(_FEATURES), "won", CHANCE)
-FINISH = LinearModel(tuple(_FEATURES), "finish", QUANTITY)
+PODIUM = LinearModel(tuple(_FEATURES), "podium", Outcome.CHANCE)
+WIN = LinearModel(tuple(_FEATURES), "won", Outcome.CHANCE)
+FINISH = LinearModel(tuple(_FEATURES), "finish", Outcome.QUANTITY)
 
 
 def race_cases(results: DataFrame) -> DataFrame:
@@ -82,29 +84,28 @@ def _scaled(place: Column) -> Column:
 
 def predict_podiums(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
     """Learn from earlier seasons, then give each entry from ``from_season`` on its chance of a podium."""
-    upcoming = F.col("season") >= from_season
-    scored = PODIUM.train_and_score(cases.where(~upcoming), cases.where(upcoming), model_path)
+    scored = PODIUM.train_and_score(cases, from_season, model_path)
     return scored.select(*RACE_ENTRY, "driverid", "podium", F.col("score").alias("probability"))
 
 
 def predict_positions(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
     """Learn from earlier seasons, then predict the finishing place of each entry from ``from_season`` on."""
-    upcoming = F.col("season") >= from_season
-    scored = FINISH.train_and_score(cases.where(~upcoming), cases.where(upcoming), model_path)
+    scored = FINISH.train_and_score(cases, from_season, model_path)
     place = F.expr("1 + least(greatest(score + 0.5, 0), 1) * (field - 1)")
     return scored.select(*RACE_ENTRY, "driverid", "position", place.alias("predicted_position"))
 
 
 def backtest_wins(cases: DataFrame, seasons: Sequence[int] = range(2021, 2026)) -> DataFrame:
     """Each season's chances of winning, from a model that saw only the seasons before it."""
-    per_season = dict(cases.groupBy("season").count().collect())
-    folds = [
-        WIN.fit(cases.where(F.col("season") < season))
-        .transform(cases.where(F.col("season") == season))
-        .withColumn("training_rows", F.lit(sum(n for past, n in per_season.items() if past < season)).cast("bigint"))
-        .select(*RACE_ENTRY, "driverid", "won", "training_rows", "score")
-        for season in seasons
-    ]
+
+    def fold(season: int) -> DataFrame:
+        past = cases.where(F.col("season") < season)
+        scored = with_score(cases.where(F.col("season") == season), WIN.fit(past))
+        return scored.select(*RACE_ENTRY, "driverid", "won", F.lit(past.count()).cast("bigint").alias("training_rows"), "score")
+
+    # A fit is a string of short jobs, so the folds share the cluster better side by side.
+    with ThreadPoolExecutor() as threads:
+        folds = list(threads.map(inheritable_thread_target(cases.sparkSession)(fold), seasons))
     share = F.col("score") / F.sum("score").over(Window.partitionBy(*WEEKEND))
     return reduce(DataFrame.union, folds).withColumn("probability", share).drop("score")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.standings import standings_by_round
 from pitwall.functions.cleaning import nan_to_null
-from pitwall.models.training import CHANCE, LinearModel, with_features
+from pitwall.models.training import LinearModel, Outcome, with_features
 from pitwall.schemas import RACE, SEASON, SPRINT, WEEKEND
 
 # How long a series' first season is taken to be. Later ones are taken to be as long as the last.
@@ -29,8 +29,8 @@ _EXIT_FEATURES = {
     "log_series": "least(ln(series_entered), 2)",
 }
 
-TITLE = LinearModel(tuple(_TITLE_FEATURES), "champion", CHANCE)
-EXIT = LinearModel(tuple(_EXIT_FEATURES), "departed", CHANCE)
+TITLE = LinearModel(tuple(_TITLE_FEATURES), "champion", Outcome.CHANCE)
+EXIT = LinearModel(tuple(_EXIT_FEATURES), "departed", Outcome.CHANCE)
 
 
 def title_cases(results: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def title_cases(results: DataFrame) -> DataFrame:
 
 def predict_titles(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
     """Learn from earlier seasons, then share out the title after every round from ``from_season`` on."""
-    upcoming = F.col("season") >= from_season
-    scored = TITLE.train_and_score(cases.where(~upcoming), cases.where(upcoming), model_path)
+    scored = TITLE.train_and_score(cases, from_season, model_path)
     share = F.col("score") / F.sum("score").over(Window.partitionBy(*WEEKEND))
     return scored.select(*WEEKEND, "driverid", "champion", share.alias("probability"))
 
@@ -99,6 +98,5 @@ def exit_cases(results: DataFrame) -> DataFrame:
 
 def predict_exits(cases: DataFrame, model_path: str, from_season: int = 2019) -> DataFrame:
     """Learn from earlier seasons, then give each driver's chance of leaving, from ``from_season`` on."""
-    upcoming = F.col("season") >= from_season
-    scored = EXIT.train_and_score(cases.where(~upcoming), cases.where(upcoming), model_path)
+    scored = EXIT.train_and_score(cases, from_season, model_path)
     return scored.select(*SEASON, "driverid", "departed", F.col("score").alias("probability"))

@@ -4,53 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHANCE = "binomial"
-QUANTITY = "gaussian"
+
+class Outcome(Enum):
+    """What a model predicts. The value is its guess when it has had nothing to learn from."""
+
+    CHANCE = 0.5
+    QUANTITY = 0.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A generalised linear model that adds a ``score`` column: a probability, or a quantity around 0.
-
-    It is fitted by reweighted least squares, which takes one pass over the cases for a quantity and
-    about eight for a chance, and sends only a features x features matrix back from each.
-    """
+    """Logistic regression for a chance, or least squares for a quantity that is centred on 0."""
 
     features: tuple[str, ...]
     target: str
-    family: str
+    outcome: Outcome
 
     def fit(self, cases: DataFrame) -> PipelineModel:
-        """Fit to the cases that have a target. With none, the model gives every case the same score."""
-        labelled = cases.withColumn("label", F.col(self.target).cast("double")).where("label IS NOT NULL")
+        """Fit to the cases that have a target."""
+        labelled = cases.select(*self.features, F.col(self.target).cast("double").alias("label")).dropna()
         if labelled.isEmpty():
-            neutral = 0.5 if self.family == CHANCE else 0.0
-            return PipelineModel([SQLTransformer(statement=f"SELECT *, {neutral}D AS score FROM __THIS__")])
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        regression = GeneralizedLinearRegression(family=self.family, predictionCol="score", regParam=1e-6, tol=1e-3)
-        return Pipeline(stages=[assembler, regression]).fit(labelled)
+            return PipelineModel([SQLTransformer(statement=f"SELECT *, {self.outcome.value}D AS score FROM __THIS__")])
+        if self.outcome is Outcome.CHANCE:
+            learner = LogisticRegression(probabilityCol="chances", regParam=1e-4, tol=1e-4)
+        else:
+            learner = GeneralizedLinearRegression(predictionCol="score", regParam=1e-6)
+        return Pipeline(stages=[VectorAssembler(inputCols=self.features, outputCol="features"), learner]).fit(labelled)
 
     def coefficients(self, cases: DataFrame) -> dict[str, float]:
         """The fitted weight of each feature; all 0 if there was nothing to learn from."""
         weights = getattr(self.fit(cases).stages[-1], "coefficients", [0.0] * len(self.features))
         return {name: float(weight) for name, weight in zip(self.features, weights)}
 
-    def train_and_score(self, past: DataFrame, upcoming: DataFrame, path: str) -> DataFrame:
-        """Fit to ``past``, save under the new folder ``path``, and score with what was saved."""
-        self.fit(past).save(path)
-        return score_with_saved(path, upcoming)
+    def train_and_score(self, cases: DataFrame, from_season: int, path: str) -> DataFrame:
+        """Fit to the earlier seasons, save under the new folder ``path``, and score the rest as loaded."""
+        self.fit(cases.where(F.col("season") < from_season)).save(path)
+        return with_score(cases.where(F.col("season") >= from_season), PipelineModel.load(path))
 
 
-def score_with_saved(path: str, cases: DataFrame) -> DataFrame:
-    """Add the ``score`` of a saved model."""
-    return PipelineModel.load(path).transform(cases)
+def with_score(cases: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add a fitted model's ``score``. A chance is never quite 0, so chances can always be shared out."""
+    scored = model.transform(cases)
+    if "chances" not in scored.columns:
+        return scored
+    return scored.withColumn("score", F.greatest(vector_to_array(F.col("chances"))[1], F.lit(1e-12)))
 
 
 def with_features(cases: DataFrame, features: Mapping[str, str]) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import DRY_COMPOUNDS, known_compound, tidy_compound
 from pitwall.functions.laps import TRACK_CLEAR, clean_time, pitted
-from pitwall.models.training import QUANTITY, LinearModel, with_features
+from pitwall.models.training import LinearModel, Outcome, with_features
 from pitwall.operators.deliveries import current_laps
 from pitwall.operators.event_details import venues
 from pitwall.schemas import RACE, SESSION, SESSION_DRIVER
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.scratch import pinned
 
 # A venue's own wear counts as much as that of all venues once it has this many laps.
 _PRIOR_LAPS = 500
@@ -23,7 +23,7 @@ _TERMS = {
     **{f"grip_{name}": f"int(compound = '{name}')" for name in DRY_COMPOUNDS[1:]},
     **{f"wear_{name}": f"if(compound = '{name}', tyrelife, 0)" for name in DRY_COMPOUNDS},
 }
-_PACE = LinearModel(tuple(_TERMS), "slower_percent", QUANTITY)
+_PACE = LinearModel(tuple(_TERMS), "slower_percent", Outcome.QUANTITY)
 
 
 def wear_slopes(landed_laps: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def advise_strategies(landed_laps: DataFrame, schedule: DataFrame, most_stops: i
     ``time_lost_ms`` is what a plan loses to a race run throughout on new soft tyres without a stop.
     A venue with no dry laps or no green-flag stop on record gets no advice.
     """
-    laps = Scratch(landed_laps.sparkSession, "strategy").pin(_race_laps(landed_laps, schedule))
+    laps = pinned(_race_laps(landed_laps, schedule), "race-laps")
     dry = laps.where("slower_percent IS NOT NULL")
     effects = _PACE.coefficients(dry)
     stints = _candidate_stints(_venue_profiles(laps, effects), effects, most_stops)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import look_up
 from pitwall.sources.scratch import Scratch
 
 
@@ -36,13 +37,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    joined = look_up(edges, _lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours to its lowest one, and keeps only that one."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = look_up(edges, _lowest_neighbours(edges), F.col("high") == F.col("node"))
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import nan_to_null
+from pitwall.operators.joins import look_up
 from pitwall.schemas import DELIVERY, LAP, SESSION
 
 
@@ -34,7 +35,7 @@ def rows_of(landed: DataFrame, sessions: DataFrame) -> DataFrame:
 
     This is a join and not a window, so that Spark can split a session swollen by repeats.
     """
-    return nan_to_null(landed.drop("landed_at")).join(sessions, DELIVERY)
+    return look_up(nan_to_null(landed.drop("landed_at")), sessions, DELIVERY)
 
 
 def only_newest(condensed: DataFrame) -> DataFrame:

@@ -1,21 +1,33 @@
-"""Semi and anti joins in which a null key matches a null key, as it does in a ``GROUP BY``."""
+"""Joins for keys that may be null or very unevenly used."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ANY_NUMBER_OF_PARTITIONS = 2**30
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to an aggregate with a row per key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
+    straight from a shuffle, and an aggregate by that same key does not. Coalescing to more
+    partitions than it has moves no data, but makes the planner give it a shuffle of its own.
+    """
+    return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all its columns."""
+    """The rows that equal some row of ``keys`` in all its columns. Null matches null."""
     return _match(rows, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``keys`` in all its columns."""
+    """The rows that equal no row of ``keys`` in all its columns. Null matches null."""
     return _match(rows, keys, "left_anti")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     condition = " AND ".join(f"candidate.{name} <=> wanted.{name}" for name in keys.columns)
-    return rows.alias("candidate").join(keys.alias("wanted"), F.expr(condition), how)
+    return look_up(rows.alias("candidate"), keys.alias("wanted"), F.expr(condition), how)

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import look_up
 from pitwall.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -33,9 +34,9 @@ def solve_fixed_point(nodes: DataFrame, weights: DataFrame, scratch: Scratch, ma
     that the target receives.
     """
     with Scratch(nodes.sparkSession, "linear") as cycles:
-        state = cycles.pin(nodes.selectExpr("node", "tolerance", "0D AS value", "CAST(constant AS DOUBLE) AS r0"))
-        loops = state.selectExpr("node AS source", "node AS target", "0D AS weight", "true AS carries")
-        links = cycles.pin(loops.union(weights.selectExpr("source", "target", "weight", "false")))
+        numbered = cycles.pin(nodes.withColumn("id", F.monotonically_increasing_id()))
+        links = cycles.pin(_numbered_links(numbered, weights))
+        state = numbered.selectExpr("id", "tolerance", "0D AS value", "CAST(constant AS DOUBLE) AS r0")
         for cycle in range(max_cycles):
             for step in range(_STEPS_PER_CYCLE):
                 state = _with_next_residual(state, links, step)
@@ -44,20 +45,29 @@ def solve_fixed_point(nodes: DataFrame, weights: DataFrame, scratch: Scratch, ma
             worst = state.agg(F.max(F.abs("r0") / F.col("tolerance"))).first()[0] or 0.0
             log.debug("After cycle %d the worst residual is %.3g times its tolerance", cycle + 1, worst)
             if worst <= 1:
-                return scratch.pin(state.select("node", "value"))
+                return scratch.pin(numbered.join(state, "id").select("node", "value"))
     raise ConvergenceError(f"A residual is still {worst:.3g} times its tolerance after {max_cycles} cycles")
 
 
+def _numbered_links(numbered: DataFrame, weights: DataFrame) -> DataFrame:
+    """The weights between node numbers, which shuffle faster than names, and a loop for every node."""
+    for end in ("source", "target"):
+        numbers = numbered.selectExpr(f"node AS {end}", "id")
+        weights = weights.join(numbers, end).withColumn(end, F.col("id")).drop("id")
+    loops = numbered.selectExpr("id AS source", "id AS target", "0D AS weight", "true AS is_loop")
+    return loops.union(weights.selectExpr("source", "target", "weight", "false"))
+
+
 def _with_next_residual(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the column r[step + 1] = W r[step]. Sums combine on the map side, so hubs are no burden.
 
-    A node's other columns travel along its weightless link to itself. The state is thus read only
-    once per step, and the plan of a cycle grows in a line instead of doubling.
+    A node's other columns travel along its weightless loop. The state is thus read only once per
+    step, and the plan of a cycle grows in a line instead of doubling.
     """
-    carried = [F.expr(f"sum(if(carries, {name}, NULL)) AS {name}") for name in state.columns[1:]]
+    carried = [F.expr(f"sum(if(is_loop, {name}, NULL)) AS {name}") for name in state.columns[1:]]
     return (
-        state.join(links, F.col("node") == F.col("source"))
-        .groupBy(F.col("target").alias("node"))
+        look_up(links, state.hint("shuffle_hash"), F.col("id") == F.col("source"))
+        .groupBy(F.col("target").alias("id"))
         .agg(*carried, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
     )
 
@@ -82,4 +92,4 @@ def _best_mix(state: DataFrame) -> np.ndarray:
 def _advance(state: DataFrame, mix: np.ndarray) -> DataFrame:
     added = " + ".join(f"{share:.17e}D * r{k}" for k, share in enumerate(mix))
     passed_on = " + ".join(f"{share:.17e}D * r{k + 1}" for k, share in enumerate(mix))
-    return state.selectExpr("node", "tolerance", f"value + {added} AS value", f"r0 - ({added}) + {passed_on} AS r0")
+    return state.selectExpr("id", "tolerance", f"value + {added} AS value", f"r0 - ({added}) + {passed_on} AS r0")

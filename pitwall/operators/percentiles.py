@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import look_up
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], accuracy: int = 10_000
@@ -51,7 +53,7 @@ def _narrowed(values: DataFrame, keys: list[str], fractions: list[float], accura
 
     value, edge = F.col("value"), F.col("edges")
     clamped = [F.when(value >= edge[i], F.least(value, edge[i + 1])) for i in range(0, len(probes), 2)]
-    return values.join(brackets.where(F.col("n") >= 2 * accuracy), keys, "left").select(
+    return look_up(values, brackets.where(F.col("n") >= 2 * accuracy), keys, "left").select(
         *keys, F.coalesce(F.greatest(edge[0], *clamped), value).alias("value")
     )
 

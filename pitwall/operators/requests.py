@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.file_names import RESULTS_FOLDER, session_file_name
 from pitwall.operators import season_walk as walk
 from pitwall.operators.deliveries import newest_deliveries
+from pitwall.operators.joins import look_up
 from pitwall.schemas import SEASON, SESSION
 
 
@@ -65,8 +66,7 @@ def season_cutoffs(requests: DataFrame, landed: DataFrame, schedule: DataFrame)
     modes, stop = F.col("modes"), F.col("stop_round")
     kept = F.filter("sessions", lambda slot: walk.is_tried(slot["roundnumber"], slot["mode_code"], stop, modes))
     return (
-        requested_seasons(requests)
-        .join(seasons, SEASON, "left")
+        look_up(requested_seasons(requests), seasons, SEASON, "left")
         .withColumn("stop_round", walk.stop_round(F.coalesce("race_rounds", F.array()), modes))
         .select(
             "request_id",

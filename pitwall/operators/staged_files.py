@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.file_names import is_session_file, session_of_file
+from pitwall.operators.joins import look_up
 from pitwall.schemas import FILE
 
 
@@ -28,7 +29,7 @@ def inventory(writes: DataFrame) -> DataFrame:
     )
     folder = ["series_id", "folder"]
     folders = writes.groupBy(*folder).agg(F.count_distinct("file_name").alias("files_in_folder"))
-    return files.join(folders, folder).select(
+    return look_up(files, folders, folder).select(
         *FILE,
         "newest.size_bytes",
         "newest.modified_at",

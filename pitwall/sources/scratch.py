@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="pitwall-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -33,6 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def pinned(rows: DataFrame, label: str) -> DataFrame:
+    """``Scratch.pin`` in a folder of its own, for costly rows that a result reads several times."""
+    return Scratch(rows.sparkSession, label).pin(rows)
+
+
 class Scratch:
     """A new, uniquely named folder that belongs to the run which made it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import floor_to_minutes, seconds_between
+from pitwall.operators.joins import look_up, with_keys
 from pitwall.schemas import SESSION
 from pitwall.sources.lake import FAILED_FETCHES, FEED_OUTAGES, SESSION_READINESS, SILVER, Lake
 from pitwall.sources.scratch import Scratch
@@ -65,7 +66,7 @@ def outages(failures: DataFrame, gap_minutes: int = OUTAGE_GAP_MINUTES) -> DataF
         .select(*slot, F.count_if("recovered").over(timeline).alias("outage"))
     )
     return (
-        bursts.join(numbered, slot)
+        look_up(bursts, numbered, slot)
         .groupBy(*_FEED, "outage")
         .agg(*span, F.sum("failures").alias("failures"), F.count_distinct(*SESSION).alias("sessions"))
         .drop("outage")
@@ -86,4 +87,4 @@ def _merge_failures(lake: Lake, batch: DataFrame) -> None:
         new = scratch.pin(batch)
         failures.replace(new.select("season", "series_id", "fetch_id"), new)
         feeds = new.select(*_FEED).distinct()
-        lake.table(SILVER, FEED_OUTAGES).replace(feeds, outages(failures.read().join(feeds, _FEED, "left_semi")))
+        lake.table(SILVER, FEED_OUTAGES).replace(feeds, outages(with_keys(failures.read(), feeds)))

@@ -8,7 +8,7 @@ import pytest
 
 from pitwall.features.calendar import snapshot_days
 from pitwall.features.careers import statistics_by
-from pitwall.features.snapshots import lifetime_snapshots, point_in_time_snapshots, stamped_careers
+from pitwall.features.snapshots import lifetime_snapshots, point_in_time_snapshots, stamped_careers, trailing_snapshots
 from pitwall.functions.statistics import STATISTIC_COLUMNS
 from pitwall.plans import silver
 from pitwall.plans.merge import import_results
@@ -83,7 +83,7 @@ def test_later_results_never_change_an_earlier_snapshot(spark, awkward_dir):
 
 def test_a_result_leaves_the_trailing_year_on_its_365th_day(spark):
     rows = frame(spark, "driver_results", [dated("2021-01-01"), dated("2021-12-31", "bob"), dated("2022-01-01", "bob")])
-    snapshots = point_in_time_snapshots(rows, snapshot_days(rows), window_days=365)
+    snapshots = trailing_snapshots(rows, snapshot_days(rows))
     assert set(bag(snapshots.where("driverid = 'ann'"), "string(date_ref)")) == {"2021-01-01", "2021-12-31"}
 
 
