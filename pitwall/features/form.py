@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import statistics
@@ -10,7 +10,7 @@ from pitwall.functions.cleaning import nan_to_null
 from pitwall.functions.clock import day_of
 from pitwall.operators.deliveries import only_newest
 from pitwall.operators.entries import race_entries
-from pitwall.operators.history import earlier_totals
+from pitwall.operators.history import earlier_totals, with_totals
 from pitwall.schemas import DELIVERY, RACE, RACE_ENTRY, SESSION
 
 PRE_RACE_STATISTICS = (
@@ -28,50 +28,30 @@ def recent_form(results: DataFrame, races: int = 5) -> DataFrame:
 
     A shared id can start in thousands of series at once. Only the last few entries of each start
     time can ever be part of a history, and Spark trims to those before it shuffles, so the window
-    over a driver has one row per start time.
+    over a driver has at most ``races`` rows per start time.
     """
     entered = race_entries(results, "position", "gridposition", "points", "status", required=["driverid", "date"])
     start = ["driverid", "date"]
     latest_first = Window.partitionBy(*start).orderBy(*(F.desc(name) for name in RACE_ENTRY))
-    outcome = F.struct(
-        "recency",
-        "points",
-        "position",
-        (F.col("gridposition") - F.col("position")).alias("gain"),
-        F.when(F.col("status") == "Finished", 1.0).alias("finish"),
+    telling = entered.withColumn("recency", F.row_number().over(latest_first)).where(F.col("recency") <= races)
+
+    timeline = Window.partitionBy("driverid").orderBy("date", F.desc("recency"))
+    history = timeline.rowsBetween(-races, -1)
+    measures = {
+        "prior_races": F.count("*").over(history),
+        "form_points": F.sum("points").over(history),
+        "form_position": F.avg("position").over(history),
+        "form_gain": F.avg(F.col("gridposition") - F.col("position")).over(history),
+        "form_finishes": F.count_if(F.col("status") == "Finished").over(history),
+        "days_since_last": F.datediff(day_of("date"), F.lag(day_of("date")).over(timeline)),
+    }
+    # Only the first row of a start time has nothing but earlier races before it.
+    form = (
+        telling.withColumns({**measures, "previous_start": F.lag("date").over(timeline)})
+        .where("NOT previous_start <=> date")
+        .select(*start, *measures)
     )
-    starts = (
-        entered.withColumn("recency", F.row_number().over(latest_first))
-        .where(F.col("recency") <= races)
-        .groupBy(*start)
-        .agg(F.sort_array(F.collect_list(outcome), asc=False).alias("outcomes"))
-    )
-    timeline = Window.partitionBy("driverid").orderBy("date")
-    earlier = F.flatten(F.collect_list("outcomes").over(timeline.rowsBetween(-races, -1)))
-    histories = starts.select(
-        *start,
-        F.slice(F.reverse(earlier), 1, races).alias("history"),
-        F.datediff(day_of("date"), F.lag(day_of("date")).over(timeline)).alias("days_since_last"),
-    )
-    form = histories.select(
-        *start,
-        F.size("history").cast("bigint").alias("prior_races"),
-        _total("history.points").alias("form_points"),
-        F.try_divide(_total("history.position"), _count("history.position")).alias("form_position"),
-        F.try_divide(_total("history.gain"), _count("history.gain")).alias("form_gain"),
-        _count("history.finish").alias("form_finishes"),
-        "days_since_last",
-    )
-    return entered.join(form, start).select(*RACE_ENTRY, "driverid", *form.columns[len(start) :])
-
-
-def _count(values: str) -> Column:
-    return F.size(F.array_compact(values)).cast("bigint")
-
-
-def _total(values: str) -> Column:
-    """The sum of an array, skipping nulls; null if there is nothing else."""
-    return F.expr(f"aggregate({values}, CAST(NULL AS DOUBLE), (total, x) -> coalesce(total + x, total, x))")
+    return entered.join(form, start).select(*RACE_ENTRY, "driverid", *measures)
 
 
 def circuit_history(results: DataFrame) -> DataFrame:
@@ -86,9 +66,8 @@ def circuit_history(results: DataFrame) -> DataFrame:
             F.sum("position").alias(f"{who}_places"),
             F.count("position").alias(f"{who}_placed"),
         ]
-        joined = joined.join(
-            earlier_totals(entered, ["location", f"{who}id"], tallies), ["location", f"{who}id", "day"], "left"
-        )
+        keys = ["location", f"{who}id"]
+        joined = with_totals(joined, earlier_totals(entered, keys, tallies), keys)
         columns += [
             F.coalesce(f"{who}_starts", F.lit(0)).alias(f"{who}_starts"),
             F.coalesce(f"{who}_wins", F.lit(0)).alias(f"{who}_wins"),
@@ -110,6 +89,6 @@ def statistics_before_race(
     entered = only_newest(cars).join(race_days, SESSION)
     history = nan_to_null(results).withColumn("day", day_of("date"))
     known = earlier_totals(history, ["driverid"], statistics.tallies(wanted), at=entered, last_day="feature_date")
-    return entered.join(known, ["driverid", "day"], "left").select(
+    return with_totals(entered, known, ["driverid"]).select(
         *RACE_ENTRY, "driverid", "feature_date", *statistics.from_tallies(wanted)
     )

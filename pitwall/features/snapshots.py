@@ -7,6 +7,7 @@ shuffled, and the plan has the same size for any number of dates.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,12 @@ from pyspark.sql import functions as F
 from pitwall.features.careers import statistics_by, tallies_by
 from pitwall.functions.clock import day_of
 from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
+from pitwall.operators.parallelism import spread, task_count
 from pitwall.schemas import BIGINT
+from pitwall.sources.scratch import pinned
+
+# A calendar of up to this many days, over five centuries and a few megabytes, is sent to every task.
+MOST_BROADCAST_DAYS = 200_000
 
 
 def stamped_careers(results: DataFrame, date_ref: date | Column) -> DataFrame:
@@ -30,17 +36,17 @@ def lifetime_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     always = F.lit(None).cast("date")
     careers = statistics_by(results, "driverid").withColumns({"valid_from": always, "valid_until": always})
-    return _on_days(_arranged(_in_years(careers, calendar)), calendar)
+    return _on_days(careers, calendar, by_year=True)
 
 
 def point_in_time_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every driver's statistics as they stood at the end of each day of ``calendar``, from their debut on."""
-    return _on_days(_arranged(_in_years(_states_to_date(results, "driverid"), calendar)), calendar)
+    return _on_days(_states_to_date(results, "driverid"), calendar, by_year=True)
 
 
 def trailing_snapshots(results: DataFrame, calendar: DataFrame, days: int = 365) -> DataFrame:
     """Every driver's statistics over the ``days`` that end with each day of ``calendar``, if they have any."""
-    return _on_days(_in_years(_trailing_states(results, "driverid", days), calendar), calendar)
+    return _on_days(_trailing_states(results, "driverid", days), calendar)
 
 
 def team_snapshots(results: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     sum leaves a residue, so those few are added up afresh over the sliding frame.
     """
     changes = (
-        _daily_tallies(results, entity)
+        spread(_daily_tallies(results, entity), entity)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("day", F.expr(f"if(sign = 1, day, date_add(day, {days}))"))
     )
@@ -99,6 +105,23 @@ def _states(changes: DataFrame, entity: str, totals: list[str], years: str) -> D
     return lasting.select(entity, "valid_from", "valid_until", *from_tallies(), SEASONS_COUNT)
 
 
+def _on_days(states: DataFrame, calendar: DataFrame, by_year: bool = False) -> DataFrame:
+    """Each state once for every day of ``calendar`` on which it holds.
+
+    With ``by_year``, every task of the result holds sorted drivers of one year, ready to be written.
+    """
+    calendar = pinned(calendar, "calendar")
+    days, years = calendar.selectExpr("count(*)", "coalesce(max(year_ref) - min(year_ref), 0) + 1").first()
+    yearly = _in_years(states, calendar)
+    if by_year:
+        yearly = _sharded_by_year(yearly, years)
+    return (
+        yearly.join(F.broadcast(calendar) if days <= MOST_BROADCAST_DAYS else calendar.hint("merge"), "year_ref")
+        .where(_holds_between("date_ref", "date_ref"))
+        .selectExpr("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
+    )
+
+
 def _holds_between(first_day: str, last_day: str) -> str:
     return f"(valid_from <= {last_day}) IS NOT FALSE AND (valid_until > {first_day}) IS NOT FALSE"
 
@@ -114,15 +137,8 @@ def _in_years(states: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _arranged(states: DataFrame) -> DataFrame:
-    """Balance and sort by year *before* the rows multiply, so that they can be written as they come."""
-    return states.hint("rebalance", "year_ref").sortWithinPartitions("year_ref", "driverid", "valid_from")
-
-
-def _on_days(states: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The calendar has one eight-byte row per day however large the lake grows, so it is broadcast."""
-    return (
-        states.join(F.broadcast(calendar), "year_ref")
-        .where(_holds_between("date_ref", "date_ref"))
-        .select("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
-    )
+def _sharded_by_year(states: DataFrame, years: int) -> DataFrame:
+    """Give each year its share of the tasks, and sort them, *before* the rows multiply by days."""
+    shards = math.ceil(task_count(states.sparkSession) / years)
+    task = F.expr(f"pmod(year_ref, {years}) * {shards} + pmod(hash(driverid), {shards})")
+    return states.repartitionById(years * shards, task).sortWithinPartitions("year_ref", "driverid", "valid_from")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import day_of
 from pitwall.models.training import LinearModel, Outcome, with_features, with_score
 from pitwall.operators.entries import race_entries
-from pitwall.operators.history import earlier_totals
+from pitwall.operators.history import earlier_totals, with_totals
 from pitwall.schemas import RACE_ENTRY, SEASON, WEEKEND
 
 FORM_DAYS = 730
@@ -65,7 +65,7 @@ def race_cases(results: DataFrame) -> DataFrame:
             F.sum("start").alias(f"{who}_starts"),
             F.count("start").alias(f"{who}_qualified"),
         ]
-        cases = cases.join(earlier_totals(entered, keys, tallies, within_days=days), [*keys, "day"], "left")
+        cases = with_totals(cases, earlier_totals(entered, keys, tallies, within_days=days), keys)
     return with_features(with_features(cases, _FORM), _FEATURES).select(
         *RACE_ENTRY,
         "driverid",

@@ -19,26 +19,39 @@ def earlier_totals(
     """One row per key and ``day``, with the key's totals over strictly earlier days.
 
     ``tallies`` are named counts and sums over ``history``; they are null without earlier rows. The
-    keys and days to answer for are those of ``at``, by default those of the history itself, so an
-    equi-join attaches the result. Null keys are left out. ``within_days`` limits how far back the
+    keys and days to answer for are those of ``at``, by default those of the history itself, so that
+    ``with_totals`` can attach the result by an equi-join. ``within_days`` limits how far back the
     totals reach, and ``last_day`` names an extra column for the latest day that went into them.
 
     The history is summed per day first, so however busy a key is, its window has a row per day.
     """
     on = [*keys, "day"]
-    daily = history.dropna(subset=on).groupBy(*on).agg(*tallies)
+    daily = history.groupBy(*on).agg(*tallies)
     names = daily.columns[len(on) :]
-    daily = daily.withColumn("known_day", F.col("day"))
+    daily = daily.withColumn("known", F.lit(True))
     if at is not None:
-        daily = daily.unionByName(at.select(*on).dropna().distinct(), allowMissingColumns=True)
+        asked = at.select(*on, F.lit(False).alias("known")).distinct()
+        daily = daily.unionByName(asked, allowMissingColumns=True)
 
     earlier = (
         Window.partitionBy(*keys)
-        .orderBy("day_number")
+        .orderBy(F.asc_nulls_last("day_number"))
         .rangeBetween(-within_days if within_days else Window.unboundedPreceding, -1)
     )
     totals = [F.sum(name).over(earlier).alias(name) for name in names]
     if last_day:
-        totals.append(F.max("known_day").over(earlier).alias(last_day))
-    running = daily.withColumn("day_number", F.unix_date("day")).select(*on, "known_day", *totals)
-    return (running if at is None else running.where("known_day IS NULL")).drop("known_day")
+        totals.append(F.max(F.when(F.col("known"), F.col("day"))).over(earlier).alias(last_day))
+    running = daily.withColumn("day_number", F.unix_date("day")).select(*on, "known", *totals)
+    return (running if at is None else running.where("NOT known")).drop("known")
+
+
+def with_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach ``earlier_totals`` to rows by key and ``day``. A row with a null in those gets nulls.
+
+    The columns are matched as one struct. From single columns Spark would derive null filters and
+    push them into the history's scan, which then could not share its shuffle with that of ``rows``.
+    """
+    on = [*keys, "day"]
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in on))
+    answers = totals.withColumn("as_of", F.struct(*on)).drop(*on)
+    return rows.join(answers, complete & (F.struct(*on) == F.col("as_of")), "left").drop("as_of")

@@ -1,12 +1,18 @@
-"""Partitioning for steps whose cost lies in computing, not in bytes."""
+"""Partitioning for steps whose cost lies in computing or in multiplying rows, not in input bytes.
+
+Adaptive execution sizes tasks by the bytes that they read, so it would run such steps on too few.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: one per shuffle partition, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` over a fixed number of tasks, which adaptive execution will not merge by size."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    """Hash ``rows`` over ``task_count`` tasks, which adaptive execution will not merge."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -9,6 +9,7 @@ from pitwall.functions.file_names import RESULTS_FOLDER, session_file_name
 from pitwall.operators import season_walk as walk
 from pitwall.operators.deliveries import newest_deliveries
 from pitwall.operators.joins import look_up
+from pitwall.operators.parallelism import spread
 from pitwall.schemas import SEASON, SESSION
 
 
@@ -40,13 +41,13 @@ def requested_seasons(requests: DataFrame) -> DataFrame:
 def session_grid(requests: DataFrame) -> DataFrame:
     """Every slot that each call asks for, numbered in walking order, with the file it would fill."""
     modes = F.col("modes")
-    return walk.expand_slots(requested_seasons(requests), modes).select(
+    slots = walk.expand_slots(requested_seasons(spread(requests, "request_id")), modes).select(
         "request_id",
         *SESSION,
         walk.slot_number(F.col("roundnumber"), F.col("mode_code"), modes).cast("int").alias("slot"),
         session_file_name().alias("file_name"),
-        F.concat_ws("/", F.lit(RESULTS_FOLDER), session_file_name()).alias("staging_path"),
     )
+    return slots.withColumn("staging_path", F.concat_ws("/", F.lit(RESULTS_FOLDER), "file_name"))
 
 
 def season_cutoffs(requests: DataFrame, landed: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.file_names import is_session_file, session_of_file
 from pitwall.operators.joins import look_up
+from pitwall.operators.parallelism import spread
 from pitwall.schemas import FILE
 
 
@@ -16,9 +17,12 @@ def write_order(*payload: Column) -> Column:
 
 
 def newest_writes(writes: DataFrame) -> DataFrame:
-    """The last write of each file. The winners are picked without reading any file's bytes."""
+    """The last write of each file, spread evenly over the tasks that will decode or copy it.
+
+    The winners are picked without reading any file's bytes, and the bytes are shuffled only once.
+    """
     winners = writes.groupBy(*FILE).agg(F.max(write_order())["file_id"].alias("file_id"))
-    return writes.join(winners.select("file_id"), "file_id", "left_semi")
+    return spread(writes, "file_id").join(winners.select("file_id").hint("shuffle_hash"), "file_id", "left_semi")
 
 
 def inventory(writes: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pitwall.sources.lake import BRONZE, CAREERS, RESULTS, SEASON_TALLIES, SILVE
 def build_careers(lake: Lake) -> DataFrame:
     """Count all of bronze afresh, and return the careers. Needed after other jobs changed bronze."""
     tallies, careers = lake.table(SILVER, SEASON_TALLIES), lake.table(SILVER, CAREERS)
-    tallies.write(tallies_by(lake.read(BRONZE, RESULTS), "season", "driverid"))
-    careers.write(roll_up(tallies.read(), "driverid"))
+    tallies.write_all(tallies_by(lake.read(BRONZE, RESULTS), "season", "driverid"))
+    careers.write_all(roll_up(tallies.read(), "driverid"))
     return careers.read()
 
 

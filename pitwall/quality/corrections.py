@@ -58,14 +58,14 @@ def version_history(landed: DataFrame) -> DataFrame:
         (F.col(field.name) + 0.0 if field.dataType.typeName() == "double" else F.col(field.name)).alias(field.name)
         for field in RESULT_COLUMNS
     ]
-    contents = F.sort_array(F.collect_set(F.to_json(F.struct(*values))))
+    cars = F.sort_array(F.collect_set(F.struct(*values)))
     versions = (
         nan_to_null(landed)
         .groupBy(*DELIVERY)
         .agg(
             F.min("landed_at").alias("valid_from"),
-            F.size(F.collect_set("drivernumber")).cast("bigint").alias("cars"),
-            F.sha2(F.array_join(contents, "\n"), 256).alias("digest"),
+            F.size(cars).cast("bigint").alias("cars"),
+            F.sha2(F.to_json(cars), 256).alias("digest"),
         )
     )
     higher = Window.partitionBy(*SESSION).orderBy(F.desc("delivery")).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.file_names import is_session_file
-from pitwall.operators.parallelism import spread
 from pitwall.operators.staged_files import newest_writes
+from pitwall.sources.scratch import pinned
 from pitwall.sources.session_files import describe_files
 
 REPORTED_KINDS = ("integer", "float", "string", "timestamp_ns", "timestamp_us")
@@ -18,8 +18,8 @@ def column_drift(writes: DataFrame) -> DataFrame:
 
     Files with the same schema are counted together, so what follows the decoding is tiny.
     """
-    files = spread(newest_writes(writes.where(is_session_file())), "file_id").select("folder", "content")
-    layouts = describe_files(files).where("columns IS NOT NULL").groupBy("folder", "columns").count()
+    files = describe_files(newest_writes(writes.where(is_session_file())).select("folder", "content"))
+    layouts = pinned(files.where("columns IS NOT NULL").groupBy("folder", "columns").count(), "file-layouts")
     folders = layouts.groupBy("folder").agg(F.sum("count").alias("files_in_folder"))
 
     # A file may spell one column twice, and then still counts once.

@@ -48,10 +48,12 @@ def _snapshots(entity: str) -> Layout:
 LAYOUTS = {
     RESULTS: _by_session(schemas.BRONZE_RESULTS, keeps_extras=True),
     LAPS: _by_session(schemas.BRONZE_LAPS, keeps_extras=True),
-    FILES: Layout(schemas.FILE_WRITES),
+    FILES: Layout(schemas.FILE_WRITES, bucket_by="series_id"),
     ACCEPTED_RESULTS: Layout(schemas.LANDED_RESULTS, keeps_extras=True),
     QUARANTINED_RESULTS: Layout(struct(schemas.LANDED_RESULTS, reasons=STRING), keeps_extras=True),
-    PUBLISHED_FILES: Layout(struct(object_key=STRING, series_id=BIGINT, file_id=BIGINT, modified_at=TIMESTAMP)),
+    PUBLISHED_FILES: Layout(
+        struct(object_key=STRING, series_id=BIGINT, file_id=BIGINT, modified_at=TIMESTAMP), bucket_by="series_id"
+    ),
     NEWEST_LAPS: _by_session(
         struct(
             SESSION_KEY,
@@ -67,7 +69,7 @@ LAYOUTS = {
     LIFETIME_FEATURES: _snapshots("driverid"),
     POINT_IN_TIME_FEATURES: _snapshots("driverid"),
     TEAM_FEATURES: _snapshots("teamid"),
-    CAREERS: Layout(struct(struct(driverid=STRING), STATISTIC_COLUMNS), sort_by=("driverid",)),
+    CAREERS: Layout(struct(struct(driverid=STRING), STATISTIC_COLUMNS), bucket_by="driverid", sort_by=("driverid",)),
     SEASON_TALLIES: Layout(struct(struct(season=INT, driverid=STRING, year=INT), TALLY_COLUMNS), "season"),
     LAP_WINDOWS: _by_session(
         struct(
@@ -91,7 +93,8 @@ LAYOUTS = {
             ended_at=TIMESTAMP,
             failures=BIGINT,
             sessions=BIGINT,
-        )
+        ),
+        bucket_by="series_id",
     ),
 }
 _AS_FOUND = Layout(struct(), keeps_extras=True)
@@ -101,15 +104,15 @@ _AS_FOUND = Layout(struct(), keeps_extras=True)
 class Lake:
     """Parquet tables at ``<root>/<layer>/<name>.parquet``, on any file system that Spark can write.
 
-    ``layers`` moves single layers to other folders. ``series_buckets`` splits every season of a
-    newly created session table into that many folders; choose it so that one folder holds a few
+    ``layers`` moves single layers to other folders. ``buckets`` splits newly created tables by a
+    hash of the series or driver. Choose it so that one bucket of one season of bronze holds a few
     gigabytes, since that is what correcting a single session rewrites.
     """
 
     spark: SparkSession
     root: str
     layers: Mapping[str, str] = field(default_factory=dict)
-    series_buckets: int = 1
+    buckets: int = 1
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -130,7 +133,7 @@ class Lake:
         """Open a table, whether or not it has been written yet."""
         journal = f"{self.root}/journal/{layer}/{name}"
         layout = LAYOUTS.get(name, _AS_FOUND)
-        return Table(self.spark, self.path(layer, name), layout, journal, self.series_buckets)
+        return Table(self.spark, self.path(layer, name), layout, journal, self.buckets)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table's rows. One of the lake's own tables is empty until written; any other must exist."""

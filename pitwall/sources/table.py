@@ -1,8 +1,8 @@
 """A plain Parquet table in which groups of rows, such as sessions, can be replaced.
 
-One file per session would mean billions of tiny files. Tables are instead partitioned by season,
-and optionally by a hash of the series, and a change rewrites only the partitions that it touches
-with Spark's dynamic partition overwrite. A table takes one writer at a time.
+One file per session would mean billions of tiny files. Tables are instead partitioned by season, by
+a hash of the series or driver, or by both, and a change rewrites only the partitions that it
+touches with Spark's dynamic partition overwrite. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ from pitwall.sources.journal import Journal
 # Partitions are named by their folders, relative to the table's own. An unpartitioned table has one.
 _WHOLE = [""]
 _BUCKET = re.compile(r"bucket_of_(\d+)")
+# The folder of a journal entry that names the partitions which are left without rows.
+_EMPTIED = "_emptied"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    ``partition_by`` names an integer column that is never null. ``bucket_by`` may split each
-    partition further. With ``keeps_extras``, columns beyond ``schema`` are stored and read too.
+    ``partition_by`` names an integer column that is never null. ``bucket_by`` names one whose hash
+    splits the table further. With ``keeps_extras``, columns beyond ``schema`` are stored and read too.
     """
 
     schema: StructType
@@ -75,6 +77,10 @@ class Table:
         """
         self._overwrite(rows.withColumns(self._partitioning) if arranged else self._arrange(rows))
 
+    def write_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content. They must not be read from this table."""
+        self._overwrite(self._arrange(rows), partitions="static")
+
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, and keep all others.
 
@@ -103,25 +109,24 @@ class Table:
 
         def write_entry(entry: str) -> None:
             self._arrange(rows).write.partitionBy(*self._partitioning).parquet(entry)
-            for emptied in set(touched) - set(self._partitions_in(entry)):
-                rows.drop(*self._partitioning).limit(0).write.parquet(f"{entry}/{emptied}")
+            filled = self._partitions_in(entry)
+            for emptied in set(touched) - set(filled):
+                filesystem.touch(self.spark, f"{entry}/{_EMPTIED}/{emptied}")
             if check:
-                check(self._scan(entry, self._partitions_in(entry)))
+                check(self._scan(entry, filled))
 
         self._journal.submit(write_entry)
 
     def _install(self, entry: str) -> None:
-        partitions = self._partitions_in(entry)
-        if not partitions:
-            return
-        rows = self.spark.read.parquet(entry)
-        self._overwrite(self._sorted(rows))
+        if filesystem.entries(self.spark, entry):
+            self._overwrite(self._sorted(self.spark.read.parquet(entry)))
         # A dynamic overwrite passes over partitions whose new content is empty.
-        for emptied in set(partitions) - set(self._partitions_of(rows)):
-            rows.drop(*self._partitioning).limit(0).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        for emptied in self._partitions_in(f"{entry}/{_EMPTIED}"):
+            nothing = self._scan(self.path, []).drop(*self._partitioning)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _overwrite(self, rows: DataFrame, partitions: str = "dynamic") -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
         writer.partitionBy(*self._partitioning).parquet(self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -153,8 +158,9 @@ class Table:
 
     def _buckets(self) -> int:
         """The folder names record the bucket count, so a table keeps the one it was created with."""
-        for partition in filesystem.entries(self.spark, self.path):
-            for name in filesystem.entries(self.spark, f"{self.path}/{partition}"):
+        parents = filesystem.entries(self.spark, self.path) if self.layout.partition_by else _WHOLE
+        for parent in parents:
+            for name in filesystem.entries(self.spark, f"{self.path}/{parent}"):
                 bucket = _BUCKET.match(name)
                 return int(bucket[1]) if bucket else 1
         return self._buckets_if_new
@@ -171,8 +177,9 @@ class Table:
         names = filesystem.entries(self.spark, root)
         if not self._partitioning:
             return _WHOLE if names else []
-        if not all(name.startswith(f"{self.layout.partition_by}=") for name in names):
-            raise ValueError(f"{root} is not partitioned by {self.layout.partition_by}; import it first")
+        outermost = next(iter(self._partitioning))
+        if not all(name.startswith(f"{outermost}=") for name in names):
+            raise ValueError(f"{root} is not partitioned by {outermost}; import it first")
         names = names if within is None else sorted(set(names) & set(within))
         if len(self._partitioning) == 1:
             return names

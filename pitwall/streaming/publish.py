@@ -34,7 +34,7 @@ def publish_writes(lake: Lake, writes: DataFrame, destination: str, prefix: str
 
 def _publish_batch(lake: Lake, writes: DataFrame, destination: str) -> None:
     published = lake.table(STAGING, PUBLISHED_FILES)
-    held = published.read().select("object_key", write_order().alias("held"))
+    held = published.read_around(writes).select("object_key", write_order().alias("held"))
     due = (
         newest_writes(writes)
         .join(held, "object_key", "left")
@@ -43,6 +43,6 @@ def _publish_batch(lake: Lake, writes: DataFrame, destination: str) -> None:
     )
     receipts = lake.report(f"stream_{PUBLISH_RECEIPTS}", put_objects(spread(due, "object_key"), destination))
     arrived = receipts.where("error IS NULL").drop("error")
-    published.replace(arrived.select("object_key"), arrived)
+    published.replace(arrived.select("series_id", "object_key"), arrived)
     if failure := receipts.where("error IS NOT NULL").first():
         raise PublishError(f"Could not publish {failure.object_key}, and perhaps others: {failure.error}")

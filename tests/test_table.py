@@ -22,7 +22,7 @@ def results(spark, *rows):
 
 @pytest.fixture(params=[1, 4], ids=["by_season", "by_season_and_bucket"])
 def bronze(spark, tmp_path, request):
-    table = Lake(spark, str(tmp_path / "lake"), series_buckets=request.param).table(BRONZE, RESULTS)
+    table = Lake(spark, str(tmp_path / "lake"), buckets=request.param).table(BRONZE, RESULTS)
     rows = [stored("1R", "ann"), stored("1R", "bob"), stored("2R", "cy"), stored("1R", "dee", series_id=2)]
     table.write(results(spark, *rows, stored("1R", "old", season=2020)))
     return table
@@ -78,8 +78,8 @@ def test_a_rewrite_that_was_never_sealed_is_ignored(spark, lake, bronze):
 
 def test_a_table_keeps_its_bucket_count_and_rewrites_one_bucket(spark, tmp_path):
     rows = results(spark, *(stored(series_id=series) for series in range(40)))
-    Lake(spark, str(tmp_path), series_buckets=4).table(BRONZE, RESULTS).write(rows)
-    table = Lake(spark, str(tmp_path), series_buckets=16).table(BRONZE, RESULTS)
+    Lake(spark, str(tmp_path), buckets=4).table(BRONZE, RESULTS).write(rows)
+    table = Lake(spark, str(tmp_path), buckets=16).table(BRONZE, RESULTS)
     before = data_files(table.path)
     correction = results(spark, stored(driverid="bob", series_id=7))
     table.replace(correction.select(*SESSION), correction)
