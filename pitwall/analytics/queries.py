@@ -28,6 +28,14 @@ def rescored_championships(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.rescore_seasons(Inputs(spark, data_dir).results())
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed's corrections did to each championship: points and standing before and after them.
+
+    It tells how far a table built from the first copy of each session can be trusted.
+    """
+    return standings.corrected_standings(Inputs(spark, data_dir).landed_results())
+
+
 def driver_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per driver, with a settled name and the span of their career."""
     return careers.directory(Inputs(spark, data_dir).results())

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators.entries import scoring_entries
-from pitwall.schemas import RACE, SEASON, SPRINT, WEEKEND
+from pitwall.schemas import DELIVERY, RACE, SEASON, SESSION, SPRINT, WEEKEND
 
 # Points for first place, second place and so on, by mode code.
 MODERN_SCALE = {RACE: (25, 18, 15, 12, 10, 8, 6, 4, 2, 1), SPRINT: (8, 7, 6, 5, 4, 3, 2, 1)}
@@ -107,3 +108,19 @@ def rescore_seasons(results: DataFrame, scale: Mapping[str, Sequence[int]] = MOD
     )
     title_differs = (F.col("actual_standing") == 1) != (F.col("rescored_standing") == 1)
     return ranked.withColumn("title_changed", F.bool_or(title_differs).over(Window.partitionBy(*SEASON)))
+
+
+def corrected_standings(landed: DataFrame) -> DataFrame:
+    """Each season's drivers as the first copy of every session ranked them, and as the newest does."""
+    scoring = landed.where(F.col("mode_code").isin(RACE, SPRINT))
+    cars = nan_to_null(scoring.select(*DELIVERY, "drivernumber", "driverid", "points")).distinct()
+    session = Window.partitionBy(*SESSION)
+    copies = {"first": F.min("delivery").over(session), "final": F.max("delivery").over(session)}
+    return (
+        cars.withColumns({f"is_{copy}": F.col("delivery") == delivery for copy, delivery in copies.items()})
+        .where("driverid IS NOT NULL AND (is_first OR is_final)")
+        .groupBy(*SEASON, "driverid")
+        .agg(*(_settled(F.expr(f"sum(if(is_{copy}, points, NULL))")).alias(f"{copy}_points") for copy in copies))
+        .withColumns({f"{copy}_standing": _season_rank(f"{copy}_points") for copy in copies})
+        .withColumn("places_gained", F.col("first_standing") - F.col("final_standing"))
+    )

@@ -30,6 +30,11 @@ def snapshot_days(results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, las
     return dated.groupBy(day_of("date").alias("date_ref")).agg(F.min("year").cast("int").alias("year_ref"))
 
 
+def newest_day(results: DataFrame) -> Column:
+    """The latest snapshot day, as a value that any query can use; null if there is none."""
+    return results.where(in_snapshot_years()).agg(F.max(day_of("date"))).scalar()
+
+
 def describe_calendar(results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> DataFrame:
     """The snapshot days in order, with their number in the year and how many sessions they had."""
     days = (

@@ -14,6 +14,15 @@ def career_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.statistics_by(Inputs(spark, data_dir).results(), "driverid").orderBy("driverid")
 
 
+def latest_career_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest day of the lifetime table, computed straight from bronze and sorted by driver.
+
+    A model that only needs today's features gets them without the whole table being built.
+    """
+    results = Inputs(spark, data_dir).results()
+    return snapshots.stamped_careers(results, calendar.newest_day(results))
+
+
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 statistics of every driver in each season of each series."""
     return careers.statistics_by(Inputs(spark, data_dir).results(), *SEASON, "driverid")

@@ -12,7 +12,19 @@ from pitwall.features.calendar import FIRST_SNAPSHOT_YEAR
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators import requests, staged_files
 from pitwall.operators.season_walk import DEFAULT_SEASONS, Selection
-from pitwall.plans import careers, collect, maintenance, merge, publish, refresh, session_files, silver, validate
+from pitwall.plans import (
+    careers,
+    collect,
+    export,
+    maintenance,
+    merge,
+    publish,
+    refresh,
+    session_files,
+    silver,
+    validate,
+)
+from pitwall.quality.laps import laps_manifest
 from pitwall.schemas import LAP_DETAILS, RESULT_DETAILS, SESSION
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, Lake
@@ -83,6 +95,26 @@ def laps_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select(*SESSION, "driverid", "lapnumber", "lap_time_ms", "compound", *LAP_DETAILS.names)
 
 
+def export_result_files(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """Collect results and write each session as a Parquet file of its own, for tools that expect that.
+
+    Returns one row per file, with the delivery and number of rows found when it is read back.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    staged = collect.stage_results(lake, inputs.landed_results(), inputs.schedule(), selection)
+    return export.export_manifest(export.export_files(lake, export.as_result_files(staged), lake.root), lake.root)
+
+
+def export_lap_files(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """Collect lap timing and write each session as a Parquet file in its series' ``laps`` folder.
+
+    Returns one row per file, with the delivery and number of rows found when it is read back.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    staged = collect.stage_laps(lake, inputs.landed_laps(tolerant=True), inputs.schedule(), selection)
+    return export.export_manifest(export.export_files(lake, export.as_lap_files(staged), lake.root), lake.root)
+
+
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine faulty landed results, and list them with their reasons."""
     inputs = Inputs(spark, data_dir)
@@ -96,6 +128,15 @@ def refresh_current_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(refresh.refresh_results(lake, inputs.landed_results(), inputs.schedule()))
 
 
+def refresh_current_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one refresh cycle for lap timing, so that laps reach bronze by the same route as results.
+
+    Returns one row per session of the bronze laps table afterwards, with its size and its event.
+    """
+    inputs = Inputs(spark, data_dir)
+    return laps_manifest(refresh.refresh_laps(Lake.fresh(spark), inputs.landed_laps(tolerant=True), inputs.schedule()))
+
+
 def merge_corrected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed session into the stored results, and show what became of each."""
     inputs = Inputs(spark, data_dir)

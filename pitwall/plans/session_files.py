@@ -1,4 +1,4 @@
-"""Between bronze tables and the exchange format of one Parquet file per session."""
+"""Load the exchange format of one Parquet file per session into bronze tables."""
 
 from __future__ import annotations
 
@@ -11,45 +11,15 @@ from pyspark.sql.types import StructType
 
 from pitwall import schemas
 from pitwall.functions.cleaning import nan_to_null, with_declared_columns
-from pitwall.functions.file_names import (
-    LAPS_FOLDER,
-    RESULTS_FOLDER,
-    is_session_file,
-    session_file_name,
-    session_of_file,
-)
-from pitwall.operators.parallelism import spread
+from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER, is_session_file, session_of_file
 from pitwall.operators.staged_files import newest_writes
 from pitwall.schemas import BIGINT, FILE, SESSION, STRING, struct
 from pitwall.sources.lake import BRONZE, LAPS, RESULTS, Lake
 from pitwall.sources.scratch import Scratch
-from pitwall.sources.session_files import common_schema, decode_files, encode_files
+from pitwall.sources.session_files import common_schema, decode_files
 
 log = logging.getLogger(__name__)
 
-# How the columns of a results file are spelled. The lake holds them in lower case.
-RESULT_FILE_NAMES = (
-    "DriverNumber",
-    "DriverId",
-    "FullName",
-    "TeamId",
-    "TeamName",
-    "TeamColor",
-    "Position",
-    "GridPosition",
-    "Status",
-    "Points",
-    "Laps",
-    "Mode",
-    "Year",
-    "Date",
-    "RoundNumber",
-    "OfficialEventName",
-    "EventName",
-    "Country",
-    "Location",
-)
-
 
 def load_result_files(lake: Lake, writes: DataFrame) -> DataFrame:
     """Load the staged results files into bronze, each in place of its session, and return the table.
@@ -72,24 +42,6 @@ def load_lap_files(lake: Lake, writes: DataFrame) -> DataFrame:
     return _load(lake, writes, LAPS_FOLDER, LAPS, struct(schemas.BRONZE_LAPS, laptime=BIGINT), in_milliseconds)
 
 
-def as_result_files(results: DataFrame) -> DataFrame:
-    """Results as one Parquet file per session: ``series_id``, ``folder``, ``file_name``, ``content``."""
-    spelling = {name.lower(): name for name in RESULT_FILE_NAMES}
-    payload = [name for name in results.columns if name not in ("series_id", "season", "mode_code")]
-    return _as_files(results, RESULTS_FOLDER, {name: spelling.get(name, name) for name in payload})
-
-
-def as_lap_files(laps: DataFrame) -> DataFrame:
-    """Laps as one Parquet file per session. Only the file's name tells the session."""
-    return _as_files(laps, LAPS_FOLDER, {name: name for name in laps.columns if name not in SESSION})
-
-
-def _as_files(rows: DataFrame, folder: str, names: dict[str, str]) -> DataFrame:
-    return encode_files(rows, SESSION, names).select(
-        "series_id", F.lit(folder).alias("folder"), session_file_name().alias("file_name"), "content"
-    )
-
-
 def _load(
     lake: Lake,
     writes: DataFrame,
@@ -100,8 +52,8 @@ def _load(
 ) -> DataFrame:
     """The file's name decides the session. Columns beyond the declared ones are found and kept."""
     table = lake.table(BRONZE, name)
-    files = newest_writes(writes.where(F.col("folder") == folder)).select(*FILE, "content")
-    named = spread(files.where(is_session_file()), *FILE)
+    in_folder = writes.where(F.col("folder") == folder)
+    named = newest_writes(in_folder.where(is_session_file())).select(*FILE, "content")
     extras = [field for field in common_schema(named) if field.name not in declared.names]
     wanted = StructType([field for field in [*declared, *extras] if field.name not in SESSION])
 
@@ -112,7 +64,7 @@ def _load(
         table.replace(rows.select(*SESSION).distinct(), finish(rows.fillna({"delivery": 0})))
 
         unreadable = decoded.where("problem IS NOT NULL").select(*FILE, "problem")
-        misnamed = files.where(~is_session_file()).select(*FILE, F.lit("not named after a session"))
+        misnamed = in_folder.where(~is_session_file()).select(*FILE, F.lit("not named after a session")).distinct()
         rejected = lake.report(f"rejected_{name}_files", unreadable.union(misnamed))
     if count := rejected.count():
         log.warning("%d files in %s were not loaded; see the report rejected_%s_files", count, folder, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import sectors_disagree
 from pitwall.operators.deliveries import only_newest
-from pitwall.schemas import DELIVERY, LAP, SESSION, SESSION_DRIVER
+from pitwall.schemas import DELIVERY, LAP, LAP_DETAILS, SESSION, SESSION_DRIVER
 
 
 def sequence_faults(landed_laps: DataFrame) -> DataFrame:
@@ -66,3 +66,14 @@ def reconcile_lap_counts(landed_results: DataFrame, landed_laps: DataFrame) -> D
         .otherwise("mismatch")
     )
     return drivers.withColumn("verdict", verdict).drop("has_result")
+
+
+def laps_manifest(laps: DataFrame) -> DataFrame:
+    """One row per session of a bronze laps table, with its size and its event."""
+    totals = laps.groupBy(*DELIVERY, *LAP_DETAILS.names).agg(
+        F.count("*").alias("lap_rows"),
+        F.count_distinct("driverid").alias("drivers"),
+        F.max("lapnumber").alias("last_lap"),
+        F.sum("lap_time_ms").alias("total_lap_ms"),
+    )
+    return totals.select(*DELIVERY, "lap_rows", "drivers", "last_lap", "total_lap_ms", *LAP_DETAILS.names)

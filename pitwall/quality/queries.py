@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.quality import corrections, coverage, feed, laps, leakage, results, schema_drift
+from pitwall.quality import corrections, coverage, drift, feed, laps, leakage, results, schema_drift
 from pitwall.sources.inputs import Inputs
 
 
@@ -60,3 +60,11 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much future information the lifetime snapshot of each day carries."""
     return leakage.future_in_snapshots(Inputs(spark, data_dir).results())
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the 42 statistics is distributed in every season, and how far it moved since the last.
+
+    A new points scale or the arrival of sprints shows up here before it shows in a model's errors.
+    """
+    return drift.seasonal_drift(Inputs(spark, data_dir).results())

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pitwall.functions.cleaning import quoted
+from pitwall.operators.parallelism import spread
 from pitwall.schemas import BIGINT, BINARY, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, struct
 
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
@@ -110,7 +112,7 @@ def encode_files(rows: DataFrame, keys: list[str], names: Mapping[str, str]) ->
         content = pa.array([sink.getvalue().to_pybytes()], pa.binary())
         return group.select(keys).slice(0, 1).append_column("content", content)
 
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    counted = spread(rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies")), *keys)
     return counted.groupBy(*keys).applyInArrow(encode, struct(rows.select(*keys).schema, content=BINARY))
 
 

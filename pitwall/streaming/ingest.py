@@ -7,13 +7,12 @@ tell a race that is missing from one that is late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.season_walk import Selection
 from pitwall.plans.careers import update_careers
 from pitwall.plans.merge import merge_sessions
-from pitwall.schemas import DELIVERY, LAP_DETAILS, SOURCE_ID
+from pitwall.schemas import SOURCE_ID
 from pitwall.sources.lake import BRONZE, CAREERS, LAPS, RESULTS, SILVER, Lake
 from pitwall.streaming.batches import drain
 
@@ -37,17 +36,6 @@ def ingest_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFr
     return lake.read(SILVER, CAREERS)
 
 
-def laps_manifest(laps: DataFrame) -> DataFrame:
-    """One row per session of a bronze laps table, with its size and its event."""
-    totals = laps.groupBy(*DELIVERY, *LAP_DETAILS.names).agg(
-        F.count("*").alias("lap_rows"),
-        F.count_distinct("driverid").alias("drivers"),
-        F.max("lapnumber").alias("last_lap"),
-        F.sum("lap_time_ms").alias("total_lap_ms"),
-    )
-    return totals.select(*DELIVERY, "lap_rows", "drivers", "last_lap", "total_lap_ms", *LAP_DETAILS.names)
-
-
 def _ingest(lake: Lake, name: str, landed: DataFrame, details: DataFrame) -> DataFrame:
     drain(lake, name, landed, lambda current, batch: merge_sessions(current.table(BRONZE, name), batch, details))
     return lake.read(BRONZE, name).drop(SOURCE_ID)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.season_walk import Selection
 from pitwall.operators.staged_files import fingerprint
+from pitwall.quality.laps import laps_manifest
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import Lake
 from pitwall.sources.objects import get_objects
@@ -23,7 +24,7 @@ def stream_laps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of bronze laps after streaming in all lap timing."""
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_laps(tolerant=True)
-    return ingest.laps_manifest(ingest.ingest_laps(Lake.fresh(spark), landed, inputs.schedule()))
+    return laps_manifest(ingest.ingest_laps(Lake.fresh(spark), landed, inputs.schedule()))
 
 
 def stream_career_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pitwall.definitions import definition
 from pitwall.operators.season_walk import Selection
 from pitwall.operators.staged_files import fingerprint
+from pitwall.quality.laps import laps_manifest
 from pitwall.sources import lake as tables
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.objects import get_objects
@@ -25,7 +26,7 @@ def run_results(lake, streams, schedule):
 
 
 def run_laps(lake, streams, schedule):
-    return ingest.laps_manifest(ingest.ingest_laps(lake, streams.landed_laps(tolerant=True), schedule))
+    return laps_manifest(ingest.ingest_laps(lake, streams.landed_laps(tolerant=True), schedule))
 
 
 def run_careers(lake, streams, schedule):
