@@ -87,6 +87,17 @@ def test_a_table_keeps_its_bucket_count_and_rewrites_one_bucket(spark, tmp_path)
     assert bag(table.read(), "driverid") == {"ann": 39, "bob": 1}
 
 
+def test_a_table_without_seasons_rewrites_one_bucket_too(spark, tmp_path):
+    files = frame(spark, "staged_files", [file_write(series, "a", b"1", series_id=series) for series in range(40)])
+    Lake(spark, str(tmp_path), buckets=4).table(STAGING, FILES).write(files)
+    table = Lake(spark, str(tmp_path)).table(STAGING, FILES)
+    before = data_files(table.path)
+    table.delete(files.where("series_id = 7").select("series_id"))
+    assert (len(before), len(before & data_files(table.path)), table.read().count()) == (4, 3, 39)
+    table.delete(files.select("series_id"))
+    assert (table.read().columns, table.read().count()) == (files.columns, 0)
+
+
 def test_extra_columns_survive_a_writer_that_does_not_know_them(spark, bronze):
     wide = results(spark, stored("3R", "eve")).withColumn("tyre maker", F.lit("acme"))
     narrow = results(spark, stored("4R", "fay"))
