@@ -1,4 +1,4 @@
-"""Every query by name. Each takes a Spark session and a folder of input tables."""
+"""Every query and every forecast by name. A query takes a Spark session and a folder of input tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import queries as analytics
 from pitwall.features import queries as features
+from pitwall.models import lap_forecast, race_outcomes, season_outcomes
 from pitwall.models import queries as models
 from pitwall.plans import queries as plans
 from pitwall.quality import queries as quality
@@ -20,3 +21,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
+
+FORECASTS = {
+    "podium": race_outcomes.PODIUM,
+    "finish": race_outcomes.FINISH,
+    "title": season_outcomes.TITLE,
+    "exit": season_outcomes.EXIT,
+    "next-lap": lap_forecast.NEXT_LAP,
+}

@@ -11,9 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.catalog import QUERIES
+from pitwall.catalog import FORECASTS, QUERIES
 from pitwall.features.calendar import FIRST_SNAPSHOT_YEAR
 from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER
+from pitwall.models.race_outcomes import BACKTEST_SEASONS, run_backtest
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import (
     careers,
@@ -31,6 +32,7 @@ from pitwall.session import build_session
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import ACCEPTED_RESULTS, BRONZE, LAPS, RESULTS, STAGING, Lake
 from pitwall.sources.objects import read_staging_folders
+from pitwall.sources.scratch import Scratch
 from pitwall.streaming import feed_health, ingest, lap_windows
 from pitwall.streaming.publish import publish_writes
 
@@ -40,6 +42,7 @@ _FOLDERS = {"results": RESULTS_FOLDER, "laps": LAPS_FOLDER}
 _OPTIONS = {
     "dataset": {"choices": list(_TABLES)},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "a query, as shown by the command 'list'"},
+    "forecast": {"choices": list(FORECASTS)},
     "statement": {"help": "a Spark SQL query"},
     "year": {"type": int},
     "--inputs": {"required": True, "help": "the folder of input tables"},
@@ -57,6 +60,8 @@ _OPTIONS = {
     "--prefix": {"default": BRONZE, "help": "the folder inside the destination (default: bronze)"},
     "--layer": {"choices": [STAGING, BRONZE], "default": BRONZE},
     "--tables": {"nargs": "+", "default": [f"{BRONZE}.{RESULTS}"], "metavar": "LAYER.TABLE"},
+    "--model": {"required": True, "help": "the folder of the saved model"},
+    "--split": {"type": int, "help": "the first season to predict; earlier ones are learnt from"},
     "--output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
 _LAKE = ("--lake", "--buckets")
@@ -280,6 +285,24 @@ def _stream_health(call: Call) -> None:
         track(call.lake, call.inputs.as_streams().fetch_log())
 
 
+def _train(call: Call) -> None:
+    """Fit a model to earlier seasons, and save it in a new folder."""
+    forecast = FORECASTS[call.options.forecast]
+    with Scratch(call.spark, "training") as scratch:
+        forecast.train(scratch.pin(forecast.cases(call.inputs)), call.options.model, call.options.split)
+
+
+def _predict(call: Call) -> None:
+    """Predict later seasons with a saved model."""
+    forecast = FORECASTS[call.options.forecast]
+    call.deliver(forecast.predict(forecast.cases(call.inputs), call.options.model, call.options.split))
+
+
+def _backtest(call: Call) -> None:
+    """Retrain the winner model for each season on only its past, and report how well it did."""
+    run_backtest(call.lake, call.lake.read(BRONZE, RESULTS), call.options.years or BACKTEST_SEASONS)
+
+
 def _fail_on_errors(receipts: DataFrame) -> None:
     if failed := receipts.where("error IS NOT NULL").count():
         raise SystemExit(f"{failed} files did not arrive. The others did; run the command again for the rest.")
@@ -314,6 +337,9 @@ COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
     "stream-publish": (_stream_publish, [*_FEED, *_DESTINATION]),
     "stream-pace": (_stream_pace, _FEED),
     "stream-health": (_stream_health, _FEED),
+    "train": (_train, ["forecast", "--inputs", "--model", "--split"]),
+    "predict": (_predict, ["forecast", "--inputs", "--model", "--split", "--output"]),
+    "backtest": (_backtest, [*_LAKE, "--years"]),
 }
 
 

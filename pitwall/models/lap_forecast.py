@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import COMPOUNDS, known_compound
 from pitwall.functions.laps import clean_time
-from pitwall.models.training import LinearModel, Outcome, with_features
+from pitwall.models.training import Forecast, LinearModel, Outcome, with_features
 from pitwall.operators.deliveries import current_laps
 from pitwall.schemas import LAP, SESSION, SESSION_DRIVER
 
@@ -29,8 +29,6 @@ _FEATURES = {
     **{f"older_{name.lower()}": _change(f"int(tyre = '{name}') * tyrelife") for name in COMPOUNDS},
 }
 
-NEXT_LAP = LinearModel(tuple(_FEATURES), "change_percent", Outcome.QUANTITY)
-
 
 def lap_cases(landed_laps: DataFrame) -> DataFrame:
     """One row per clean lap that follows another, with features from lower lap numbers and its tyres.
@@ -63,8 +61,14 @@ def lap_cases(landed_laps: DataFrame) -> DataFrame:
     )
 
 
-def predict_laps(cases: DataFrame, model_path: str, from_season: int = 2025) -> DataFrame:
-    """Learn from earlier seasons, then forecast every case from ``from_season`` on."""
-    scored = NEXT_LAP.train_and_score(cases, from_season, model_path)
+def _lap_times(scored: DataFrame) -> DataFrame:
     forecast = F.expr("baseline_ms * (1 + least(greatest(score, -10), 10) / 100)")
     return scored.select(*LAP, "lap_time_ms", "previous_ms", forecast.alias("predicted_ms"))
+
+
+NEXT_LAP = Forecast(
+    cases=lambda inputs: lap_cases(inputs.landed_laps()),
+    model=LinearModel(tuple(_FEATURES), "change_percent", Outcome.QUANTITY),
+    answer=_lap_times,
+    split=2025,
+)

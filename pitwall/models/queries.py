@@ -5,9 +5,6 @@ A query that trains keeps its cases and its saved model under the shared checkpo
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.models import (
@@ -20,16 +17,18 @@ from pitwall.models import (
     season_outcomes,
     tyres,
 )
+from pitwall.models.training import Forecast
 from pitwall.sources.inputs import Inputs
+from pitwall.sources.lake import Lake
 from pitwall.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 
-def _train_and_predict(cases: DataFrame, predict: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _train_and_predict(forecast: Forecast, inputs: Inputs) -> DataFrame:
     """Fitting passes over the cases several times, so they are written down first."""
-    scratch = Scratch(cases.sparkSession, "model")
-    return predict(scratch.pin(cases), f"{scratch.path}/fitted")
+    scratch = Scratch(inputs.spark, "model")
+    cases, path = scratch.pin(forecast.cases(inputs)), f"{scratch.path}/fitted"
+    forecast.train(cases, path)
+    return forecast.predict(cases, path)
 
 
 def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,42 +58,32 @@ def driver_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a podium for each race entry from 2022 on."""
-    cases = race_outcomes.race_cases(Inputs(spark, data_dir).results())
-    return _train_and_predict(cases, race_outcomes.predict_podiums)
+    return _train_and_predict(race_outcomes.PODIUM, Inputs(spark, data_dir))
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted finishing place of each race entry from 2022 on."""
-    cases = race_outcomes.race_cases(Inputs(spark, data_dir).results())
-    return _train_and_predict(cases, race_outcomes.predict_positions)
+    return _train_and_predict(race_outcomes.FINISH, Inputs(spark, data_dir))
 
 
 def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a win for each entry of 2021 to 2025, retrained each season. Logs each season's error."""
-    scratch = Scratch(spark, "backtest")
-    cases = scratch.pin(race_outcomes.race_cases(Inputs(spark, data_dir).results()))
-    predictions = scratch.pin(race_outcomes.backtest_wins(cases))
-    for errors in sorted(race_outcomes.backtest_errors(predictions).collect()):
-        log.info("Season %d, %d entries: squared error %.5f, against %.5f for equal chances", *errors)
-    return predictions
+    return race_outcomes.run_backtest(Lake.fresh(spark), Inputs(spark, data_dir).results())
 
 
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's chance of the title after every round from 2022 on."""
-    cases = season_outcomes.title_cases(Inputs(spark, data_dir).results())
-    return _train_and_predict(cases, season_outcomes.predict_titles)
+    return _train_and_predict(season_outcomes.TITLE, Inputs(spark, data_dir))
 
 
 def driver_exit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's chance of not returning to their series, for the seasons from 2019 on."""
-    cases = season_outcomes.exit_cases(Inputs(spark, data_dir).results())
-    return _train_and_predict(cases, season_outcomes.predict_exits)
+    return _train_and_predict(season_outcomes.EXIT, Inputs(spark, data_dir))
 
 
 def next_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each clean lap from 2025 on, from the session so far and the state of the tyres."""
-    cases = lap_forecast.lap_cases(Inputs(spark, data_dir).landed_laps())
-    return _train_and_predict(cases, lap_forecast.predict_laps)
+    return _train_and_predict(lap_forecast.NEXT_LAP, Inputs(spark, data_dir))
 
 
 def lap_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -11,12 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import day_of
-from pitwall.models.training import LinearModel, Outcome, with_features, with_score
+from pitwall.models.training import Forecast, LinearModel, Outcome, share_of_weekend, with_features, with_score
 from pitwall.operators.entries import race_entries
 from pitwall.operators.history import earlier_totals, with_totals
 from pitwall.schemas import RACE_ENTRY, SEASON, WEEKEND
+from pitwall.sources.lake import Lake
+from pitwall.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
 
 FORM_DAYS = 730
+BACKTEST_SEASONS = range(2021, 2026)
+BACKTEST_CHANCES = "win_backtest_chances"
+BACKTEST_ERRORS = "win_backtest_errors"
 
 # Form is a mean place, scaled from -0.5 (first) to 0.5 (last). The extra races in each divisor are
 # imagined mid-field ones, which keep one lucky result from defining a newcomer.
@@ -40,9 +48,7 @@ _FEATURES = {
     "form_without_grid": f"if(start IS NULL, {_OVERALL_FORM}, 0)",
 }
 
-PODIUM = LinearModel(tuple(_FEATURES), "podium", Outcome.CHANCE)
 WIN = LinearModel(tuple(_FEATURES), "won", Outcome.CHANCE)
-FINISH = LinearModel(tuple(_FEATURES), "finish", Outcome.QUANTITY)
 
 
 def race_cases(results: DataFrame) -> DataFrame:
@@ -82,32 +88,51 @@ def _scaled(place: Column) -> Column:
     return F.when(place >= 1, F.try_divide(F.least(place, F.col("field")) - 1, F.col("field") - 1) - 0.5)
 
 
-def predict_podiums(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
-    """Learn from earlier seasons, then give each entry from ``from_season`` on its chance of a podium."""
-    scored = PODIUM.train_and_score(cases, from_season, model_path)
+def _podium_chances(scored: DataFrame) -> DataFrame:
     return scored.select(*RACE_ENTRY, "driverid", "podium", F.col("score").alias("probability"))
 
 
-def predict_positions(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
-    """Learn from earlier seasons, then predict the finishing place of each entry from ``from_season`` on."""
-    scored = FINISH.train_and_score(cases, from_season, model_path)
+def _finishing_places(scored: DataFrame) -> DataFrame:
     place = F.expr("1 + least(greatest(score + 0.5, 0), 1) * (field - 1)")
     return scored.select(*RACE_ENTRY, "driverid", "position", place.alias("predicted_position"))
 
 
-def backtest_wins(cases: DataFrame, seasons: Sequence[int] = range(2021, 2026)) -> DataFrame:
+PODIUM = Forecast(
+    cases=lambda inputs: race_cases(inputs.results()),
+    model=LinearModel(tuple(_FEATURES), "podium", Outcome.CHANCE),
+    answer=_podium_chances,
+    split=2022,
+)
+FINISH = Forecast(
+    cases=lambda inputs: race_cases(inputs.results()),
+    model=LinearModel(tuple(_FEATURES), "finish", Outcome.QUANTITY),
+    answer=_finishing_places,
+    split=2022,
+)
+
+
+def run_backtest(lake: Lake, results: DataFrame, seasons: Sequence[int] = BACKTEST_SEASONS) -> DataFrame:
+    """Backtest the winner model and return its chances. They are kept as a report, as are its errors."""
+    with Scratch(lake.spark, "backtest") as scratch:
+        chances = lake.report(BACKTEST_CHANCES, backtest_wins(scratch.pin(race_cases(results)), seasons))
+    for errors in sorted(lake.report(BACKTEST_ERRORS, backtest_errors(chances)).collect()):
+        log.info("Season %d, %d entries: squared error %.5f, against %.5f for equal chances", *errors)
+    return chances
+
+
+def backtest_wins(cases: DataFrame, seasons: Sequence[int] = BACKTEST_SEASONS) -> DataFrame:
     """Each season's chances of winning, from a model that saw only the seasons before it."""
 
     def fold(season: int) -> DataFrame:
         past = cases.where(F.col("season") < season)
         scored = with_score(cases.where(F.col("season") == season), WIN.fit(past))
-        return scored.select(*RACE_ENTRY, "driverid", "won", F.lit(past.count()).cast("bigint").alias("training_rows"), "score")
+        training_rows = F.lit(past.count()).cast("bigint").alias("training_rows")
+        return scored.select(*RACE_ENTRY, "driverid", "won", training_rows, "score")
 
     # A fit is a string of short jobs, so the folds share the cluster better side by side.
     with ThreadPoolExecutor() as threads:
         folds = list(threads.map(inheritable_thread_target(cases.sparkSession)(fold), seasons))
-    share = F.col("score") / F.sum("score").over(Window.partitionBy(*WEEKEND))
-    return reduce(DataFrame.union, folds).withColumn("probability", share).drop("score")
+    return reduce(DataFrame.union, folds).withColumn("probability", share_of_weekend()).drop("score")
 
 
 def backtest_errors(predictions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.standings import standings_by_round
 from pitwall.functions.cleaning import nan_to_null
-from pitwall.models.training import LinearModel, Outcome, with_features
+from pitwall.models.training import Forecast, LinearModel, Outcome, share_of_weekend, with_features
 from pitwall.schemas import RACE, SEASON, SPRINT, WEEKEND
 
 # How long a series' first season is taken to be. Later ones are taken to be as long as the last.
@@ -29,20 +29,18 @@ _EXIT_FEATURES = {
     "log_series": "least(ln(series_entered), 2)",
 }
 
-TITLE = LinearModel(tuple(_TITLE_FEATURES), "champion", Outcome.CHANCE)
-EXIT = LinearModel(tuple(_EXIT_FEATURES), "departed", Outcome.CHANCE)
-
 
 def title_cases(results: DataFrame) -> DataFrame:
     """One row per round and driver, with the table as it stood and whether they became champion.
 
     The true length of a season is itself future knowledge, so the series' previous one stands in.
     """
+    seasons = Window.partitionBy("series_id").orderBy("season")
     lengths = (
         results.where(F.col("mode_code").isin(RACE, SPRINT))
         .groupBy(*SEASON)
         .agg(F.count_distinct("roundnumber").alias("rounds"))
-        .select(*SEASON, F.lag("rounds", 1, USUAL_ROUNDS).over(Window.partitionBy("series_id").orderBy("season")).alias("usual"))
+        .select(*SEASON, F.lag("rounds", 1, USUAL_ROUNDS).over(seasons).alias("usual"))
     )
     campaign = Window.partitionBy(*SEASON, "driverid").orderBy(F.desc("roundnumber"))
     table = (
@@ -57,11 +55,16 @@ def title_cases(results: DataFrame) -> DataFrame:
     return with_features(table, _TITLE_FEATURES).select(*WEEKEND, "driverid", "champion", *_TITLE_FEATURES)
 
 
-def predict_titles(cases: DataFrame, model_path: str, from_season: int = 2022) -> DataFrame:
-    """Learn from earlier seasons, then share out the title after every round from ``from_season`` on."""
-    scored = TITLE.train_and_score(cases, from_season, model_path)
-    share = F.col("score") / F.sum("score").over(Window.partitionBy(*WEEKEND))
-    return scored.select(*WEEKEND, "driverid", "champion", share.alias("probability"))
+def _title_chances(scored: DataFrame) -> DataFrame:
+    return scored.select(*WEEKEND, "driverid", "champion", share_of_weekend().alias("probability"))
+
+
+TITLE = Forecast(
+    cases=lambda inputs: title_cases(inputs.results()),
+    model=LinearModel(tuple(_TITLE_FEATURES), "champion", Outcome.CHANCE),
+    answer=_title_chances,
+    split=2022,
+)
 
 
 def exit_cases(results: DataFrame) -> DataFrame:
@@ -96,7 +99,13 @@ def exit_cases(results: DataFrame) -> DataFrame:
     return with_features(cases, _EXIT_FEATURES).select(*SEASON, "driverid", "departed", *_EXIT_FEATURES)
 
 
-def predict_exits(cases: DataFrame, model_path: str, from_season: int = 2019) -> DataFrame:
-    """Learn from earlier seasons, then give each driver's chance of leaving, from ``from_season`` on."""
-    scored = EXIT.train_and_score(cases, from_season, model_path)
+def _exit_chances(scored: DataFrame) -> DataFrame:
     return scored.select(*SEASON, "driverid", "departed", F.col("score").alias("probability"))
+
+
+EXIT = Forecast(
+    cases=lambda inputs: exit_cases(inputs.results()),
+    model=LinearModel(tuple(_EXIT_FEATURES), "departed", Outcome.CHANCE),
+    answer=_exit_chances,
+    split=2019,
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -11,9 +11,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.schemas import WEEKEND
+from pitwall.sources.inputs import Inputs
+
 
 class Outcome(Enum):
     """What a model predicts. The value is its guess when it has had nothing to learn from."""
@@ -46,10 +49,28 @@ class LinearModel:
         weights = getattr(self.fit(cases).stages[-1], "coefficients", [0.0] * len(self.features))
         return {name: float(weight) for name, weight in zip(self.features, weights)}
 
-    def train_and_score(self, cases: DataFrame, from_season: int, path: str) -> DataFrame:
-        """Fit to the earlier seasons, save under the new folder ``path``, and score the rest as loaded."""
-        self.fit(cases.where(F.col("season") < from_season)).save(path)
-        return with_score(cases.where(F.col("season") >= from_season), PipelineModel.load(path))
+
+@dataclass(frozen=True)
+class Forecast:
+    """A question that a model answers, which can be trained on one day and asked on another.
+
+    ``cases`` gives a row of features per thing to predict, and ``answer`` turns scored cases into
+    the result. By default the seasons before ``split`` are learnt from and the others predicted.
+    """
+
+    cases: Callable[[Inputs], DataFrame]
+    model: LinearModel
+    answer: Callable[[DataFrame], DataFrame]
+    split: int
+
+    def train(self, cases: DataFrame, path: str, split: int | None = None) -> None:
+        """Fit to the earlier seasons, and save the model in the new folder ``path``."""
+        self.model.fit(cases.where(F.col("season") < (split or self.split))).save(path)
+
+    def predict(self, cases: DataFrame, path: str, split: int | None = None) -> DataFrame:
+        """Answer for the later seasons, with the model saved in ``path``."""
+        unseen = cases.where(F.col("season") >= (split or self.split))
+        return self.answer(with_score(unseen, PipelineModel.load(path)))
 
 
 def with_score(cases: DataFrame, model: PipelineModel) -> DataFrame:
@@ -60,6 +81,11 @@ def with_score(cases: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.withColumn("score", F.greatest(vector_to_array(F.col("chances"))[1], F.lit(1e-12)))
 
 
+def share_of_weekend() -> Column:
+    """The row's ``score`` as a share of all in its round, for chances of which exactly one comes true."""
+    return F.col("score") / F.sum("score").over(Window.partitionBy(*WEEKEND))
+
+
 def with_features(cases: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add named SQL expressions as model inputs. Each is centred on 0, which also stands for unknown."""
     return cases.withColumns(

@@ -20,6 +20,8 @@ from pitwall.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 _STEPS_PER_CYCLE = 8
+# A node with more links than this is a hub, whose links are too many to leave to one task.
+MOST_LINKS_PER_TASK = 1_000_000
 
 
 class ConvergenceError(RuntimeError):
@@ -36,10 +38,11 @@ def solve_fixed_point(nodes: DataFrame, weights: DataFrame, scratch: Scratch, ma
     with Scratch(nodes.sparkSession, "linear") as cycles:
         numbered = cycles.pin(nodes.withColumn("id", F.monotonically_increasing_id()))
         links = cycles.pin(_numbered_links(numbered, weights))
+        has_hubs = not links.groupBy("source").count().where(F.col("count") > MOST_LINKS_PER_TASK).isEmpty()
         state = numbered.selectExpr("id", "tolerance", "0D AS value", "CAST(constant AS DOUBLE) AS r0")
         for cycle in range(max_cycles):
             for step in range(_STEPS_PER_CYCLE):
-                state = _with_next_residual(state, links, step)
+                state = _with_next_residual(state, links, step, has_hubs)
             state = cycles.pin(state)
             state = _advance(state, _best_mix(state))
             worst = state.agg(F.max(F.abs("r0") / F.col("tolerance"))).first()[0] or 0.0
@@ -58,18 +61,16 @@ def _numbered_links(numbered: DataFrame, weights: DataFrame) -> DataFrame:
     return loops.union(weights.selectExpr("source", "target", "weight", "false"))
 
 
-def _with_next_residual(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the column r[step + 1] = W r[step]. Sums combine on the map side, so hubs are no burden.
+def _with_next_residual(state: DataFrame, links: DataFrame, step: int, has_hubs: bool) -> DataFrame:
+    """Add the column r[step + 1] = W r[step], in one shuffle, or in two if hubs have to be split.
 
     A node's other columns travel along its weightless loop. The state is thus read only once per
     step, and the plan of a cycle grows in a line instead of doubling.
     """
     carried = [F.expr(f"sum(if(is_loop, {name}, NULL)) AS {name}") for name in state.columns[1:]]
-    return (
-        look_up(links, state.hint("shuffle_hash"), F.col("id") == F.col("source"))
-        .groupBy(F.col("target").alias("id"))
-        .agg(*carried, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
-    )
+    sources, on = state.hint("shuffle_hash"), F.col("id") == F.col("source")
+    sent = look_up(links, sources, on) if has_hubs else links.join(sources, on)
+    return sent.groupBy(F.col("target").alias("id")).agg(*carried, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
 
 
 def _best_mix(state: DataFrame) -> np.ndarray:

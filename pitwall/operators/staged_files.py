@@ -22,7 +22,7 @@ def newest_writes(writes: DataFrame) -> DataFrame:
     The winners are picked without reading any file's bytes, and the bytes are shuffled only once.
     """
     winners = writes.groupBy(*FILE).agg(F.max(write_order())["file_id"].alias("file_id"))
-    return spread(writes, "file_id").join(winners.select("file_id").hint("shuffle_hash"), "file_id", "left_semi")
+    return spread(writes, "file_id").join(winners.select("file_id").hint("shuffle_hash"), "file_id")
 
 
 def inventory(writes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.event_details import result_details
+from pitwall.operators.joins import look_up
 from pitwall.schemas import RESULT_DETAILS, SESSION
 from pitwall.sources.lake import BRONZE, RESULTS, Lake
 
@@ -52,7 +53,7 @@ def restamp_details(lake: Lake, schedule: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("rows_changed")),
     )
 
-    sessions = changes.select(*SESSION).distinct()
-    outdated = bronze.read_around(sessions).join(scheduled.join(sessions, SESSION, "left_semi"), SESSION)
-    bronze.replace(sessions, outdated.withColumns(restamped).drop("scheduled"))
+    outdated = scheduled.join(changes, SESSION, "left_semi")
+    rows = look_up(bronze.read_around(changes), outdated, SESSION, "left")
+    bronze.rewrite(rows.withColumns(restamped).drop("scheduled"))
     return changes

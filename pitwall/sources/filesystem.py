@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,11 @@ def touch(spark: SparkSession, uri: str) -> None:
     store.createNewFile(path)
 
 
-def entries(spark: SparkSession, uri: str) -> list[str]:
-    """The sorted names in a folder that Spark does not treat as hidden; none if it is absent."""
+def entries(spark: SparkSession, uri: str) -> Iterator[str]:
+    """The names in a folder that Spark does not treat as hidden; none if it is absent."""
     store, path = resolve(spark, uri)
-    names = [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (status.getPath().getName() for status in store.listStatus(path)) if store.exists(path) else ()
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def as_glob(uri: str) -> str:

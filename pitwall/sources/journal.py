@@ -37,7 +37,7 @@ class Journal:
 
     def pending(self) -> list[str]:
         """The entries, oldest first, that an earlier run completed but may not have delivered."""
-        paths = [f"{self.path}/{name}" for name in filesystem.entries(self.spark, self.path)]
+        paths = [f"{self.path}/{name}" for name in sorted(filesystem.entries(self.spark, self.path))]
         return [
             path
             for path in paths

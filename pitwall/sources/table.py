@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ _WHOLE = [""]
 _BUCKET = re.compile(r"bucket_of_(\d+)")
 # The folder of a journal entry that names the partitions which are left without rows.
 _EMPTIED = "_emptied"
+# Repeated rows compress to almost nothing, so size alone would let any number of them into one file.
+_MOST_ROWS_PER_FILE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Table:
         self._journal.replay()
 
     def exists(self) -> bool:
-        return bool(filesystem.entries(self.spark, self.path))
+        return any(filesystem.entries(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All rows, under lower-case names. A table that was never written is empty."""
@@ -97,7 +99,7 @@ class Table:
         """Drop the stored rows that match a row of ``keys``."""
         self.replace(keys, self._scan(self.path, []))
 
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Like ``write``, for rows that come from this table.
 
         ``check`` sees the new files before the old ones are given up, and may raise to keep those.
@@ -108,7 +110,7 @@ class Table:
         """Spark swaps partitions one by one, so their new content is journalled in case it is cut off."""
 
         def write_entry(entry: str) -> None:
-            self._arrange(rows).write.partitionBy(*self._partitioning).parquet(entry)
+            self._writer(self._arrange(rows)).parquet(entry)
             filled = self._partitions_in(entry)
             for emptied in set(touched) - set(filled):
                 filesystem.touch(self.spark, f"{entry}/{_EMPTIED}/{emptied}")
@@ -118,24 +120,24 @@ class Table:
         self._journal.submit(write_entry)
 
     def _install(self, entry: str) -> None:
-        if filesystem.entries(self.spark, entry):
-            self._overwrite(self._sorted(self.spark.read.parquet(entry)))
+        if any(filesystem.entries(self.spark, entry)):
+            self._overwrite(self.spark.read.parquet(entry))
         # A dynamic overwrite passes over partitions whose new content is empty.
         for emptied in self._partitions_in(f"{entry}/{_EMPTIED}"):
             nothing = self._scan(self.path, []).drop(*self._partitioning)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
 
     def _overwrite(self, rows: DataFrame, partitions: str = "dynamic") -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
-        writer.partitionBy(*self._partitioning).parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", partitions).parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).partitionBy(*self._partitioning)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small partitions and splits large ones, which gives evenly sized files."""
-        return self._sorted(rows.withColumns(self._partitioning).hint("rebalance", *self._partitioning))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
+        balanced = rows.withColumns(self._partitioning).hint("rebalance", *self._partitioning)
         order = [*self._partitioning, *self.layout.sort_by]
-        return rows.sortWithinPartitions(*order) if order else rows
+        return balanced.sortWithinPartitions(*order) if order else balanced
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
         schema = self.layout.schema
@@ -174,7 +176,7 @@ class Table:
 
     def _partitions_in(self, root: str, within: Iterable[str] | None = None) -> list[str]:
         """The partition folders under ``root``, looking only ``within`` some top-level ones if given."""
-        names = filesystem.entries(self.spark, root)
+        names = sorted(filesystem.entries(self.spark, root))
         if not self._partitioning:
             return _WHOLE if names else []
         outermost = next(iter(self._partitioning))

@@ -122,3 +122,12 @@ def test_streams_fill_their_tables(run, lake):
     assert lake.read(BRONZE, tables.LAPS).count() == 2
     for name in (tables.LAP_WINDOWS, tables.SESSION_READINESS, tables.FEED_OUTAGES):
         assert lake.read(SILVER, name).count() == 1
+
+
+def test_a_model_saved_by_one_call_predicts_in_another(spark, awkward_dir, tmp_path):
+    shared = ["exit", "--inputs", awkward_dir, "--model", str(tmp_path / "model"), "--split", "2021"]
+    main(["train", *shared])
+    main(["predict", *shared, "--output", str(tmp_path / "chances")])
+    chances = spark.read.parquet(str(tmp_path / "chances"))
+    assert set(bag(chances, "season")) == {2021}
+    assert len(bag(chances, "probability")) > 1

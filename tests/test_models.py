@@ -13,6 +13,7 @@ from pitwall.definitions import definition
 from pitwall.models import archetypes, lap_anomalies, lap_forecast, race_outcomes, season_outcomes, tyres
 from pitwall.schemas import LAP, RACE_ENTRY, SEASON, SESSION_DRIVER, WEEKEND
 from pitwall.sources.inputs import Inputs
+from pitwall.sources.lake import REPORTS
 from tests.brute_force import all_results, newest_laps, race_rows
 from tests.comparison import assert_same_rows, open_database
 from tests.rows import bag, frame, lap, scheduled, stored
@@ -70,6 +71,20 @@ def test_win_backtest(spark, data_dir, has_signal):
     assert not has_signal or squared_error(found.probability, found.won) < 0.88 * squared_error(equal_chances(found), found.won)
 
 
+def test_the_backtest_reports_its_errors_beside_those_of_equal_chances(spark, lake):
+    """Whoever starts first always wins, so the first season has nothing to go on and the second has."""
+    rows = [
+        stored(f"{number}R", driver, season=season, position=place, gridposition=place)
+        for season in (2020, 2021)
+        for number in range(1, 6)
+        for driver, place in (("ann", 1.0), ("bob", 2.0))
+    ]
+    race_outcomes.run_backtest(lake, frame(spark, "driver_results", rows), [2020, 2021])
+    first, second = sorted(lake.read(REPORTS, race_outcomes.BACKTEST_ERRORS).collect())
+    assert tuple(first) == (2020, 10, 0.25, 0.25)
+    assert second.model_error < 0.01 and second.equal_chance_error == 0.25
+
+
 def test_title_chances(spark, data_dir, has_signal):
     table = open_database(data_dir).sql(definition("analytics", "standings_progression")).df().sort_values("roundnumber")
     table["champion"] = table.groupby([*SEASON, "driverid"]).standing.transform("last") == 1
@@ -148,8 +163,9 @@ def test_exit_features_ignore_later_seasons(spark, sample_dir):
 
 def test_lap_features_ignore_the_times_of_this_and_later_laps(spark, sample_dir):
     laps = Inputs(spark, sample_dir).landed_laps()
+    inputs = ["baseline_ms", *lap_forecast.NEXT_LAP.model.features]
     real, altered = (
-        lap_forecast.lap_cases(rows).where("lapnumber <= 8").select(*LAP, "baseline_ms", *lap_forecast.NEXT_LAP.features)
+        lap_forecast.lap_cases(rows).where("lapnumber <= 8").select(*LAP, *inputs)
         for rows in (laps, scrambled(laps, "lapnumber >= 8 AND lap_time_ms > 0", "lap_time_ms"))
     )
     assert_same_rows(altered, real)

@@ -62,14 +62,17 @@ def solve(spark, weights: np.ndarray, constants: np.ndarray, **options) -> np.nd
         return np.array([row.value for row in sorted(solved.collect())])
 
 
-@pytest.mark.parametrize("shape", ["one_way_ring", "funnel", "mixed_signs"])
-def test_fixed_points_match_a_direct_solution(spark, shape):
+@pytest.mark.parametrize("shape", ["one_way_ring", "funnel", "hub", "mixed_signs"])
+def test_fixed_points_match_a_direct_solution(spark, shape, monkeypatch):
     dice, size = np.random.default_rng(2), 60
     weights = np.zeros((size, size))
     if shape == "one_way_ring":
         weights = 0.7 * np.roll(np.eye(size), 1, axis=0)
     elif shape == "funnel":
         weights[np.arange(1, size) // 8, np.arange(1, size)] = 0.85
+    elif shape == "hub":
+        monkeypatch.setattr("pitwall.operators.linear.MOST_LINKS_PER_TASK", 10)
+        weights[1:, 0], weights[0, 1:] = 0.85 / size, 0.85
     else:
         weights = dice.uniform(-0.2, 0.2, (size, size)) * (dice.random((size, size)) < 0.2)
     constants = dice.normal(size=size)
