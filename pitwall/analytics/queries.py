@@ -9,22 +9,38 @@ from pitwall.sources.inputs import Inputs
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers' championship of every season, with ties on points split by countback."""
+    """The drivers' championship of every season, with ties on points split by countback.
+
+    Races and sprints score. Of two drivers level on points, the one with more wins is ahead, then the
+    one with more second places, and so on.
+    """
     return standings.rank_drivers(Inputs(spark, data_dir).results())
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams' championship of every season, and the change from the season before."""
+    """The teams' championship of every season, and the change from the season before.
+
+    Teams are ranked by the points of all their cars, then by race wins, and are known by id, since
+    their names change with sponsors.
+    """
     return standings.rank_teams(Inputs(spark, data_dir).results())
 
 
 def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers' championship after every round."""
+    """The drivers' championship after every round.
+
+    A driver is listed from their first round of the season on, and carries their total through the
+    rounds that they miss.
+    """
     return standings.standings_by_round(Inputs(spark, data_dir).results())
 
 
 def rescored_championships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seasons under one points scale, and the titles that it would change."""
+    """All seasons under one points scale, and the titles that it would change.
+
+    Scales differ between eras, so totals as scored cannot be compared. By default races pay 25 down to
+    1 for ten places, and sprints 8 down to 1.
+    """
     return standings.rescore_seasons(Inputs(spark, data_dir).results())
 
 
@@ -37,112 +53,195 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per driver, with a settled name and the span of their career."""
+    """One record per driver, with a settled name and the span of their career.
+
+    The feed spells names in several ways. The most frequent spelling wins, after trimming and Unicode
+    composition.
+    """
     return careers.directory(Inputs(spark, data_dir).results())
 
 
 def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's spells with teams."""
+    """Each driver's spells with teams.
+
+    A spell is an unbroken run of races for one team within a series. Missing races does not end it, and
+    returning to an earlier team starts a new one.
+    """
     return careers.team_spells(Inputs(spark, data_dir).results())
 
 
 def driver_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's longest runs of wins, podiums, scoring races and finishes."""
+    """Each driver's longest runs of wins, podiums, scoring races and finishes.
+
+    Runs are counted per series, over the races that the driver entered, and are shown beside the run
+    that is still going.
+    """
     return careers.streaks(Inputs(spark, data_dir).results())
 
 
 def all_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten drivers for the main career statistics."""
+    """The top ten drivers for the main career statistics.
+
+    Drivers who are level share a place, so a list can be longer than ten.
+    """
     return careers.leaderboards(Inputs(spark, data_dir).results())
 
 
 def debut_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each season's newcomers still race, and score, in later seasons."""
+    """How many of each season's newcomers still race, and score, in later seasons.
+
+    One row per debut season and number of seasons since, even if nobody is left. Comebacks count again.
+    """
     return careers.cohort_retention(Inputs(spark, data_dir).results())
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How drivers fared against each other in the races they drove for the same team."""
+    """How drivers fared against each other in the races they drove for the same team.
+
+    Teammates have the same car, which makes this the fairest direct comparison: who finished ahead,
+    started ahead and scored more.
+    """
     return teammates.head_to_head(Inputs(spark, data_dir).results())
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of drivers who can be compared through chains of teammates."""
+    """The groups of drivers who can be compared through chains of teammates.
+
+    Each driver gets the smallest id in their group, the group's size and their number of direct
+    teammates.
+    """
     return teammates.networks(Inputs(spark, data_dir).results())
 
 
 def grid_to_finish_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each starting place leads to each finishing place."""
+    """How often each starting place leads to each finishing place.
+
+    Races and sprints are kept apart, and not being classified is an outcome of its own.
+    """
     return outcomes.grid_to_finish(Inputs(spark, data_dir).results())
 
 
 def team_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and why cars fail to finish, by team and season."""
+    """How often and why cars fail to finish, by team and season.
+
+    With subtotals per team, per season and overall, told apart by ``level``. A lapped car counts as
+    having finished.
+    """
     return outcomes.reliability(Inputs(spark, data_dir).results())
 
 
 def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's typical pace and consistency in every session."""
+    """Each driver's typical pace and consistency in every session.
+
+    Only clean laps count: timed, not struck out, not the first, under a clear track and without a visit
+    to the pits.
+    """
     return pace.race_pace(Inputs(spark, data_dir).landed_laps())
 
 
 def fastest_and_ideal_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's fastest lap, ranked, and how far it fell short of their best sectors."""
+    """Each driver's fastest lap, ranked, and how far it fell short of their best sectors.
+
+    The ideal lap adds up the driver's best three sectors of the session. Laps that were struck out
+    count for neither.
+    """
     return pace.best_laps(Inputs(spark, data_dir).landed_laps())
 
 
 def team_pace_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact distribution of each team's lap times relative to the field."""
+    """The exact distribution of each team's lap times relative to the field.
+
+    Each clean lap is divided by the median of its session, so that venues can be pooled. Gives the
+    10th, 50th and 90th percentile per team and season.
+    """
     return pace.team_percentiles(Inputs(spark, data_dir).landed_laps())
 
 
 def circuit_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the race lap record of each venue fell over time."""
+    """How the race lap record of each venue fell over time.
+
+    One row per valid race lap that beat all earlier ones at its venue, in any series. Equalling a
+    record does not count.
+    """
     inputs = Inputs(spark, data_dir)
     return pace.record_progression(inputs.landed_laps(), inputs.schedule())
 
 
 def tyre_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's tyre stints, with compound, length and pace."""
+    """Each driver's tyre stints, with compound, length and pace.
+
+    A lap without a stint number stays in the stint before it, and the compound is the one reported most
+    often.
+    """
     return pits.stints(Inputs(spark, data_dir).landed_laps())
 
 
 def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pit stop, set against the team's usual time in the pit lane."""
+    """Every pit stop, set against the team's usual time in the pit lane.
+
+    The time runs from pit entry to the pit exit on the next lap. The usual time is the exact median of
+    the team's season.
+    """
     return pits.stops(Inputs(spark, data_dir).landed_laps())
 
 
 def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops made just before the car ahead, and whether they won the place."""
+    """The stops made just before the car ahead, and whether they won the place.
+
+    An attempt is a stop one to three laps before that of the car directly ahead. It worked if the
+    driver leads that car on the lap after its stop.
+    """
     return pits.undercuts(Inputs(spark, data_dir).landed_laps())
 
 
 def lap_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps to the leader and to the car ahead at the end of every lap."""
+    """The gaps to the leader and to the car ahead at the end of every lap.
+
+    Cars are ordered by the race clock and not by their reported position. Also counts the laps that
+    each driver has led so far.
+    """
     return race_flow.gaps(Inputs(spark, data_dir).landed_laps())
 
 
 def on_track_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real passes that each driver made and suffered in every session."""
+    """The real passes that each driver made and suffered in every session.
+
+    The career statistics only know net places gained. Here every swap between two laps is counted, and
+    those made in the pits or under flags are kept apart.
+    """
     return race_flow.overtakes(Inputs(spark, data_dir).landed_laps())
 
 
 def neutralised_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches run under a safety car or red flag, and the stops made in them."""
+    """The stretches run under a safety car or red flag, and the stops made in them.
+
+    One row per unbroken run of such laps, named after the most severe state seen in it.
+    """
     return race_flow.neutralisations(Inputs(spark, data_dir).landed_laps())
 
 
 def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different drivers and teams, by season and country."""
+    """Estimated numbers of different drivers and teams, by season and country.
+
+    With subtotals, told apart by ``level``. The estimates have a standard error of about 0.6%; the row
+    counts are exact.
+    """
     return estimates.distinct_entrants(Inputs(spark, data_dir).results())
 
 
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated lap time quantiles for each venue and tyre compound."""
+    """Estimated lap time quantiles for each venue and tyre compound.
+
+    Each estimate is the time of a real, valid lap whose rank is within 0.1% of the one asked for.
+    """
     inputs = Inputs(spark, data_dir)
     return estimates.lap_time_quantiles(inputs.landed_laps(), inputs.schedule())
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated deciles of the main career statistics."""
+    """Estimated deciles of the main career statistics.
+
+    Use them to place any driver among all drivers. Each cut is some driver's value, within 0.1% in
+    rank.
+    """
     return estimates.career_deciles(Inputs(spark, data_dir).results())

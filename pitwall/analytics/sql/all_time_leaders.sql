@@ -6,4 +6,5 @@ metrics AS (
            unnest([total_races, total_victories, total_podiums, total_sessions_started_first,
                    sessions_with_overtake, round(total_points, 3)]) AS value
     FROM careers)
-SELECT *, rank() OVER (PARTITION BY metric ORDER BY value DESC)::INT AS place FROM metrics WHERE value > 0 QUALIFY place <= 10
+SELECT *, rank() OVER (PARTITION BY metric ORDER BY value DESC)::INT AS place FROM metrics WHERE value > 0
+QUALIFY place <= 10

@@ -1,6 +1,7 @@
 WITH ordered AS (
     SELECT *, lower(trim(location, ' ')) AS venue,
-           row_number() OVER (ORDER BY lap_start, lap_time_ms, series_id, season, roundnumber, driverid, lapnumber) AS turn
+           row_number()
+               OVER (ORDER BY lap_start, lap_time_ms, series_id, season, roundnumber, driverid, lapnumber) AS turn
     FROM ${current_laps} l JOIN session_schedule USING (${session})
     WHERE mode_code = 'R' AND is_valid AND lap_start IS NOT NULL AND location IS NOT NULL),
 records AS (

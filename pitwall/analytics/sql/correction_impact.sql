@@ -1,5 +1,6 @@
 WITH cars AS (
-    SELECT DISTINCT *, delivery = min(delivery) OVER copies AS is_first, delivery = max(delivery) OVER copies AS is_final
+    SELECT DISTINCT *, delivery = min(delivery) OVER copies AS is_first,
+           delivery = max(delivery) OVER copies AS is_final
     FROM ${landed_results} WHERE mode_code IN ('R', 'S')
     WINDOW copies AS (PARTITION BY ${session})),
 totals AS (

@@ -5,7 +5,8 @@ WITH races AS (
           FROM ${entries} WHERE mode_code = 'R' AND driverid IS NOT NULL)
     GROUP BY ALL),
 marked AS (
-    SELECT *, count(*) FILTER (NOT met) OVER (PARTITION BY series_id, driverid, kind ORDER BY season, roundnumber) AS misses,
+    SELECT *, count(*) FILTER (NOT met)
+               OVER (PARTITION BY series_id, driverid, kind ORDER BY season, roundnumber) AS misses,
            count(*) FILTER (NOT met) OVER (PARTITION BY series_id, driverid, kind) AS all_misses
     FROM races),
 runs AS (

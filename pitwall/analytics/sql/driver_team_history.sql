@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT *, teamid IS DISTINCT FROM lag(teamid) OVER (PARTITION BY series_id, driverid ORDER BY season, roundnumber) AS moved
+    SELECT *, teamid IS DISTINCT FROM lag(teamid)
+               OVER (PARTITION BY series_id, driverid ORDER BY season, roundnumber) AS moved
     FROM ${first_cars}),
 numbered AS (
     SELECT *, count(*) FILTER (moved) OVER (PARTITION BY series_id, driverid ORDER BY season, roundnumber)::INT AS spell

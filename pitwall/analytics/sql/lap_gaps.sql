@@ -4,5 +4,6 @@ WITH gaps AS (
            row_number() OVER w AS place
     FROM ${current_laps} WHERE elapsed_ms IS NOT NULL
     WINDOW w AS (PARTITION BY ${session}, lapnumber ORDER BY elapsed_ms, driverid))
-SELECT * EXCLUDE (place), count(*) FILTER (place = 1) OVER (PARTITION BY ${session}, driverid ORDER BY lapnumber) AS laps_led
+SELECT * EXCLUDE (place),
+       count(*) FILTER (place = 1) OVER (PARTITION BY ${session}, driverid ORDER BY lapnumber) AS laps_led
 FROM gaps

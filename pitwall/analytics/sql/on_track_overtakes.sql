@@ -9,7 +9,9 @@ swaps AS (
     FROM moves a JOIN moves b USING (${session}, lapnumber)
     WHERE sign(a.was - b.was) * sign(a.position - b.position) = -1)
 SELECT ${session}, driverid,
-       count(*) FILTER (gained AND on_track) AS passes_made, count(*) FILTER (NOT gained AND on_track) AS passes_suffered,
-       count(*) FILTER (gained AND NOT on_track) AS other_gains, count(*) FILTER (NOT gained AND NOT on_track) AS other_losses
+       count(*) FILTER (gained AND on_track) AS passes_made,
+       count(*) FILTER (NOT gained AND on_track) AS passes_suffered,
+       count(*) FILTER (gained AND NOT on_track) AS other_gains,
+       count(*) FILTER (NOT gained AND NOT on_track) AS other_losses
 FROM (SELECT DISTINCT ${session}, driverid FROM timing) d LEFT JOIN swaps USING (${session}, driverid)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH awards AS (
-    SELECT 'R' AS mode_code, unnest(generate_series(1, 10)) AS position, unnest([25, 18, 15, 12, 10, 8, 6, 4, 2, 1]) AS award
+    SELECT 'R' AS mode_code, unnest(generate_series(1, 10)) AS position,
+           unnest([25, 18, 15, 12, 10, 8, 6, 4, 2, 1]) AS award
     UNION ALL
     SELECT 'S', unnest(generate_series(1, 8)), unnest(generate_series(8, 1, -1))),
 totals AS (

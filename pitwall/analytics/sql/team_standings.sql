@@ -6,6 +6,7 @@ totals AS (
     SELECT series_id, season, teamid, round(coalesce(sum(points), 0), 3) AS points, count(*) FILTER (won) AS wins,
            count(DISTINCT roundnumber) FILTER (won AND has_second) AS one_twos, count(DISTINCT driverid) AS drivers
     FROM scoring GROUP BY ALL),
-ranked AS (SELECT *, rank() OVER (PARTITION BY series_id, season ORDER BY points DESC, wins DESC)::INT AS standing FROM totals)
+ranked AS (SELECT *, rank() OVER (PARTITION BY series_id, season ORDER BY points DESC, wins DESC)::INT AS standing
+    FROM totals)
 SELECT r.*, p.standing - r.standing AS places_gained
 FROM ranked r LEFT JOIN ranked p ON p.series_id = r.series_id AND p.teamid = r.teamid AND p.season = r.season - 1

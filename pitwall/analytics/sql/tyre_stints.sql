@@ -1,6 +1,7 @@
 WITH filled AS (
     SELECT ${session}, driverid, lapnumber, lap_time_ms, is_clean,
-           coalesce(last_value(stint IGNORE NULLS) OVER (PARTITION BY ${session}, driverid ORDER BY lapnumber), 1) AS stint,
+           coalesce(last_value(stint IGNORE NULLS)
+               OVER (PARTITION BY ${session}, driverid ORDER BY lapnumber), 1) AS stint,
            nullif(nullif(nullif(upper(trim(compound, ' ')), ''), 'NAN'), 'UNKNOWN') AS tyre
     FROM ${current_laps})
 SELECT ${session}, driverid, stint, min(lapnumber) AS first_lap, max(lapnumber) AS last_lap, count(*) AS laps,

@@ -35,7 +35,9 @@ def newest_day(results: DataFrame) -> Column:
     return results.where(in_snapshot_years()).agg(F.max(day_of("date"))).scalar()
 
 
-def describe_calendar(results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> DataFrame:
+def describe_calendar(
+    results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None
+) -> DataFrame:
     """The snapshot days in order, with their number in the year and how many sessions they had."""
     days = (
         results.where(in_snapshot_years(first_year, last_year))

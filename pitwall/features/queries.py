@@ -10,7 +10,11 @@ from pitwall.sources.inputs import Inputs
 
 
 def career_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42 statistics of every driver's whole career, sorted by driver with the null id first."""
+    """The 42 statistics of every driver's whole career, sorted by driver with the null id first.
+
+    Starts, finishes, wins, points, podiums, grid places and places gained, each overall and for races
+    and sprints alone. Repeated rows count each time. The rules are in ``pitwall.functions.statistics``.
+    """
     return careers.statistics_by(Inputs(spark, data_dir).results(), "driverid").orderBy("driverid")
 
 
@@ -24,32 +28,55 @@ def latest_career_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42 statistics of every driver in each season of each series."""
+    """The 42 statistics of every driver in each season of each series.
+
+    A driver's counts add up to their career's, except ``seasons_count``: it counts calendar years, so a
+    finale put off to January makes it 2.
+    """
     return careers.statistics_by(Inputs(spark, data_dir).results(), *SEASON, "driverid")
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which snapshots are taken, year by year."""
+    """The days on which snapshots are taken, year by year.
+
+    Every day since 2001 on which any series held a session, with its number in the year and how many
+    sessions it had.
+    """
     return calendar.describe_calendar(Inputs(spark, data_dir).results())
 
 
 def trailing_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42 statistics of every active driver over the 365 days up to each session day."""
+    """The 42 statistics of every active driver over the 365 days up to each session day.
+
+    Unlike career totals these forget, so they measure current form. A driver without a result in the
+    period has no row for that day.
+    """
     results = Inputs(spark, data_dir).results()
     return snapshots.trailing_snapshots(results, calendar.snapshot_days(results)).drop("year_ref")
 
 
 def recent_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every race entry with its driver's form over their five previous races."""
+    """Every race entry with its driver's form over their five previous races.
+
+    Points, mean finish, mean places gained, finishes and days of rest. The races may be in any series,
+    and only those that started strictly earlier count.
+    """
     return form.recent_form(Inputs(spark, data_dir).results())
 
 
 def circuit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every race entry with the earlier record of its driver and its team at that venue."""
+    """Every race entry with the earlier record of its driver and its team at that venue.
+
+    Starts, wins and mean finish at the same location in any series, on strictly earlier days.
+    """
     return form.circuit_history(Inputs(spark, data_dir).results())
 
 
 def pre_race_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed race entry with its driver's career statistics as known the day before."""
+    """Every landed race entry with its driver's career statistics as known the day before.
+
+    This is the serving side of the feature table: what a model may know about each car of a new race.
+    Entries without a history get zero counts.
+    """
     inputs = Inputs(spark, data_dir)
     return form.statistics_before_race(inputs.landed_results(), inputs.schedule(), inputs.results())

@@ -9,5 +9,7 @@ SELECT series_id, season, roundnumber, drivernumber, driverid, location,
        count(teamid) FILTER (position = 1) OVER team AS team_wins,
        avg(position) FILTER (teamid IS NOT NULL) OVER team AS team_avg_position
 FROM races
-WINDOW own AS (PARTITION BY location, driverid ORDER BY held RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
-       team AS (PARTITION BY location, teamid ORDER BY held RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW own AS (PARTITION BY location, driverid ORDER BY held
+               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       team AS (PARTITION BY location, teamid ORDER BY held
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)

@@ -77,7 +77,9 @@ def driver_and_car_effects(results: DataFrame, penalty: float = 10.0, error: flo
         (F.col("excess") / F.col("divisor")).alias("constant"),
         (error * penalty / F.col("divisor")).alias("tolerance"),
     )
-    weights = look_up(sides, totals, "node").selectExpr("other AS source", "node AS target", "-races / divisor AS weight")
+    weights = look_up(sides, totals, "node").selectExpr(
+        "other AS source", "node AS target", "-races / divisor AS weight"
+    )
     effects = solve_fixed_point(nodes, weights, scratch)
 
     driven = (

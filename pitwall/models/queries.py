@@ -32,72 +32,126 @@ def _train_and_predict(forecast: Forecast, inputs: Inputs) -> DataFrame:
 
 
 def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's Elo rating before and after each race of their series."""
+    """Every driver's Elo rating before and after each race of their series.
+
+    Ratings start at 1500. A race moves each by up to 32, according to how many rivals the driver beat
+    and was expected to beat.
+    """
     return ratings.elo_ratings(Inputs(spark, data_dir).results())
 
 
 def driver_duel_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's strength in each season, fitted to whom they finished ahead of."""
+    """Every driver's strength in each season, fitted to whom they finished ahead of.
+
+    These are Bradley-Terry strengths: one driver beats another with a chance of their own strength over
+    the sum of both.
+    """
     return ratings.duel_strengths(Inputs(spark, data_dir).results())
 
 
 def driver_dominance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score across series and eras for beating teammates who themselves beat teammates."""
+    """A score across series and eras for beating teammates who themselves beat teammates.
+
+    This is PageRank over teammate duels, in which a driver hands their score to those who beat them.
+    Scores average 1.
+    """
     return driver_effects.dominance(Inputs(spark, data_dir).results())
 
 
 def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each driver would finish in an average car, and an average driver in their cars."""
+    """Where each driver would finish in an average car, and an average driver in their cars.
+
+    A ridge regression splits every finishing place into an effect of the driver and one of the team's
+    car in that season.
+    """
     return driver_effects.driver_and_car_effects(Inputs(spark, data_dir).results())
 
 
 def driver_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drivers in five clusters, by how often they win, score, finish and gain places."""
+    """Drivers in five clusters, by how often they win, score, finish and gain places.
+
+    Covers drivers with at least ten races. The clusters come from k-means on the standardised rates,
+    and their numbers have no meaning.
+    """
     return archetypes.cluster_drivers(Inputs(spark, data_dir).results())
 
 
 def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a podium for each race entry from 2022 on."""
+    """The chance of a podium for each race entry from 2022 on.
+
+    A logistic regression on the grid and on the earlier form of driver and car, learnt from the seasons
+    before.
+    """
     return _train_and_predict(race_outcomes.PODIUM, Inputs(spark, data_dir))
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted finishing place of each race entry from 2022 on."""
+    """The predicted finishing place of each race entry from 2022 on.
+
+    A linear regression on the grid and on the earlier form of driver and car, learnt from the seasons
+    before.
+    """
     return _train_and_predict(race_outcomes.FINISH, Inputs(spark, data_dir))
 
 
 def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a win for each entry of 2021 to 2025, retrained each season. Logs each season's error."""
+    """The chance of a win for each entry of 2021 to 2025, from a model that is retrained every season.
+
+    Each model sees only earlier seasons, so the errors that the run reports show how it would have done
+    in use. The chances of a race add up to 1.
+    """
     return race_outcomes.run_backtest(Lake.fresh(spark), Inputs(spark, data_dir).results())
 
 
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's chance of the title after every round from 2022 on."""
+    """Each driver's chance of the title after every round from 2022 on.
+
+    Learnt from earlier seasons, and based only on the table as it stood. The chances of a round add up
+    to 1.
+    """
     return _train_and_predict(season_outcomes.TITLE, Inputs(spark, data_dir))
 
 
 def driver_exit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's chance of not returning to their series, for the seasons from 2019 on."""
+    """Each driver's chance of not returning to their series, for the seasons from 2019 on.
+
+    Based on attendance, pace and length of career. Seasons after which the series itself paused are
+    left out.
+    """
     return _train_and_predict(season_outcomes.EXIT, Inputs(spark, data_dir))
 
 
 def next_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of each clean lap from 2025 on, from the session so far and the state of the tyres."""
+    """A forecast of each clean lap from 2025 on, from the session so far and the state of the tyres.
+
+    The previous clean lap is returned too, as the simplest forecast to compare with.
+    """
     return _train_and_predict(lap_forecast.NEXT_LAP, Inputs(spark, data_dir))
 
 
 def lap_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The laps that suggest a timing fault, a driving error or damage."""
+    """The laps that suggest a timing fault, a driving error or damage.
+
+    Normal pace is learnt per session, lap and driver, so slow cars and rain are not flagged. Each row
+    gives the expected time and the evidence.
+    """
     return lap_anomalies.find_anomalies(Inputs(spark, data_dir).landed_laps())
 
 
 def tyre_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much slower a lap gets with each lap of tyre age, by venue and compound."""
+    """How much slower a lap gets with each lap of tyre age, by venue and compound.
+
+    A least-squares slope within stints, so differences between cars, drivers and days cancel out.
+    """
     inputs = Inputs(spark, data_dir)
     return tyres.wear_slopes(inputs.landed_laps(), inputs.schedule())
 
 
 def pit_strategy_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compounds and stop laps to recommend at each venue, for one, two and three stops."""
+    """The compounds and stop laps to recommend at each venue, for one, two and three stops.
+
+    Plans are costed from learnt tyre grip and wear and from the venue's pit loss; ``preference`` 1 is
+    the quickest.
+    """
     inputs = Inputs(spark, data_dir)
     return tyres.advise_strategies(inputs.landed_laps(), inputs.schedule())

@@ -6,6 +6,7 @@ WITH timing AS (
 centred AS (
     SELECT *, tyrelife - avg(tyrelife) OVER w AS x, lap_time_ms - avg(lap_time_ms) OVER w AS y
     FROM timing WINDOW w AS (PARTITION BY run, compound))
-SELECT venue, compound, count(*) AS laps, count(DISTINCT run) AS runs, sum(x * y) / nullif(sum(x * x), 0) AS wear_ms_per_lap
+SELECT venue, compound, count(*) AS laps, count(DISTINCT run) AS runs,
+       sum(x * y) / nullif(sum(x * x), 0) AS wear_ms_per_lap
 FROM centred
 GROUP BY ALL

@@ -77,7 +77,10 @@ def advise_strategies(landed_laps: DataFrame, schedule: DataFrame, most_stops: i
         .groupBy(*plan, "stint")
         .agg(F.count("*").cast("int").alias("laps"), F.sum("cost_ms").alias("cost_ms"))
         .groupBy(*plan)
-        .agg(F.sort_array(F.collect_list(F.struct("stint", "laps"))).alias("stints"), F.sum("cost_ms").alias("tyres_ms"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("stint", "laps"))).alias("stints"),
+            F.sum("cost_ms").alias("tyres_ms"),
+        )
         .withColumn("stops", F.size("compounds") - 1)
         .where((F.size("stints") > F.col("stops")) & (_total(lengths) == F.col("race_laps")))
         .withColumn("time_lost_ms", F.col("tyres_ms") + F.col("stops") * F.col("pit_loss_ms"))
@@ -121,9 +124,10 @@ def _race_laps(landed_laps: DataFrame, schedule: DataFrame) -> DataFrame:
     )
     terms = {**_TERMS, "slower": "100 * clean_ms / usual_ms"}
     own = f"OVER (PARTITION BY {', '.join(SESSION_DRIVER)})"
-    centred = with_features(laps, {name: f"{term} - avg(if(telling, {term}, NULL)) {own}" for name, term in terms.items()})
+    centred = {name: f"{term} - avg(if(telling, {term}, NULL)) {own}" for name, term in terms.items()}
     return (
-        centred.withColumn("slower_percent", F.when(F.col("telling"), F.col("slower")))
+        with_features(laps, centred)
+        .withColumn("slower_percent", F.when(F.col("telling"), F.col("slower")))
         .select(*SESSION, "distance", "usual_ms", "stop_ms", "compound", "tyrelife", "slower_percent", *_TERMS)
         .join(venues(schedule).dropna(), SESSION)
     )

@@ -13,7 +13,8 @@
  all_modes AS (
     SELECT * FROM listed_modes
     UNION ALL
-    SELECT request_id, unnest(['R', 'S']), unnest([1, 2]) FROM collect_requests ANTI JOIN listed_modes USING (request_id))
+    SELECT request_id, unnest(['R', 'S']), unnest([1, 2])
+    FROM collect_requests ANTI JOIN listed_modes USING (request_id))
  SELECT request_id, ${session},
         row_number() OVER (PARTITION BY request_id, season ORDER BY roundnumber, place)::INT AS slot
  FROM (SELECT *, unnest(generate_series(1, 29))::INT AS roundnumber FROM seasons) JOIN all_modes USING (request_id))

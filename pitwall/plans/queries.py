@@ -41,41 +41,70 @@ def _lake_over(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def collect_results(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
-    """Stage the newest race and sprint results of each season, with their event details."""
+    """Stage the newest race and sprint results of each season, with their event details.
+
+    Each season is walked from round 1, race before sprint, and ends at the first race that is not
+    scheduled or has no rows. Returns the staging table: every row of each kept session's highest
+    delivery, repeats included.
+    """
     inputs = Inputs(spark, data_dir)
     return collect.stage_results(Lake.fresh(spark), inputs.landed_results(), inputs.schedule(), selection)
 
 
 def collect_laps(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
-    """Stage the newest lap timing of each season, with its weekend's details, skipping unreadable files."""
+    """Stage the newest lap timing of each season, with its weekend's details, skipping unreadable files.
+
+    Seasons are walked as for results, and sessions that were tried in vain are reported. Returns the
+    laps staging table, whose ``event_date`` is the weekend's and not the session's.
+    """
     inputs = Inputs(spark, data_dir)
     return collect.stage_laps(Lake.fresh(spark), inputs.landed_laps(tolerant=True), inputs.schedule(), selection)
 
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the queue of collector calls, and list the staged sessions with how often each was wanted."""
+    """Serve the queue of collector calls, and list the staged sessions with how often each was wanted.
+
+    Every call has its own series, seasons and mode order. Serving them together stages a session once,
+    however many calls ask for it. Calls that name no season are reported.
+    """
     inputs = Inputs(spark, data_dir)
     return collect.serve_requests(Lake.fresh(spark), inputs.requests(), inputs.landed_results(), inputs.schedule())
 
 
 def requested_session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session slot and file name that each collector call asks for, in walking order."""
+    """Every session slot and file name that each collector call asks for, in walking order.
+
+    This is the work list of a backfill before any data is looked at: rounds 1 to 29 of each season, in
+    each mode, whether or not such a session exists.
+    """
     return requests.session_grid(Inputs(spark, data_dir).requests())
 
 
 def season_cutoff_by_mode_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each collector call stops in each of its seasons, and what it keeps on the way."""
+    """Where each collector call stops in each of its seasons, and what it keeps on the way.
+
+    Only a missing race ends a season. So a call that tries sprints first keeps the sprint of the
+    failing round, and one that does not ask for races never stops.
+    """
     inputs = Inputs(spark, data_dir)
     return requests.season_cutoffs(inputs.requests(), inputs.landed_results(), inputs.schedule())
 
 
 def staging_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that wait in the staging folders, with their sizes and sessions."""
+    """The files that wait in the staging folders, with their sizes and sessions.
+
+    One row per file, describing its last write. Hidden, empty and stray files are listed too, and no
+    content is opened.
+    """
     return staged_files.inventory(Inputs(spark, data_dir).file_writes())
 
 
 def publish_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the results folder of every series, and show where each staged file ends up."""
+    """Publish the results folder of every series, and show where each staged file ends up.
+
+    Files keep their names and bytes, whatever they hold, and subfolders stay behind. Sizes and hashes
+    are taken from where the bytes lie after the run, so they prove the copy.
+    """
     lake = Lake.fresh(spark)
     publish.stage_files(lake, Inputs(spark, data_dir).file_writes())
     receipts = publish.publish_files(lake, destination=lake.root)
@@ -83,14 +112,22 @@ def publish_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the per-session results files, whatever their schemas, into one bronze table."""
+    """Load the per-session results files, whatever their schemas, into one bronze table.
+
+    The files disagree in column case, number types and timestamp units, and some lack or add columns. A
+    file's name tells its session. Unreadable and misnamed files are reported.
+    """
     bronze = session_files.load_result_files(Lake.fresh(spark), Inputs(spark, data_dir).file_writes())
     cars = ["drivernumber", "driverid", "teamid", "teamcolor", "position", "gridposition", "points", "status", "laps"]
     return bronze.select(*SESSION, *cars, *RESULT_DETAILS.names)
 
 
 def laps_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the per-session laps files into one bronze table, passing over damaged ones."""
+    """Load the per-session laps files into one bronze table, passing over damaged ones.
+
+    The rows do not say which session they belong to, so it is taken from the file's name. Lap times are
+    turned from nanoseconds into whole milliseconds.
+    """
     bronze = session_files.load_lap_files(Lake.fresh(spark), Inputs(spark, data_dir).file_writes())
     return bronze.select(*SESSION, "driverid", "lapnumber", "lap_time_ms", "compound", *LAP_DETAILS.names)
 
@@ -116,13 +153,21 @@ def export_lap_files(spark: SparkSession, data_dir: str, selection: Selection =
 
 
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine faulty landed results, and list them with their reasons."""
+    """Quarantine faulty landed results, and list them with their reasons.
+
+    A row is faulty if its session is unscheduled, its driver is missing or in two cars, a number is
+    NaN, a place lies outside the field, or its points are negative. Being repeated is no fault.
+    """
     inputs = Inputs(spark, data_dir)
     return validate.quarantine_results(Lake.fresh(spark), inputs.unchecked_results(), inputs.schedule())
 
 
 def refresh_current_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one refresh cycle over the stored results, and return all of bronze afterwards."""
+    """Run one refresh cycle over the stored results, and return all of bronze afterwards.
+
+    The current season is the year of the feed's latest arrival. Its sessions are collected into
+    staging, and then each replaces its stored copy unless that is at least as new.
+    """
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_results(inputs)
     return nan_to_null(refresh.refresh_results(lake, inputs.landed_results(), inputs.schedule()))
@@ -138,41 +183,69 @@ def refresh_current_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_corrected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed session into the stored results, and show what became of each."""
+    """Merge every landed session into the stored results, and show what became of each.
+
+    A newer delivery replaces its session whole, so a car that a correction dropped disappears. Each
+    session is inserted, replaced, stale, unscheduled or untouched.
+    """
     inputs = Inputs(spark, data_dir)
     return merge.merge_landed_results(_lake_with_results(inputs), inputs.landed_results(), inputs.schedule())
 
 
 def restamp_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the event details of the stored results from the schedule, and count the changes."""
+    """Correct the event details of the stored results from the schedule, and count the changes.
+
+    Bronze holds a copy of each session's name, date and venue, which goes stale when the schedule is
+    edited. Returns one row per session and changed field.
+    """
     inputs = Inputs(spark, data_dir)
     return maintenance.restamp_details(_lake_with_results(inputs), inputs.schedule())
 
 
 def lifetime_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver table that has every driver's whole-career statistics on every session day."""
+    """Build the silver table that has every driver's whole-career statistics on every session day.
+
+    The date is only a label: a driver has the same values on every day from 2001 on, even before their
+    debut. The table therefore knows the future and is unfit for training.
+    """
     return silver.build_lifetime_table(_lake_over(spark, data_dir)).drop("year_ref")
 
 
 def point_in_time_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the leak-free silver table: every driver's statistics as they stood on each session day."""
+    """Build the leak-free silver table: every driver's statistics as they stood on each session day.
+
+    A row covers the results up to and including its day. Drivers appear from their debut on and keep
+    their last values after they retire.
+    """
     return silver.build_point_in_time_table(_lake_over(spark, data_dir)).drop("year_ref")
 
 
 def team_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver table of every team's statistics to date."""
+    """Build the silver table of every team's statistics to date.
+
+    One row per team and day on which it had a car in a session, covering all its cars up to and
+    including that day.
+    """
     return silver.build_team_table(_lake_over(spark, data_dir)).drop("year_ref")
 
 
 def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all layers, from landed results to the lifetime table, and return its newest snapshot."""
+    """Run all layers, from landed results to the lifetime table, and return its newest snapshot.
+
+    The default seasons are collected into staging and merged into the stored results, and silver is
+    rebuilt from what bronze then holds.
+    """
     inputs = Inputs(spark, data_dir)
     snapshots = refresh.run_all_layers(_lake_with_results(inputs), inputs.landed_results(), inputs.schedule())
     return silver.newest_snapshot(snapshots).drop("year_ref")
 
 
 def rebuild_one_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_SEASONS[-1]) -> DataFrame:
-    """Build the lifetime table, merge one season's new results, rebuild that year alone and sum up."""
+    """Build the lifetime table, merge one season's new results, rebuild that year alone and sum up.
+
+    Returns control totals per snapshot day. Earlier years still show the old totals, which proves that
+    they were left alone.
+    """
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_results(inputs)
     silver.rebuild_lifetime_years(lake, FIRST_SNAPSHOT_YEAR, year)
@@ -181,7 +254,11 @@ def rebuild_one_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_SEA
 
 
 def incremental_career_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all careers, apply the landed results to them, and return those that were touched."""
+    """Store all careers, apply the landed results to them, and return those that were touched.
+
+    A driver is touched if a new or corrected session adds or removes a row of theirs. Afterwards the
+    stored table equals one built from scratch.
+    """
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_results(inputs)
     careers.build_careers(lake)

@@ -23,7 +23,9 @@ def current_season(landed: DataFrame) -> int | None:
     return landed.agg(F.year(F.max("landed_at").cast("date"))).first()[0]
 
 
-def refresh_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
+def refresh_results(
+    lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None
+) -> DataFrame:
     """Collect the selected seasons, by default the current one, publish them, and return bronze."""
     return _refresh(lake, RESULTS, landed, result_details(schedule), selection)
 

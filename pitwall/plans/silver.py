@@ -40,7 +40,9 @@ def rebuild_lifetime_years(lake: Lake, first_year: int, last_year: int | None =
     return _store(lake, LIFETIME_FEATURES, lifetime_snapshots(results, calendar))
 
 
-def build_point_in_time_table(lake: Lake, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> DataFrame:
+def build_point_in_time_table(
+    lake: Lake, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None
+) -> DataFrame:
     """Store every driver's statistics as they stood on every session day, and return the table."""
     results = lake.read(BRONZE, RESULTS)
     snapshots = point_in_time_snapshots(results, snapshot_days(results, first_year, last_year))

@@ -12,7 +12,9 @@ from pitwall.functions.clock import day_of
 _MEASURES = ("drivers_before_debut", "drivers_with_future", "future_sessions", "future_victories", "future_points")
 
 
-def future_in_snapshots(results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> DataFrame:
+def future_in_snapshots(
+    results: DataFrame, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None
+) -> DataFrame:
     """For each snapshot day: the drivers, sessions, wins and points that still lay ahead of it.
 
     Every measure is a sum over later days: of that day's rows, its debuts or its farewells. The one

@@ -9,56 +9,96 @@ from pitwall.sources.inputs import Inputs
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that collecting results tries in vain, and how many each early stop hides."""
+    """The sessions that collecting results tries in vain, and how many each early stop hides.
+
+    One row per tried slot that is unscheduled or has no rows. A missing race ends its season, so a high
+    ``sessions_hidden`` marks the gaps that are worth chasing.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.sessions_tried_in_vain(inputs.landed_results(), inputs.schedule())
 
 
 def lap_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every session slot, whether its laps were loaded, missing, failed or never attempted."""
+    """For every session slot, whether its laps were loaded, missing, failed or never attempted.
+
+    Covers rounds 1 to 29, race and sprint, of each season for which laps were fetched. A slot failed if
+    it is scheduled, has no laps, and a fetch of it ended in an error.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.lap_outcomes(inputs.fetch_log(), inputs.landed_laps(tolerant=True), inputs.schedule())
 
 
 def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spelling, type and presence of every column across the staged session files."""
+    """The spelling, type and presence of every column across the staged session files.
+
+    Run it before loading the files as one table, to see which columns conflict in type and which are
+    only in some files.
+    """
     return schema_drift.column_drift(Inputs(spark, data_dir).file_writes())
 
 
 def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each new delivery added, removed or changed in a session's results."""
+    """What each new delivery added, removed or changed in a session's results.
+
+    A change feed with the old and new driver, place, grid place, points and status of each car that
+    differs from the delivery before. Unchanged resends give no rows.
+    """
     return corrections.change_feed(Inputs(spark, data_dir).landed_results())
 
 
 def session_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delivery of each session was current at what time."""
+    """Which delivery of each session was current at what time.
+
+    The periods of a session follow each other without gaps, so a past state of the lake can be
+    reproduced. A delivery that landed after a higher one never took effect.
+    """
     return corrections.version_history(Inputs(spark, data_dir).landed_results())
 
 
 def session_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored session is a complete classification with one winner."""
+    """Whether each stored session is a complete classification with one winner.
+
+    Counts repeated rows, shared and vacant places, and unknown and doubled drivers; ``sound`` sums them
+    up.
+    """
     return results.session_integrity(Inputs(spark, data_dir).results())
 
 
 def lap_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes, repeats and clock faults in each driver's lap timing."""
+    """Holes, repeats and clock faults in each driver's lap timing.
+
+    One row per session and driver of the newest delivery, sound ones too: missing and untimed laps,
+    sectors that do not add up, and a race clock that fails to advance.
+    """
     return laps.sequence_faults(Inputs(spark, data_dir).landed_laps())
 
 
 def laps_results_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's lap count in the results, set against the laps that were timed."""
+    """Each driver's lap count in the results, set against the laps that were timed.
+
+    The two feeds are fetched separately and can disagree. Covers the sessions that both have, each in
+    its newest delivery, with a verdict per driver.
+    """
     inputs = Inputs(spark, data_dir)
     return laps.reconcile_lap_counts(inputs.landed_results(), inputs.landed_laps())
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly, reliably and in what order the feed delivered each month's sessions."""
+    """How quickly, reliably and in what order the feed delivered each month's sessions.
+
+    One row per dataset and month of racing. The delay of a session runs from its start to its first
+    successful fetch.
+    """
     inputs = Inputs(spark, data_dir)
     return feed.monthly_freshness(inputs.fetch_log(), inputs.schedule())
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much future information the lifetime snapshot of each day carries."""
+    """How much future information the lifetime snapshot of each day carries.
+
+    Counts the drivers yet to debut, and the sessions, wins and points yet to come, that the day's
+    snapshot already includes.
+    """
     return leakage.future_in_snapshots(Inputs(spark, data_dir).results())
 
 

@@ -8,5 +8,6 @@ timed AS (
     FROM ${current_laps} l SEMI JOIN raw_results USING (${session}) GROUP BY ALL)
 SELECT ${session}, driverid, laps_reported, coalesce(counted, 0) AS laps_timed, last_lap,
        CASE WHEN has_result IS NULL THEN 'no_result' WHEN laps_reported IS NULL THEN 'unreported'
-            WHEN laps_reported = laps_timed THEN 'match' WHEN laps_timed = 0 THEN 'no_timing' ELSE 'mismatch' END AS verdict
+            WHEN laps_reported = laps_timed THEN 'match'
+            WHEN laps_timed = 0 THEN 'no_timing' ELSE 'mismatch' END AS verdict
 FROM reported FULL JOIN timed USING (${session}, driverid)

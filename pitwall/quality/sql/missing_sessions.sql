@@ -5,7 +5,8 @@ slots AS (
     LEFT JOIN session_schedule USING (${session})
     LEFT JOIN (SELECT DISTINCT ${session}, true AS landed FROM raw_results) r USING (${session})),
 stopped AS (
-    SELECT *, coalesce(min(slot) FILTER (mode_code = 'R' AND NOT available) OVER (PARTITION BY series_id, season), 58) AS last_slot
+    SELECT *, coalesce(min(slot) FILTER (mode_code = 'R' AND NOT available)
+               OVER (PARTITION BY series_id, season), 58) AS last_slot
     FROM slots)
 SELECT ${session}, if(scheduled, 'no_rows', 'unscheduled') AS reason, mode_code = 'R' AS ends_season,
        if(mode_code = 'R', count(*) FILTER (available AND slot > last_slot) OVER (PARTITION BY series_id, season), 0)

@@ -12,6 +12,7 @@ SELECT ${session}, sum(copies)::BIGINT AS result_rows, result_rows - count(*) AS
            AS vacant_positions,
        count(*) FILTER (driverid IS NULL) AS unknown_drivers,
        count(DISTINCT driverid) FILTER (seats > 1) AS doubled_drivers,
-       winners = 1 AND repeated_rows + shared_positions + vacant_positions + unknown_drivers + doubled_drivers = 0 AS sound
+       winners = 1
+           AND repeated_rows + shared_positions + vacant_positions + unknown_drivers + doubled_drivers = 0 AS sound
 FROM marked
 GROUP BY ${session}

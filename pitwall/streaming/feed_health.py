@@ -36,7 +36,8 @@ def readiness(arrivals: DataFrame) -> DataFrame:
         .when(F.col("results_at").isNull(), "laps_only")
         .otherwise("ready")
     )
-    return firsts.withColumns({"state": state, "ready_at": F.when(state == "ready", F.greatest("results_at", "laps_at"))})
+    ready_at = F.when(state == "ready", F.greatest("results_at", "laps_at"))
+    return firsts.withColumns({"state": state, "ready_at": ready_at})
 
 
 def track_outages(lake: Lake, fetch_log: DataFrame) -> DataFrame:

@@ -14,42 +14,68 @@ from pitwall.streaming import feed_health, ingest, lap_windows, publish
 
 
 def stream_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze results after streaming in the races and sprints of the default seasons."""
+    """Bronze results after streaming in the races and sprints of the default seasons.
+
+    Each scheduled session ends up with exactly the rows of its highest delivery, in whatever order and
+    batches they arrive.
+    """
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_results()
     return ingest.ingest_results(Lake.fresh(spark), landed, inputs.schedule(), Selection())
 
 
 def stream_laps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of bronze laps after streaming in all lap timing."""
+    """The manifest of bronze laps after streaming in all lap timing.
+
+    One row per scheduled session, with the size of its newest delivery and its event. Unreadable files
+    are skipped.
+    """
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_laps(tolerant=True)
     return laps_manifest(ingest.ingest_laps(Lake.fresh(spark), landed, inputs.schedule()))
 
 
 def stream_career_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's 42 career statistics after streaming in all results."""
+    """Every driver's 42 career statistics after streaming in all results.
+
+    The stored careers are updated after each batch. Rows that a correction replaces stop counting, and
+    a driver left without rows is removed.
+    """
     inputs = Inputs(spark, data_dir)
     return ingest.ingest_careers(Lake.fresh(spark), inputs.as_streams().landed_results(), inputs.schedule())
 
 
 def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published files, with the size and hash of their bytes, after streaming in all writes."""
+    """The published files, with the size and hash of their bytes, after streaming in all writes.
+
+    Only files that are named after a session are published. Each ends up with its newest write, even if
+    an older one arrives later.
+    """
     lake = Lake.fresh(spark)
     published = publish.publish_writes(lake, Inputs(spark, data_dir).as_streams().file_writes(), lake.root)
     return get_objects(published, lake.root).select("object_key", "series_id", "file_id", *fingerprint())
 
 
 def stream_lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's pace in five-minute windows, with resent laps counted once."""
+    """Each session's pace in five-minute windows, with resent laps counted once.
+
+    No lap is dropped for being late: the stored windows of its session are revised instead.
+    """
     return lap_windows.track_pace(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().landed_laps())
 
 
 def stream_session_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, and since when, each session has both its results and its laps."""
+    """Whether, and since when, each session has both its results and its laps.
+
+    Jobs that need both can wait for the state ``ready``. There is no limit on the time between the two.
+    """
     return feed_health.track_readiness(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().fetch_log())
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outages of each series' results and laps feeds."""
+    """The outages of each series' results and laps feeds.
+
+    Failed fetches that are at most 30 minutes apart form one outage. A failure that is logged late can
+    extend an outage or join two.
+    """
     return feed_health.track_outages(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().fetch_log())

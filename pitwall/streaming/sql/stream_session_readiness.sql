@@ -1,4 +1,5 @@
-SELECT ${session}, min(landed_at) FILTER (dataset = 'results') AS results_at, min(landed_at) FILTER (dataset = 'laps') AS laps_at,
+SELECT ${session}, min(landed_at) FILTER (dataset = 'results') AS results_at,
+       min(landed_at) FILTER (dataset = 'laps') AS laps_at,
        if(count(DISTINCT dataset) = 2, 'ready', min(dataset) || '_only') AS state,
        if(state = 'ready', greatest(results_at, laps_at), NULL) AS ready_at
 FROM feed_deliveries

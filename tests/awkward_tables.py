@@ -22,7 +22,7 @@ TEAMS = ["red", "red", "Red", "blue", "blue", "ann", "", None]
 NAMES = ["Zoë", "Zoë", " Zoë ", "ZOË", "Zoe", " Zoe", "", "  ", None]
 PLACES = [1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 6.0, 9.0, 11.0, 2.5, 0.0, -1.0, 99.0, math.nan, None]
 POINTS = [0.0, 0.0, -0.0, 0.1, 0.2, 0.5, 1.0, 1.0, 6.0, 10.0, -5.0, math.nan, None]
-STATUSES = ["Finished", "Finished", "Finished", "finished", "Finished ", "Lapped", "+1 Lap", "Engine", "ENGINE", "Spin", "", " ", None]
+STATUSES = ["Finished"] * 3 + ["finished", "Finished ", "Lapped", "+1 Lap", "Engine", "ENGINE", "Spin", "", " ", None]
 LOCATIONS = ["Ring", "Ring", "RING", "Ring ", "Cañon", "CAÑON", "", None]
 COMPOUNDS = ["SOFT", "SOFT", "soft ", "MEDIUM", "HARD", "HARD", "nan", "UNKNOWN", "", None]
 TRACK = ["1"] * 24 + ["12", "4", "45", "671", "", "1 ", None]
@@ -70,7 +70,8 @@ def _arrival(dice: random.Random, key: dict) -> datetime:
 
 
 def _schedule_row(dice: random.Random, key: dict) -> dict:
-    names = {"R": ["Race"], "S": ["Sprint", "Sprint", "Sprint Qualifying"]}.get(key["mode_code"], ["Qualifying", "race"])
+    usual_names = {"R": ["Race"], "S": ["Sprint", "Sprint", "Sprint Qualifying"]}
+    names = usual_names.get(key["mode_code"], ["Qualifying", "race"])
     texts = {name: dice.choice(["One", "one", None]) for name in ("official_event_name", "event_name", "country")}
     dates = {"session_date": _start(dice, key), "event_date": _start(dice, key)}
     return {**key, **texts, **dates, "session_name": dice.choice(names), "location": dice.choice(LOCATIONS)}
@@ -91,7 +92,8 @@ def _car(dice: random.Random, number: str) -> dict:
 
 
 def _field(dice: random.Random) -> list[dict]:
-    return [_car(dice, number) for number in dice.sample(["1", "2", "10", "01", "7", "33", "A", ""], dice.randint(1, 8))]
+    numbers = dice.sample(["1", "2", "10", "01", "7", "33", "A", ""], dice.randint(1, 8))
+    return [_car(dice, number) for number in numbers]
 
 
 def _landed_results(dice: random.Random, key: dict) -> list[dict]:
@@ -101,7 +103,8 @@ def _landed_results(dice: random.Random, key: dict) -> list[dict]:
         for car in cars:
             if dice.random() >= unrest:
                 sent = _car(dice, car["drivernumber"]) if dice.random() < unrest else car
-                rows.append({**key, **sent, "delivery": delivery, "landed_at": arrival + timedelta(dice.choice([0, 0, 1]))})
+                landed_at = arrival + timedelta(dice.choice([0, 0, 1]))
+                rows.append({**key, **sent, "delivery": delivery, "landed_at": landed_at})
     return rows
 
 
@@ -130,7 +133,8 @@ def _laps(dice: random.Random, key: dict) -> list[dict]:
         for driver, number in itertools.product(dice.sample(DRIVERS[6:], dice.randint(1, 6)), range(9)):
             if dice.random() < (0.9 if number else 0.1):
                 time = dice.choice(LAP_TIMES)
-                start = datetime(key["season"], 3, 14, 1, 55) + timedelta(seconds=150 * number + dice.choice([0, 0, -1]))
+                since_start = timedelta(seconds=150 * number + dice.choice([0, 0, -1]))
+                start = datetime(key["season"], 3, 14, 1, 55) + since_start
                 timing = {
                     "lap_start": dice.choice([start] * 12 + [None, start.replace(year=1969)]),
                     "lap_time_ms": time,
@@ -171,7 +175,7 @@ def _file_write(dice: random.Random) -> dict:
     names = ["2018_01_R.parquet", "2018_02_S.parquet", "0007_00_FP1.parquet", "2019_31_Q.parquet"] * 3
     strays = ["2018_01_r.parquet", "2018_1_R.parquet", "2018_01_R.parquet\n", ".hidden", "_log.gz", "a b%20:*[é].csv"]
     size = dice.randint(0, 3)
-    whole = dice.choice([pa.array([4, None, 2][:size], pa.int16()), pa.array([1.0, math.nan, 3.0][:size], pa.float32())])
+    whole = dice.choice([pa.array([4, None, 2], pa.int16()), pa.array([1.0, math.nan, 3.0], pa.float32())])[:size]
     moment = pa.array([1_615_689_000_123_456_789, -1, None][:size], pa.timestamp("ns"))
     columns = {
         "DriverId": pa.array(["ann", None, "ann"][:size], dice.choice([pa.string(), pa.large_string()])),

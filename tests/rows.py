@@ -51,7 +51,8 @@ def landed(slot: str = "1R", driverid: str | None = "ann", delivery: int = 1, se
 
 def stored(slot: str = "1R", driverid: str | None = "ann", delivery: int = 1, season: int = 2021, **columns) -> dict:
     details = {"mode": SESSION_NAMES[slot[-1]], "year": season, "date": start_of(slot, season)}
-    return {**landed(slot, driverid, delivery, season), **details, "eventname": "Grand Prix", "location": "Ring", **columns}
+    event = {"eventname": "Grand Prix", "location": "Ring"}
+    return {**landed(slot, driverid, delivery, season), **details, **event, **columns}
 
 
 def lap(lapnumber: int = 1, driverid: str = "ann", slot: str = "1R", delivery: int = 1, **columns) -> dict:
@@ -67,7 +68,8 @@ def fetch(fetch_id: int, minutes: float, dataset: str = "results", slot: str = "
 
 def file_write(file_id: int, file_name: str, content: bytes, folder: str = "data", minutes: int = 0, **columns) -> dict:
     place = {"series_id": 1, "folder": folder, "file_name": file_name}
-    return {"file_id": file_id, **place, "modified_at": NOON + timedelta(minutes=minutes), "content": content, **columns}
+    modified_at = NOON + timedelta(minutes=minutes)
+    return {"file_id": file_id, **place, "modified_at": modified_at, "content": content, **columns}
 
 
 def parquet_bytes(**columns) -> bytes:

@@ -54,7 +54,8 @@ def test_a_missing_race_ends_the_season_in_mode_order(spark, lake, modes, kept,
     assert slots(stage_results(lake, rows, schedule, Selection.of([2021], modes=modes))) == set(kept.split())
 
     calls = frame(spark, "collect_requests", [request(1, years=[2021], modes=list(modes))])
-    assert bag(season_cutoffs(calls, rows, schedule), "slots_attempted", "sessions_kept") == {(attempted, len(kept.split())): 1}
+    cutoffs = season_cutoffs(calls, rows, schedule)
+    assert bag(cutoffs, "slots_attempted", "sessions_kept") == {(attempted, len(kept.split())): 1}
 
 
 def test_the_cut_off_can_be_turned_off(spark, lake):
@@ -71,7 +72,8 @@ def test_the_highest_delivery_is_staged_with_its_repeats_and_event(spark, lake):
     newest = landed("1R", None, delivery=5, landed_at=datetime(2021, 1, 1), points=math.nan)
     schedule = calendar(spark, "1R", session_date=datetime(2022, 1, 1, 0, 30))
     staged = stage_results(lake, feed(spark, landed("1R", "ann", delivery=2), newest, newest), schedule)
-    assert bag(staged, "driverid", "delivery", "points", "mode", "season", "year") == {(None, 5, None, "Race", 2021, 2022): 2}
+    columns = ["driverid", "delivery", "points", "mode", "season", "year"]
+    assert bag(staged, *columns) == {(None, 5, None, "Race", 2021, 2022): 2}
 
 
 def test_a_rerun_replaces_only_what_it_collects(spark, lake):
@@ -105,7 +107,11 @@ def test_unreadable_results_fail_the_run_but_unreadable_laps_are_reported(spark,
 
 
 def test_overlapping_requests_stage_a_session_once(spark, lake):
-    calls = [request(1, years=[2021]), request(2, start_year=2020, stop_year=2021, modes=["S"]), request(3, start_year=2021)]
+    calls = [
+        request(1, years=[2021]),
+        request(2, start_year=2020, stop_year=2021, modes=["S"]),
+        request(3, start_year=2021),
+    ]
     rows, schedule = feed(spark, landed("1R"), landed("1S")), calendar(spark, "1R", "1S")
     for _ in range(2):
         served = serve_requests(lake, frame(spark, "collect_requests", calls), rows, schedule)
@@ -124,5 +130,6 @@ def test_accepted_and_quarantined_rows_make_up_the_input(spark, lake, awkward_di
 
 def test_validation_names_absent_and_mistyped_columns(spark, lake):
     rows = feed(spark, landed()).drop("status").withColumn("points", F.lit("ten"))
-    with pytest.raises(SchemaError, match="points should be double but is string; status should be string but is absent"):
+    complaint = "points should be double but is string; status should be string but is absent"
+    with pytest.raises(SchemaError, match=complaint):
         quarantine_results(lake, rows, calendar(spark, "1R"))

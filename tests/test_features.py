@@ -27,14 +27,15 @@ CASE = [
     ("d", "Race", "2001-03-18", 9, 2, 6, "Finished"),
     (None, "Sprint", "2001-03-03", 1, 7, 0, "Finished"),
 ]
-# The statistics in column order; "-" is null.
-BY_HAND = {
-    None: "1 0 1  0 1  0 0 0  0 - 0  0 0  0 0 0  1 0 1  1 0 1  0 1  1 - 1  7 - 7  0 0  1 0 1  0 0 0  -6 - -6  1",
-    "a": "3 2 1  1 1  2 1 1  13.5 10.5 3  1 1  2 1 1  2 1 1  1 1 0  2 1  2 3 2  3 4 1  1 2  1 1 0  1 0 1  -0.33 -1 1  2",
-    "b": "2 2 0  1 0  0 0 0  4 4 -  1 0  1 0 1  1 0 0  0 0 0  2 0  3 3 -  3 3 -  0 0  1 1 0  0 0 0  -3 -3 -  1",
-    "c": "1 0 0  0 0  1 0 0  - - -  0 0  1 0 0  0 0 0  0 0 0  0 0  - - -  1 - -  0 0  0 0 0  0 0 0  - - -  1",
-    "d": "1 1 0  1 0  0 0 0  6 6 -  1 0  1 0 1  0 0 0  0 0 0  0 0  9 9 -  2 2 -  0 0  0 0 0  1 1 0  7 7 -  1",
-}
+# The statistics in column order, one driver per line; "-" is null.
+DRIVERS = [None, "a", "b", "c", "d"]
+BY_HAND = [
+    "1 0 1  0 1  0 0 0  0 - 0  0 0  0 0 0  1 0 1  1 0 1  0 1  1 - 1  7 - 7  0 0  1 0 1  0 0 0  -6 - -6  1",
+    "3 2 1  1 1  2 1 1  13.5 10.5 3  1 1  2 1 1  2 1 1  1 1 0  2 1  2 3 2  3 4 1  1 2  1 1 0  1 0 1  -0.33 -1 1  2",
+    "2 2 0  1 0  0 0 0  4 4 -  1 0  1 0 1  1 0 0  0 0 0  2 0  3 3 -  3 3 -  0 0  1 1 0  0 0 0  -3 -3 -  1",
+    "1 0 0  0 0  1 0 0  - - -  0 0  1 0 0  0 0 0  0 0 0  0 0  - - -  1 - -  0 0  0 0 0  0 0 0  - - -  1",
+    "1 1 0  1 0  0 0 0  6 6 -  1 0  1 0 1  0 0 0  0 0 0  0 0  9 9 -  2 2 -  0 0  0 0 0  1 1 0  7 7 -  1",
+]
 
 
 def dated(day: str, driverid="ann", **columns):
@@ -56,7 +57,7 @@ def test_all_42_statistics_by_hand_in_driver_order(case):
     assert snapshot.columns == ["date_ref", "driverid", *STATISTIC_COLUMNS.names] and len(snapshot.columns) == 44
     assert [tuple(row) for row in snapshot.collect()] == [
         (date(1990, 1, 1), driverid, *(None if value == "-" else float(value) for value in values.split()))
-        for driverid, values in BY_HAND.items()
+        for driverid, values in zip(DRIVERS, BY_HAND)
     ]
 
 
@@ -87,7 +88,9 @@ def test_a_result_leaves_the_trailing_year_on_its_365th_day(spark):
     assert set(bag(snapshots.where("driverid = 'ann'"), "string(date_ref)")) == {"2021-01-01", "2021-12-31"}
 
 
-@pytest.mark.parametrize("build", [silver.build_lifetime_table, silver.build_point_in_time_table, silver.build_team_table])
+@pytest.mark.parametrize(
+    "build", [silver.build_lifetime_table, silver.build_point_in_time_table, silver.build_team_table]
+)
 def test_building_a_table_again_adds_no_rows(spark, lake, build):
     rows = [dated("2003-05-01", teamid="red"), dated("2007-05-01", teamid="red")]
     import_results(lake, frame(spark, "driver_results", rows))
@@ -102,5 +105,9 @@ def test_rebuilding_a_year_leaves_the_files_of_the_others(spark, lake):
 
     import_results(lake, frame(spark, "driver_results", [dated("2004-06-01"), dated("2004-07-01")]))
     rebuilt = silver.rebuild_lifetime_years(lake, 2004)
-    assert set(bag(rebuilt, "string(date_ref)", "total_sessions")) == {("2003-05-01", 2), ("2004-06-01", 3), ("2004-07-01", 3)}
+    assert set(bag(rebuilt, "string(date_ref)", "total_sessions")) == {
+        ("2003-05-01", 2),
+        ("2004-06-01", 3),
+        ("2004-07-01", 3),
+    }
     assert data_files(earlier) == files

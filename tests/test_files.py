@@ -60,7 +60,8 @@ def test_a_failed_copy_stays_staged_and_does_not_stop_the_others(spark, lake, bu
     obstacle = bucket / "bronze/1/blocked"
     obstacle.mkdir(parents=True)
     stage_files(lake, writes(spark, file_write(1, "blocked", b"1"), file_write(2, "free", b"2")))
-    assert bag(publish_files(lake, str(bucket)), "file_name", "error IS NULL") == {("blocked", False): 1, ("free", True): 1}
+    receipts = publish_files(lake, str(bucket))
+    assert bag(receipts, "file_name", "error IS NULL") == {("blocked", False): 1, ("free", True): 1}
     assert (waiting(lake), tree(bucket)) == ({"blocked"}, {"bronze/1/free": b"2"})
 
     obstacle.rmdir()
@@ -89,7 +90,13 @@ def test_publishing_needs_a_destination(lake):
 
 
 def test_real_staging_folders_are_listed_without_entering_subfolders(spark, bucket):
-    files = {"7/data/.hidden": b"", "7/data/laps/b": b"2", "7/data/other/c": b"3", "8/data/a": b"1", "notes/data/d": b"4"}
+    files = {
+        "7/data/.hidden": b"",
+        "7/data/laps/b": b"2",
+        "7/data/other/c": b"3",
+        "8/data/a": b"1",
+        "notes/data/d": b"4",
+    }
     for name, content in files.items():
         (bucket / name).parent.mkdir(parents=True, exist_ok=True)
         (bucket / name).write_bytes(content)
@@ -115,7 +122,8 @@ def test_drifting_files_become_one_table_and_the_rest_are_reported(spark, lake):
         file_write(6, "2018_05_R.parquet", parquet_bytes(Position=["first"])),
         file_write(7, "notes.txt", b""),
     )
-    assert set(bag(load_result_files(lake, files), "driverid", "mode_code", "position", "date", "grip", "time", "flags")) == {
+    bronze = load_result_files(lake, files)
+    assert set(bag(bronze, "driverid", "mode_code", "position", "date", "grip", "time", "flags")) == {
         ("ann", "R", 1.0, moment, 2.0, None, None),
         ("bob", "S", None, None, 0.5, None, None),
         ("cy", "R", None, None, None, timedelta(hours=1), "[1, 2]"),
@@ -136,7 +144,8 @@ def test_laps_written_by_pandas_load(spark, lake):
             "DriverId": [None, None],
         }
     )
-    bronze = load_lap_files(lake, writes(spark, file_write(1, "2018_01_R.parquet", laps.to_parquet(index=False), "data/laps")))
+    file = file_write(1, "2018_01_R.parquet", laps.to_parquet(index=False), "data/laps")
+    bronze = load_lap_files(lake, writes(spark, file))
     assert bag(bronze, "lapnumber", "lap_time_ms", "compound") == {(1, 90_123, "SOFT"): 1, (None, None, None): 1}
 
 
@@ -161,7 +170,9 @@ def plain(value):
     return None if value != value else value
 
 
-@pytest.mark.parametrize("query, folder", [("bronze_from_session_files", "data"), ("laps_from_session_files", "data/laps")])
+@pytest.mark.parametrize(
+    "query, folder", [("bronze_from_session_files", "data"), ("laps_from_session_files", "data/laps")]
+)
 def test_loaded_rows_match_reading_file_by_file(spark, data_dir, query, folder):
     loaded = QUERIES[query](spark, data_dir)
     expected = Counter()
@@ -174,17 +185,23 @@ def test_loaded_rows_match_reading_file_by_file(spark, data_dir, query, folder):
 
 
 def test_drift_matches_reading_file_by_file(spark, data_dir):
-    kinds = {"int": "integer", "float|double": "float", "string": "string", r"\[ns": "timestamp_ns", r"\[us": "timestamp_us"}
+    kinds = {
+        "int": "integer",
+        "float|double": "float",
+        "string": "string",
+        r"\[ns": "timestamp_ns",
+        r"\[us": "timestamp_us",
+    }
     files, spellings = Counter(), defaultdict(lambda: defaultdict(list))
     for folder, _, table in readable_session_files(data_dir):
         files[folder] += 1
         for field in table.schema:
             kind = next((kind for pattern, kind in kinds.items() if re.search(pattern, str(field.type))), "other")
             spellings[folder, field.name.lower()][kind].append(field.name)
-    expected = Counter(
-        (folder, column, kind, len(names), len(set(names)), files[folder] - sum(map(len, found.values())), len(found) > 1)
-        for (folder, column), found in spellings.items()
-        for kind, names in found.items()
-    )
+    expected = Counter()
+    for (folder, column), found in spellings.items():
+        without = files[folder] - sum(map(len, found.values()))
+        for kind, names in found.items():
+            expected[folder, column, kind, len(names), len(set(names)), without, len(found) > 1] += 1
     drift = QUERIES["staged_schema_drift"](spark, data_dir)
     assert bag(drift, *drift.columns) == expected

@@ -47,7 +47,8 @@ def has_signal(data_dir, sample_dir) -> bool:
 
 def test_podium_chances(spark, data_dir, has_signal):
     entries = race_rows(data_dir, "date").eval("podium = position <= 3")
-    found = predictions(spark, data_dir, "podium_model", entries.query("season >= 2022"), [*RACE_ENTRY, "driverid", "podium"])
+    columns = [*RACE_ENTRY, "driverid", "podium"]
+    found = predictions(spark, data_dir, "podium_model", entries.query("season >= 2022"), columns)
     assert found.probability.between(0, 1).all()
     baseline = squared_error(entries.query("season < 2022").podium.mean(), found.podium)
     assert not has_signal or squared_error(found.probability, found.podium) < 0.8 * baseline
@@ -55,7 +56,8 @@ def test_podium_chances(spark, data_dir, has_signal):
 
 def test_finishing_places(spark, data_dir, has_signal):
     entries = race_rows(data_dir, "date")
-    found = predictions(spark, data_dir, "finish_position_model", entries.query("season >= 2022"), [*RACE_ENTRY, "position"])
+    columns = [*RACE_ENTRY, "position"]
+    found = predictions(spark, data_dir, "finish_position_model", entries.query("season >= 2022"), columns)
     assert found.predicted_position.between(1, 30).all()
     placed, usual = found.query("position >= 1"), entries.query("season < 2022 and position >= 1").position.mean()
     error, baseline = ((guess - placed.position).abs().mean() for guess in (placed.predicted_position, usual))
@@ -68,7 +70,8 @@ def test_win_backtest(spark, data_dir, has_signal):
     columns = [*RACE_ENTRY, "won", "training_rows"]
     found = predictions(spark, data_dir, "win_model_backtest", entries.query("2021 <= season <= 2025"), columns)
     assert_shared_out(found)
-    assert not has_signal or squared_error(found.probability, found.won) < 0.88 * squared_error(equal_chances(found), found.won)
+    baseline = squared_error(equal_chances(found), found.won)
+    assert not has_signal or squared_error(found.probability, found.won) < 0.88 * baseline
 
 
 def test_the_backtest_reports_its_errors_beside_those_of_equal_chances(spark, lake):
@@ -86,9 +89,11 @@ def test_the_backtest_reports_its_errors_beside_those_of_equal_chances(spark, la
 
 
 def test_title_chances(spark, data_dir, has_signal):
-    table = open_database(data_dir).sql(definition("analytics", "standings_progression")).df().sort_values("roundnumber")
+    standings = open_database(data_dir).sql(definition("analytics", "standings_progression")).df()
+    table = standings.sort_values("roundnumber")
     table["champion"] = table.groupby([*SEASON, "driverid"]).standing.transform("last") == 1
-    found = predictions(spark, data_dir, "champion_model", table.query("season >= 2022"), [*WEEKEND, "driverid", "champion"])
+    columns = [*WEEKEND, "driverid", "champion"]
+    found = predictions(spark, data_dir, "champion_model", table.query("season >= 2022"), columns)
     assert_shared_out(found)
     baseline = squared_error(equal_chances(found), found.champion)
     assert not has_signal or squared_error(found.probability, found.champion) < 0.65 * baseline
@@ -99,7 +104,8 @@ def test_exit_chances(spark, data_dir, has_signal):
     year_before = rows.assign(season=rows.season - 1)
     cases = rows.dropna().merge(year_before[SEASON].drop_duplicates()).merge(year_before, how="left", indicator="found")
     cases["departed"] = cases.found == "left_only"
-    found = predictions(spark, data_dir, "driver_exit_model", cases.query("season >= 2019"), [*SEASON, "driverid", "departed"])
+    columns = [*SEASON, "driverid", "departed"]
+    found = predictions(spark, data_dir, "driver_exit_model", cases.query("season >= 2019"), columns)
     assert found.probability.between(0, 1).all()
     gone, stayed = (found.probability[found.departed == outcome].to_numpy() for outcome in (True, False))
     assert not has_signal or np.mean(gone[:, None] > stayed) > 0.7
@@ -111,13 +117,20 @@ def test_lap_forecasts(spark, data_dir, has_signal):
     columns = [*LAP, "lap_time_ms", "previous_ms"]
     found = predictions(spark, data_dir, "next_lap_time_model", cases.query("season >= 2025"), columns)
     assert (np.isfinite(found.predicted_ms) & (found.predicted_ms > 0)).all()
-    error, baseline = (squared_error(guess, found.lap_time_ms) ** 0.5 for guess in (found.predicted_ms, found.previous_ms))
+    guesses = (found.predicted_ms, found.previous_ms)
+    error, baseline = (squared_error(guess, found.lap_time_ms) ** 0.5 for guess in guesses)
     assert not has_signal or error < 0.85 * baseline
 
 
 def test_archetypes(spark, data_dir, has_signal):
     rows = race_rows(data_dir)
-    met = [rows.position == 1, rows.position <= 3, rows.points >= 1, rows.status == "Finished", rows.position < rows.gridposition]
+    met = [
+        rows.position == 1,
+        rows.position <= 3,
+        rows.points >= 1,
+        rows.status == "Finished",
+        rows.position < rows.gridposition,
+    ]
     careers = rows[["driverid"]].assign(**dict(zip(archetypes.RATES, met))).groupby("driverid")
     expected = careers.mean().assign(races=careers.size()).query("races >= 10").reset_index()
     found = predictions(spark, data_dir, "driver_archetypes", expected, list(expected.columns))
@@ -157,7 +170,9 @@ def test_title_features_ignore_later_rounds(spark, sample_dir):
 def test_exit_features_ignore_later_seasons(spark, sample_dir):
     results = Inputs(spark, sample_dir).results()
     strangers = results.withColumn("driverid", F.expr("if(season > 2019, drivernumber, driverid)"))
-    real, altered = (season_outcomes.exit_cases(rows).where("season <= 2019").drop("departed") for rows in (results, strangers))
+    real, altered = (
+        season_outcomes.exit_cases(rows).where("season <= 2019").drop("departed") for rows in (results, strangers)
+    )
     assert_same_rows(altered, real)
 
 
@@ -180,7 +195,11 @@ def test_planted_anomalies_are_found_and_slow_cars_and_rain_are_not(spark):
         return lap(number, f"car{car}", lap_time_ms=usual + incidents.get((f"car{car}", number), 0), **columns)
 
     rows = [timed(number, car) for number in range(1, 21) for car in range(10)]
-    rows += [lap(21, "car5", lap_time_ms=130_000, pit_in_ms=1), lap(21, "car6", lap_time_ms=None), timed(21, 7, elapsed_ms=5)]
+    rows += [
+        lap(21, "car5", lap_time_ms=130_000, pit_in_ms=1),
+        lap(21, "car6", lap_time_ms=None),
+        timed(21, 7, elapsed_ms=5),
+    ]
     found = lap_anomalies.find_anomalies(frame(spark, "raw_laps", rows))
     assert set(bag(found, "driverid", "lapnumber", "anomaly", "evidence")) == {
         ("car1", 5, "driving_error", "one_slow_lap"),
@@ -202,9 +221,11 @@ def race_on(plan: list[tuple[str, int]], driverid: str, slot: str, pit_loss: int
     for stint, (compound, length) in enumerate(plan, 1):
         grip, wear = GRIP_AND_WEAR[compound]
         for age in range(1, length + 1):
-            pits = {"pit_in_ms": 1} if age == length and stint < len(plan) else {"pit_out_ms": 1} if age == 1 < stint else {}
+            comes_in, goes_out = age == length and stint < len(plan), age == 1 and stint > 1
+            pits = {"pit_in_ms": 1} if comes_in else {"pit_out_ms": 1} if goes_out else {}
             time = 90_000 - 40 * len(rows) + grip + wear * age + (pit_loss // 2 if pits else 0)
-            rows.append(lap(len(rows) + 1, driverid, slot, lap_time_ms=time, stint=stint, compound=compound, tyrelife=age, **pits))
+            tyre = {"stint": stint, "compound": compound, "tyrelife": age}
+            rows.append(lap(len(rows) + 1, driverid, slot, lap_time_ms=time, **tyre, **pits))
     return rows
 
 

@@ -22,10 +22,14 @@ FRACTIONS = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p100": 1.0}
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(groups=st.lists(st.lists(st.integers(-40, 40), min_size=1, max_size=60), min_size=1, max_size=8), copies=st.integers(1, 9))
+@given(
+    groups=st.lists(st.lists(st.integers(-40, 40), min_size=1, max_size=60), min_size=1, max_size=8),
+    copies=st.integers(1, 9),
+)
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, groups, copies):
     groups = [values + values[::2] * copies for values in groups]
-    rows = spark.createDataFrame([(key, value) for key, values in enumerate(groups) for value in [*values, None]], "k int, v int")
+    pairs = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
+    rows = spark.createDataFrame(pairs, "k int, v int")
     for key, *found in exact_percentiles(rows, ["k"], "v", FRACTIONS, accuracy=12).collect():
         assert found == pytest.approx(np.quantile(groups[key], list(FRACTIONS.values())))
 

@@ -107,8 +107,8 @@ def test_teammate_networks(spark, data_dir):
 def test_distinct_counts_are_close(spark, data_dir):
     groups = defaultdict(list)
     for row in all_results(data_dir).itertuples():
-        levels = [("season_country", row.season, row.country), ("season", row.season, None), ("country", None, row.country)]
-        for group in [*levels, ("all", None, None)]:
+        subtotals = [("season", row.season, None), ("country", None, row.country), ("all", None, None)]
+        for group in [("season_country", row.season, row.country), *subtotals]:
             groups[group].append((row.driverid, row.teamid))
     found = keyed(QUERIES["approx_distinct_drivers"](spark, data_dir), 3)
     assert found.keys() == groups.keys()
@@ -125,7 +125,8 @@ def assert_near_rank(value, sorted_values, fraction: float, slack: float) -> Non
 
 def test_lap_quantiles_are_close_in_rank(spark, data_dir):
     groups = defaultdict(list)
-    laps = newest_laps(data_dir).query("valid").merge(pd.read_parquet(f"{data_dir}/session_schedule.parquet"), on=SESSION)
+    schedule = pd.read_parquet(f"{data_dir}/session_schedule.parquet")
+    laps = newest_laps(data_dir).query("valid").merge(schedule, on=SESSION)
     for place, tyre, time in zip(laps.location, laps["compound"], laps.lap_time_ms):
         groups[place and place.strip(" ").lower(), tyre and tyre.strip(" ").upper()].append(time)
     found = keyed(QUERIES["approx_lap_time_quantiles"](spark, data_dir), 2)

@@ -33,7 +33,8 @@ def stocked(spark, lake):
 
 @pytest.fixture
 def schedule(spark):
-    return frame(spark, "session_schedule", [scheduled(slot, season) for slot in ("1R", "2R", "3R") for season in (2021, 2022)])
+    rows = [scheduled(slot, season) for slot in ("1R", "2R", "3R") for season in (2021, 2022)]
+    return frame(spark, "session_schedule", rows)
 
 
 @pytest.fixture
@@ -109,7 +110,8 @@ def test_restamping_changes_only_event_details_and_only_once(spark, lake, awkwar
     inputs = Inputs(spark, awkward_dir)
     assert restamp_details(import_results(lake, inputs.results()), inputs.schedule()).count() > 0
     assert restamp_details(lake, inputs.schedule()).count() == 0
-    assert_same_rows(lake.read(BRONZE, RESULTS).drop(*RESULT_DETAILS.names), inputs.results().drop(*RESULT_DETAILS.names))
+    after, before = (rows.drop(*RESULT_DETAILS.names) for rows in (lake.read(BRONZE, RESULTS), inputs.results()))
+    assert_same_rows(after, before)
 
 
 def test_a_null_in_the_schedule_overwrites_nothing(spark, stocked):

@@ -111,7 +111,8 @@ def test_an_unreadable_laps_file_does_not_stop_the_stream(lake, streams, schedul
 def test_a_failed_copy_fails_the_batch_and_a_restart_publishes_what_is_left(lake, streams, tmp_path):
     obstacle = tmp_path / "lake/bronze/1/2018_01_R.parquet"
     obstacle.mkdir(parents=True)
-    land(tmp_path, "staged_files", [file_write(1, obstacle.name, b"1"), file_write(2, obstacle.name, b"22", "data/laps")])
+    writes = [file_write(1, obstacle.name, b"1"), file_write(2, obstacle.name, b"22", "data/laps")]
+    land(tmp_path, "staged_files", writes)
     with pytest.raises(Exception, match="Could not publish bronze/1/2018_01_R.parquet"):
         run_files(lake, streams, None)
     assert bag(lake.read(tables.STAGING, tables.PUBLISHED_FILES), "file_id") == {2: 1}

@@ -56,7 +56,8 @@ def test_deleting_can_empty_an_unpartitioned_table(spark, lake):
 
 def test_a_rewrite_cut_off_after_losing_a_partition_is_finished_on_opening(spark, lake, bronze):
     def lose_the_partition(table, rows):
-        rows.drop("season").limit(0).write.mode("overwrite").parquet(str(min(data_files(f"{table.path}/season=2020")).parent))
+        partition = min(data_files(f"{table.path}/season=2020")).parent
+        rows.drop("season").limit(0).write.mode("overwrite").parquet(str(partition))
         raise Interrupted
 
     correction = results(spark, stored("2R", "new", season=2020))
