@@ -67,12 +67,16 @@ def rank_teams(results: DataFrame) -> DataFrame:
 
 
 def standings_by_round(results: DataFrame) -> DataFrame:
-    """The drivers' table after every round. A driver who misses a round keeps their total."""
+    """The drivers' table after every round. A driver who misses a round keeps their total.
+
+    Every step stays within one season of one series, so they all share one shuffle.
+    """
     scored = (
         scoring_entries(results, "points", required=["driverid"])
-        .withColumn("rounds", F.collect_set("roundnumber").over(Window.partitionBy(*SEASON)))
+        .repartition(*SEASON)
         .groupBy(*SEASON, "driverid", F.col("roundnumber").alias("entered"))
-        .agg(F.sum("points").alias("scored"), F.first("rounds").alias("rounds"))
+        .agg(F.sum("points").alias("scored"))
+        .withColumn("rounds", F.collect_set("entered").over(Window.partitionBy(*SEASON)))
     )
     season_so_far = Window.partitionBy(*SEASON, "driverid").orderBy("entered")
     until_next_entry = "filter(rounds, r -> r >= entered AND (next_entry IS NULL OR r < next_entry))"

@@ -30,7 +30,7 @@ from pitwall.plans import (
 )
 from pitwall.session import build_session
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import ACCEPTED_RESULTS, BRONZE, LAPS, RESULTS, STAGING, Lake
+from pitwall.sources.lake import ACCEPTED_RESULTS, BRONZE, LAPS, RESULTS, STAGING, Lake, buckets_for
 from pitwall.sources.objects import read_staging_folders
 from pitwall.sources.scratch import Scratch
 from pitwall.streaming import feed_health, ingest, lap_windows
@@ -47,7 +47,7 @@ _OPTIONS = {
     "year": {"type": int},
     "--inputs": {"required": True, "help": "the folder of input tables"},
     "--lake": {"required": True, "help": "the lake's root folder"},
-    "--buckets": {"type": int, "default": 1, "help": "how many hash buckets a newly created table gets"},
+    "--buckets": {"type": int, "help": "hash buckets of newly created tables (default: by the size of the inputs)"},
     "--years": {"type": int, "nargs": "+", "help": "a list of seasons; it wins over a range"},
     "--start": {"type": int, "help": "the first year of a range"},
     "--stop": {"type": int, "help": "the last year of a range"},
@@ -85,9 +85,10 @@ class Call:
     def inputs(self) -> Inputs:
         return Inputs(self.spark, self.options.inputs)
 
-    @property
+    @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.lake, buckets=self.options.buckets)
+        buckets = self.options.buckets or (buckets_for(self.inputs) if "inputs" in self.options else 1)
+        return Lake(self.spark, self.options.lake, buckets=buckets)
 
     @property
     def is_for_laps(self) -> bool:

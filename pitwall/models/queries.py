@@ -100,7 +100,8 @@ def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     Each model sees only earlier seasons, so the errors that the run reports show how it would have done
     in use. The chances of a race add up to 1.
     """
-    return race_outcomes.run_backtest(Lake.fresh(spark), Inputs(spark, data_dir).results())
+    inputs = Inputs(spark, data_dir)
+    return race_outcomes.run_backtest(Lake.fresh(inputs), inputs.results())
 
 
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
 """Keep the table of career statistics current without rereading every career.
 
-Beside it lies a table of additive tallies per season and driver. A change recounts only the seasons
-that it touches, then adds up a few tallies for each driver it touches. Nothing is ever subtracted,
-so a repeated or interrupted update cannot count a row twice.
+Beside it lies a table of additive tallies per *campaign*: one driver's season in one series. A change
+recounts only the campaigns that it touches, then adds up the few tallies of each of their drivers.
+Both tables are bucketed by driver, so only those drivers' buckets are read or rewritten. Nothing is
+ever subtracted, so a repeated or interrupted update cannot count a row twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitwall.features.careers import roll_up, tallies_by
 from pitwall.operators.event_details import result_details
 from pitwall.operators.joins import with_keys
-from pitwall.plans.merge import Merge, merging
-from pitwall.schemas import SESSION
+from pitwall.plans.merge import merging
+from pitwall.schemas import SEASON
 from pitwall.sources.lake import BRONZE, CAREERS, RESULTS, SEASON_TALLIES, SILVER, Lake
 
+TOUCHED_CAMPAIGNS = "touched_campaigns"
+
+_CAMPAIGN = [*SEASON, "driverid"]
+
 
 def build_careers(lake: Lake) -> DataFrame:
     """Count all of bronze afresh, and return the careers. Needed after other jobs changed bronze."""
     tallies, careers = lake.table(SILVER, SEASON_TALLIES), lake.table(SILVER, CAREERS)
-    tallies.write_all(tallies_by(lake.read(BRONZE, RESULTS), "season", "driverid"))
+    tallies.write_all(tallies_by(lake.read(BRONZE, RESULTS), *_CAMPAIGN))
     careers.write_all(roll_up(tallies.read(), "driverid"))
     return careers.read()
 
@@ -33,18 +37,12 @@ def update_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFr
     """
     bronze = lake.table(BRONZE, RESULTS)
     tallies, careers = lake.table(SILVER, SEASON_TALLIES), lake.table(SILVER, CAREERS)
-    if bronze.exists() and not careers.exists():
+    if bronze.exists() and not (tallies.exists() and careers.exists()):
         build_careers(lake)
     with merging(bronze, landed, result_details(schedule)) as merge:
-        drivers = merge.removed().select("driverid").union(merge.added.select("driverid")).distinct()
-        touched = lake.report("touched_drivers", drivers)
-        tallies.write(tallies_by(_changed_seasons(merge), "season", "driverid"))
-        careers.replace(touched, roll_up(with_keys(tallies.read(), touched), "driverid"))
-    return with_keys(careers.read(), touched)
-
-
-def _changed_seasons(merge: Merge) -> DataFrame:
-    """All rows of the seasons that a merge touches, as they will be after it."""
-    seasons = [row.season for row in merge.sessions.select("season").distinct().collect()]
-    kept = merge.table.read().where(F.col("season").isin(seasons)).join(merge.sessions, SESSION, "left_anti")
-    return kept.unionByName(merge.added, allowMissingColumns=True)
+        changed = merge.removed().select(*_CAMPAIGN).union(merge.added.select(*_CAMPAIGN))
+        campaigns = lake.report(TOUCHED_CAMPAIGNS, changed.distinct())
+        tallies.replace(campaigns, tallies_by(with_keys(merge.outcome(), campaigns), *_CAMPAIGN))
+        drivers = campaigns.select("driverid").distinct()
+        careers.replace(drivers, roll_up(tallies.read_keys(drivers), "driverid"))
+    return careers.read_keys(drivers)

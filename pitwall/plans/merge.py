@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cleaning import lower_case_names, nan_to_null
 from pitwall.operators.deliveries import newer_than_stored, newest_deliveries, rows_of, supersedes_stored
 from pitwall.operators.event_details import result_details
+from pitwall.operators.joins import with_keys, without_keys
 from pitwall.schemas import DELIVERY, SESSION, SOURCE_ID
 from pitwall.sources.lake import BRONZE, RESULTS, Lake
 from pitwall.sources.scratch import Scratch
@@ -24,11 +25,15 @@ class Merge:
 
     sessions: DataFrame
     added: DataFrame
-    table: Table
+    stored: DataFrame
 
     def removed(self) -> DataFrame:
         """The stored rows that the new copies replace."""
-        return self.table.read_keys(self.sessions)
+        return with_keys(self.stored, self.sessions)
+
+    def outcome(self) -> DataFrame:
+        """All rows of the partitions that were offered anything, as they will be afterwards."""
+        return without_keys(self.stored, self.sessions).unionByName(self.added, allowMissingColumns=True)
 
 
 def import_results(lake: Lake, results: DataFrame) -> Lake:
@@ -62,7 +67,7 @@ def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None
         if in_parts:
             other_files = stored.join(delivered.select(SOURCE_ID).distinct(), SOURCE_ID, "left_anti")
             added = added.unionByName(other_files.join(accepted, DELIVERY, "left_semi"), allowMissingColumns=True)
-        merge = Merge(accepted.select(*SESSION), added, table)
+        merge = Merge(accepted.select(*SESSION), added, stored)
         yield merge
         table.replace(merge.sessions, merge.added)
 

@@ -32,12 +32,12 @@ from pitwall.sources.lake import BRONZE, Lake
 
 def _lake_with_results(inputs: Inputs) -> Lake:
     """A fresh lake whose bronze table starts as a copy of the stored results."""
-    return merge.import_results(Lake.fresh(inputs.spark), inputs.results())
+    return merge.import_results(Lake.fresh(inputs), inputs.results())
 
 
 def _lake_over(spark: SparkSession, data_dir: str) -> Lake:
     """A fresh lake that has the input folder as its bronze layer, for jobs that only read bronze."""
-    return Lake.fresh(spark, layers={BRONZE: data_dir})
+    return Lake.fresh(Inputs(spark, data_dir), layers={BRONZE: data_dir})
 
 
 def collect_results(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -48,7 +48,7 @@ def collect_results(spark: SparkSession, data_dir: str, selection: Selection = S
     delivery, repeats included.
     """
     inputs = Inputs(spark, data_dir)
-    return collect.stage_results(Lake.fresh(spark), inputs.landed_results(), inputs.schedule(), selection)
+    return collect.stage_results(Lake.fresh(inputs), inputs.landed_results(), inputs.schedule(), selection)
 
 
 def collect_laps(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -58,7 +58,7 @@ def collect_laps(spark: SparkSession, data_dir: str, selection: Selection = Sele
     laps staging table, whose ``event_date`` is the weekend's and not the session's.
     """
     inputs = Inputs(spark, data_dir)
-    return collect.stage_laps(Lake.fresh(spark), inputs.landed_laps(tolerant=True), inputs.schedule(), selection)
+    return collect.stage_laps(Lake.fresh(inputs), inputs.landed_laps(tolerant=True), inputs.schedule(), selection)
 
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     however many calls ask for it. Calls that name no season are reported.
     """
     inputs = Inputs(spark, data_dir)
-    return collect.serve_requests(Lake.fresh(spark), inputs.requests(), inputs.landed_results(), inputs.schedule())
+    return collect.serve_requests(Lake.fresh(inputs), inputs.requests(), inputs.landed_results(), inputs.schedule())
 
 
 def requested_session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,9 @@ def publish_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Files keep their names and bytes, whatever they hold, and subfolders stay behind. Sizes and hashes
     are taken from where the bytes lie after the run, so they prove the copy.
     """
-    lake = Lake.fresh(spark)
-    publish.stage_files(lake, Inputs(spark, data_dir).file_writes())
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
+    publish.stage_files(lake, inputs.file_writes())
     receipts = publish.publish_files(lake, destination=lake.root)
     return publish.locate_files(lake, receipts, destination=lake.root)
 
@@ -117,7 +118,8 @@ def bronze_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The files disagree in column case, number types and timestamp units, and some lack or add columns. A
     file's name tells its session. Unreadable and misnamed files are reported.
     """
-    bronze = session_files.load_result_files(Lake.fresh(spark), Inputs(spark, data_dir).file_writes())
+    inputs = Inputs(spark, data_dir)
+    bronze = session_files.load_result_files(Lake.fresh(inputs), inputs.file_writes())
     cars = ["drivernumber", "driverid", "teamid", "teamcolor", "position", "gridposition", "points", "status", "laps"]
     return bronze.select(*SESSION, *cars, *RESULT_DETAILS.names)
 
@@ -128,7 +130,8 @@ def laps_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows do not say which session they belong to, so it is taken from the file's name. Lap times are
     turned from nanoseconds into whole milliseconds.
     """
-    bronze = session_files.load_lap_files(Lake.fresh(spark), Inputs(spark, data_dir).file_writes())
+    inputs = Inputs(spark, data_dir)
+    bronze = session_files.load_lap_files(Lake.fresh(inputs), inputs.file_writes())
     return bronze.select(*SESSION, "driverid", "lapnumber", "lap_time_ms", "compound", *LAP_DETAILS.names)
 
 
@@ -137,7 +140,8 @@ def export_result_files(spark: SparkSession, data_dir: str, selection: Selection
 
     Returns one row per file, with the delivery and number of rows found when it is read back.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
     staged = collect.stage_results(lake, inputs.landed_results(), inputs.schedule(), selection)
     return export.export_manifest(export.export_files(lake, export.as_result_files(staged), lake.root), lake.root)
 
@@ -147,7 +151,8 @@ def export_lap_files(spark: SparkSession, data_dir: str, selection: Selection =
 
     Returns one row per file, with the delivery and number of rows found when it is read back.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
     staged = collect.stage_laps(lake, inputs.landed_laps(tolerant=True), inputs.schedule(), selection)
     return export.export_manifest(export.export_files(lake, export.as_lap_files(staged), lake.root), lake.root)
 
@@ -159,7 +164,7 @@ def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     NaN, a place lies outside the field, or its points are negative. Being repeated is no fault.
     """
     inputs = Inputs(spark, data_dir)
-    return validate.quarantine_results(Lake.fresh(spark), inputs.unchecked_results(), inputs.schedule())
+    return validate.quarantine_results(Lake.fresh(inputs), inputs.unchecked_results(), inputs.schedule())
 
 
 def refresh_current_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +184,7 @@ def refresh_current_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per session of the bronze laps table afterwards, with its size and its event.
     """
     inputs = Inputs(spark, data_dir)
-    return laps_manifest(refresh.refresh_laps(Lake.fresh(spark), inputs.landed_laps(tolerant=True), inputs.schedule()))
+    return laps_manifest(refresh.refresh_laps(Lake.fresh(inputs), inputs.landed_laps(tolerant=True), inputs.schedule()))
 
 
 def merge_corrected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

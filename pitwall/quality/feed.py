@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import day_of, seconds_between
 from pitwall.operators.percentiles import exact_percentiles
 from pitwall.schemas import SESSION
+from pitwall.sources.scratch import pinned
 
 _FEED = [*SESSION, "dataset"]
 _MONTH = ["dataset", "month"]
@@ -33,6 +34,7 @@ def monthly_freshness(fetch_log: DataFrame, schedule: DataFrame) -> DataFrame:
         )
         .withColumn("month", F.trunc(day_of("session_date"), "month"))
     )
+    sessions = pinned(sessions.drop(*SESSION, "session_date"), "session-delays")
     counts = ["fetches", "failed_fetches", "out_of_order"]
     months = sessions.groupBy(*_MONTH).agg(
         F.count("*").alias("sessions"),

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return store.exists(path)
 
 
+def size_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, or of all files under a folder; 0 if it is absent."""
+    store, path = resolve(spark, uri)
+    return store.getContentSummary(path).getLength() if store.exists(path) else 0
+
+
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty marker file, unless it is there already."""
     store, path = resolve(spark, uri)

@@ -62,6 +62,11 @@ class Inputs:
         """One row per call of the results collector."""
         return self._read("collect_requests", schemas.REQUESTS)
 
+    def size_bytes(self) -> int:
+        """The size of the largest table that a lake would take in."""
+        names = ("driver_results", "raw_results", "raw_laps", "staged_files")
+        return max(filesystem.size_bytes(self.spark, self._path(name)) for name in names)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

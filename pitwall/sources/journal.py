@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from pitwall.sources import filesystem
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.scratch import Scratch, sealed_folders
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ class Journal:
 
     def submit(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new entry, deliver it, and only then clear it."""
-        entry = Scratch(self.spark, str(time.time_ns()), parent=self.path)
+        entry = Scratch.timestamped(self.spark, self.path)
         try:
             write(entry.path)
         except Exception:
@@ -37,12 +36,8 @@ class Journal:
 
     def pending(self) -> list[str]:
         """The entries, oldest first, that an earlier run completed but may not have delivered."""
-        paths = [f"{self.path}/{name}" for name in sorted(filesystem.entries(self.spark, self.path))]
-        return [
-            path
-            for path in paths
-            if Scratch.is_sealed(self.spark, path) and not filesystem.exists(self.spark, f"{path}/_DELIVERED")
-        ]
+        sealed = sealed_folders(self.spark, self.path)
+        return [path for path in sealed if not filesystem.exists(self.spark, f"{path}/_DELIVERED")]
 
     def replay(self) -> None:
         """Deliver the pending entries. They are another run's files, so they are marked, not removed."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall import schemas
 from pitwall.functions.statistics import STATISTIC_COLUMNS, TALLY_COLUMNS
 from pitwall.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, SESSION_KEY, STRING, TIMESTAMP, struct
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.inputs import Inputs
+from pitwall.sources.scratch import Scratch, sealed_folders
 from pitwall.sources.table import Layout, Table
 
 STAGING = "staging"
@@ -70,7 +72,11 @@ LAYOUTS = {
     POINT_IN_TIME_FEATURES: _snapshots("driverid"),
     TEAM_FEATURES: _snapshots("teamid"),
     CAREERS: Layout(struct(struct(driverid=STRING), STATISTIC_COLUMNS), bucket_by="driverid", sort_by=("driverid",)),
-    SEASON_TALLIES: Layout(struct(struct(season=INT, driverid=STRING, year=INT), TALLY_COLUMNS), "season"),
+    SEASON_TALLIES: Layout(
+        struct(struct(series_id=BIGINT, season=INT, driverid=STRING, year=INT), TALLY_COLUMNS),
+        bucket_by="driverid",
+        sort_by=("driverid",),
+    ),
     LAP_WINDOWS: _by_session(
         struct(
             SESSION_KEY,
@@ -99,14 +105,22 @@ LAYOUTS = {
 }
 _AS_FOUND = Layout(struct(), keeps_extras=True)
 
+# Shared among a table's seasons, this leaves a few gigabytes for a correction to rewrite.
+BYTES_PER_BUCKET = 32 << 30
+
+
+def buckets_for(inputs: Inputs) -> int:
+    """How many buckets suit a lake that will hold these inputs."""
+    return max(1, math.ceil(inputs.size_bytes() / BYTES_PER_BUCKET))
+
 
 @dataclass(frozen=True)
 class Lake:
     """Parquet tables at ``<root>/<layer>/<name>.parquet``, on any file system that Spark can write.
 
     ``layers`` moves single layers to other folders. ``buckets`` splits newly created tables by a
-    hash of the series or driver. Choose it so that one bucket of one season of bronze holds a few
-    gigabytes, since that is what correcting a single session rewrites.
+    hash of the series or driver. One bucket of one season is what correcting a single session
+    rewrites, so it should grow with the data; see ``buckets_for``.
     """
 
     spark: SparkSession
@@ -119,9 +133,9 @@ class Lake:
             raise ValueError("A lake needs a root folder")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, layers: Mapping[str, str] | None = None) -> Lake:
-        """An empty lake in the shared checkpoint folder, for a one-off run."""
-        return cls(spark, Scratch(spark, "lake").path, layers or {})
+    def fresh(cls, inputs: Inputs, layers: Mapping[str, str] | None = None) -> Lake:
+        """An empty lake in the shared checkpoint folder, for a one-off run over ``inputs``."""
+        return cls(inputs.spark, Scratch(inputs.spark, "lake").path, layers or {}, buckets_for(inputs))
 
     def folder(self, layer: str) -> str:
         return self.layers.get(layer, f"{self.root}/{layer}")
@@ -137,6 +151,8 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table's rows. One of the lake's own tables is empty until written; any other must exist."""
+        if layer == REPORTS:
+            return self.last_report(name)
         table = self.table(layer, name)
         if name not in LAYOUTS and not table.exists():
             raise FileNotFoundError(f"No table at {table.path}")
@@ -147,10 +163,19 @@ class Lake:
         self.read(layer, name).createOrReplaceTempView(name)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a run's findings in place of the last run's, and return them as stored."""
-        path = self.path(REPORTS, name)
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Store a run's findings beside those of earlier runs, and return them as stored."""
+        run = Scratch.timestamped(self.spark, f"{self.folder(REPORTS)}/{name}")
+        rows.write.parquet(run.path)
+        run.seal()
+        return self.spark.read.schema(rows.schema).parquet(run.path)
+
+    def last_report(self, name: str) -> DataFrame:
+        """The findings of the latest run that completed this report."""
+        folder = f"{self.folder(REPORTS)}/{name}"
+        runs = sealed_folders(self.spark, folder)
+        if not runs:
+            raise FileNotFoundError(f"No report in {folder}")
+        return self.spark.read.parquet(runs[-1])
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream saves its progress. It lies beside the tables that it describes."""

@@ -6,12 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SEAL = "_SEALED"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +39,12 @@ def pinned(rows: DataFrame, label: str) -> DataFrame:
     return Scratch(rows.sparkSession, label).pin(rows)
 
 
+def sealed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The completely written ones among the timestamped folders in ``parent``, oldest first."""
+    paths = [f"{parent}/{name}" for name in sorted(filesystem.entries(spark, parent))]
+    return [path for path in paths if filesystem.exists(spark, f"{path}/{_SEAL}")]
+
+
 class Scratch:
     """A new, uniquely named folder that belongs to the run which made it.
 
@@ -49,6 +57,11 @@ class Scratch:
         self._path = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self._made = [self._path]
 
+    @classmethod
+    def timestamped(cls, spark: SparkSession, parent: str) -> Scratch:
+        """A folder in ``parent`` whose name sorts after those that were made there earlier."""
+        return cls(spark, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}", parent)
+
     @property
     def path(self) -> str:
         return self._path
@@ -66,13 +79,9 @@ class Scratch:
 
     def seal(self) -> None:
         """Mark the folder as completely written."""
-        self._made.append(f"{self._path}/_SEALED")
+        self._made.append(f"{self._path}/{_SEAL}")
         filesystem.touch(self.spark, self._made[-1])
 
-    @staticmethod
-    def is_sealed(spark: SparkSession, path: str) -> bool:
-        return filesystem.exists(spark, f"{path}/_SEALED")
-
     def discard(self) -> None:
         """Remove what this object made, newest first, so that a half-removed folder is never sealed."""
         for uri in reversed(self._made):

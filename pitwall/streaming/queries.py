@@ -21,7 +21,7 @@ def stream_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_results()
-    return ingest.ingest_results(Lake.fresh(spark), landed, inputs.schedule(), Selection())
+    return ingest.ingest_results(Lake.fresh(inputs), landed, inputs.schedule(), Selection())
 
 
 def stream_laps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_laps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_laps(tolerant=True)
-    return laps_manifest(ingest.ingest_laps(Lake.fresh(spark), landed, inputs.schedule()))
+    return laps_manifest(ingest.ingest_laps(Lake.fresh(inputs), landed, inputs.schedule()))
 
 
 def stream_career_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_career_features(spark: SparkSession, data_dir: str) -> DataFrame:
     a driver left without rows is removed.
     """
     inputs = Inputs(spark, data_dir)
-    return ingest.ingest_careers(Lake.fresh(spark), inputs.as_streams().landed_results(), inputs.schedule())
+    return ingest.ingest_careers(Lake.fresh(inputs), inputs.as_streams().landed_results(), inputs.schedule())
 
 
 def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Only files that are named after a session are published. Each ends up with its newest write, even if
     an older one arrives later.
     """
-    lake = Lake.fresh(spark)
-    published = publish.publish_writes(lake, Inputs(spark, data_dir).as_streams().file_writes(), lake.root)
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
+    published = publish.publish_writes(lake, inputs.as_streams().file_writes(), lake.root)
     return get_objects(published, lake.root).select("object_key", "series_id", "file_id", *fingerprint())
 
 
@@ -61,7 +62,8 @@ def stream_lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No lap is dropped for being late: the stored windows of its session are revised instead.
     """
-    return lap_windows.track_pace(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().landed_laps())
+    inputs = Inputs(spark, data_dir)
+    return lap_windows.track_pace(Lake.fresh(inputs), inputs.as_streams().landed_laps())
 
 
 def stream_session_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def stream_session_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Jobs that need both can wait for the state ``ready``. There is no limit on the time between the two.
     """
-    return feed_health.track_readiness(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().fetch_log())
+    inputs = Inputs(spark, data_dir)
+    return feed_health.track_readiness(Lake.fresh(inputs), inputs.as_streams().fetch_log())
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +81,5 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     Failed fetches that are at most 30 minutes apart form one outage. A failure that is logged late can
     extend an outage or join two.
     """
-    return feed_health.track_outages(Lake.fresh(spark), Inputs(spark, data_dir).as_streams().fetch_log())
+    inputs = Inputs(spark, data_dir)
+    return feed_health.track_outages(Lake.fresh(inputs), inputs.as_streams().fetch_log())

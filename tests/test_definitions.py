@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pitwall.catalog import QUERIES
@@ -16,22 +18,39 @@ DEFINED = [name for name, package in PACKAGE_OF.items() if name in defined_in(pa
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def rows_of(request, spark, folders):
+    """The rows of a query. One small query leaves most cores idle, so the selected ones run side by side."""
 
+    def compute(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
+    selected = [test.callspec.params for test in request.session.items if "rows_of" in test.fixturenames]
+    threads = ThreadPoolExecutor(6)
+    runs = {(case["name"], case["tables"]): threads.submit(compute, **case) for case in selected}
+    yield lambda name, tables: runs.pop((name, tables)).result()
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    rows = QUERIES[name](spark, data_dir).toArrow()
+def test_query_matches_its_statement(rows_of, folders, name, tables):
+    rows = rows_of(name, tables)
     assert rows.num_rows > 0
-    assert_same_rows(rows, open_database(data_dir).sql(definition(PACKAGE_OF[name], name)))
+    assert_same_rows(rows, open_database(folders[tables]).sql(definition(PACKAGE_OF[name], name)))
 
 
-def test_season_profile_matches_its_statement(spark, data_dir):
-    expected = open_database(data_dir).sql(definition("quality", "season_profile"))
-    assert_same_rows(season_profile(Inputs(spark, data_dir).results()), expected)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(rows_of, name, tables):
+    assert rows_of(name, tables).num_rows == 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_season_profile_matches_its_statement(spark, folders, tables):
+    expected = open_database(folders[tables]).sql(definition("quality", "season_profile"))
+    assert_same_rows(season_profile(Inputs(spark, folders[tables]).results()), expected)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.catalog import QUERIES
+from pitwall.definitions import definition
 from pitwall.features import snapshots
 from pitwall.features.calendar import snapshot_days
 from pitwall.operators.deliveries import newest_deliveries, rows_of
@@ -16,7 +17,7 @@ from pitwall.operators.season_walk import Selection
 from pitwall.plans.merge import import_results
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, RESULTS
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, open_database
 
 READING_PACKAGES = ("features", "quality", "analytics")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
@@ -105,3 +106,11 @@ def test_a_calendar_too_long_to_broadcast_gives_the_same_snapshots(spark, awkwar
     shuffled = snapshots.point_in_time_snapshots(results, snapshot_days(results))
     assert "Broadcast" not in plan_of(shuffled)
     assert_same_rows(shuffled, broadcast)
+
+
+@pytest.mark.parametrize("name", ["incremental_career_features", "refresh_current_season", "publish_staged_files"])
+def test_large_inputs_get_bucketed_tables_and_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("pitwall.sources.lake.BYTES_PER_BUCKET", Inputs(spark, awkward_dir).size_bytes() / 2.5)
+    rows = QUERIES[name](spark, awkward_dir)
+    assert any("bucket_of_3=" in file for file in rows.inputFiles())
+    assert_same_rows(rows, open_database(awkward_dir).sql(definition("plans", name)))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.schemas import SESSION
-from pitwall.sources.lake import BRONZE, FILES, RESULTS, STAGING, Lake
+from pitwall.sources.lake import BRONZE, FILES, REPORTS, RESULTS, STAGING, Lake
 from pitwall.sources.scratch import Scratch, shared_folder
 from pitwall.sources.table import Table
 from tests.faults import Interrupted, interrupted
@@ -122,6 +122,16 @@ def test_reading_an_unknown_table_fails(lake):
         lake.read(BRONZE, "no_such_table")
 
 
+def test_reports_of_earlier_runs_stay_and_the_last_complete_one_is_read(spark, lake):
+    with pytest.raises(FileNotFoundError):
+        lake.read(REPORTS, "findings")
+    first = lake.report("findings", spark.range(1))
+    lake.report("findings", spark.range(2))
+    with interrupted(Scratch, "seal"):
+        lake.report("findings", spark.range(3))
+    assert (first.count(), lake.read(REPORTS, "findings").count()) == (1, 2)
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark, "neighbour").pin(spark.range(3))
     with Scratch(spark, "brief") as scratch:
