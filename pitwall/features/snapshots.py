@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.features.careers import statistics_by, tallies_by
@@ -111,30 +111,31 @@ def _on_days(states: DataFrame, calendar: DataFrame, by_year: bool = False) -> D
     With ``by_year``, every task of the result holds sorted drivers of one year, ready to be written.
     """
     calendar = pinned(calendar, "calendar")
-    days, years = calendar.selectExpr("count(*)", "coalesce(max(year_ref) - min(year_ref), 0) + 1").first()
-    yearly = _in_years(states, calendar)
-    if by_year:
-        yearly = _sharded_by_year(yearly, years)
+    years = _years_of(calendar)
+    yearly = states.withColumn("year_ref", F.explode(_years_reached(years)))
+    if by_year and years:
+        yearly = _sharded_by_year(yearly, years[-1].year_ref - years[0].year_ref + 1)
+    is_short = sum(year.days for year in years) <= MOST_BROADCAST_DAYS
     return (
-        yearly.join(F.broadcast(calendar) if days <= MOST_BROADCAST_DAYS else calendar.hint("merge"), "year_ref")
-        .where(_holds_between("date_ref", "date_ref"))
+        yearly.join(F.broadcast(calendar) if is_short else calendar.hint("merge"), "year_ref")
+        .where("(valid_from <= date_ref) IS NOT FALSE AND (valid_until > date_ref) IS NOT FALSE")
         .selectExpr("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
     )
 
 
-def _holds_between(first_day: str, last_day: str) -> str:
-    return f"(valid_from <= {last_day}) IS NOT FALSE AND (valid_until > {first_day}) IS NOT FALSE"
+def _years_of(calendar: DataFrame) -> list[Row]:
+    """A row per year, in order: how many ``days`` it has, and the numbers of its ``first`` and ``last``."""
+    day = F.unix_date("date_ref")
+    summary = [F.count("*").alias("days"), F.min(day).alias("first"), F.max(day).alias("last")]
+    return sorted(calendar.groupBy("year_ref").agg(*summary).collect())
 
 
-def _in_years(states: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each state once per calendar year that it reaches into, which turns a range join into an equi-join."""
-    spans = calendar.groupBy("year_ref").agg(F.min("date_ref").alias("first"), F.max("date_ref").alias("last"))
-    reached = F.expr(f"filter(spans, span -> {_holds_between('span.first', 'span.last')}).year_ref")
-    return (
-        states.withColumn("spans", spans.agg(F.collect_list(F.struct(*spans.columns))).scalar())
-        .withColumn("year_ref", F.explode(reached))
-        .drop("spans")
-    )
+def _years_reached(years: list[Row]) -> Column:
+    """The years that a state reaches into. Listing them turns the range join on days into an equi-join."""
+    since = [f"if(unix_date(valid_from) > {year.last}, NULL, {year.year_ref})" for year in years]
+    until = [f"if(unix_date(valid_until) <= {year.first}, NULL, {year.year_ref})" for year in reversed(years)]
+    first, last = (F.expr(f"coalesce({', '.join([*choices, 'NULL::INT'])})") for choices in (since, until))
+    return F.when(first <= last, F.sequence(first, last))
 
 
 def _sharded_by_year(states: DataFrame, years: int) -> DataFrame:

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: one per shuffle partition, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks keep the cluster busy: one per shuffle partition, and at least one per core.
+
+    A single machine cannot gain cores, so there more than two tasks per core only add overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(tasks, 2 * cores) if spark.sparkContext.master.startswith("local") else tasks
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

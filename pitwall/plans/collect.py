@@ -13,12 +13,14 @@ from pitwall.operators.requests import wanted_sessions, without_seasons
 from pitwall.operators.season_walk import Selection, collected_sessions
 from pitwall.quality.coverage import sessions_tried_in_vain
 from pitwall.schemas import SESSION
+from pitwall.sources.damage import damaged_files, without_files
 from pitwall.sources.lake import LAPS, RESULTS, STAGING, Lake
 from pitwall.sources.scratch import Scratch
 from pitwall.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+DAMAGED_LAP_FILES = "damaged_lap_files"
 LAPS_WITHOUT_DATA = "laps_without_data"
 REJECTED_REQUESTS = "rejected_requests"
 
@@ -35,14 +37,21 @@ def stage_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection:
 def stage_laps(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection) -> DataFrame:
     """Stage the newest laps of the selected seasons in a table of their own, and return it.
 
-    Sessions that were tried but had no data go to the report ``laps_without_data``.
+    Sessions that were tried but had no readable data go to the report ``laps_without_data``.
     """
+    landed = sound_laps(lake, landed, selection)
     staged = _stage(lake.table(STAGING, LAPS), landed, lap_details(schedule), selection)
     missing = lake.report(LAPS_WITHOUT_DATA, sessions_tried_in_vain(landed, schedule, selection))
     log.info("%d sessions were tried and had no laps; see the report %s", missing.count(), LAPS_WITHOUT_DATA)
     return staged
 
 
+def sound_laps(lake: Lake, landed: DataFrame, selection: Selection) -> DataFrame:
+    """The selected laps of the files that can be read in full. The report ``damaged_lap_files`` has the rest."""
+    selected = selection.narrow(landed)
+    return without_files(selected, lake.report(DAMAGED_LAP_FILES, damaged_files(selected)))
+
+
 def serve_requests(lake: Lake, requests: DataFrame, landed: DataFrame, schedule: DataFrame) -> DataFrame:
     """Serve a whole queue of collector calls in one pass, staging each wanted session once.
 

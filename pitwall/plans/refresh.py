@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.deliveries import rows_of
 from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.season_walk import Selection, collected_sessions
+from pitwall.plans.collect import sound_laps
 from pitwall.plans.merge import merge_sessions
 from pitwall.plans.silver import build_lifetime_table, rebuild_lifetime_years
 from pitwall.sources.journal import Journal
@@ -74,6 +75,7 @@ def _refresh(lake: Lake, name: str, landed: DataFrame, details: DataFrame, selec
             return bronze.read()
         selection = Selection((season,))
     log.info("Refreshing %s for the seasons %s", name, selection.seasons)
-    collected = rows_of(selection.narrow(landed), collected_sessions(landed, details, selection))
+    selected = sound_laps(lake, landed, selection) if name == LAPS else selection.narrow(landed)
+    collected = rows_of(selected, collected_sessions(selected, details, selection))
     staging.submit(collected.write.parquet)
     return bronze.read()

@@ -82,6 +82,15 @@ def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
+def damaged_inside(table: str, rows: list[dict], column: str) -> bytes:
+    """Made up for the tests: a Parquet file that is sound but for one column, whose bytes are blanked."""
+    content = bytearray(parquet_bytes(**dict(zip(TABLES[table].names, arrow_table(TABLES[table], rows).columns))))
+    chunk = pq.read_metadata(io.BytesIO(content)).row_group(0).column(TABLES[table].names.index(column))
+    start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
+    content[start : start + size] = bytes(size)
+    return bytes(content)
+
+
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows as a DataFrame with the schema of the input table of that name."""
     return spark.createDataFrame(arrow_table(TABLES[table], rows), TABLES[table])

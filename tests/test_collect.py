@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.requests import season_cutoffs
 from pitwall.operators.season_walk import Selection
-from pitwall.plans.collect import LAPS_WITHOUT_DATA, REJECTED_REQUESTS, serve_requests, stage_laps, stage_results
+from pitwall.plans.collect import (
+    DAMAGED_LAP_FILES,
+    LAPS_WITHOUT_DATA,
+    REJECTED_REQUESTS,
+    serve_requests,
+    stage_laps,
+    stage_results,
+)
+from pitwall.plans.refresh import refresh_laps
 from pitwall.plans.validate import quarantine_results
 from pitwall.schemas import STRING, SchemaError, struct
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import ACCEPTED_RESULTS, QUARANTINED_RESULTS, REPORTS, RESULTS, STAGING
 from tests.comparison import assert_same_rows
-from tests.rows import NOON, bag, frame, land, landed, lap, scheduled, slots
+from tests.rows import NOON, bag, damaged_inside, frame, land, landed, lap, scheduled, slots
 
 SEASON_WITH_A_GAP = ["1R", "2R", "2S", "3S", "4R", "4S"]
 
@@ -106,6 +114,17 @@ def test_unreadable_results_fail_the_run_but_unreadable_laps_are_reported(spark,
     }
 
 
+@pytest.mark.parametrize("job", [stage_laps, refresh_laps])
+def test_a_resend_that_is_damaged_inside_leaves_the_earlier_laps(spark, lake, tmp_path, job):
+    """The file's keys can still be read, so it looks like a newer delivery until its laps are needed."""
+    inputs, schedule = Inputs(spark, str(tmp_path)), calendar(spark, "1R")
+    for content in ([lap(1), lap(2)], damaged_inside("raw_laps", [lap(delivery=2)], "lap_time_ms")):
+        land(tmp_path, "raw_laps", content)
+        assert bag(job(lake, inputs.landed_laps(tolerant=True), schedule, Selection()), "delivery") == {1: 2}
+    (damaged,) = lake.read(REPORTS, DAMAGED_LAP_FILES).collect()
+    assert damaged.landed_file.endswith("part-0001.parquet")
+
+
 def test_overlapping_requests_stage_a_session_once(spark, lake):
     calls = [
         request(1, years=[2021]),

@@ -18,7 +18,7 @@ from pitwall.sources.table import Table
 from pitwall.streaming import feed_health, ingest, lap_windows, publish
 from tests.comparison import assert_same_rows, open_database
 from tests.faults import interrupted_on
-from tests.rows import bag, data_files, fetch, file_write, frame, land, landed, lap, scheduled
+from tests.rows import bag, damaged_inside, data_files, fetch, file_write, frame, land, landed, lap, scheduled
 
 
 def run_results(lake, streams, schedule):
@@ -105,6 +105,7 @@ def test_an_unreadable_laps_file_does_not_stop_the_stream(lake, streams, schedul
     # Made up for the test: bytes that are no Parquet file.
     land(tmp_path, "raw_laps", b"not parquet at all")
     land(tmp_path, "raw_laps", [lap(1), lap(2)])
+    land(tmp_path, "raw_laps", damaged_inside("raw_laps", [lap(delivery=2)], "lap_time_ms"))
     assert bag(run_laps(lake, streams, schedule), "lap_rows") == {2: 1}
 
 
