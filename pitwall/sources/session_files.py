@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -100,20 +102,37 @@ def encode_files(rows: DataFrame, keys: list[str], names: Mapping[str, str]) ->
     with a count, and are only written out in full by the task that builds the file.
     """
     columns = list(dict.fromkeys([*keys, *names]))
+    schema = struct(rows.select(*keys).schema, content=BINARY)
+    fields = to_arrow_schema(schema)
 
-    def encode(group: pa.Table) -> pa.Table:
-        payload = group.select(list(names)).rename_columns(list(names.values()))
-        ends = pc.cumulative_sum(group["_copies"]).to_numpy()
-        sink = pa.BufferOutputStream()
-        with pq.ParquetWriter(sink, payload.schema) as writer:
-            for start in range(0, ends[-1], _ROWS_PER_BATCH):
-                positions = range(start, min(start + _ROWS_PER_BATCH, ends[-1]))
-                writer.write_table(payload.take(ends.searchsorted(positions, side="right")))
-        content = pa.array([sink.getvalue().to_pybytes()], pa.binary())
-        return group.select(keys).slice(0, 1).append_column("content", content)
-
-    counted = spread(rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies")), *keys)
-    return counted.groupBy(*keys).applyInArrow(encode, struct(rows.select(*keys).schema, content=BINARY))
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, pieces in groupby(_split_by(batches, keys), itemgetter(0)):
+            group = pa.Table.from_batches([piece for _, piece in pieces])
+            content = _encode(group.select(list(names)).rename_columns(list(names.values())), group["_copies"])
+            yield pa.record_batch([[value] for value in (*key, content)], schema=fields)
+
+    counted = rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))
+    return spread(counted, *keys).sortWithinPartitions(*keys).mapInArrow(encode_all, schema)
+
+
+def _split_by(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever the key changes. For small groups this is far cheaper than ``applyInArrow``."""
+    for batch in batches:
+        start = 0
+        for key, run in groupby(zip(*(batch[name].to_pylist() for name in keys))):
+            length = len(list(run))
+            yield key, batch.slice(start, length)
+            start += length
+
+
+def _encode(rows: pa.Table, copies: pa.ChunkedArray) -> bytes:
+    ends = pc.cumulative_sum(copies).to_numpy()
+    sink = pa.BufferOutputStream()
+    with pq.ParquetWriter(sink, rows.schema) as writer:
+        for start in range(0, ends[-1], _ROWS_PER_BATCH):
+            positions = range(start, min(start + _ROWS_PER_BATCH, ends[-1]))
+            writer.write_table(rows.take(ends.searchsorted(positions, side="right")))
+    return sink.getvalue().to_pybytes()
 
 
 def _holder(kinds: set[str]) -> T.DataType:
