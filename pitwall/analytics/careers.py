@@ -11,6 +11,7 @@ from pitwall.functions.aggregates import most_frequent
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators.entries import entries, race_entries
 from pitwall.schemas import RACE, STRING, WEEKEND
+from pitwall.sources.scratch import pinned
 
 LEADERBOARDS = (
     "total_races",
@@ -41,6 +42,7 @@ def directory(results: DataFrame) -> DataFrame:
         .groupBy("driverid", "series_id", "teamid", "fullname")
         .agg(F.count("*").alias("entries"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
+    spellings = pinned(spellings, "spellings")
     careers = spellings.groupBy("driverid").agg(
         F.sum("entries").alias("entries"),
         F.count_distinct("series_id").alias("series_count"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.aggregates import distinct_years
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.functions.statistics import SEASONS_COUNT, TALLY_COLUMNS, from_tallies, named, tallies
 
@@ -37,5 +38,5 @@ def roll_up(partial_tallies: DataFrame, *keys: str) -> DataFrame:
 
 
 def _finish(rows: DataFrame, keys: tuple[str, ...], totals: list[Column]) -> DataFrame:
-    grouped = rows.groupBy(*keys).agg(*totals, F.count_distinct("year").alias(SEASONS_COUNT))
+    grouped = rows.groupBy(*keys).agg(*totals, distinct_years("year").alias(SEASONS_COUNT))
     return grouped.select(*keys, *from_tallies(), SEASONS_COUNT)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.features.careers import statistics_by, tallies_by
+from pitwall.functions.cleaning import nan_to_null
 from pitwall.functions.clock import day_of
-from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
+from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, SUMMED_COLUMNS, TALLY_COLUMNS, from_tallies
 from pitwall.operators.parallelism import spread, task_count
 from pitwall.schemas import BIGINT
 from pitwall.sources.scratch import pinned
@@ -70,9 +71,10 @@ def _states_to_date(results: DataFrame, entity: str) -> DataFrame:
 def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     """A state also changes when a tally expires, so each tally comes again on that day, with sign -1.
 
-    Counts are cheap running sums of the signed tallies. Taking floating-point numbers back out of a
-    sum leaves a residue, so those few are added up afresh over the sliding frame.
+    Totals are then cheap running sums of the signed tallies. Taking a number like 0.1 back out of a
+    sum leaves a residue, so if the results hold any, their sums are added up afresh for every state.
     """
+    is_exact = _adds_up_exactly(results)
     changes = (
         spread(_daily_tallies(results, entity), entity)
         .withColumn("sign", F.explode(F.lit([1, -1])))
@@ -81,13 +83,19 @@ def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     so_far, recent = _frame(entity, "UNBOUNDED"), _frame(entity, days - 1)
     totals = [
         f"sum(sign * {tally.name}) {so_far} AS {tally.name}"
-        if tally.dataType == BIGINT
+        if is_exact or tally.dataType == BIGINT
         else f"sum(if(sign = 1, {tally.name}, NULL)) {recent} AS {tally.name}"
         for tally in TALLY_COLUMNS
     ]
     return _states(changes, entity, totals, f"collect_set(if(sign = 1, year, NULL)) {recent}")
 
 
+def _adds_up_exactly(results: DataFrame) -> bool:
+    """Whether all places and points are small multiples of a quarter, which doubles add without rounding."""
+    awkward = [f"abs({name}) > 1000 OR {name} % 0.25D <> 0" for name in SUMMED_COLUMNS]
+    return nan_to_null(results).where(" OR ".join(awkward)).count() == 0
+
+
 def _frame(entity: str, days_back: int | str) -> str:
     return f"OVER (PARTITION BY {entity} ORDER BY day RANGE {days_back} PRECEDING)"
 
@@ -118,7 +126,7 @@ def _on_days(states: DataFrame, calendar: DataFrame, by_year: bool = False) -> D
     is_short = sum(year.days for year in years) <= MOST_BROADCAST_DAYS
     return (
         yearly.join(F.broadcast(calendar) if is_short else calendar.hint("merge"), "year_ref")
-        .where("(valid_from <= date_ref) IS NOT FALSE AND (valid_until > date_ref) IS NOT FALSE")
+        .where(_holds_between("unix_date(date_ref)", "unix_date(date_ref)"))
         .selectExpr("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
     )
 
@@ -132,10 +140,14 @@ def _years_of(calendar: DataFrame) -> list[Row]:
 
 def _years_reached(years: list[Row]) -> Column:
     """The years that a state reaches into. Listing them turns the range join on days into an equi-join."""
-    since = [f"if(unix_date(valid_from) > {year.last}, NULL, {year.year_ref})" for year in years]
-    until = [f"if(unix_date(valid_until) <= {year.first}, NULL, {year.year_ref})" for year in reversed(years)]
-    first, last = (F.expr(f"coalesce({', '.join([*choices, 'NULL::INT'])})") for choices in (since, until))
-    return F.when(first <= last, F.sequence(first, last))
+    spans = ", ".join(f"({year.year_ref}, {year.first}, {year.last})" for year in years)
+    listed = f"CAST(array({spans}) AS ARRAY<STRUCT<year_ref INT, first INT, last INT>>)"
+    return F.expr(f"filter({listed}, span -> {_holds_between('span.first', 'span.last')}).year_ref")
+
+
+def _holds_between(first_day: str, last_day: str) -> str:
+    """Whether a state holds on any day in a range of day numbers. A null bound of the state is open."""
+    return f"(unix_date(valid_from) <= {last_day} AND unix_date(valid_until) > {first_day}) IS NOT FALSE"
 
 
 def _sharded_by_year(states: DataFrame, years: int) -> DataFrame:

@@ -14,3 +14,14 @@ def most_frequent(value: Column, count: str) -> Column:
 def cube_level(first: str, second: str) -> Column:
     """``level``: which of a two-column cube's four groupings a row belongs to."""
     return F.lit([f"{first}_{second}", first, second, "all"])[F.grouping_id().cast("int")].alias("level")
+
+
+def distinct_years(year: str, usual_from: int = 1980) -> Column:
+    """The exact number of different years.
+
+    ``count_distinct`` would carry every other aggregate of its query through both shuffles once per
+    year. Here the 64 years from ``usual_from`` are bits of one number, and only others take that route.
+    """
+    is_usual = f"{year} BETWEEN {usual_from} AND {usual_from + 63}"
+    usual = f"bit_count(bit_or(if({is_usual}, shiftleft(1L, int({year} - {usual_from})), 0L)))"
+    return F.expr(f"{usual} + count(DISTINCT if({is_usual}, NULL, {year}))")

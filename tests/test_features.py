@@ -67,6 +67,13 @@ def test_a_mean_of_1_005_rounds_away_from_zero(spark, sign):
     assert statistics_by(frame(spark, "driver_results", rows), "driverid").first().avg_overtakes == sign * 1.01
 
 
+def test_seasons_are_counted_exactly_whatever_their_years(spark):
+    years = [-1, 1916, 1979, 1980, 2043, 2044, 9999]
+    rows = [stored(year=year) for year in [*years, *years, None]] + [stored(driverid="bob", year=None)]
+    careers = statistics_by(frame(spark, "driver_results", rows), "driverid")
+    assert bag(careers, "driverid", "seasons_count") == {("ann", len(years)): 1, ("bob", 0): 1}
+
+
 def test_lifetime_snapshots_know_the_future_and_point_in_time_ones_do_not(case):
     lifetime, to_date = (build(case, snapshot_days(case)) for build in (lifetime_snapshots, point_in_time_snapshots))
     first_day = "date_ref = '2001-03-03' AND driverid = 'a'"
@@ -88,6 +95,14 @@ def test_a_result_leaves_the_trailing_year_on_its_365th_day(spark):
     assert set(bag(snapshots.where("driverid = 'ann'"), "string(date_ref)")) == {"2021-01-01", "2021-12-31"}
 
 
+@pytest.mark.parametrize("expired", [0.1, 1e18, float("inf")])
+def test_an_expired_result_leaves_no_trace_in_the_trailing_year(spark, expired):
+    points = {"2021-01-01": expired, "2021-06-01": 2.0, "2022-03-01": 0.0, "2022-07-01": 0.0}
+    rows = frame(spark, "driver_results", [dated(day, points=value) for day, value in points.items()])
+    snapshots = trailing_snapshots(rows, snapshot_days(rows))
+    assert bag(snapshots.where("year_ref = 2022"), "total_points") == {2.0: 1, 0.0: 1}
+
+
 @pytest.mark.parametrize(
     "build", [silver.build_lifetime_table, silver.build_point_in_time_table, silver.build_team_table]
 )

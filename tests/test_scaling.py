@@ -31,20 +31,20 @@ AS_IF_LARGE = {
 
 
 @contextmanager
-def as_if_large(spark):
-    for name, value in AS_IF_LARGE.items():
+def configured(spark, settings: dict[str, str]):
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in AS_IF_LARGE:
+        for name in settings:
             spark.conf.unset(name)
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -77,14 +77,14 @@ def test_a_session_swollen_by_copies_is_split_over_tasks(spark, awkward_dir, pla
     hot = landed.where("driverid = 'ann'").first().asDict()
     columns = [F.lit(hot[field.name]).cast(field.dataType).alias(field.name) for field in landed.schema]
     swollen = landed.union(spark.range(400_000, numPartitions=8).select(*columns))
-    with as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
         newest = rows_of(swollen, newest_deliveries(swollen)).agg(F.count("*"))
         newest.collect()
     assert "skew=true" in plan_of(newest)
 
 
 def test_an_as_of_join_folds_its_entries_only_once(spark, sample_dir, plan_of):
-    with as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
         features = QUERIES["circuit_features"](spark, sample_dir)
         features.collect()
     final_plan = plan_of(features).partition("== Initial Plan ==")[0]
@@ -93,12 +93,23 @@ def test_an_as_of_join_folds_its_entries_only_once(spark, sample_dir, plan_of):
 
 def test_snapshots_are_not_shuffled_once_they_are_multiplied_by_days(spark, sample_dir, plan_of):
     results = Inputs(spark, sample_dir).results()
-    with as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
         plan = plan_of(snapshots.point_in_time_snapshots(results, snapshot_days(results)))
     above_the_join, join, _ = plan.partition("BroadcastHashJoin")
     assert join and "Exchange" not in above_the_join
 
 
+@pytest.mark.parametrize(
+    "build", [snapshots.lifetime_snapshots, snapshots.point_in_time_snapshots, snapshots.trailing_snapshots]
+)
+def test_wide_snapshots_generate_no_method_too_long_to_compile(spark, sample_dir, plan_of, build):
+    """The JVM only interprets a method of over 8000 bytes, which makes its whole stage far slower."""
+    results = Inputs(spark, sample_dir).results()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(build(results, snapshot_days(results)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_a_calendar_too_long_to_broadcast_gives_the_same_snapshots(spark, awkward_dir, plan_of, monkeypatch):
     results = Inputs(spark, awkward_dir).results()
     broadcast = snapshots.point_in_time_snapshots(results, snapshot_days(results))
