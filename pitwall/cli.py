@@ -110,7 +110,10 @@ class Call:
         if self.is_for_laps:
             landed = inputs.landed_laps(tolerant=True)
         elif getattr(self.options, "validated", False):
-            landed = self.lake.read(STAGING, ACCEPTED_RESULTS)
+            accepted = self.lake.table(STAGING, ACCEPTED_RESULTS)
+            if not accepted.exists():
+                raise SystemExit("This lake has no validated results; run the command 'validate' first")
+            landed = accepted.read()
         else:
             landed = inputs.landed_results()
         return landed, self.inputs.schedule()

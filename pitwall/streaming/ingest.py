@@ -18,7 +18,11 @@ from pitwall.streaming.batches import drain
 
 
 def ingest_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
-    """Merge newly landed results of scheduled sessions, all or a selection, and return bronze."""
+    """Merge newly landed results of scheduled sessions, all or a selection, and return bronze.
+
+    Each file is read once. To take in rows that it passed over, because their session was scheduled
+    later or the selection has grown, run the batch merge.
+    """
     return _ingest(lake, RESULTS, selection.narrow(landed) if selection else landed, result_details(schedule))
 
 

@@ -80,6 +80,8 @@ def test_from_collection_to_feature_tables_step_by_step(run, lake):
 
 
 def test_quarantined_results_can_be_kept_out_of_bronze(run, lake):
+    with pytest.raises(SystemExit, match="no validated results"):
+        run("refresh results --validated")
     run("validate")
     run("refresh results --validated")
     assert set(bag(lake.read(BRONZE, tables.RESULTS), "driverid")) == {"ann"}
