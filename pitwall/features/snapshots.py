@@ -81,12 +81,16 @@ def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
         .withColumn("day", F.expr(f"if(sign = 1, day, date_add(day, {days}))"))
     )
     so_far, recent = _frame(entity, "UNBOUNDED"), _frame(entity, days - 1)
-    totals = [
-        f"sum(sign * {tally.name}) {so_far} AS {tally.name}"
-        if is_exact or tally.dataType == BIGINT
-        else f"sum(if(sign = 1, {tally.name}, NULL)) {recent} AS {tally.name}"
-        for tally in TALLY_COLUMNS
-    ]
+
+    def total(name: str, is_count: bool) -> str:
+        if not (is_count or is_exact):
+            return f"sum(if(sign = 1, {name}, NULL)) {recent}"
+        running = f"sum(sign * {name}) {so_far}"
+        # Once all its values have expired a sum must be null again, not 0. Means get that from their counts.
+        is_shown_sum = not is_count and name in STATISTIC_COLUMNS.names
+        return f"if(sum(if({name} IS NULL, 0, sign)) {so_far} > 0, {running}, NULL)" if is_shown_sum else running
+
+    totals = [f"{total(tally.name, tally.dataType == BIGINT)} AS {tally.name}" for tally in TALLY_COLUMNS]
     return _states(changes, entity, totals, f"collect_set(if(sign = 1, year, NULL)) {recent}")
 
 

@@ -95,6 +95,12 @@ def test_a_result_leaves_the_trailing_year_on_its_365th_day(spark):
     assert set(bag(snapshots.where("driverid = 'ann'"), "string(date_ref)")) == {"2021-01-01", "2021-12-31"}
 
 
+def test_trailing_sums_and_means_are_null_again_once_their_last_value_expires(spark):
+    rows = frame(spark, "driver_results", [dated("2021-01-01", mode="Sprint"), dated("2022-06-01")])
+    later = trailing_snapshots(rows, snapshot_days(rows)).where("year_ref = 2022")
+    assert bag(later, "total_sprints", "total_sprint_points", "avg_sprint_gridposition") == {(0, None, None): 1}
+
+
 @pytest.mark.parametrize("expired", [0.1, 1e18, float("inf")])
 def test_an_expired_result_leaves_no_trace_in_the_trailing_year(spark, expired):
     points = {"2021-01-01": expired, "2021-06-01": 2.0, "2022-03-01": 0.0, "2022-07-01": 0.0}

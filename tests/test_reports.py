@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pitwall.analytics import careers, pace, pits, race_flow, standings
 from pitwall.features import form
 from pitwall.quality import corrections, drift
