@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import read_table, text_or_empty, tokenizer_path
-from pitwall.llm.exact_dedup import find_exact_copies
+from pitwall.llm.exact_dedup import collapse_white_space, find_exact_copies
+from pitwall.llm.jaccard_join import join_similar
 from pitwall.llm.language_id import identify_languages, learn_languages
 from pitwall.llm.mixing import mix_sources
 from pitwall.llm.sentence_pieces import encode_documents
 from pitwall.llm.sharding import assign_shards
+from pitwall.llm.substring_dedup import remove_repeated_spans
 from pitwall.llm.token_counts import count_tokens
+from pitwall.llm.toxicity import score_toxicity, train_toxicity
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 SHARDS = 16
+TOXIC_FROM = 0.7
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +29,24 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words that the corpus has had before."""
+    cut = remove_repeated_spans(read_table(spark, sf_dir, "documents"), min_words=20)
+    kept_words = F.trim(collapse_white_space(F.col("text")))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from ``labels`` without a held-out third."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = _fold(3) == 1
+    model = train_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted")
+    )
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
     counted = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
@@ -64,6 +86,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's links and component, where four-word shingles with a Jaccard similarity of 0.85 link."""
+    return join_similar(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
