@@ -91,7 +91,7 @@ def _join(documents: DataFrame, shingle_words: int, threshold: float, block_sets
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct shingle hashes in one array, ascending within each text, and where each text's begin."""
-    words = Words.of(texts)
+    words = Words.of(pc.ascii_lower(texts))
     # Zeros after each text fill up the one shingle of a text that is too short.
     padded_offsets = offsets_of(words.counts + shingle_words - 1)
     padded = np.zeros(padded_offsets[-1], np.uint64)
