@@ -65,9 +65,10 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has an intercept, then a weight for each distance from 0 to ``FAR``."""
+    """``prior`` is the log-odds of the labels, and ``weights`` has one for each distance from 0 to ``FAR``."""
 
     dictionaries: Dictionaries
+    prior: float
     weights: np.ndarray
 
 
@@ -93,8 +94,8 @@ def train_toxicity(
 
         # Profiles are logarithms in coarse steps, so there are few different ones in any corpus.
         cases = functools.reduce(DataFrame.union, map(profiled, range(FOLDS))).groupBy("profile", "toxic").count()
-        weights = _calibrate(sorted(cases.collect()))
-    return ToxicityModel(_train_dictionaries(windows, toxic, ~toxic), weights)
+        prior, weights = _calibrate(sorted(cases.collect()))
+    return ToxicityModel(_train_dictionaries(windows, toxic, ~toxic), prior, weights)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,7 +106,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
         def score(texts: pa.Array) -> list:
             profiles = _profiles(texts, distances)
-            return [np.where(profiles.any(axis=1), _sigmoid(_features(profiles) @ model.weights), 0.0)]
+            chances = _sigmoid(model.prior + _features(profiles) @ model.weights)
+            return [np.where(profiles.any(axis=1), chances, 0.0)]
 
         return score
 
@@ -219,21 +221,25 @@ def _with_profiles(examples: DataFrame, dictionaries: Dictionaries) -> DataFrame
 
 
 def _features(profiles: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(profiles)), profiles * np.log(2) / 2])
+    return profiles * np.log(2) / 2
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _calibrate(cases: list[tuple[list[int], bool, int]]) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, on profiles with their label and their number of documents."""
+def _calibrate(cases: list[tuple[list[int], bool, int]]) -> tuple[float, np.ndarray]:
+    """Ridge logistic regression by Newton's method, on profiles with their label and their number of documents.
+
+    The intercept is held at the prior, so that a text too short to tell anything keeps about that chance.
+    """
     features = _features(np.array([profile for profile, _, _ in cases]).reshape(-1, FAR + 1))
     labels, counts = (np.array([case[column] for case in cases], float) for column in (1, 2))
-    weights = np.zeros(FAR + 2)
+    prior = float(np.log((counts @ labels + 1) / (counts @ (1 - labels) + 1)))
+    weights = np.zeros(FAR + 1)
     for _ in range(200):
-        chances = _sigmoid(features @ weights)
+        chances = _sigmoid(prior + features @ weights)
         curvature = (features.T * counts * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, features.T @ (counts * (labels - chances)) - _RIDGE * weights)
         weights += step / max(1.0, np.abs(step).max())
-    return weights
+    return prior, weights
