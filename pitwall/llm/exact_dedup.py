@@ -85,7 +85,8 @@ def _combine(texts: DataFrame, digests: DataFrame, salts: int) -> DataFrame:
     salt_winners = merged(local.join(repeated, ["digest", "salt"], "left_semi"), "digest", "salt")
 
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
-    return merged(salt_winners.repartition("digest"), "digest").withColumn("content", F.when(collides, F.col("content")))
+    winners = merged(salt_winners.repartition("digest"), "digest")
+    return winners.withColumn("content", F.when(collides, F.col("content")))
 
 
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

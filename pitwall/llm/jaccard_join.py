@@ -176,8 +176,9 @@ def _cliques(
     crowds = routes.groupBy("home").agg(F.count("*").alias("crowd")).where(F.col("crowd") > block_sets)
     residents = work.pin(look_up(routes.select("class_id", "home"), crowds, "home"))
     residents = work.pin(classes.join(residents, "class_id"))
-    votes = residents.select("home", "crowd", F.explode("shingles").alias("shingle")).groupBy("home", "crowd", "shingle")
-    consensus = votes.count().where("2 * count > crowd").groupBy("home").agg(F.collect_list("shingle").alias("centre"))
+    votes = residents.select("home", "crowd", F.explode("shingles").alias("shingle"))
+    majority = votes.groupBy("home", "crowd", "shingle").count().where("2 * count > crowd")
+    consensus = majority.groupBy("home").agg(F.collect_list("shingle").alias("centre"))
 
     shared = F.size(F.array_intersect("shingles", "centre"))
     near = _reaches(shared, F.col("size") + F.size("centre") - shared, (1 + similarity) / 2)
@@ -185,7 +186,8 @@ def _cliques(
     totals = core.groupBy("home").agg(
         F.min("class_id").alias("clique"), F.count("*").alias("clique_sets"), F.sum("copies").alias("total")
     )
-    return look_up(core, totals, "home").selectExpr("class_id", "clique", "clique_sets", "total - copies AS clique_links")
+    cliques = look_up(core, totals, "home")
+    return cliques.selectExpr("class_id", "clique", "clique_sets", "total - copies AS clique_links")
 
 
 def _search(classes: DataFrame, routes: DataFrame, similarity: Fraction, block_sets: int) -> DataFrame:

@@ -116,7 +116,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts. Copies fall into the same fold, so that none is measured by what was learned from it."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
     known = F.broadcast(known) if labels.count() <= BROADCAST_LABELS else known
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(known, "doc_id")
     draw = F.xxhash64("text")

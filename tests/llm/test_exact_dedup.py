@@ -22,7 +22,8 @@ def by_length(content):
 @pytest.mark.parametrize("digest", [sha256, by_length])
 def test_groups_follow_the_whole_content_whatever_the_digest(spark, digest):
     long = "very long " * 100_000
-    kinds = [*ODD_TEXTS * 2, "a b", "a\t\r\n b", "a  b", " a b", "A b", long + "x", long + "x", long + "y", *["hot"] * 300]
+    kinds = [*ODD_TEXTS * 2, "a b", "a\t\r\n b", "a  b", " a b", "A b", *["hot"] * 300]
+    kinds += [long + "x", long + "x", long + "y"]
     random.Random(1).shuffle(kinds)
     texts = dict(enumerate(kinds, -5))
     groups = defaultdict(list)

@@ -47,10 +47,9 @@ def test_held_out_languages_are_right(spark, sample_dir):
     assert outcomes[True] > 0.97 * outcomes.total() > 100
 
 
-def test_held_out_toxic_documents_are_caught(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = bag(held_out.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+def test_held_out_toxic_documents_are_caught(spark, large_sample_dir):
+    held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
+    outcomes = bag(held_out.join(read_table(spark, large_sample_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 

@@ -21,7 +21,8 @@ def test_matching_statistics_are_the_longest_earlier_matches(reference, text, nu
     expected = []
     for end in range(1, len(text) + 1):
         earlier = ["", *reference[:number], *(passage[: end - 1] for passage in reference[number : number + 1])]
-        expected.append(max(end - start for start in range(end + 1) if any(text[start:end] in each for each in earlier)))
+        starts = (start for start in range(end + 1) if any(text[start:end] in each for each in earlier))
+        expected.append(end - min(starts))
     assert list(automaton.matching_statistics(100 * number, text)) == expected
 
 
@@ -32,7 +33,8 @@ def repetitive_texts() -> dict[int, str | None]:
     texts = [*ODD_TEXTS, *[page] * 20, *(edited(dice, page, 2) for _ in range(30)), long, edited(dice, long, 3)]
     texts += [f"{prose(dice, 8, 2)} {line}\n{prose(dice, 8, 2)}" for _ in range(40)]
     texts += [prose(dice, 200, 2) for _ in range(20)]
-    texts += ["x " * 21, "y " * 20, "z " * 5000, "p q r " * 9, f"{prose(dice, 25)} " * 3, "too short " * 9, "too short " * 9]
+    texts += ["x " * 21, "y " * 20, "z " * 5000, "p q r " * 9, f"{prose(dice, 25)} " * 3]
+    texts += ["too short " * 9] * 2
     dice.shuffle(texts)
     return {7 * n - 300: text for n, text in enumerate(texts)}
 

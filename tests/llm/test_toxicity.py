@@ -11,7 +11,7 @@ from tests.llm.texts import ODD_TEXTS, babble, by_id, clashing_columns_survive,
 from tests.rows import bag
 
 SYLLABLES = "ka lo mi ne su ta ri po an el or"
-ABUSE = [f"{stem}{ending}" for stem in ("grum", "blarg", "snit", "kalo") for ending in "wit zub ox fex dy uk ip az".split()]
+ABUSE = [stem + ending for stem in ("grum", "blarg", "snit", "kalo") for ending in "wit zub ox fex dy uk ip az".split()]
 
 
 def document(dice: random.Random, toxic: bool, words: int = 120) -> str:

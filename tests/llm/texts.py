@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = ("row", "count", "digest", "content", "salt", "start", "topic", "size", "block", "cell", "tokens", "a.b")
+CLASHING_NAMES = "row count digest content salt start topic size block cell tokens a.b".split()
 
 
 def corpus(spark: SparkSession, rows: dict | list, partitions: int = 3) -> DataFrame:
