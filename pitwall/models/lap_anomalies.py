@@ -13,6 +13,8 @@ from pitwall.schemas import LAP, SESSION, SESSION_DRIVER
 _MAD_TO_SIGMA = 1.4826
 _LEAST_SIGMA = 0.002
 _LEAST_CARS = 5
+# Slow laps this far apart, such as those around the two laps of a pit stop, can still have one cause.
+_MOST_LAPS_APART = 3
 
 
 def find_anomalies(landed_laps: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -23,7 +25,7 @@ def find_anomalies(landed_laps: DataFrame, threshold: float = 5.0) -> DataFrame:
     is a racing lap's distance from ``expected_ms`` in units of that scatter.
 
     - ``timing_fault``: the row contradicts itself or the clock, or no car could have set its time.
-    - ``damage``: the car was slow on consecutive racing laps.
+    - ``damage``: the car was slow on consecutive racing laps, with at most two other laps between.
     - ``driving_error``: one slow lap between normal ones.
     """
     racing = (is_racing() & (F.col("lapnumber") > 1)).alias("racing")
@@ -40,8 +42,9 @@ def find_anomalies(landed_laps: DataFrame, threshold: float = 5.0) -> DataFrame:
         .when(F.col("score") < -2 * threshold, "impossibly_fast")
     )
     slow = F.when(F.col("fault").isNull(), F.col("score") > threshold)
-    neighbour = "{}(slow) IGNORE NULLS OVER (PARTITION BY " + ", ".join(SESSION_DRIVER) + " ORDER BY lapnumber)"
-    lasting = (F.expr(neighbour.format("lag")) | F.expr(neighbour.format("lead"))).eqNullSafe(True)
+    before = F.last("slow", ignorenulls=True).over(run.rangeBetween(-_MOST_LAPS_APART, -1))
+    after = F.first("slow", ignorenulls=True).over(run.rangeBetween(1, _MOST_LAPS_APART))
+    lasting = (before | after).eqNullSafe(True)
     anomaly = F.when(F.col("fault").isNotNull(), "timing_fault").when(F.col("lasting"), "damage")
     return (
         scored.withColumn("fault", fault)

@@ -15,6 +15,7 @@ from pitwall.models import (
     race_outcomes,
     ratings,
     season_outcomes,
+    strategy,
     tyres,
 )
 from pitwall.models.training import Forecast
@@ -149,10 +150,19 @@ def tyre_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pit_strategy_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compounds and stop laps to recommend at each venue, for one, two and three stops.
+    """The compounds and stop laps to recommend at each venue, by race distance, in the dry and the wet.
 
-    Plans are costed from learnt tyre grip and wear and from the venue's pit loss; ``preference`` 1 is
-    the quickest.
+    Plans with any number of stops, or none, are costed from learnt tyre grip and wear and from the venue's
+    pit loss; ``preference`` 1 is the quickest. ``pooled`` names what had to be taken from other venues.
     """
     inputs = Inputs(spark, data_dir)
-    return tyres.advise_strategies(inputs.landed_laps(), inputs.schedule())
+    return strategy.advise_strategies(inputs.landed_laps(), inputs.schedule())
+
+
+def pit_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each race from 2025 on, the advice learnt from earlier seasons beside what happened.
+
+    It shows how often the field stopped, and how closely the tyre model behind the advice followed its laps.
+    """
+    inputs = Inputs(spark, data_dir)
+    return strategy.backtest_strategies(inputs.landed_laps(), inputs.schedule())

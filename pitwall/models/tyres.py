@@ -1,29 +1,15 @@
-"""What tyres cost as they age, and the pit strategies that follow from it."""
+"""What tyres cost as they age."""
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.cleaning import DRY_COMPOUNDS, known_compound, tidy_compound
-from pitwall.functions.laps import TRACK_CLEAR, clean_time, pitted
-from pitwall.models.training import LinearModel, Outcome, with_features
+from pitwall.functions.cleaning import tidy_compound
+from pitwall.functions.laps import clean_time
 from pitwall.operators.deliveries import current_laps
 from pitwall.operators.event_details import venues
-from pitwall.schemas import RACE, SESSION, SESSION_DRIVER
-from pitwall.sources.scratch import pinned
-
-# A venue's own wear counts as much as that of all venues once it has this many laps.
-_PRIOR_LAPS = 500
-
-_TERMS = {
-    "fuel": "lapnumber",
-    **{f"grip_{name}": f"int(compound = '{name}')" for name in DRY_COMPOUNDS[1:]},
-    **{f"wear_{name}": f"if(compound = '{name}', tyrelife, 0)" for name in DRY_COMPOUNDS},
-}
-_PACE = LinearModel(tuple(_TERMS), "slower_percent", Outcome.QUANTITY)
+from pitwall.schemas import SESSION, SESSION_DRIVER
 
 
 def wear_slopes(landed_laps: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -51,121 +37,3 @@ def wear_slopes(landed_laps: DataFrame, schedule: DataFrame) -> DataFrame:
             F.try_divide(F.sum("covariation"), F.sum("variation")).alias("wear_ms_per_lap"),
         )
     )
-
-
-def advise_strategies(landed_laps: DataFrame, schedule: DataFrame, most_stops: int = 3) -> DataFrame:
-    """For each venue and number of stops, the quickest dry-weather plan; ``preference`` 1 is the advice.
-
-    One regression over all venues separates fuel burn from each compound's grip and wear. A venue
-    then scales that wear by its own laps, and brings its usual distance and the cost of a stop.
-    ``time_lost_ms`` is what a plan loses to a race run throughout on new soft tyres without a stop.
-    A venue with no dry laps or no green-flag stop on record gets no advice.
-    """
-    laps = pinned(_race_laps(landed_laps, schedule), "race-laps")
-    dry = laps.where("slower_percent IS NOT NULL")
-    effects = _PACE.coefficients(dry)
-    stints = _candidate_stints(_venue_profiles(laps, effects), effects, most_stops)
-
-    # Every further lap on a set costs at least as much as the one before, so the best way to share
-    # out the distance is to take the cheapest laps on offer, after each stint's obligatory first.
-    plan = ["venue", "compounds", "race_laps", "pit_loss_ms", "races"]
-    cheapest = Window.partitionBy(*plan).orderBy(F.col("age") > 1, "cost_ms", "age", "stint")
-    lengths = F.col("stints.laps")
-    plans = (
-        stints.withColumn("pick", F.row_number().over(cheapest))
-        .where("pick <= race_laps")
-        .groupBy(*plan, "stint")
-        .agg(F.count("*").cast("int").alias("laps"), F.sum("cost_ms").alias("cost_ms"))
-        .groupBy(*plan)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("stint", "laps"))).alias("stints"),
-            F.sum("cost_ms").alias("tyres_ms"),
-        )
-        .withColumn("stops", F.size("compounds") - 1)
-        .where((F.size("stints") > F.col("stops")) & (_total(lengths) == F.col("race_laps")))
-        .withColumn("time_lost_ms", F.col("tyres_ms") + F.col("stops") * F.col("pit_loss_ms"))
-    )
-    stop_laps = F.transform(F.sequence(F.lit(1), "stops"), lambda stop: _total(F.slice(lengths, 1, stop)))
-    quickest = Window.partitionBy("venue", "stops").orderBy("time_lost_ms", "compounds")
-    return (
-        plans.withColumn("place", F.row_number().over(quickest))
-        .where("place = 1")
-        .select(
-            "venue",
-            F.row_number().over(Window.partitionBy("venue").orderBy("time_lost_ms", "stops")).alias("preference"),
-            "stops",
-            F.array_join("compounds", ",").alias("compounds"),
-            F.array_join(stop_laps.cast("array<string>"), ",").alias("stop_laps"),
-            "time_lost_ms",
-            "race_laps",
-            "pit_loss_ms",
-            "races",
-        )
-    )
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
-def _race_laps(landed_laps: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Race laps with the cost of any green-flag stop, and the regression's terms centred per driver."""
-    green = F.when((F.col("trackstatus") == TRACK_CLEAR) & (F.col("lap_time_ms") > 0), F.col("lap_time_ms"))
-    columns = [known_compound().alias("compound"), "tyrelife", clean_time(), green.alias("green_ms"), pitted()]
-    race = Window.partitionBy(*SESSION_DRIVER)
-    out_lap = F.max("green_ms").over(race.orderBy("lapnumber").rangeBetween(1, 1))
-    typical = F.abs(F.col("clean_ms") / F.col("usual_ms") - 1) < 0.04
-    laps = (
-        current_laps(landed_laps.where(F.col("mode_code") == RACE), *columns)
-        .withColumn("distance", F.max("lapnumber").over(Window.partitionBy(*SESSION)))
-        .withColumn("usual_ms", F.median("clean_ms").over(race))
-        .withColumn("stop_ms", F.when(F.col("pitted"), F.col("green_ms") + out_lap - 2 * F.col("usual_ms")))
-        .withColumn("telling", typical & F.col("compound").isin(*DRY_COMPOUNDS) & F.col("tyrelife").isNotNull())
-    )
-    terms = {**_TERMS, "slower": "100 * clean_ms / usual_ms"}
-    own = f"OVER (PARTITION BY {', '.join(SESSION_DRIVER)})"
-    centred = {name: f"{term} - avg(if(telling, {term}, NULL)) {own}" for name, term in terms.items()}
-    return (
-        with_features(laps, centred)
-        .withColumn("slower_percent", F.when(F.col("telling"), F.col("slower")))
-        .select(*SESSION, "distance", "usual_ms", "stop_ms", "compound", "tyrelife", "slower_percent", *_TERMS)
-        .join(venues(schedule).dropna(), SESSION)
-    )
-
-
-def _venue_profiles(laps: DataFrame, effects: dict[str, float]) -> DataFrame:
-    """Per venue: its usual distance, lap time and pit loss, and how hard it is on tyres (1 is average)."""
-    wear = sum(effects[name] * F.col(name) for name in _TERMS if name.startswith("wear"))
-    rest = sum(effects[name] * F.col(name) for name in _TERMS if not name.startswith("wear"))
-    dry_laps = F.count("slower_percent")
-    own_severity = F.greatest(F.coalesce(F.regr_slope(F.col("slower_percent") - rest, wear), F.lit(1)), F.lit(0))
-    races = laps.select("venue", *SESSION, "distance").distinct().groupBy("venue")
-    return (
-        laps.groupBy("venue")
-        .agg(
-            F.percentile_approx("usual_ms", 0.5).alias("lap_ms"),
-            F.percentile_approx(F.when(F.col("stop_ms") > 0, F.col("stop_ms")), 0.5).alias("pit_loss_ms"),
-            F.when(dry_laps > 0, (dry_laps * own_severity + _PRIOR_LAPS) / (dry_laps + _PRIOR_LAPS)).alias("severity"),
-        )
-        .dropna()
-        .join(races.agg(F.count("*").alias("races"), F.percentile_approx("distance", 0.5).alias("race_laps")), "venue")
-    )
-
-
-def _candidate_stints(profiles: DataFrame, effects: dict[str, float], most_stops: int) -> DataFrame:
-    """The cost of every lap that each stint of each plan could run. A plan uses at least two compounds."""
-    plans = [
-        list(compounds)
-        for stops in range(1, most_stops + 1)
-        for compounds in combinations_with_replacement(DRY_COMPOUNDS, stops + 1)
-        if len(set(compounds)) > 1
-    ]
-    index = F.array_position(F.lit(list(DRY_COMPOUNDS)), F.col("compound")).cast("int")
-    grip = F.element_at(F.lit([effects.get(f"grip_{name}", 0.0) for name in DRY_COMPOUNDS]), index)
-    wear = F.element_at(F.lit([max(effects[f"wear_{name}"], 0.0) for name in DRY_COMPOUNDS]), index)
-    return (
-        profiles.withColumn("compounds", F.explode(F.lit(plans)))
-        .select("*", F.posexplode("compounds").alias("stint", "compound"))
-        .withColumn("age", F.explode(F.sequence(F.lit(1), "race_laps")))
-        .withColumn("cost_ms", (grip + F.col("severity") * wear * F.col("age")) * F.col("lap_ms") / 100)
-    )

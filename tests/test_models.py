@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
-from pitwall.models import archetypes, lap_anomalies, lap_forecast, race_outcomes, season_outcomes, tyres
+from pitwall.models import archetypes, lap_anomalies, lap_forecast, race_outcomes, season_outcomes, strategy
 from pitwall.schemas import LAP, RACE_ENTRY, SEASON, SESSION_DRIVER, WEEKEND
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import REPORTS
@@ -212,6 +212,28 @@ def test_planted_anomalies_are_found_and_slow_cars_and_rain_are_not(spark):
     }
 
 
+def test_slow_laps_far_apart_are_no_damage_whatever_lies_between(spark):
+    def timed(number: int, car: int) -> dict:
+        time = 90_000 + 50 * ((car + number) % 3) + (5000 if car == 0 and number in (5, 16) else 0)
+        return lap(number, f"car{car}", lap_time_ms=time, trackstatus="4" if 5 < number < 16 else "1")
+
+    rows = [timed(number, car) for number in range(1, 25) for car in range(8)]
+    found = lap_anomalies.find_anomalies(frame(spark, "raw_laps", rows))
+    assert bag(found, "lapnumber", "anomaly") == {(5, "driving_error"): 1, (16, "driving_error"): 1}
+
+
+def test_anomalies_agree_with_the_incidents_that_people_labelled(spark, sample_dir):
+    labelled = Inputs(spark, sample_dir).reviewed_laps().withColumn("delivery", F.lit(0))
+    judged = labelled.where("incident IS NOT NULL").distinct().join(lap_anomalies.find_anomalies(labelled), LAP, "left")
+    outcomes = bag(judged, "incident <> 'none'", "anomaly IS NOT NULL")
+    assert outcomes[True, True] > 3 * outcomes[False, True] and outcomes[True, True] > outcomes[True, False]
+
+    found = QUERIES["lap_anomaly_detection"](spark, sample_dir)
+    assert set(bag(found, "anomaly")) == {"timing_fault", "driving_error", "damage"}
+    flagged = bag(found, *LAP)
+    assert len(flagged) == flagged.total() < 0.1 * Inputs(spark, sample_dir).landed_laps().count()
+
+
 GRIP_AND_WEAR = {"SOFT": (0, 120), "MEDIUM": (500, 60), "HARD": (1000, 30)}
 
 
@@ -243,11 +265,32 @@ def test_advice_is_close_to_the_best_plan_of_a_known_race(spark):
     for slot, car in np.broadcast([["1R"], ["2R"]], range(30)):
         rows += race_on(any_plan(dice.randint(1, 2)), f"car{car}", str(slot), pit_losses[slot])
     schedule = frame(spark, "session_schedule", [scheduled(slot, location=slot) for slot in pit_losses])
-    advice = tyres.advise_strategies(frame(spark, "raw_laps", rows), schedule).where("preference = 1").collect()
-
-    assert {row.venue: row.stops for row in advice} == {"1r": 1, "2r": 3}
-    for row in advice:
-        ends = [0, *map(int, row.stop_laps.split(",")), row.race_laps]
+    # Made up for the test: a lap that lost a minute, which must not sway the fit.
+    rows[4]["lap_time_ms"] += 60_000
+    rows += race_on([("SOFT", 3)], "sprinter", "3R", 0)
+    further = [scheduled("3R", location="2R"), scheduled("4R", location="new")]
+    schedule = schedule.union(frame(spark, "session_schedule", further))
+    plans = strategy.advise_strategies(frame(spark, "raw_laps", rows), schedule).where("preference = 1").collect()
+    advice = {(row.venue, row.race_laps): row for row in plans}
+
+    # With cheap stops, four and five of them are only 0.2 seconds apart over the whole race.
+    assert advice["1r", 30].stops == advice["2r", 3].stops == 0 and advice["2r", 30].stops in (4, 5)
+    assert (advice["1r", 30].pooled, advice["new", 30].pooled) == ("", "lap_ms,pit_loss_ms,race_laps,severity")
+    for row in (advice["1r", 30], advice["2r", 30]):
+        ends = [0, *map(int, row.stop_laps.replace(",", " ").split()), row.race_laps]
         advised = list(zip(row.compounds.split(","), np.diff(ends).tolist()))
-        best_tried = min(race_time(any_plan(dice.randint(1, 3)), row.venue.upper()) for _ in range(1500))
-        assert race_time(advised, row.venue.upper()) < best_tried + 300
+        best_tried = min(race_time(any_plan(dice.randint(1, 5)), row.venue.upper()) for _ in range(1500))
+        assert race_time(advised, row.venue.upper()) < best_tried
+
+
+def test_every_venue_is_advised_and_longer_races_get_more_stops(spark, large_sample_dir):
+    plans = QUERIES["pit_strategy_advice"](spark, large_sample_dir)
+    advice = plans.where("preference = 1 AND conditions = 'dry'").toPandas()
+    assert set(advice.venue) == set(bag(Inputs(spark, large_sample_dir).schedule(), "lower(trim(location))")) - {None}
+    assert advice[advice.race_laps < 15].stops.mean() + 0.5 < advice[advice.race_laps > 50].stops.mean()
+
+
+def test_the_tyre_model_beats_a_flat_pace_on_held_out_races(spark, sample_dir):
+    races = QUERIES["pit_strategy_backtest"](spark, sample_dir).toPandas()
+    assert races.advised_stops.notna().all() and races.season.min() == strategy.FIRST_HELD_OUT_SEASON
+    assert races.model_error_ms.mean() < 0.9 * races.flat_error_ms.mean()
