@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER
 from pitwall.models.race_outcomes import BACKTEST_SEASONS, run_backtest
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import (
+    archive,
     careers,
     collect,
     export,
@@ -24,18 +26,33 @@ from pitwall.plans import (
     merge,
     publish,
     refresh,
+    repair,
     session_files,
     silver,
     validate,
 )
 from pitwall.session import build_session
+from pitwall.sources import filesystem
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import ACCEPTED_RESULTS, BRONZE, LAPS, RESULTS, STAGING, Lake, buckets_for
-from pitwall.sources.objects import read_staging_folders
+from pitwall.sources.lake import (
+    ACCEPTED_RESULTS,
+    BRONZE,
+    LANDED_LAPS,
+    LANDED_RESULTS,
+    LAPS,
+    RESULTS,
+    STAGING,
+    Lake,
+    buckets_for,
+)
+from pitwall.sources.objects import list_staging_folders, read_staging_folders
 from pitwall.sources.scratch import Scratch
 from pitwall.streaming import feed_health, ingest, lap_windows
 from pitwall.streaming.publish import publish_writes
 
+log = logging.getLogger(__name__)
+
+_LANDED = {"results": LANDED_RESULTS, "laps": LANDED_LAPS}
 _TABLES = {"results": RESULTS, "laps": LAPS}
 _FOLDERS = {"results": RESULTS_FOLDER, "laps": LAPS_FOLDER}
 
@@ -45,9 +62,11 @@ _OPTIONS = {
     "forecast": {"choices": list(FORECASTS)},
     "statement": {"help": "a Spark SQL query"},
     "year": {"type": int},
+    "instant": {"type": datetime.fromisoformat, "help": "a time on the feed's clock, like 2024-07-01T00:00"},
     "--inputs": {"required": True, "help": "the folder of input tables"},
     "--lake": {"required": True, "help": "the lake's root folder"},
-    "--buckets": {"type": int, "help": "hash buckets of newly created tables (default: by the size of the inputs)"},
+    "--buckets": {"type": int, "help": "hash buckets of a new lake (default: by its size); 'compact' changes them"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "landed files to merge at once (default: 1000)"},
     "--years": {"type": int, "nargs": "+", "help": "a list of seasons; it wins over a range"},
     "--start": {"type": int, "help": "the first year of a range"},
     "--stop": {"type": int, "help": "the last year of a range"},
@@ -66,6 +85,7 @@ _OPTIONS = {
 }
 _LAKE = ("--lake", "--buckets")
 _FEED = ("--inputs", *_LAKE)
+_STREAM = (*_FEED, "--files-per-batch")
 _SEASONS = ("--years", "--start", "--stop", "--modes")
 _FILES = ("--files", "--folders", *_LAKE)
 _DESTINATION = ("--destination", "--prefix")
@@ -85,10 +105,26 @@ class Call:
     def inputs(self) -> Inputs:
         return Inputs(self.spark, self.options.inputs)
 
+    @property
+    def streams(self) -> Inputs:
+        return self.inputs.as_streams(self.options.files_per_batch)
+
     @cached_property
     def lake(self) -> Lake:
-        buckets = self.options.buckets or (buckets_for(self.inputs) if "inputs" in self.options else 1)
-        return Lake(self.spark, self.options.lake, buckets=buckets)
+        """The first command that can write to a lake settles its bucket count, for all that follow."""
+        lake = Lake(self.spark, self.options.lake)
+        if "buckets" in self.options:
+            asked, recorded = self.options.buckets, lake.recorded_buckets()
+            if recorded is None:
+                lake.record_buckets(asked or buckets_for(self._expected_bytes()))
+            elif asked not in (None, recorded):
+                log.warning("This lake keeps its %d buckets; 'compact --buckets' changes them", recorded)
+        return lake
+
+    def _expected_bytes(self) -> int:
+        if "inputs" in self.options:
+            return self.inputs.size_bytes()
+        return filesystem.size_bytes(self.spark, getattr(self.options, "files", self.options.lake))
 
     @property
     def is_for_laps(self) -> bool:
@@ -106,7 +142,7 @@ class Call:
 
     def feed(self, streaming: bool = False) -> tuple[DataFrame, DataFrame]:
         """The landed rows and the schedule. Unreadable laps are skipped, and unreadable results are not."""
-        inputs = self.inputs.as_streams() if streaming else self.inputs
+        inputs = self.streams if streaming else self.inputs
         if self.is_for_laps:
             landed = inputs.landed_laps(tolerant=True)
         elif getattr(self.options, "validated", False):
@@ -200,15 +236,40 @@ def _restamp(call: Call) -> None:
 
 
 def _compact(call: Call) -> None:
-    """Rewrite a bronze table, or some seasons of it, into few large files."""
+    """Rewrite a bronze table, or some seasons of it, into few large files; --buckets rebuckets the lake."""
+    if call.options.buckets:
+        maintenance.rebucket(Lake(call.spark, call.options.lake), call.options.buckets)
     maintenance.compact(call.lake, _TABLES[call.options.dataset], call.options.years)
 
 
+def _repair_ids(call: Call) -> None:
+    """Fill in the missing driver ids in bronze for which there is exactly one candidate."""
+    repair.repair_driver_ids(call.lake).groupBy("matched_by", "repaired").count().show()
+
+
+def _keep_landed(call: Call) -> None:
+    """Copy the deliveries that the lake has neither kept nor archived yet into its landing layer."""
+    landed, _ = call.feed()
+    archive.keep_deliveries(call.lake, _LANDED[call.options.dataset], landed)
+
+
+def _archive(call: Call) -> None:
+    """Move the deliveries that were superseded by an instant from the landing layer to the archive."""
+    archive.archive_superseded(call.lake, _LANDED[call.options.dataset], call.options.instant)
+
+
+def _as_of(call: Call) -> None:
+    """Reproduce the bronze results as they stood at an instant."""
+    call.deliver(archive.results_at(*call.feed(), call.options.instant))
+
+
 def _publish(call: Call) -> None:
-    """Copy staged files, byte for byte and under their own names, to a folder or bucket."""
+    """Copy the staged files that are new, rewritten or still unsent, byte for byte, to a folder or bucket."""
     options = call.options
-    publish.stage_files(call.lake, call.file_writes())
-    _fail_on_errors(publish.publish_files(call.lake, options.destination, options.prefix, _FOLDERS[options.dataset]))
+    root = options.files if options.folders else None
+    writes = list_staging_folders(call.spark, root) if root else call.file_writes()
+    folders = [_FOLDERS[options.dataset]]
+    _fail_on_errors(publish.publish_files(call.lake, writes, options.destination, options.prefix, folders, root))
 
 
 def _load_files(call: Call) -> None:
@@ -217,6 +278,11 @@ def _load_files(call: Call) -> None:
     load(call.lake, call.file_writes())
 
 
+def _admit_files(call: Call) -> None:
+    """Load the newest sound write of every results and laps file, and quarantine the rejected writes."""
+    session_files.admit_files(call.lake, call.file_writes())
+
+
 def _export(call: Call) -> None:
     """Write every session of a table as a Parquet file of its own."""
     options = call.options
@@ -235,6 +301,11 @@ def _point_in_time_table(call: Call) -> None:
     silver.build_point_in_time_table(call.lake, call.options.start or FIRST_SNAPSHOT_YEAR, call.options.stop)
 
 
+def _catch_up(call: Call) -> None:
+    """Merge landed results into bronze, and rewrite the point-in-time table from the first changed day on."""
+    silver.catch_up_point_in_time(call.lake, *call.feed())
+
+
 def _team_table(call: Call) -> None:
     """Build the silver table of every team's statistics to date."""
     silver.build_team_table(call.lake)
@@ -275,18 +346,18 @@ def _stream_careers(call: Call) -> None:
 
 def _stream_publish(call: Call) -> None:
     """Publish the session files that were staged since the last run."""
-    publish_writes(call.lake, call.inputs.as_streams().file_writes(), call.options.destination, call.options.prefix)
+    publish_writes(call.lake, call.streams.file_writes(), call.options.destination, call.options.prefix)
 
 
 def _stream_pace(call: Call) -> None:
     """Bring the five-minute pace windows up to date with the laps that landed since the last run."""
-    lap_windows.track_pace(call.lake, call.inputs.as_streams().landed_laps(tolerant=True))
+    lap_windows.track_pace(call.lake, call.streams.landed_laps(tolerant=True))
 
 
 def _stream_health(call: Call) -> None:
     """Bring session readiness and feed outages up to date with the fetch log."""
     for track in (feed_health.track_readiness, feed_health.track_outages):
-        track(call.lake, call.inputs.as_streams().fetch_log())
+        track(call.lake, call.streams.fetch_log())
 
 
 def _train(call: Call) -> None:
@@ -316,7 +387,7 @@ COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
     "list": (_list, []),
     "describe": (_describe, ["name"]),
     "query": (_query, ["name", "--inputs", "--output"]),
-    "sql": (_sql, ["statement", *_LAKE, "--tables", "--output"]),
+    "sql": (_sql, ["statement", "--lake", "--tables", "--output"]),
     "import": (_import, _FEED),
     "validate": (_validate, _FEED),
     "collect": (_collect, ["dataset", *_FEED, *_SEASONS, "--past-gaps", "--validated"]),
@@ -326,21 +397,27 @@ COMMANDS: dict[str, tuple[Callable[[Call], None], Sequence[str]]] = {
     "merge": (_merge, [*_FEED, "--validated"]),
     "restamp": (_restamp, _FEED),
     "compact": (_compact, ["dataset", *_LAKE, "--years"]),
+    "repair-ids": (_repair_ids, _LAKE),
+    "keep-landed": (_keep_landed, ["dataset", *_FEED]),
+    "archive": (_archive, ["dataset", "instant", *_LAKE]),
+    "as-of": (_as_of, ["instant", "--inputs", "--output"]),
     "publish": (_publish, ["dataset", *_FILES, *_DESTINATION]),
     "load-files": (_load_files, ["dataset", *_FILES]),
+    "admit-files": (_admit_files, _FILES),
     "export": (_export, ["dataset", *_LAKE, "--layer", *_DESTINATION]),
     "lifetime-table": (_lifetime_table, [*_LAKE, "--start", "--stop"]),
     "point-in-time-table": (_point_in_time_table, [*_LAKE, "--start", "--stop"]),
+    "catch-up": (_catch_up, [*_FEED, "--validated"]),
     "team-table": (_team_table, _LAKE),
     "rebuild-year": (_rebuild_year, ["year", *_FEED, "--validated"]),
     "build-careers": (_build_careers, _LAKE),
     "update-careers": (_update_careers, [*_FEED, "--validated"]),
     "run-all": (_run_all, [*_FEED, *_SEASONS, "--past-gaps", "--validated"]),
-    "stream-ingest": (_stream_ingest, ["dataset", *_FEED, *_SEASONS]),
-    "stream-careers": (_stream_careers, _FEED),
-    "stream-publish": (_stream_publish, [*_FEED, *_DESTINATION]),
-    "stream-pace": (_stream_pace, _FEED),
-    "stream-health": (_stream_health, _FEED),
+    "stream-ingest": (_stream_ingest, ["dataset", *_STREAM, *_SEASONS]),
+    "stream-careers": (_stream_careers, _STREAM),
+    "stream-publish": (_stream_publish, [*_STREAM, *_DESTINATION]),
+    "stream-pace": (_stream_pace, _STREAM),
+    "stream-health": (_stream_health, _STREAM),
     "train": (_train, ["forecast", "--inputs", "--model", "--split"]),
     "predict": (_predict, ["forecast", "--inputs", "--model", "--split", "--output"]),
     "backtest": (_backtest, [*_LAKE, "--years"]),

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import day_of
 from pitwall.schemas import SESSION
+from pitwall.sources.scratch import pinned
 
 # Snapshots start in this year. Earlier results still count towards the features.
 FIRST_SNAPSHOT_YEAR = 2001
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """Snapshot ``days``, computed once, and their ``years`` in order: ``number``, ``days``, ``first`` and ``last``."""
+
+    days: DataFrame
+    years: list[Row]
+
+    @classmethod
+    def of(cls, days: DataFrame | Calendar) -> Calendar:
+        """From rows with a ``date_ref`` and its ``year_ref``."""
+        if isinstance(days, Calendar):
+            return days
+        days = pinned(days, "calendar")
+        summary = [F.count("*").alias("days"), F.min("date_ref").alias("first"), F.max("date_ref").alias("last")]
+        return cls(days, sorted(days.groupBy(F.col("year_ref").alias("number")).agg(*summary).collect()))
+
+
 def in_snapshot_years(first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> Column:
     """Whether a result row gives a snapshot day. The years run to the current one by default."""
     last = F.year(F.current_date()) if last_year is None else last_year

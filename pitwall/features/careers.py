@@ -32,11 +32,12 @@ def tallies_by(results: DataFrame, *keys: str | Column) -> DataFrame:
     return nan_to_null(results).groupBy(*keys, "year").agg(*tallies())
 
 
-def roll_up(partial_tallies: DataFrame, *keys: str) -> DataFrame:
-    """``statistics_by`` from the output of ``tallies_by``, without going back to the result rows."""
-    return _finish(partial_tallies, keys, [F.expr(f"sum({name}) AS {name}") for name in TALLY_COLUMNS.names])
+def roll_up(partial_tallies: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    """``statistics_by`` from the output of ``tallies_by``, with any ``others`` as further aggregates."""
+    return _finish(partial_tallies, keys, [F.expr(f"sum({name}) AS {name}") for name in TALLY_COLUMNS.names], **others)
 
 
-def _finish(rows: DataFrame, keys: tuple[str, ...], totals: list[Column]) -> DataFrame:
-    grouped = rows.groupBy(*keys).agg(*totals, distinct_years("year").alias(SEASONS_COUNT))
-    return grouped.select(*keys, *from_tallies(), SEASONS_COUNT)
+def _finish(rows: DataFrame, keys: tuple[str, ...], totals: list[Column], **others: Column) -> DataFrame:
+    further = {SEASONS_COUNT: distinct_years("year"), **others}
+    grouped = rows.groupBy(*keys).agg(*totals, *(value.alias(name) for name, value in further.items()))
+    return grouped.select(*keys, *from_tallies(), *further)

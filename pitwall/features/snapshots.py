@@ -9,20 +9,22 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitwall.features.calendar import Calendar
 from pitwall.features.careers import statistics_by, tallies_by
-from pitwall.functions.cleaning import nan_to_null
 from pitwall.functions.clock import day_of
-from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, SUMMED_COLUMNS, TALLY_COLUMNS, from_tallies
+from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
 from pitwall.operators.parallelism import spread, task_count
 from pitwall.schemas import BIGINT
-from pitwall.sources.scratch import pinned
 
 # A calendar of up to this many days, over five centuries and a few megabytes, is sent to every task.
 MOST_BROADCAST_DAYS = 200_000
+# Snapshots for writing get a task for about this many rows, and one for every core in any case.
+ROWS_PER_WRITER = 20_000_000
 
 
 def stamped_careers(results: DataFrame, date_ref: date | Column) -> DataFrame:
@@ -30,19 +32,20 @@ def stamped_careers(results: DataFrame, date_ref: date | Column) -> DataFrame:
     return statistics_by(results, "driverid").select(F.lit(date_ref).alias("date_ref"), "*").orderBy("driverid")
 
 
-def lifetime_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
+def lifetime_snapshots(results: DataFrame, calendar: DataFrame | Calendar) -> DataFrame:
     """Every driver's whole-career statistics on every day of ``calendar``, even before their debut.
 
     These rows know the future. Train models on ``point_in_time_snapshots`` instead.
     """
     always = F.lit(None).cast("date")
     careers = statistics_by(results, "driverid").withColumns({"valid_from": always, "valid_until": always})
-    return _on_days(careers, calendar, by_year=True)
+    return _on_days(careers, calendar, debuts=results.agg(always, F.approx_count_distinct("driverid") + 1).collect())
 
 
-def point_in_time_snapshots(results: DataFrame, calendar: DataFrame) -> DataFrame:
+def point_in_time_snapshots(results: DataFrame, calendar: DataFrame | Calendar) -> DataFrame:
     """Every driver's statistics as they stood at the end of each day of ``calendar``, from their debut on."""
-    return _on_days(_states_to_date(results, "driverid"), calendar, by_year=True)
+    debuts = results.where("date IS NOT NULL").groupBy("driverid").agg(F.min(day_of("date")).alias("debut"))
+    return _on_days(_states_to_date(results, "driverid"), calendar, debuts.groupBy("debut").count().collect())
 
 
 def trailing_snapshots(results: DataFrame, calendar: DataFrame, days: int = 365) -> DataFrame:
@@ -71,10 +74,9 @@ def _states_to_date(results: DataFrame, entity: str) -> DataFrame:
 def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     """A state also changes when a tally expires, so each tally comes again on that day, with sign -1.
 
-    Totals are then cheap running sums of the signed tallies. Taking a number like 0.1 back out of a
-    sum leaves a residue, so if the results hold any, their sums are added up afresh for every state.
+    Counts are then cheap running sums of the signed tallies. Taking a number like 0.1 back out of a sum
+    would leave a residue, so sums are added up afresh for every state.
     """
-    is_exact = _adds_up_exactly(results)
     changes = (
         spread(_daily_tallies(results, entity), entity)
         .withColumn("sign", F.explode(F.lit([1, -1])))
@@ -83,23 +85,12 @@ def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     so_far, recent = _frame(entity, "UNBOUNDED"), _frame(entity, days - 1)
 
     def total(name: str, is_count: bool) -> str:
-        if not (is_count or is_exact):
-            return f"sum(if(sign = 1, {name}, NULL)) {recent}"
-        running = f"sum(sign * {name}) {so_far}"
-        # Once all its values have expired a sum must be null again, not 0. Means get that from their counts.
-        is_shown_sum = not is_count and name in STATISTIC_COLUMNS.names
-        return f"if(sum(if({name} IS NULL, 0, sign)) {so_far} > 0, {running}, NULL)" if is_shown_sum else running
+        return f"sum(sign * {name}) {so_far}" if is_count else f"sum(if(sign = 1, {name}, NULL)) {recent}"
 
     totals = [f"{total(tally.name, tally.dataType == BIGINT)} AS {tally.name}" for tally in TALLY_COLUMNS]
     return _states(changes, entity, totals, f"collect_set(if(sign = 1, year, NULL)) {recent}")
 
 
-def _adds_up_exactly(results: DataFrame) -> bool:
-    """Whether all places and points are small multiples of a quarter, which doubles add without rounding."""
-    awkward = [f"abs({name}) > 1000 OR {name} % 0.25D <> 0" for name in SUMMED_COLUMNS]
-    return nan_to_null(results).where(" OR ".join(awkward)).count() == 0
-
-
 def _frame(entity: str, days_back: int | str) -> str:
     return f"OVER (PARTITION BY {entity} ORDER BY day RANGE {days_back} PRECEDING)"
 
@@ -117,45 +108,55 @@ def _states(changes: DataFrame, entity: str, totals: list[str], years: str) -> D
     return lasting.select(entity, "valid_from", "valid_until", *from_tallies(), SEASONS_COUNT)
 
 
-def _on_days(states: DataFrame, calendar: DataFrame, by_year: bool = False) -> DataFrame:
+def _on_days(states: DataFrame, calendar: DataFrame | Calendar, debuts: list[Row] | None = None) -> DataFrame:
     """Each state once for every day of ``calendar`` on which it holds.
 
-    With ``by_year``, every task of the result holds sorted drivers of one year, ready to be written.
+    Given ``debuts``, how many drivers appear from each day on, the result is arranged for writing.
     """
-    calendar = pinned(calendar, "calendar")
-    years = _years_of(calendar)
-    yearly = states.withColumn("year_ref", F.explode(_years_reached(years)))
-    if by_year and years:
-        yearly = _sharded_by_year(yearly, years[-1].year_ref - years[0].year_ref + 1)
-    is_short = sum(year.days for year in years) <= MOST_BROADCAST_DAYS
+    calendar = Calendar.of(calendar)
+    yearly = states.withColumn("year_ref", F.explode(_years_reached(calendar.years)))
+    if debuts and calendar.years:
+        yearly = _shared_among_writers(yearly, {year.number: _rows_in(year, debuts) for year in calendar.years})
+    is_short = sum(year.days for year in calendar.years) <= MOST_BROADCAST_DAYS
     return (
-        yearly.join(F.broadcast(calendar) if is_short else calendar.hint("merge"), "year_ref")
-        .where(_holds_between("unix_date(date_ref)", "unix_date(date_ref)"))
+        yearly.join(F.broadcast(calendar.days) if is_short else calendar.days.hint("merge"), "year_ref")
+        .where(_holds_between("date_ref", "date_ref"))
         .selectExpr("date_ref", "driverid", *STATISTIC_COLUMNS.names, "year_ref")
     )
 
 
-def _years_of(calendar: DataFrame) -> list[Row]:
-    """A row per year, in order: how many ``days`` it has, and the numbers of its ``first`` and ``last``."""
-    day = F.unix_date("date_ref")
-    summary = [F.count("*").alias("days"), F.min(day).alias("first"), F.max(day).alias("last")]
-    return sorted(calendar.groupBy("year_ref").agg(*summary).collect())
-
-
 def _years_reached(years: list[Row]) -> Column:
     """The years that a state reaches into. Listing them turns the range join on days into an equi-join."""
-    spans = ", ".join(f"({year.year_ref}, {year.first}, {year.last})" for year in years)
-    listed = f"CAST(array({spans}) AS ARRAY<STRUCT<year_ref INT, first INT, last INT>>)"
+    spans = ", ".join(f"({year.number}, DATE '{year.first}', DATE '{year.last}')" for year in years)
+    listed = f"CAST(array({spans}) AS ARRAY<STRUCT<year_ref INT, first DATE, last DATE>>)"
     return F.expr(f"filter({listed}, span -> {_holds_between('span.first', 'span.last')}).year_ref")
 
 
 def _holds_between(first_day: str, last_day: str) -> str:
-    """Whether a state holds on any day in a range of day numbers. A null bound of the state is open."""
-    return f"(unix_date(valid_from) <= {last_day} AND unix_date(valid_until) > {first_day}) IS NOT FALSE"
+    """Whether a state holds on any day in a range. A null bound of the state is open."""
+    return f"(valid_from <= {last_day} AND valid_until > {first_day}) IS NOT FALSE"
+
+
+def _rows_in(year: Row, debuts: list[Row]) -> float:
+    """Drivers times days, where those who begin during the year count for the part of it that is left."""
+    length = (year.last - year.first).days + 1
+    left = (((year.last - (debut or year.first)).days + 1, drivers) for debut, drivers in debuts)
+    return 1 + year.days * sum(drivers * min(max(days, 0), length) for days, drivers in left) / length
+
+
+def _shared_among_writers(states: DataFrame, rows_by_year: dict[int, float]) -> DataFrame:
+    """Give every task an equal share of the rows to come, and sort it, *before* the rows multiply by days.
+
+    The years are laid end to end, each as long as its rows, and a driver's hash picks a point in the year.
+    A task takes one stretch of that line, so it writes a part of one large year or a few small ones.
+    """
+    total = sum(rows_by_year.values())
+    writers = max(task_count(states.sparkSession), math.ceil(total / ROWS_PER_WRITER))
+    widths = [writers * rows / total for rows in rows_by_year.values()]
 
+    def of_year(values) -> str:
+        return f"map({', '.join(f'{year}, {value!r}D' for year, value in zip(rows_by_year, values))})[year_ref]"
 
-def _sharded_by_year(states: DataFrame, years: int) -> DataFrame:
-    """Give each year its share of the tasks, and sort them, *before* the rows multiply by days."""
-    shards = math.ceil(task_count(states.sparkSession) / years)
-    task = F.expr(f"pmod(year_ref, {years}) * {shards} + pmod(hash(driverid), {shards})")
-    return states.repartitionById(years * shards, task).sortWithinPartitions("year_ref", "driverid", "valid_from")
+    starts = accumulate(widths, initial=0.0)
+    point = F.expr(f"int({of_year(starts)} + {of_year(widths)} * pmod(xxhash64(driverid), 1000003) / 1000003)")
+    return states.repartitionById(writers, point).sortWithinPartitions("year_ref", "driverid", "valid_from")

@@ -106,8 +106,8 @@ STATISTICS = (
     _mean("avg_sprint_overtakes", SPRINTS, "gridposition - position", 2),
 )
 SEASONS_COUNT = "seasons_count"
-# The columns of results whose values, and not just their counts, go into the tallies.
-SUMMED_COLUMNS = ("position", "gridposition", "points")
+# The columns of results that the statistics read.
+RESULT_INPUTS = ("mode", "year", "status", "position", "gridposition", "points")
 
 STATISTIC_COLUMNS = struct(**{item.name: item.kind for item in STATISTICS}, **{SEASONS_COUNT: BIGINT})
 TALLY_COLUMNS = struct(**{tally.name: tally.kind for item in STATISTICS for tally in item.tallies})

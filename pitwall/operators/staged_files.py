@@ -16,13 +16,19 @@ def write_order(*payload: Column) -> Column:
     return F.struct("modified_at", "file_id", *payload)
 
 
-def newest_writes(writes: DataFrame) -> DataFrame:
-    """The last write of each file, spread evenly over the tasks that will decode or copy it.
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The time and id of each file's last write. No bytes are read."""
+    return writes.groupBy(*FILE).agg(F.max(write_order()).alias("last")).select(*FILE, "last.*")
+
+
+def with_content(chosen: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add their bytes to some of the writes."""
+    return chosen.join(writes.select("file_id", "content"), "file_id")
 
-    The winners are picked without reading any file's bytes, and the bytes are shuffled only once.
-    """
-    winners = writes.groupBy(*FILE).agg(F.max(write_order())["file_id"].alias("file_id"))
-    return spread(writes, "file_id").join(winners.select("file_id").hint("shuffle_hash"), "file_id")
+
+def newest_writes(writes: DataFrame) -> DataFrame:
+    """The last write of each file, spread evenly over the tasks that will decode it, in one shuffle of the bytes."""
+    return spread(writes, "file_id").join(last_writes(writes).select("file_id").hint("shuffle_hash"), "file_id")
 
 
 def inventory(writes: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Beside it lies a table of additive tallies per *campaign*: one driver's season in one series. A change
 recounts only the campaigns that it touches, then adds up the few tallies of each of their drivers.
-Both tables are bucketed by driver, so only those drivers' buckets are read or rewritten. Nothing is
-ever subtracted, so a repeated or interrupted update cannot count a row twice.
+Tallies are partitioned by season and careers by the driver's last season, so a change to this season
+rewrites neither other seasons' tallies nor the careers of the retired. Nothing is ever subtracted, so a
+repeated or interrupted update cannot count a row twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.features.careers import roll_up, tallies_by
 from pitwall.operators.event_details import result_details
@@ -16,6 +18,7 @@ from pitwall.operators.joins import with_keys
 from pitwall.plans.merge import merging
 from pitwall.schemas import SEASON
 from pitwall.sources.lake import BRONZE, CAREERS, RESULTS, SEASON_TALLIES, SILVER, Lake
+from pitwall.sources.scratch import Scratch
 
 TOUCHED_CAMPAIGNS = "touched_campaigns"
 
@@ -26,8 +29,13 @@ def build_careers(lake: Lake) -> DataFrame:
     """Count all of bronze afresh, and return the careers. Needed after other jobs changed bronze."""
     tallies, careers = lake.table(SILVER, SEASON_TALLIES), lake.table(SILVER, CAREERS)
     tallies.write_all(tallies_by(lake.read(BRONZE, RESULTS), *_CAMPAIGN))
-    careers.write_all(roll_up(tallies.read(), "driverid"))
-    return careers.read()
+    careers.write_all(_careers_of(tallies.read()))
+    return read_careers(lake)
+
+
+def read_careers(lake: Lake) -> DataFrame:
+    """Every driver's stored statistics."""
+    return lake.read(SILVER, CAREERS).drop("last_season")
 
 
 def update_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -39,10 +47,17 @@ def update_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFr
     tallies, careers = lake.table(SILVER, SEASON_TALLIES), lake.table(SILVER, CAREERS)
     if bronze.exists() and not (tallies.exists() and careers.exists()):
         build_careers(lake)
-    with merging(bronze, landed, result_details(schedule)) as merge:
+    with merging(bronze, landed, result_details(schedule)) as merge, Scratch(lake.spark, "careers") as scratch:
         changed = merge.removed().select(*_CAMPAIGN).union(merge.added.select(*_CAMPAIGN))
         campaigns = lake.report(TOUCHED_CAMPAIGNS, changed.distinct())
         tallies.replace(campaigns, tallies_by(with_keys(merge.outcome(), campaigns), *_CAMPAIGN))
         drivers = campaigns.select("driverid").distinct()
-        careers.replace(drivers, roll_up(tallies.read_keys(drivers), "driverid"))
-    return careers.read_keys(drivers)
+        recounted = scratch.pin(_careers_of(tallies.read_keys(drivers)))
+        # A driver whose last season changes moves from one partition to another.
+        old, new = (rows.select("driverid", "last_season") for rows in (careers.read_keys(drivers), recounted))
+        careers.replace(scratch.pin(old.union(new).distinct()), recounted)
+    return careers.read_keys(drivers).drop("last_season")
+
+
+def _careers_of(tallies: DataFrame) -> DataFrame:
+    return roll_up(tallies, "driverid", last_season=F.max("season"))

@@ -7,20 +7,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.deliveries import rows_of
+from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.requests import wanted_sessions, without_seasons
 from pitwall.operators.season_walk import Selection, collected_sessions
 from pitwall.quality.coverage import sessions_tried_in_vain
 from pitwall.schemas import SESSION
-from pitwall.sources.damage import damaged_files, without_files
+from pitwall.sources.damage import whole_laps
 from pitwall.sources.lake import LAPS, RESULTS, STAGING, Lake
 from pitwall.sources.scratch import Scratch
 from pitwall.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-DAMAGED_LAP_FILES = "damaged_lap_files"
 LAPS_WITHOUT_DATA = "laps_without_data"
 REJECTED_REQUESTS = "rejected_requests"
 
@@ -31,27 +30,24 @@ def stage_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection:
     Only the collected sessions are replaced. One that is unknown or empty this time keeps whatever
     an earlier run staged for it.
     """
-    return _stage(lake.table(STAGING, RESULTS), landed, result_details(schedule), selection)
+    return _stage(lake.table(STAGING, RESULTS), landed, landed, result_details(schedule), selection)
 
 
 def stage_laps(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection) -> DataFrame:
     """Stage the newest laps of the selected seasons in a table of their own, and return it.
 
-    Sessions that were tried but had no readable data go to the report ``laps_without_data``.
+    A file that cannot be read in full gives no rows and goes to the report ``damaged_lap_files``. Sessions
+    that were tried but had no readable data go to the report ``laps_without_data``.
     """
-    landed = sound_laps(lake, landed, selection)
-    staged = _stage(lake.table(STAGING, LAPS), landed, lap_details(schedule), selection)
-    missing = lake.report(LAPS_WITHOUT_DATA, sessions_tried_in_vain(landed, schedule, selection))
+    landed = whole_laps(landed, lake)
+    with Scratch(lake.spark, "offers") as scratch:
+        offers = scratch.pin(newest_deliveries(selection.narrow(landed)))
+        staged = _stage(lake.table(STAGING, LAPS), landed, offers, lap_details(schedule), selection)
+        missing = lake.report(LAPS_WITHOUT_DATA, sessions_tried_in_vain(offers, schedule, selection))
     log.info("%d sessions were tried and had no laps; see the report %s", missing.count(), LAPS_WITHOUT_DATA)
     return staged
 
 
-def sound_laps(lake: Lake, landed: DataFrame, selection: Selection) -> DataFrame:
-    """The selected laps of the files that can be read in full. The report ``damaged_lap_files`` has the rest."""
-    selected = selection.narrow(landed)
-    return without_files(selected, lake.report(DAMAGED_LAP_FILES, damaged_files(selected)))
-
-
 def serve_requests(lake: Lake, requests: DataFrame, landed: DataFrame, schedule: DataFrame) -> DataFrame:
     """Serve a whole queue of collector calls in one pass, staging each wanted session once.
 
@@ -71,8 +67,9 @@ def serve_requests(lake: Lake, requests: DataFrame, landed: DataFrame, schedule:
     )
 
 
-def _stage(table: Table, landed: DataFrame, details: DataFrame, selection: Selection) -> DataFrame:
+def _stage(table: Table, landed: DataFrame, offers: DataFrame, details: DataFrame, selection: Selection) -> DataFrame:
+    """``offers`` are any rows that name the deliveries in ``landed``."""
     with Scratch(table.spark, "collect") as scratch:
-        sessions = scratch.pin(collected_sessions(landed, details, selection))
+        sessions = scratch.pin(collected_sessions(offers, details, selection))
         table.replace(sessions.select(*SESSION), rows_of(selection.narrow(landed), sessions))
     return table.read()

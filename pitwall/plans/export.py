@@ -42,6 +42,8 @@ RESULT_FILE_NAMES = (
     "Country",
     "Location",
 )
+# The same for a laps file, which counts laps as floats and times them in nanoseconds.
+LAP_FILE_NAMES = ("DriverId", "LapNumber", "LapTime", "Compound")
 
 
 def as_result_files(results: DataFrame) -> DataFrame:
@@ -53,7 +55,11 @@ def as_result_files(results: DataFrame) -> DataFrame:
 
 def as_lap_files(laps: DataFrame) -> DataFrame:
     """``as_result_files`` for lap timing. Only the file's name tells the session."""
-    return _as_files(laps, LAPS_FOLDER, {name: name for name in laps.columns if name not in SESSION})
+    spelling = {name.lower(): name for name in LAP_FILE_NAMES}
+    as_filed = {"lapnumber": F.expr("double(lapnumber)"), "laptime": F.expr("try_multiply(lap_time_ms, 1000000)")}
+    laps = laps.withColumns(as_filed)
+    payload = [name for name in laps.columns if name not in SESSION]
+    return _as_files(laps, LAPS_FOLDER, {name: spelling.get(name, name) for name in payload})
 
 
 def export_files(lake: Lake, files: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
@@ -72,13 +78,14 @@ def export_files(lake: Lake, files: DataFrame, destination: str, prefix: str = B
 
 
 def export_manifest(receipts: DataFrame, destination: str) -> DataFrame:
-    """Each exported file as read back from the destination: its delivery and how many rows it holds."""
+    """Each session's file as read back, with its delivery and rows; or the ``error`` that kept it from arriving."""
     files = get_objects(receipts.where("error IS NULL").drop("error"), destination)
-    return (
-        decode_files(files, struct(delivery=INT))
-        .groupBy("object_key", *SESSION)
-        .agg(F.max("row.delivery").alias("delivery"), F.count_if(F.col("problem").isNull()).alias("file_rows"))
+    arrived = decode_files(files, struct(delivery=INT)).groupBy("object_key", *SESSION).agg(
+        F.max("row.delivery").alias("delivery"),
+        F.count_if(F.col("problem").isNull()).alias("file_rows"),
+        F.max("problem").alias("error"),
     )
+    return arrived.unionByName(receipts.where("error IS NOT NULL"), allowMissingColumns=True).fillna({"file_rows": 0})
 
 
 def _as_files(rows: DataFrame, folder: str, names: dict[str, str]) -> DataFrame:

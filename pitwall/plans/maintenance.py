@@ -33,6 +33,13 @@ def compact(lake: Lake, name: str = RESULTS, seasons: list[int] | None = None) -
     return table.read()
 
 
+def rebucket(lake: Lake, buckets: int) -> None:
+    """Give the lake, and every bucketed table in it, another number of buckets. If it stops, run it again."""
+    lake.record_buckets(buckets)
+    for table in lake.tables():
+        table.rebucket(buckets)
+
+
 def restamp_details(lake: Lake, schedule: DataFrame) -> DataFrame:
     """Bring the event details in bronze in line with the schedule, whose nulls overwrite nothing.
 

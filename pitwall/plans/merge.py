@@ -65,7 +65,7 @@ def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None
         accepted = scratch.pin(newer_than_stored(offers, rivals))
         added = rows_of(delivered, accepted)
         if in_parts:
-            other_files = stored.join(delivered.select(SOURCE_ID).distinct(), SOURCE_ID, "left_anti")
+            other_files = without_keys(stored, delivered.select(*SESSION, SOURCE_ID).distinct())
             added = added.unionByName(other_files.join(accepted, DELIVERY, "left_semi"), allowMissingColumns=True)
         merge = Merge(accepted.select(*SESSION), added, stored)
         yield merge

@@ -1,57 +1,94 @@
 """Publish staged files, byte for byte, to a folder or bucket.
 
-The lake's staging area for files is a table of names and bytes, filled from a log of writes or from
-real folders (see ``read_staging_folders``). A file leaves that table once its copy has arrived.
+A ledger in the lake lists every write that has arrived. A file waits in staging for as long as the ledger
+lacks its newest write, so each run sends only what is new, rewritten or still unsent. Deciding that takes
+names and times alone, and the bytes are copied once, straight from their source, which is only read.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.file_names import RESULTS_FOLDER, object_key
-from pitwall.operators.parallelism import spread
-from pitwall.operators.staged_files import fingerprint, newest_writes
+from pitwall.operators.staged_files import fingerprint, last_writes, with_content, write_order
 from pitwall.schemas import FILE
-from pitwall.sources.lake import BRONZE, FILES, STAGING, Lake
-from pitwall.sources.objects import get_objects, put_objects
+from pitwall.sources import filesystem
+from pitwall.sources.lake import BRONZE, PUBLISHED_FILES, STAGING, Lake
+from pitwall.sources.objects import get_objects, put_objects, read_listed_files
+from pitwall.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 PUBLISH_RECEIPTS = "publish_receipts"
 
 
-def stage_files(lake: Lake, writes: DataFrame) -> None:
-    """Put the last write of each file into staging, over a waiting file of the same name."""
-    lake.table(STAGING, FILES).replace(writes.select(*FILE).distinct(), newest_writes(writes))
-
-
-def publish_files(lake: Lake, destination: str, prefix: str = BRONZE, folder: str = RESULTS_FOLDER) -> DataFrame:
-    """Move every file staged directly in ``folder`` to ``<destination>/<prefix>/<series_id>/``.
-
-    Returns a receipt per file, also kept as the report ``publish_receipts``. A file whose receipt
-    has an ``error`` stays staged for the next run and does not hold up the others.
+def publish_files(
+    lake: Lake,
+    writes: DataFrame,
+    destination: str,
+    prefix: str = BRONZE,
+    folders: Sequence[str] = (RESULTS_FOLDER,),
+    staging_root: str | None = None,
+    run: int | None = None,
+) -> DataFrame:
+    """Send the files that wait directly in ``folders`` to ``<destination>/<prefix>/<series_id>/``.
+
+    ``writes`` is a log of writes with their bytes, or the listing of the real folders under ``staging_root``.
+    The ledger files the copies under the number ``run``, by default one above its highest. Returns a receipt
+    per file, also kept as the report ``publish_receipts``. A file whose receipt has an ``error`` goes on
+    waiting and does not hold up the others.
     """
     if not destination:
         raise ValueError("Name the destination root to publish to")
-    staging = lake.table(STAGING, FILES)
-    waiting = staging.read().where(F.col("folder") == folder)
-    log.info("%d files are waiting in %s", waiting.count(), folder)
-
-    outgoing = spread(waiting.select(*FILE, object_key(prefix).alias("object_key"), "content"), "object_key")
-    receipts = lake.report(PUBLISH_RECEIPTS, put_objects(outgoing, destination))
-    staging.delete(receipts.where("error IS NULL").select(*FILE))
-
-    if failed := receipts.where("error IS NOT NULL").count():
+    ledger = lake.table(STAGING, PUBLISHED_FILES)
+    if run is None:
+        run = 1 + (ledger.read().agg(F.max("run")).first()[0] or 0) if ledger.exists() else 1
+
+    with Scratch(lake.spark, "publish") as scratch:
+        staged = writes.where(F.col("folder").isin(*folders))
+        due = scratch.pin(waiting_files(lake, staged, destination, prefix))
+        log.info("%d files are waiting in %s", due.count(), ", ".join(folders))
+        outgoing = read_listed_files(due, staging_root) if staging_root else with_content(due, staged)
+        receipts = lake.report(PUBLISH_RECEIPTS, put_objects(outgoing.select("*", *fingerprint()), destination))
+
+    entry = {"run": F.lit(run), "destination": F.lit(filesystem.qualify(lake.spark, destination))}
+    arrived = receipts.where("error IS NULL").withColumns(entry).select(*ledger.layout.schema.names)
+    copied, failed = receipts.agg(F.count_if(F.col("error").isNull()), F.count("error")).first()
+    if copied:
+        ledger.append(arrived)
+    if failed:
         log.error("%d files could not be copied and stay staged; see the report %s", failed, PUBLISH_RECEIPTS)
     return receipts
 
 
-def locate_files(lake: Lake, receipts: DataFrame, destination: str) -> DataFrame:
+def waiting_files(lake: Lake, writes: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
+    """The newest write of each file, without its bytes, unless it or a newer one has been published."""
+    held = published_files(lake, destination).select("object_key", write_order().alias("held"))
+    return (
+        last_writes(writes)
+        .withColumn("object_key", object_key(prefix))
+        .join(held, "object_key", "left")
+        .where(F.col("held").isNull() | (write_order() > F.col("held")))
+        .withColumn("replaced_file_id", F.col("held.file_id"))
+        .drop("held")
+    )
+
+
+def published_files(lake: Lake, destination: str) -> DataFrame:
+    """Each file at the destination with the write that it came from, by the ledger."""
+    there = F.col("destination") == filesystem.qualify(lake.spark, destination)
+    files = lake.read(STAGING, PUBLISHED_FILES).where(there).groupBy(*FILE, "object_key")
+    return files.agg(F.max(write_order()).alias("last")).select(*FILE, "object_key", "last.*")
+
+
+def locate_files(lake: Lake, writes: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
     """Where each file lies after a run, with the size and hash of the bytes found there."""
-    published = get_objects(receipts.where("error IS NULL"), destination)
-    waiting = lake.read(STAGING, FILES).withColumn("object_key", F.lit(None).cast("string"))
+    waiting = waiting_files(lake, writes, destination, prefix)
+    published = get_objects(published_files(lake, destination).join(waiting, FILE, "left_anti"), destination)
+    staged = with_content(waiting, writes).withColumn("object_key", F.lit(None).cast("string"))
     columns = [*FILE, F.col("object_key").isNotNull().alias("published"), "object_key", *fingerprint()]
-    return published.select(*columns).union(waiting.select(*columns))
+    return published.select(*columns).union(staged.select(*columns))

@@ -6,13 +6,17 @@ reads back from there. To work on a lasting lake, call the job that the query ca
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.features.calendar import FIRST_SNAPSHOT_YEAR
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators import requests, staged_files
 from pitwall.operators.season_walk import DEFAULT_SEASONS, Selection
 from pitwall.plans import (
+    archive,
     careers,
     collect,
     export,
@@ -20,6 +24,7 @@ from pitwall.plans import (
     merge,
     publish,
     refresh,
+    repair,
     session_files,
     silver,
     validate,
@@ -27,7 +32,9 @@ from pitwall.plans import (
 from pitwall.quality.laps import laps_manifest
 from pitwall.schemas import LAP_DETAILS, RESULT_DETAILS, SESSION
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import BRONZE, Lake
+from pitwall.sources.lake import BRONZE, LANDED_LAPS, LANDED_RESULTS, POINT_IN_TIME_FEATURES, SILVER, Lake
+
+DEFAULT_INSTANT = datetime(2024, 7, 1)
 
 
 def _lake_with_results(inputs: Inputs) -> Lake:
@@ -107,9 +114,20 @@ def publish_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     lake = Lake.fresh(inputs)
-    publish.stage_files(lake, inputs.file_writes())
-    receipts = publish.publish_files(lake, destination=lake.root)
-    return publish.locate_files(lake, receipts, destination=lake.root)
+    publish.publish_files(lake, inputs.file_writes(), destination=lake.root)
+    return publish.locate_files(lake, inputs.file_writes(), destination=lake.root)
+
+
+def quarantine_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit each results and laps file whole or not at all, and give the verdict on every write.
+
+    A write is misnamed, unreadable, empty, loaded or superseded. A rejected one goes to a quarantine table and
+    never displaces an older sound write of its file.
+    """
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
+    session_files.admit_files(lake, inputs.file_writes())
+    return session_files.admission_outcomes(lake)
 
 
 def bronze_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +156,7 @@ def laps_from_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_result_files(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Collect results and write each session as a Parquet file of its own, for tools that expect that.
 
-    Returns one row per file, with the delivery and number of rows found when it is read back.
+    Returns one row per file, with the delivery and number of rows found when it is read back, or its error.
     """
     inputs = Inputs(spark, data_dir)
     lake = Lake.fresh(inputs)
@@ -149,7 +167,7 @@ def export_result_files(spark: SparkSession, data_dir: str, selection: Selection
 def export_lap_files(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Collect lap timing and write each session as a Parquet file in its series' ``laps`` folder.
 
-    Returns one row per file, with the delivery and number of rows found when it is read back.
+    Returns one row per file, with the delivery and number of rows found when it is read back, or its error.
     """
     inputs = Inputs(spark, data_dir)
     lake = Lake.fresh(inputs)
@@ -241,8 +259,57 @@ def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt from what bronze then holds.
     """
     inputs = Inputs(spark, data_dir)
-    snapshots = refresh.run_all_layers(_lake_with_results(inputs), inputs.landed_results(), inputs.schedule())
-    return silver.newest_snapshot(snapshots).drop("year_ref")
+    lake = _lake_with_results(inputs)
+    refresh.run_all_layers(lake, inputs.landed_results(), inputs.schedule())
+    return silver.newest_snapshot(lake).drop("year_ref")
+
+
+def point_in_time_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the point-in-time table, merge the landed results, and rewrite it from the earliest changed day on.
+
+    Returns the whole table, which equals a full rebuild. ``rewritten`` marks the days that had to be redone.
+    """
+    inputs = Inputs(spark, data_dir)
+    lake = _lake_with_results(inputs)
+    silver.build_point_in_time_table(lake)
+    since = silver.catch_up_point_in_time(lake, inputs.landed_results(), inputs.schedule())
+    rewritten = F.lit(False) if since is None else F.col("date_ref") >= since
+    return lake.read(SILVER, POINT_IN_TIME_FEATURES).drop("year_ref").withColumn("rewritten", rewritten)
+
+
+def results_as_of(spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT) -> DataFrame:
+    """The bronze results as they stood at an instant, from the deliveries that had arrived by then.
+
+    Later deliveries never change the result, so a model's training data can be reproduced exactly.
+    """
+    inputs = Inputs(spark, data_dir)
+    return archive.results_at(inputs.landed_results(), inputs.schedule(), instant)
+
+
+def archive_superseded_deliveries(spark: SparkSession, data_dir: str, horizon: datetime = DEFAULT_INSTANT) -> DataFrame:
+    """Archive the results and laps that were superseded by a horizon, and show where each delivery lies.
+
+    It works on copies of the landed tables. What they keep is enough to reproduce any instant from the horizon on.
+    """
+    inputs = Inputs(spark, data_dir)
+    lake = Lake.fresh(inputs)
+
+    def archived(dataset: str, name: str, landed: DataFrame) -> DataFrame:
+        archive.keep_deliveries(lake, name, landed)
+        archive.archive_superseded(lake, name, horizon)
+        return archive.locate_deliveries(lake, name).select(F.lit(dataset).alias("dataset"), "*")
+
+    results = archived("results", LANDED_RESULTS, inputs.landed_results())
+    return results.union(archived("laps", LANDED_LAPS, inputs.landed_laps()))
+
+
+def repair_driver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give stored results without a driver id back to their drivers, and list every such car.
+
+    A car is repaired if exactly one driver of its series and season, not yet in its session, has its name or,
+    if it has no name, its number.
+    """
+    return repair.repair_driver_ids(_lake_with_results(Inputs(spark, data_dir)))
 
 
 def rebuild_one_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_SEASONS[-1]) -> DataFrame:

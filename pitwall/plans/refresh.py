@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pitwall.operators.deliveries import rows_of
 from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.season_walk import Selection, collected_sessions
-from pitwall.plans.collect import sound_laps
 from pitwall.plans.merge import merge_sessions
 from pitwall.plans.silver import build_lifetime_table, rebuild_lifetime_years
+from pitwall.sources.damage import whole_laps
 from pitwall.sources.journal import Journal
 from pitwall.sources.lake import BRONZE, LAPS, RESULTS, STAGING, Lake
 
@@ -32,8 +32,8 @@ def refresh_results(
 
 
 def refresh_laps(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
-    """``refresh_results`` for lap timing."""
-    return _refresh(lake, LAPS, landed, lap_details(schedule), selection)
+    """``refresh_results`` for lap timing. A file that cannot be read in full gives no rows."""
+    return _refresh(lake, LAPS, whole_laps(landed, lake), lap_details(schedule), selection)
 
 
 def publish_staging(lake: Lake, name: str = RESULTS) -> DataFrame:
@@ -75,7 +75,7 @@ def _refresh(lake: Lake, name: str, landed: DataFrame, details: DataFrame, selec
             return bronze.read()
         selection = Selection((season,))
     log.info("Refreshing %s for the seasons %s", name, selection.seasons)
-    selected = sound_laps(lake, landed, selection) if name == LAPS else selection.narrow(landed)
+    selected = selection.narrow(landed)
     collected = rows_of(selected, collected_sessions(selected, details, selection))
     staging.submit(collected.write.parquet)
     return bronze.read()

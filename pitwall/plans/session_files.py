@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 from pitwall import schemas
 from pitwall.functions.cleaning import nan_to_null, with_declared_columns
 from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER, is_session_file, session_of_file
-from pitwall.operators.staged_files import newest_writes
+from pitwall.operators.deliveries import newest_deliveries
+from pitwall.operators.joins import look_up, with_keys
+from pitwall.operators.parallelism import spread
+from pitwall.operators.staged_files import last_writes, newest_writes, with_content
 from pitwall.schemas import BIGINT, FILE, SESSION, STRING, struct
-from pitwall.sources.lake import BRONZE, LAPS, RESULTS, Lake
+from pitwall.sources.lake import BRONZE, FILE_VERDICTS, LAPS, QUARANTINED_FILES, RESULTS, STAGING, Lake
 from pitwall.sources.scratch import Scratch
-from pitwall.sources.session_files import common_schema, decode_files
+from pitwall.sources.session_files import common_schema, decode_files, describe_files
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +27,9 @@ log = logging.getLogger(__name__)
 def load_result_files(lake: Lake, writes: DataFrame) -> DataFrame:
     """Load the staged results files into bronze, each in place of its session, and return the table.
 
-    Unreadable and wrongly named files go to the report ``rejected_driver_results_files``.
+    Files that are unreadable, wrongly named or older than the stored delivery go to the report
+    ``rejected_driver_results_files``. Values that their columns cannot hold are loaded as null, and counted in
+    the report ``unfit_driver_results_values``.
     """
     declared = struct(schemas.BRONZE_RESULTS, teamcolor=STRING)
     return with_declared_columns(_load(lake, writes, RESULTS_FOLDER, RESULTS, declared), declared)
@@ -33,7 +38,7 @@ def load_result_files(lake: Lake, writes: DataFrame) -> DataFrame:
 def load_lap_files(lake: Lake, writes: DataFrame) -> DataFrame:
     """Load the staged laps files into bronze, each in place of its session, and return the table.
 
-    Unreadable and wrongly named files go to the report ``rejected_session_laps_files``.
+    Its reports are ``rejected_session_laps_files`` and ``unfit_session_laps_values``.
     """
 
     def in_milliseconds(laps: DataFrame) -> DataFrame:
@@ -42,6 +47,56 @@ def load_lap_files(lake: Lake, writes: DataFrame) -> DataFrame:
     return _load(lake, writes, LAPS_FOLDER, LAPS, struct(schemas.BRONZE_LAPS, laptime=BIGINT), in_milliseconds)
 
 
+def admit_files(lake: Lake, writes: DataFrame) -> None:
+    """Load each results and laps file's newest sound write, and quarantine the writes that are not sound.
+
+    Unlike the plain loaders, this falls back on an older write when the newest is damaged. The verdicts are
+    stored, and stored last, so writes may come in any batches and order, and any number of times.
+    """
+    verdicts, quarantine = lake.table(STAGING, FILE_VERDICTS), lake.table(STAGING, QUARANTINED_FILES)
+    writes = writes.where(F.col("folder").isin(RESULTS_FOLDER, LAPS_FOLDER))
+    problem = (
+        F.when(~is_session_file(), "misnamed")
+        .when(F.col("file_rows").isNull(), "unreadable")
+        .when(F.col("file_rows") == 0, "empty")
+    )
+    with Scratch(lake.spark, "admission") as scratch:
+        judged = describe_files(spread(writes, "file_id")).withColumn("problem", problem)
+        judged = scratch.pin(judged.select(*verdicts.layout.schema.names))
+        rejected = judged.where("problem IS NOT NULL").drop("file_rows")
+        quarantine.replace(rejected.select("series_id", "file_id"), with_content(rejected, writes))
+
+        earlier = verdicts.read_around(judged)
+        best = last_writes(judged.unionByName(earlier).where("problem IS NULL"))
+        due = with_content(scratch.pin(best.join(earlier, "file_id", "left_anti")), writes)
+        load_result_files(lake, due)
+        load_lap_files(lake, due)
+        verdicts.replace(judged.select("series_id", "file_id"), judged)
+
+
+def admission_outcomes(lake: Lake) -> DataFrame:
+    """Every write that ``admit_files`` has seen: its verdict, and what bronze now holds of its file."""
+    verdicts = lake.read(STAGING, FILE_VERDICTS)
+    results, laps = (
+        lake.read(BRONZE, name).groupBy(*SESSION, F.lit(folder).alias("folder")).agg(F.count("*").alias("stored_rows"))
+        for name, folder in ((RESULTS, RESULTS_FOLDER), (LAPS, LAPS_FOLDER))
+    )
+    stored = (
+        last_writes(verdicts.where("problem IS NULL"))
+        .withColumns(session_of_file())
+        .join(results.union(laps), [*SESSION, "folder"], "left")
+        .select(*FILE, F.col("file_id").alias("stored_file_id"), "stored_rows")
+    )
+    return look_up(verdicts, stored, FILE, "left").selectExpr(
+        "file_id",
+        *FILE,
+        "coalesce(problem, if(file_id = stored_file_id, 'loaded', 'superseded')) AS verdict",
+        "if(problem IS NULL, file_rows, NULL) AS file_rows",
+        "stored_file_id",
+        "coalesce(stored_rows, 0) AS stored_rows",
+    )
+
+
 def _load(
     lake: Lake,
     writes: DataFrame,
@@ -61,11 +116,23 @@ def _load(
         decoded = scratch.pin(decode_files(named.withColumns(session_of_file()), wanted))
         rows = nan_to_null(decoded.where("problem IS NULL").select(*SESSION, "row.*"))
         # A file that does not say which delivery it holds gives way to any copy from the feed.
-        table.replace(rows.select(*SESSION).distinct(), finish(rows.fillna({"delivery": 0})))
+        rows = finish(rows.fillna({"delivery": 0}))
+        files = scratch.pin(_judge_files(decoded, table.read_around(decoded)))
+        accepted = files.where("problem IS NULL").select(*SESSION)
+        table.replace(accepted, with_keys(rows, accepted))
 
-        unreadable = decoded.where("problem IS NOT NULL").select(*FILE, "problem")
         misnamed = in_folder.where(~is_session_file()).select(*FILE, F.lit("not named after a session")).distinct()
-        rejected = lake.report(f"rejected_{name}_files", unreadable.union(misnamed))
-    if count := rejected.count():
-        log.warning("%d files in %s were not loaded; see the report rejected_%s_files", count, folder, name)
+        refused = files.where("problem IS NOT NULL").select(*FILE, "problem")
+        unfit = decoded.select(*FILE, F.explode("unfit").alias("column")).groupBy(*FILE, "column").count()
+        findings = {f"rejected_{name}_files": refused.union(misnamed), f"unfit_{name}_values": unfit}
+        for report, found in findings.items():
+            if not lake.report(report, found).isEmpty():
+                log.warning("Not everything in %s was loaded; see the report %s", folder, report)
     return table.read()
+
+
+def _judge_files(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per file, with a ``problem`` if it is unreadable or its session is stored in a higher delivery."""
+    files = decoded.groupBy(*FILE, *SESSION[1:], "problem").agg(F.expr("max(nvl(row.delivery, 0)) AS offered"))
+    outdated = F.expr("if(delivery > offered, 'older than the stored delivery ' || delivery, NULL)")
+    return files.join(newest_deliveries(stored), SESSION, "left").withColumn("problem", F.coalesce("problem", outdated))

@@ -1,16 +1,25 @@
 """Build the dated feature tables of the silver layer from bronze.
 
-Each table is partitioned by snapshot year. A run replaces the years that it has dates for and
-leaves all others alone, so running it again adds no rows.
+Each table is partitioned by snapshot year. A run replaces the years that it is asked for, empties those
+of them that have no dates left, and leaves all others alone. So it always equals a fresh build of them.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.features.calendar import FIRST_SNAPSHOT_YEAR, days_by_year, snapshot_days
+from pitwall.features.calendar import FIRST_SNAPSHOT_YEAR, Calendar, days_by_year, snapshot_days
 from pitwall.features.snapshots import lifetime_snapshots, point_in_time_snapshots, team_snapshots
+from pitwall.functions.clock import day_of
+from pitwall.functions.statistics import RESULT_INPUTS
+from pitwall.operators.event_details import result_details
+from pitwall.operators.joins import without_keys
+from pitwall.plans.merge import merging
 from pitwall.sources.lake import (
     BRONZE,
     LIFETIME_FEATURES,
@@ -21,12 +30,12 @@ from pitwall.sources.lake import (
     Lake,
 )
 
+log = logging.getLogger(__name__)
+
 
 def build_lifetime_table(lake: Lake, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None) -> DataFrame:
     """Stamp every driver's whole-career statistics on every session day, and return the table."""
-    results = lake.read(BRONZE, RESULTS)
-    snapshots = lifetime_snapshots(results, snapshot_days(results, first_year, last_year))
-    return _store(lake, LIFETIME_FEATURES, snapshots)
+    return _build(lake, LIFETIME_FEATURES, lifetime_snapshots, snapshot_days, _years(lake, first_year, last_year))
 
 
 def rebuild_lifetime_years(lake: Lake, first_year: int, last_year: int | None = None) -> DataFrame:
@@ -35,29 +44,53 @@ def rebuild_lifetime_years(lake: Lake, first_year: int, last_year: int | None =
     Every year gets all the days that bronze files under it, so a range gives the same rows as
     rebuilding its years one by one.
     """
-    results = lake.read(BRONZE, RESULTS)
-    calendar = days_by_year(results, first_year, first_year if last_year is None else last_year)
-    return _store(lake, LIFETIME_FEATURES, lifetime_snapshots(results, calendar))
+    years = _years(lake, first_year, first_year if last_year is None else last_year)
+    return _build(lake, LIFETIME_FEATURES, lifetime_snapshots, days_by_year, years)
 
 
 def build_point_in_time_table(
     lake: Lake, first_year: int = FIRST_SNAPSHOT_YEAR, last_year: int | None = None
 ) -> DataFrame:
     """Store every driver's statistics as they stood on every session day, and return the table."""
-    results = lake.read(BRONZE, RESULTS)
-    snapshots = point_in_time_snapshots(results, snapshot_days(results, first_year, last_year))
-    return _store(lake, POINT_IN_TIME_FEATURES, snapshots)
+    years = _years(lake, first_year, last_year)
+    return _build(lake, POINT_IN_TIME_FEATURES, point_in_time_snapshots, snapshot_days, years)
+
+
+def catch_up_point_in_time(lake: Lake, landed: DataFrame, schedule: DataFrame) -> date | None:
+    """Merge landed results into bronze, and rewrite the point-in-time table from the earliest day that changed.
+
+    Returns that day, or None if no dated row came or went. Bronze changes last, so a run that stops at any
+    point leaves the next one the same work.
+    """
+    bronze = lake.table(BRONZE, RESULTS)
+    if not lake.table(SILVER, POINT_IN_TIME_FEATURES).exists():
+        build_point_in_time_table(lake)
+    with merging(bronze, landed, result_details(schedule)) as merge:
+        changed = merge.removed().select("date").union(merge.added.select("date"))
+        since = changed.agg(F.min(day_of("date"))).first()[0]
+        if since is not None:
+            before = _results(lake, "driverid")
+            after = without_keys(before, merge.sessions).unionByName(merge.added, allowMissingColumns=True)
+            _rewrite_since(lake, since, before, after)
+    return since
 
 
 def build_team_table(lake: Lake) -> DataFrame:
     """Store every team's statistics as they stood on each of its session days, and return the table."""
-    return _store(lake, TEAM_FEATURES, team_snapshots(lake.read(BRONZE, RESULTS)), arranged=False)
+    results, table = _results(lake, "teamid"), lake.table(SILVER, TEAM_FEATURES)
+    stored = table.partition_values()
+    table.write(team_snapshots(results))
+    if stored:
+        years = results.where("teamid IS NOT NULL").select(F.year(day_of("date"))).distinct().collect()
+        table.clear(stored - {year for (year,) in years})
+    return table.read()
 
 
-def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The rows of a stored table's latest day. File statistics let the scan skip all other years."""
-    newest = snapshots.agg(F.max("date_ref")).first()[0]
-    return snapshots.where(F.col("date_ref") == F.lit(newest))
+def newest_snapshot(lake: Lake, name: str = LIFETIME_FEATURES) -> DataFrame:
+    """The rows of a table for bronze's latest snapshot day. Only that day's year is opened."""
+    days = snapshot_days(_results(lake, "driverid"))
+    day, year = days.agg(F.max("date_ref"), F.max_by("year_ref", "date_ref")).first()
+    return lake.read(SILVER, name).where((F.col("date_ref") == F.lit(day)) & (F.col("year_ref") == F.lit(year)))
 
 
 def summarise_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -69,7 +102,38 @@ def summarise_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _store(lake: Lake, name: str, snapshots: DataFrame, arranged: bool = True) -> DataFrame:
-    table = lake.table(SILVER, name)
-    table.write(snapshots, arranged)
+def _results(lake: Lake, entity: str) -> DataFrame:
+    return lake.table(BRONZE, RESULTS).require(entity, "date", *RESULT_INPUTS)
+
+
+def _years(lake: Lake, first_year: int, last_year: int | None) -> range:
+    return range(first_year, (last_year or lake.spark.sql("VALUES year(current_date())").first()[0]) + 1)
+
+
+def _build(lake: Lake, name: str, snapshots: Callable, days: Callable, years: range) -> DataFrame:
+    results, table = _results(lake, "driverid"), lake.table(SILVER, name)
+    calendar = Calendar.of(days(results, years.start, years.stop - 1))
+    table.write(snapshots(results, calendar), arranged=True)
+    table.clear(_without_dates(years, calendar))
     return table.read()
+
+
+def _without_dates(years: range, calendar: Calendar) -> list[int]:
+    empty = sorted(set(years) - {year.number for year in calendar.years})
+    for year in empty:
+        log.warning("Bronze has no session days in %d, so that year has no snapshots", year)
+    return empty
+
+
+def _rewrite_since(lake: Lake, since: date, before: DataFrame, after: DataFrame) -> None:
+    """A year that began earlier keeps its earlier rows. Later years are written afresh, without being read."""
+    table = lake.table(SILVER, POINT_IN_TIME_FEATURES)
+    calendar = Calendar.of(snapshot_days(after))
+    due = F.col("date_ref") >= since
+    begun = F.col("year_ref").isin([year.number for year in calendar.years if year.first < since])
+
+    outdated = Calendar.of(snapshot_days(before).unionByName(calendar.days).where(due & begun))
+    if outdated.years:
+        table.replace(outdated.days, point_in_time_snapshots(after, calendar.days.where(due & begun)))
+    table.write(point_in_time_snapshots(after, calendar.days.where(~begun)), arranged=True)
+    table.clear(_without_dates(_years(lake, FIRST_SNAPSHOT_YEAR, None), calendar))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pitwall import schemas
 from pitwall.quality.results import CAR, faulty_cars
 from pitwall.sources.lake import ACCEPTED_RESULTS, QUARANTINED_RESULTS, STAGING, Lake
+from pitwall.sources.objects import lacking_columns
 
 log = logging.getLogger(__name__)
 
@@ -17,10 +18,12 @@ def quarantine_results(lake: Lake, landed: DataFrame, schedule: DataFrame) -> Da
     """Write faulty rows, whole and with their reasons, to one staging table and the rest to another.
 
     Returns one row per faulty car. Raises ``SchemaError`` before writing anything if a required
-    column is absent or has the wrong type. The accepted table has the shape of landed results, so
-    every other job can take it in their place.
+    column is absent from any file or has the wrong type. The accepted table has the shape of landed
+    results, so every other job can take it in their place.
     """
     schemas.require_columns(landed.schema, schemas.LANDED_RESULTS)
+    if incomplete := lacking_columns(landed, schemas.LANDED_RESULTS.names).orderBy("file").take(10):
+        raise schemas.SchemaError("; ".join(f"{file} lacks {absent}" for file, absent in incomplete))
     faults = lake.report("result_faults", faulty_cars(landed, schedule))
 
     accepted, quarantined = lake.table(STAGING, ACCEPTED_RESULTS), lake.table(STAGING, QUARANTINED_RESULTS)

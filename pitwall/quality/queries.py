@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.quality import corrections, coverage, drift, feed, laps, leakage, results, schema_drift
+from pitwall.sources.damage import whole_laps
 from pitwall.sources.inputs import Inputs
 
 
@@ -22,10 +23,11 @@ def lap_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every session slot, whether its laps were loaded, missing, failed or never attempted.
 
     Covers rounds 1 to 29, race and sprint, of each season for which laps were fetched. A slot failed if
-    it is scheduled, has no laps, and a fetch of it ended in an error.
+    it is scheduled, has no laps, and a fetch of it ended in an error. As in a collection, a file that cannot
+    be read in full counts as not there.
     """
     inputs = Inputs(spark, data_dir)
-    return coverage.lap_outcomes(inputs.fetch_log(), inputs.landed_laps(tolerant=True), inputs.schedule())
+    return coverage.lap_outcomes(inputs.fetch_log(), whole_laps(inputs.landed_laps(tolerant=True)), inputs.schedule())
 
 
 def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ FILE = ["series_id", "folder", "file_name"]
 
 # Streamed rows carry this column, a hash of the landed file that they came from.
 SOURCE_ID = "source_id"
+# Where damaged files are tolerated they also carry that file's URI. The column's metadata names their table.
+LANDED_FILE = "landed_file"
 
 RACE = "R"
 SPRINT = "S"
@@ -88,6 +90,7 @@ LAP_DETAILS = struct(event_date=TIMESTAMP, event_name=STRING, event_location=STR
 
 LANDED_RESULTS = struct(SESSION_KEY, ARRIVAL, RESULT_COLUMNS)
 LANDED_LAPS = struct(SESSION_KEY, ARRIVAL, LAP_COLUMNS)
+REVIEWED_LAPS = struct(SESSION_KEY, LAP_COLUMNS, incident=STRING)
 BRONZE_RESULTS = struct(SESSION_KEY, struct(delivery=INT), RESULT_COLUMNS, RESULT_DETAILS)
 BRONZE_LAPS = struct(SESSION_KEY, struct(delivery=INT), LAP_COLUMNS, LAP_DETAILS)
 

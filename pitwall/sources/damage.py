@@ -1,31 +1,112 @@
-"""Find the files that a tolerant read gives only in part.
+"""Take landed files whole or not at all.
 
-Told to ignore corrupt files, Spark returns a file's rows up to the damage, and notices the damage
-only in columns that it reads. A job could so choose a session by its keys and then get few or none
-of its rows. Such a file has to be left out as a whole.
+Told to ignore corrupt files, Spark returns a file's rows up to the damage, and notices the damage only
+in the columns and row groups that it reads. A job could so choose a session by its keys and then get
+few or none of its rows. Each file is therefore decoded once in full, before any filter, and is left out
+unless that gives as many rows as its footer declares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.cleaning import quoted
+from pitwall.schemas import LANDED_FILE
+from pitwall.sources import filesystem
+from pitwall.sources.lake import CHECKED_LAP_FILES, STAGING, Lake
+from pitwall.sources.session_files import describe_files
+
+log = logging.getLogger(__name__)
+
+DAMAGED_LAP_FILES = "damaged_lap_files"
+
+_VERSION = [LANDED_FILE, "size_bytes", "modified_ms"]
+# A file without rows is only a footer, so a larger one than this is not worth opening.
+_LARGEST_FOOTER_BYTES = 64 << 20
+
+
+def whole_laps(landed: DataFrame, lake: Lake | None = None) -> DataFrame:
+    """The rows of those files behind ``landed`` that can be read in full."""
+    return without_files(landed, F.col("_metadata.file_path"), damaged_lap_files(landed, lake))
+
+
+def damaged_lap_files(landed: DataFrame, lake: Lake | None = None) -> dict[str, str]:
+    """What is wrong with each damaged file behind ``landed``.
+
+    A lake remembers its verdicts, so that only new and rewritten files are decoded, and gets the report
+    ``damaged_lap_files``. Only names pass through this process, which has listed them anyway.
+    """
+    spark, files = landed.sparkSession, {_canonical(uri) for uri in landed.inputFiles()}
+    if lake is None:
+        damaged = _problems(spark, files, landed.schema)
+    else:
+        damaged = _remembered_problems(lake, files, landed.schema) if files else {}
+        lake.report(DAMAGED_LAP_FILES, _as_rows(spark, damaged))
+    if damaged:
+        log.warning("%d lap files cannot be read in full and are left out, such as %s", len(damaged), min(damaged))
+    return damaged
+
+
+def without_files(rows: DataFrame, file: Column, damaged: dict[str, str]) -> DataFrame:
+    """The rows whose ``file`` is not among the damaged."""
+    return rows.where(~F.regexp_replace(file, r"^(\w+):///", "$1:/").isin(*damaged)) if damaged else rows
+
+
+def _remembered_problems(lake: Lake, files: set[str], schema: StructType) -> dict[str, str]:
+    table = lake.table(STAGING, CHECKED_LAP_FILES)
+    listing = _raw_files(lake.spark, files).select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+    versions = {(_canonical(uri), size, modified) for uri, size, modified in listing.collect()}
+    verdicts = table.read().select(*_VERSION, "problem").collect() if table.exists() else []
+    known = {row[0]: row.problem for row in verdicts if row[:3] in versions}
+
+    found = _problems(lake.spark, files - known.keys(), schema)
+    if new := [(*version, found.get(version[0])) for version in versions if version[0] not in known]:
+        table.append(lake.spark.createDataFrame(pa.table(list(zip(*new)), [*_VERSION, "problem"]), table.layout.schema))
+    return {file: problem for file, problem in {**known, **found}.items() if problem}
+
+
+def _problems(spark: SparkSession, files: set[str], schema: StructType) -> dict[str, str]:
+    if not files:
+        return {}
+    rows = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*_paths(files))
+    by_file = rows.groupBy("_metadata.file_path")
+    # A bare count is answered from the footer. Counting each column's values has them all decoded.
+    declared = {_canonical(uri): count for uri, count in by_file.count().collect()}
+    values = F.array(*(F.count(quoted(name)) for name in schema.names))
+    decoded = {_canonical(uri): count for uri, count, _ in by_file.agg(F.count("*"), F.hash(values)).collect()}
+
+    problems = {
+        file: f"only {decoded.get(file, 0)} of {count} rows can be read"
+        for file, count in declared.items()
+        if decoded.get(file) != count
+    }
+    if silent := files - declared.keys():
+        small = _raw_files(spark, silent).where(F.col("length") <= _LARGEST_FOOTER_BYTES)
+        empty = describe_files(small.select("_metadata.file_path", "content")).where("file_rows = 0").collect()
+        problems |= dict.fromkeys(silent - {_canonical(row.file_path) for row in empty}, "not a readable Parquet file")
+    return problems
+
+
+def _raw_files(spark: SparkSession, files: set[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(_paths(files))
+
 
-_FILE = "landed_file"
+def _paths(files: set[str]) -> list[str]:
+    return [filesystem.without_wildcards(unquote(uri)) for uri in sorted(files)]
 
 
-def damaged_files(rows: DataFrame) -> DataFrame:
-    """The files behind ``rows`` that give fewer rows when every column is decoded than when none is."""
-    files = rows.withColumn(_FILE, F.input_file_name()).groupBy(_FILE)
-    values = F.array(*(F.count(quoted(name)) for name in rows.columns))
-    decoded = files.agg(F.count("*").alias("count"), values.alias("values"))
-    # An anti-join would let Spark prune the columns that are counted only to have them decoded.
-    return files.count().join(decoded, [_FILE, "count"], "left").where("values IS NULL").select(_FILE)
+def _canonical(uri: str) -> str:
+    """Spark spells a URI without a host now with one slash and now with three."""
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
 
 
-def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that do not come from any of the stored ``damaged_files``."""
-    if files.isEmpty():
-        return rows
-    return rows.withColumn(_FILE, F.input_file_name()).join(files, _FILE, "left_anti").drop(_FILE)
+def _as_rows(spark: SparkSession, problems: dict[str, str]) -> DataFrame:
+    columns = [pa.array(column, pa.string()) for column in (problems.keys(), problems.values())]
+    return spark.createDataFrame(pa.table(columns, [LANDED_FILE, "problem"]))

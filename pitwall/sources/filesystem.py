@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,20 @@ def touch(spark: SparkSession, uri: str) -> None:
     store.createNewFile(path)
 
 
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The whole of a small file."""
+    store, path = resolve(spark, uri)
+    with closing(store.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Create a small file, which must be new."""
+    store, path = resolve(spark, uri)
+    with closing(store.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def entries(spark: SparkSession, uri: str) -> Iterator[str]:
     """The names in a folder that Spark does not treat as hidden; none if it is absent."""
     store, path = resolve(spark, uri)
@@ -47,5 +62,9 @@ def entries(spark: SparkSession, uri: str) -> Iterator[str]:
 def as_glob(uri: str) -> str:
     """A pattern that matches just this file or folder. Spark streams single files only by pattern."""
     parent, _, name = uri.rstrip("/").rpartition("/")
-    escaped = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
-    return f"{parent or '.'}/{{{escaped}}}"
+    return f"{parent or '.'}/{{{without_wildcards(name)}}}"
+
+
+def without_wildcards(path: str) -> str:
+    """The path with every character escaped that Spark's readers would take for part of a pattern."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -50,6 +50,10 @@ class Inputs:
         """The bronze results as earlier runs left them."""
         return self._read("driver_results", schemas.BRONZE_RESULTS)
 
+    def reviewed_laps(self) -> DataFrame:
+        """Races whose laps people have labelled with an ``incident``. They have no deliveries."""
+        return self._read("reviewed_laps", schemas.REVIEWED_LAPS)
+
     def fetch_log(self) -> DataFrame:
         """One row per attempt to fetch a session's results or laps."""
         return self._read("feed_deliveries", schemas.FETCH_LOG)
@@ -72,7 +76,11 @@ class Inputs:
 
     def _read_landed(self, name: str, schema: StructType, tolerant: bool) -> DataFrame:
         rows = self._read(name, schema, tolerant)
-        return rows.withColumn(schemas.SOURCE_ID, F.xxhash64("_metadata.file_path")) if self.streaming else rows
+        if not self.streaming:
+            return rows
+        file = F.col("_metadata.file_path")
+        origin = [file.alias(schemas.LANDED_FILE, metadata={"table": self._path(name)})] if tolerant else []
+        return rows.select("*", F.xxhash64(file).alias(schemas.SOURCE_ID), *origin)
 
     def _read(self, name: str, schema: StructType, tolerant: bool = False) -> DataFrame:
         reader = self.spark.readStream if self.streaming else self.spark.read

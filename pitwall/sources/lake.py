@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall import schemas
 from pitwall.functions.statistics import STATISTIC_COLUMNS, TALLY_COLUMNS
 from pitwall.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, SESSION_KEY, STRING, TIMESTAMP, struct
+from pitwall.sources import filesystem
 from pitwall.sources.inputs import Inputs
+from pitwall.sources.notes import Note
 from pitwall.sources.scratch import Scratch, sealed_folders
 from pitwall.sources.table import Layout, Table
 
+LANDING = "landing"
+ARCHIVE = "archive"
 STAGING = "staging"
 BRONZE = "bronze"
 SILVER = "silver"
@@ -22,7 +26,13 @@ REPORTS = "reports"
 
 RESULTS = "driver_results"
 LAPS = "session_laps"
-FILES = "staged_files"
+LANDED_RESULTS = "raw_results"
+LANDED_LAPS = "raw_laps"
+PARKED_RESULTS = "parked_results"
+PARKED_LAPS = "parked_laps"
+CHECKED_LAP_FILES = "checked_lap_files"
+FILE_VERDICTS = "file_verdicts"
+QUARANTINED_FILES = "quarantined_files"
 ACCEPTED_RESULTS = "accepted_results"
 QUARANTINED_RESULTS = "quarantined_results"
 PUBLISHED_FILES = "published_files"
@@ -47,15 +57,26 @@ def _snapshots(entity: str) -> Layout:
     return Layout(schema, "year_ref", sort_by=(entity, "date_ref"))
 
 
+def _parked(columns) -> Layout:
+    return Layout(struct(SESSION_KEY, struct(delivery=INT), columns), bucket_by="series_id", keeps_extras=True)
+
+
+_WRITE = struct([column for column in schemas.FILE_WRITES if column.name != "content"])
+_COPY = struct(destination=STRING, object_key=STRING, replaced_file_id=BIGINT, size_bytes=BIGINT, sha256=STRING)
+
 LAYOUTS = {
     RESULTS: _by_session(schemas.BRONZE_RESULTS, keeps_extras=True),
     LAPS: _by_session(schemas.BRONZE_LAPS, keeps_extras=True),
-    FILES: Layout(schemas.FILE_WRITES, bucket_by="series_id"),
+    LANDED_RESULTS: _by_session(schemas.LANDED_RESULTS, keeps_extras=True),
+    LANDED_LAPS: _by_session(schemas.LANDED_LAPS, keeps_extras=True),
+    PARKED_RESULTS: _parked(schemas.RESULT_COLUMNS),
+    PARKED_LAPS: _parked(schemas.LAP_COLUMNS),
+    CHECKED_LAP_FILES: Layout(struct(landed_file=STRING, size_bytes=BIGINT, modified_ms=BIGINT, problem=STRING)),
+    FILE_VERDICTS: Layout(struct(_WRITE, problem=STRING, file_rows=BIGINT), bucket_by="series_id"),
+    QUARANTINED_FILES: Layout(struct(schemas.FILE_WRITES, problem=STRING), bucket_by="series_id"),
     ACCEPTED_RESULTS: Layout(schemas.LANDED_RESULTS, keeps_extras=True),
     QUARANTINED_RESULTS: Layout(struct(schemas.LANDED_RESULTS, reasons=STRING), keeps_extras=True),
-    PUBLISHED_FILES: Layout(
-        struct(object_key=STRING, series_id=BIGINT, file_id=BIGINT, modified_at=TIMESTAMP), bucket_by="series_id"
-    ),
+    PUBLISHED_FILES: Layout(struct(_WRITE, _COPY, run=INT), bucket_by="series_id"),
     NEWEST_LAPS: _by_session(
         struct(
             SESSION_KEY,
@@ -67,13 +88,18 @@ LAYOUTS = {
             pitted=BOOLEAN,
         )
     ),
-    FAILED_FETCHES: _by_session(struct(SESSION_KEY, fetch_id=BIGINT, dataset=STRING, landed_at=TIMESTAMP)),
+    FAILED_FETCHES: Layout(
+        struct(SESSION_KEY, fetch_id=BIGINT, dataset=STRING, landed_at=TIMESTAMP, month=INT), "month", "series_id"
+    ),
     LIFETIME_FEATURES: _snapshots("driverid"),
     POINT_IN_TIME_FEATURES: _snapshots("driverid"),
     TEAM_FEATURES: _snapshots("teamid"),
-    CAREERS: Layout(struct(struct(driverid=STRING), STATISTIC_COLUMNS), bucket_by="driverid", sort_by=("driverid",)),
+    CAREERS: Layout(
+        struct(struct(driverid=STRING), STATISTIC_COLUMNS, last_season=INT), "last_season", "driverid", ("driverid",)
+    ),
     SEASON_TALLIES: Layout(
         struct(struct(series_id=BIGINT, season=INT, driverid=STRING, year=INT), TALLY_COLUMNS),
+        partition_by="season",
         bucket_by="driverid",
         sort_by=("driverid",),
     ),
@@ -109,24 +135,25 @@ _AS_FOUND = Layout(struct(), keeps_extras=True)
 BYTES_PER_BUCKET = 32 << 30
 
 
-def buckets_for(inputs: Inputs) -> int:
-    """How many buckets suit a lake that will hold these inputs."""
-    return max(1, math.ceil(inputs.size_bytes() / BYTES_PER_BUCKET))
+def buckets_for(size_bytes: int) -> int:
+    """How many buckets suit a lake whose largest table has this size."""
+    return max(1, math.ceil(size_bytes / BYTES_PER_BUCKET))
 
 
 @dataclass(frozen=True)
 class Lake:
     """Parquet tables at ``<root>/<layer>/<name>.parquet``, on any file system that Spark can write.
 
-    ``layers`` moves single layers to other folders. ``buckets`` splits newly created tables by a
-    hash of the series or driver. One bucket of one season is what correcting a single session
-    rewrites, so it should grow with the data; see ``buckets_for``.
+    ``layers`` moves single layers to other folders. Tables are split into buckets by a hash of the series
+    or driver. One bucket of one season is what correcting a single session rewrites, so their number should
+    grow with the data. It is recorded with the lake, so that all jobs agree on it; ``buckets`` overrides
+    it for the tables that this object creates.
     """
 
     spark: SparkSession
     root: str
     layers: Mapping[str, str] = field(default_factory=dict)
-    buckets: int = 1
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -135,7 +162,18 @@ class Lake:
     @classmethod
     def fresh(cls, inputs: Inputs, layers: Mapping[str, str] | None = None) -> Lake:
         """An empty lake in the shared checkpoint folder, for a one-off run over ``inputs``."""
-        return cls(inputs.spark, Scratch(inputs.spark, "lake").path, layers or {}, buckets_for(inputs))
+        folder = Scratch(inputs.spark, "lake").until_exit()
+        return cls(inputs.spark, folder.path, layers or {}, buckets_for(inputs.size_bytes()))
+
+    def recorded_buckets(self) -> int | None:
+        text = Note(self.spark, f"{self.root}/notes/buckets").read()
+        return int(text) if text else None
+
+    def record_buckets(self, buckets: int) -> None:
+        """Set the bucket count of tables to come. ``maintenance.rebucket`` also rewrites the existing ones."""
+        if buckets < 1:
+            raise ValueError("A lake needs at least one bucket")
+        Note(self.spark, f"{self.root}/notes/buckets").write(str(buckets))
 
     def folder(self, layer: str) -> str:
         return self.layers.get(layer, f"{self.root}/{layer}")
@@ -145,9 +183,15 @@ class Lake:
 
     def table(self, layer: str, name: str) -> Table:
         """Open a table, whether or not it has been written yet."""
-        journal = f"{self.root}/journal/{layer}/{name}"
-        layout = LAYOUTS.get(name, _AS_FOUND)
-        return Table(self.spark, self.path(layer, name), layout, journal, self.buckets)
+        journal, notes = (f"{self.root}/{kind}/{layer}/{name}" for kind in ("journal", "notes"))
+        buckets = self.buckets or self.recorded_buckets() or 1
+        return Table(self.spark, self.path(layer, name), LAYOUTS.get(name, _AS_FOUND), journal, notes, buckets)
+
+    def tables(self) -> Iterator[Table]:
+        """The lake's own tables that have been written."""
+        for layer in (LANDING, ARCHIVE, STAGING, BRONZE, SILVER):
+            names = (entry.removesuffix(".parquet") for entry in filesystem.entries(self.spark, self.folder(layer)))
+            yield from (self.table(layer, name) for name in names if name in LAYOUTS)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table's rows. One of the lake's own tables is empty until written; any other must exist."""

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,42 +46,62 @@ def put_objects(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(put_all, struct(files.drop("content").schema, error=STRING))
 
 
-def get_objects(keys: DataFrame, root: str) -> DataFrame:
-    """Add ``content``, the bytes at ``<root>/<object_key>``. A missing file fails the job."""
+def get_objects(keys: DataFrame, root: str, key: str = "object_key") -> DataFrame:
+    """Add ``content``, the bytes at ``<root>/<key>``. A missing file fails the job."""
     uri = filesystem.qualify(keys.sparkSession, root)
 
     def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(uri)
         for batch in batches:
             start = 0
-            for contents in _read_in_chunks(store, [f"{base}/{key}" for key in batch["object_key"].to_pylist()]):
+            for contents in _read_in_chunks(store, [f"{base}/{name}" for name in batch[key].to_pylist()]):
                 yield batch.slice(start, len(contents)).append_column("content", pa.array(contents, pa.binary()))
                 start += len(contents)
 
-    return spread(keys, "object_key").mapInArrow(get_all, struct(keys.schema, content=BINARY))
+    return spread(keys, key).mapInArrow(get_all, struct(keys.schema, content=BINARY))
 
 
-def read_staging_folders(
+def read_staging_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``list_staging_folders`` with every file's bytes."""
+    return read_listed_files(list_staging_folders(spark, root), root).select(*FILE_WRITES.names)
+
+
+def read_listed_files(files: DataFrame, root: str) -> DataFrame:
+    """Add ``content`` to some of the files that ``list_staging_folders`` found under ``root``."""
+    return get_objects(files.withColumn("source", F.concat_ws("/", *FILE)), root, "source").drop("source")
+
+
+def lacking_columns(rows: DataFrame, required: list[str]) -> DataFrame:
+    """Each Parquet ``file`` behind ``rows`` whose footer lacks required columns, with the ``absent`` names."""
+
+    def check_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            absent = []
+            for store, path in map(_open_store, batch["file"].to_pylist()):
+                found = {name.lower() for name in pq.read_schema(path, filesystem=store).names}
+                absent.append(", ".join(name for name in required if name not in found))
+            yield batch.append_column("absent", pa.array(absent, pa.string()))
+
+    files = rows.sparkSession.createDataFrame(pa.table({"file": pa.array(rows.inputFiles(), pa.string())}))
+    return files.mapInArrow(check_all, struct(file=STRING, absent=STRING)).where("absent <> ''")
+
+
+def list_staging_folders(
     spark: SparkSession, root: str, folders: tuple[str, ...] = (RESULTS_FOLDER, LAPS_FOLDER)
 ) -> DataFrame:
-    """The files directly in each ``<root>/<series_id>/<folder>``, hidden and empty ones too, as writes.
+    """The files directly in each ``<root>/<series_id>/<folder>``, hidden and empty ones too, as writes without bytes.
 
-    Subfolders are not entered. The series' folders are listed, and their files read, in parallel.
+    Subfolders are not entered. The series' folders are listed in parallel.
     """
     top = _list_folders(spark.range(1, numPartitions=1).select(F.lit("").alias("parent")), root)
     places = (
         top.where(~F.col("is_file"))
         .select(F.col("name").try_cast("bigint").alias("series_id"), "name", F.explode(F.lit(list(folders))))
         .select("series_id", F.col("col").alias("folder"), F.concat_ws("/", "name", "col").alias("parent"))
-        .where("series_id IS NOT NULL")
-    )
-    files = (
-        _list_folders(spread(places, "parent"), root)
-        .where("is_file")
-        .withColumns({"file_name": F.col("name"), "object_key": F.concat_ws("/", "parent", "name")})
-        .withColumn("file_id", F.xxhash64(*FILE, "modified_at"))
+        .where("string(series_id) = split(parent, '/')[0]")
     )
-    return get_objects(files, root).select(*FILE_WRITES.names)
+    files = _list_folders(spread(places, "parent"), root).where("is_file").withColumnRenamed("name", "file_name")
+    return files.select(F.xxhash64(*FILE, "modified_at").alias("file_id"), *FILE, "modified_at")
 
 
 def _list_folders(places: DataFrame, root: str) -> DataFrame:

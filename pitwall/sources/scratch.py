@@ -6,8 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources import filesystem
@@ -35,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def pinned(rows: DataFrame, label: str) -> DataFrame:
-    """``Scratch.pin`` in a folder of its own, for costly rows that a result reads several times."""
-    return Scratch(rows.sparkSession, label).pin(rows)
+    """``Scratch.pin`` for costly rows that a returned DataFrame reads. They are kept until the process ends."""
+    return Scratch(rows.sparkSession, label).until_exit().pin(rows)
 
 
 def sealed_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -48,8 +50,8 @@ def sealed_folders(spark: SparkSession, parent: str) -> list[str]:
 class Scratch:
     """A new, uniquely named folder that belongs to the run which made it.
 
-    As a context manager it is discarded on exit. A scratch folder that backs a returned DataFrame
-    has to stay, and is left to the retention rule of the shared folder.
+    As a context manager it is discarded on exit. One that backs a returned DataFrame has to
+    outlast the call that made it; see ``until_exit``.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
@@ -77,6 +79,17 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def until_exit(self) -> Scratch:
+        """Have the folder discarded when the process ends, if Spark's JVM is still there to do it."""
+        store, path = filesystem.resolve(self.spark, self._path)
+
+        def remove() -> None:
+            with suppress(Py4JError, OSError):
+                store.delete(path, True)
+
+        atexit.register(remove)
+        return self
+
     def seal(self) -> None:
         """Mark the folder as completely written."""
         self._made.append(f"{self._path}/{_SEAL}")

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -23,10 +24,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pitwall.functions.cleaning import quoted
 from pitwall.operators.parallelism import spread
 from pitwall.schemas import BIGINT, BINARY, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, struct
+from pitwall.sources.widening import LARGEST_EXACT_DOUBLE
 
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
 _ROWS_PER_BATCH = 20_000
-_COLUMN = struct(name=STRING, kind=STRING)
+_COLUMN = struct(name=STRING, kind=STRING, beyond_double=BOOLEAN)
 
 # The Spark type that holds a column, by the kinds it has across files. Any other mix becomes text.
 _TYPE_OF_KINDS = (
@@ -41,19 +43,22 @@ _TYPE_OF_KINDS = (
 
 
 def describe_files(files: DataFrame, verify: bool = True) -> DataFrame:
-    """Swap ``content`` for ``columns``: each column's ``name`` and ``kind``, or null if unreadable.
+    """Swap ``content`` for ``file_rows`` and ``columns``, each with its ``name`` and ``kind``; null if unreadable.
 
     Without ``verify`` only footers are read, so damage inside a file goes unnoticed.
     """
-    schema = struct(files.drop("content").schema, columns=T.ArrayType(_COLUMN))
-    listing = to_arrow_schema(schema).field("columns").type
+    found = struct(columns=T.ArrayType(_COLUMN), file_rows=BIGINT)
+    fields = to_arrow_schema(found)
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [_describe(content.as_buffer(), verify) for content in batch["content"]]
-            yield batch.drop_columns("content").append_column("columns", pa.array(columns, listing))
+            described = [_describe(content.as_buffer(), verify) for content in batch["content"]]
+            batch = batch.drop_columns("content")
+            for field in fields:
+                batch = batch.append_column(field, pa.array([file.get(field.name) for file in described], field.type))
+            yield batch
 
-    return files.mapInArrow(describe_all, schema)
+    return files.mapInArrow(describe_all, struct(files.drop("content").schema, found))
 
 
 def common_schema(files: DataFrame) -> T.StructType:
@@ -62,37 +67,41 @@ def common_schema(files: DataFrame) -> T.StructType:
         describe_files(files.select("content"), verify=False)
         .select(F.inline("columns"))
         .groupBy(F.lower("name").alias("name"))
-        .agg(F.collect_set(F.nullif("kind", F.lit("null"))).alias("kinds"))
+        .agg(F.collect_set(F.nullif("kind", F.lit("null"))), F.max("beyond_double"))
     )
-    return T.StructType([T.StructField(name, _holder(set(kinds))) for name, kinds in sorted(columns.collect())])
+    return struct(**{name: _holder(set(kinds), beyond) for name, kinds, beyond in sorted(columns.collect())})
 
 
 def decode_files(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per row in each file: the columns of ``files`` but ``content``, ``problem`` and ``row``.
+    """One row per row in each file: the columns of ``files`` but ``content``, ``problem``, ``unfit`` and ``row``.
 
     ``row`` is a struct of ``schema``, matched regardless of case and null where a column is missing.
-    A file that cannot be read gives a single row instead, in which ``problem`` says why.
+    A value that its column's type cannot hold is null too, and ``unfit`` names such columns. A file that
+    cannot be read gives a single row instead, in which ``problem`` says why.
     """
     fields = to_arrow_schema(schema)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("content")
-            owners, problems, parts = [], [], []
+            owners, problems, misfits, parts = [], [], [], []
             for index, content in enumerate(batch["content"]):
-                problem, rows = _decode(content.as_buffer(), fields)
+                problem, unfit, rows = _decode(content.as_buffer(), fields)
                 owners += [index] * len(rows)
                 problems += [problem] * len(rows)
+                misfits += unfit
                 parts.append(rows)
                 if len(owners) >= _ROWS_PER_BATCH or index == len(batch) - 1:
                     yield (
                         labels.take(pa.array(owners, pa.int64()))
                         .append_column("problem", pa.array(problems, pa.string()))
+                        .append_column("unfit", pa.array(misfits, pa.list_(pa.string())))
                         .append_column("row", pa.concat_arrays(parts))
                     )
-                    owners, problems, parts = [], [], []
+                    owners, problems, misfits, parts = [], [], [], []
 
-    return files.mapInArrow(decode_all, struct(files.drop("content").schema, problem=STRING, row=schema))
+    outcome = struct(problem=STRING, unfit=T.ArrayType(STRING), row=schema)
+    return files.mapInArrow(decode_all, struct(files.drop("content").schema, outcome))
 
 
 def encode_files(rows: DataFrame, keys: list[str], names: Mapping[str, str]) -> DataFrame:
@@ -117,12 +126,13 @@ def encode_files(rows: DataFrame, keys: list[str], names: Mapping[str, str]) ->
 
 def _split_by(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut sorted batches wherever the key changes. For small groups this is far cheaper than ``applyInArrow``."""
-    for batch in batches:
-        start = 0
-        for key, run in groupby(zip(*(batch[name].to_pylist() for name in keys))):
-            length = len(list(run))
-            yield key, batch.slice(start, length)
-            start += length
+    for batch in filter(len, batches):
+        changes = np.zeros(len(batch) - 1, bool)
+        for name in keys:
+            codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            changes |= codes[1:] != codes[:-1]
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            yield tuple(batch[name][start].as_py() for name in keys), batch[start:end]
 
 
 def _encode(rows: pa.Table, copies: pa.ChunkedArray) -> bytes:
@@ -130,13 +140,14 @@ def _encode(rows: pa.Table, copies: pa.ChunkedArray) -> bytes:
     sink = pa.BufferOutputStream()
     with pq.ParquetWriter(sink, rows.schema) as writer:
         for start in range(0, ends[-1], _ROWS_PER_BATCH):
-            positions = range(start, min(start + _ROWS_PER_BATCH, ends[-1]))
+            positions = np.arange(start, min(start + _ROWS_PER_BATCH, ends[-1]))
             writer.write_table(rows.take(ends.searchsorted(positions, side="right")))
     return sink.getvalue().to_pybytes()
 
 
-def _holder(kinds: set[str]) -> T.DataType:
-    return next((holder for fitting, holder in _TYPE_OF_KINDS if kinds and kinds <= fitting), STRING)
+def _holder(kinds: set[str], beyond_double: bool) -> T.DataType:
+    holder = next((holder for fitting, holder in _TYPE_OF_KINDS if kinds and kinds <= fitting), STRING)
+    return STRING if holder == DOUBLE and beyond_double else holder
 
 
 def _kind(declared: pa.DataType) -> str:
@@ -157,28 +168,62 @@ def _kind(declared: pa.DataType) -> str:
     return next((kind for kind, matches in tests.items() if matches), "other")
 
 
-def _describe(content: pa.Buffer, verify: bool) -> list[dict[str, str]] | None:
+def _read_whole(file: pq.ParquetFile) -> pa.Table:
+    table = file.read(use_threads=False)
+    if len(table) != file.metadata.num_rows:
+        raise ValueError(f"{len(table)} of {file.metadata.num_rows} declared rows")
+    return table
+
+
+def _describe(content: pa.Buffer, verify: bool) -> dict:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
-        declared = file.read(use_threads=False).schema if verify else file.schema_arrow
-        return [{"name": field.name, "kind": _kind(field.type)} for field in declared]
+        declared = _read_whole(file).schema if verify else file.schema_arrow
+        huge = _beyond_double(file.metadata)
     except _UNREADABLE:
-        return None
+        return {}
+    columns = [(field.name, _kind(field.type), field.name in huge) for field in declared]
+    return {"columns": columns, "file_rows": file.metadata.num_rows}
+
+
+def _beyond_double(footer: pq.FileMetaData) -> set[str]:
+    """The columns whose statistics show a whole number that no double holds exactly."""
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    wide = [column for column in range(footer.num_columns) if footer.schema.column(column).physical_type == "INT64"]
+    bounds = ((chunk.path_in_schema, chunk.statistics) for group in groups for chunk in map(group.column, wide))
+    return {
+        name
+        for name, known in bounds
+        if known and known.has_min_max and max(abs(known.min_raw), abs(known.max_raw)) > LARGEST_EXACT_DOUBLE
+    }
 
 
-def _decode(content: pa.Buffer, fields: pa.Schema) -> tuple[str | None, pa.StructArray]:
+def _decode(content: pa.Buffer, fields: pa.Schema) -> tuple[str | None, list[list[str] | None], pa.StructArray]:
     try:
-        table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        found = {name.lower(): column for name, column in reversed(list(zip(table.column_names, table.columns)))}
-        columns = [
-            _convert(found[field.name].combine_chunks(), field.type)
-            if field.name in found
-            else pa.nulls(len(table), field.type)
-            for field in fields
-        ]
-        return None, pa.StructArray.from_arrays(columns, fields=list(fields))
+        table = _read_whole(pq.ParquetFile(pa.BufferReader(content)))
     except _UNREADABLE as error:
-        return f"unreadable: {error}", pa.nulls(1, pa.struct(fields))
+        return f"unreadable: {error}", [None], pa.nulls(1, pa.struct(fields))
+    found = {name.lower(): column for name, column in reversed(list(zip(table.column_names, table.columns)))}
+    columns, unfit = [], [None] * len(table)
+    for field in fields:
+        values = found[field.name].combine_chunks() if field.name in found else pa.nulls(len(table))
+        converted, misfits = _convert_what_fits(values, field.type)
+        columns.append(converted)
+        for row in misfits:
+            unfit[row] = [*(unfit[row] or []), field.name]
+    return None, unfit, pa.StructArray.from_arrays(columns, fields=list(fields))
+
+
+def _convert_what_fits(values: pa.Array, target: pa.DataType) -> tuple[pa.Array, list[int]]:
+    """The values with null for those that the target cannot hold, and their positions, found by halving."""
+    try:
+        return _convert(values, target), []
+    except _UNREADABLE:
+        if len(values) == 1:
+            return pa.nulls(1, target), [0]
+    middle = len(values) // 2
+    (head, early), (tail, late) = (_convert_what_fits(half, target) for half in (values[:middle], values[middle:]))
+    return pa.concat_arrays([head, tail]), [*early, *(middle + row for row in late)]
 
 
 def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:

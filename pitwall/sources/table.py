@@ -7,8 +7,10 @@ touches with Spark's dynamic partition overwrite. A table takes one writer at a
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,14 +20,20 @@ from pyspark.sql.types import StructType
 
 from pitwall.functions.cleaning import lower_case_names, with_declared_columns
 from pitwall.operators.joins import with_keys, without_keys
+from pitwall.schemas import SchemaError, struct
 from pitwall.sources import filesystem
 from pitwall.sources.journal import Journal
+from pitwall.sources.notes import Note
+from pitwall.sources.widening import widened, with_types
 
 # Partitions are named by their folders, relative to the table's own. An unpartitioned table has one.
 _WHOLE = [""]
 _BUCKET = re.compile(r"bucket_of_(\d+)")
 # The folder of a journal entry that names the partitions which are left without rows.
 _EMPTIED = "_emptied"
+# Marks a journal entry that replaces the whole table, and brings its own buckets and column types.
+_EVERYTHING = "_everything"
+_PARTITIONS_EMPTIED_AT_ONCE = 32
 # Repeated rows compress to almost nothing, so size alone would let any number of them into one file.
 _MOST_ROWS_PER_FILE = 10_000_000
 
@@ -36,6 +44,7 @@ class Layout:
 
     ``partition_by`` names an integer column that is never null. ``bucket_by`` names one whose hash
     splits the table further. With ``keeps_extras``, columns beyond ``schema`` are stored and read too.
+    The table then notes all its columns once, so that no reader has to merge the schemas of its files.
     """
 
     schema: StructType
@@ -48,14 +57,20 @@ class Layout:
 class Table:
     """A stored table. Opening it finishes a rewrite that an earlier run left half done."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, journal: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, journal: str, notes: str, buckets: int = 1):
         self.spark = spark
         self.path = path
         self.layout = layout
         self._buckets_if_new = buckets
+        self._schema_note = Note(spark, notes)
         self._journal = Journal(spark, journal, self._install)
         self._journal.replay()
 
+    @cached_property
+    def buckets(self) -> int:
+        """The folder names record the bucket count, so a table keeps its own until it is rebucketed."""
+        return self._buckets_in(self.path) if self.layout.bucket_by else 1
+
     def exists(self) -> bool:
         return any(filesystem.entries(self.spark, self.path))
 
@@ -63,8 +78,17 @@ class Table:
         """All rows, under lower-case names. A table that was never written is empty."""
         return self._scan(self.path, _WHOLE if self.exists() else [])
 
+    def require(self, *columns: str) -> DataFrame:
+        """``read`` for jobs that must not take a wrong path for an empty table, or an absent column for nulls."""
+        found = self._found_schema()
+        if found is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        if absent := [name for name in columns if name not in found.names]:
+            raise SchemaError(f"{self.path} lacks the columns {', '.join(absent)}")
+        return self.read()
+
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of just the partitions that ``keys`` fall into. No other folder is even listed."""
+        """The rows of just the partitions that ``keys`` can fall into. No other folder's files are listed."""
         return self._scan(self.path, self._stored_partitions_of(keys))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -77,17 +101,31 @@ class Table:
         ``rows`` must not be read from this table. Pass ``arranged`` if each task already holds a
         good share of a few partitions, to save the shuffle that sizes the files.
         """
+        rows = self._admit(rows)
         self._overwrite(rows.withColumns(self._partitioning) if arranged else self._arrange(rows))
 
     def write_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from this table."""
-        self._overwrite(self._arrange(rows), partitions="static")
+        self._overwrite(self._arrange(self._admit(rows)), partitions="static")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without reading any. A run that stops may leave only some of them added."""
+        self._writer(self._arrange(self._admit(rows))).mode("append").parquet(self.path)
+
+    def partition_values(self) -> set[int]:
+        """The values of ``partition_by`` that have a folder."""
+        return {int(name.partition("=")[2]) for name in filesystem.entries(self.spark, self.path)}
+
+    def clear(self, values: Iterable[int]) -> None:
+        """Drop all rows with these values of ``partition_by``."""
+        self._empty(self._partitions_in(self.path, [f"{self.layout.partition_by}={value}" for value in values]))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, and keep all others.
 
         A key without new rows is thereby deleted. ``keys`` is read twice, so it should be cheap.
         """
+        rows = self._admit(rows)
         touched = self._stored_partitions_of(keys)
         if not touched:
             self.write(rows)
@@ -106,6 +144,55 @@ class Table:
         """
         self._rewrite(rows, [], check)
 
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite the table with another number of buckets."""
+        if self.layout.bucket_by and self.exists() and buckets != self.buckets:
+            self._rewrite_all(self.read(), buckets)
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """Make the table able to hold ``rows``, and return them in its types.
+
+        New columns are only noted. A column whose stored type is too narrow costs a rewrite of the table.
+        """
+        if not self.layout.keeps_extras:
+            return rows
+        rows, stored = lower_case_names(rows), self._found_schema() or struct()
+        before = {field.name: field.dataType.simpleString() for field in stored}
+        differing = [name for name, kind in rows.dtypes if before.get(name, kind) != kind]
+        types = {name: widened(self.read(), rows, name) for name in differing}
+        if self.exists() and any(kind.simpleString() != before[name] for name, kind in types.items()):
+            self._rewrite_all(with_types(self.read(), types), self.buckets)
+        self._note({field.name: types.get(field.name, field.dataType) for field in [*stored, *rows.schema]})
+        return with_types(rows, types) if types else rows
+
+    @cached_property
+    def _noted_schema(self) -> StructType | None:
+        text = self._schema_note.read()
+        return StructType.fromJson(json.loads(text)) if text else None
+
+    def _note(self, columns: dict) -> None:
+        schema = struct(**columns).toNullable()
+        if schema != self._noted_schema:
+            self._schema_note.write(schema.json())
+            self._noted_schema = schema
+
+    def _found_schema(self) -> StructType | None:
+        """The columns that the table has been written with; None if it never was."""
+        if self._noted_schema or not self.exists():
+            return self._noted_schema
+        return self._files(self.path, _WHOLE).schema
+
+    def _rewrite_all(self, rows: DataFrame, buckets: int) -> None:
+        def write_entry(entry: str) -> None:
+            self._writer(self._arrange(rows)).parquet(entry)
+            filesystem.write_text(self.spark, f"{entry}/{_EVERYTHING}", json.dumps([buckets, rows.schema.jsonValue()]))
+
+        self.buckets = buckets
+        try:
+            self._journal.submit(write_entry)
+        finally:
+            del self.buckets
+
     def _rewrite(self, rows: DataFrame, touched: list[str], check: Callable | None = None) -> None:
         """Spark swaps partitions one by one, so their new content is journalled in case it is cut off."""
 
@@ -120,12 +207,23 @@ class Table:
         self._journal.submit(write_entry)
 
     def _install(self, entry: str) -> None:
-        if any(filesystem.entries(self.spark, entry)):
+        if filesystem.exists(self.spark, f"{entry}/{_EVERYTHING}"):
+            self.buckets, schema = json.loads(filesystem.read_text(self.spark, f"{entry}/{_EVERYTHING}"))
+            self._note({field.name: field.dataType for field in StructType.fromJson(schema)})
+            self._overwrite(self._scan(entry, _WHOLE).withColumns(self._partitioning), partitions="static")
+        elif any(filesystem.entries(self.spark, entry)):
             self._overwrite(self.spark.read.parquet(entry))
-        # A dynamic overwrite passes over partitions whose new content is empty.
-        for emptied in self._partitions_in(f"{entry}/{_EMPTIED}"):
+        self._empty(self._partitions_in(f"{entry}/{_EMPTIED}"))
+
+    def _empty(self, partitions: list[str]) -> None:
+        """A dynamic overwrite passes over partitions whose new content is empty, so each takes a write of its own."""
+
+        def empty(partition: str) -> None:
             nothing = self._scan(self.path, []).drop(*self._partitioning)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+
+        with ThreadPoolExecutor(_PARTITIONS_EMPTIED_AT_ONCE) as threads:
+            list(threads.map(empty, partitions))
 
     def _overwrite(self, rows: DataFrame, partitions: str = "dynamic") -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", partitions).parquet(self.path)
@@ -140,40 +238,35 @@ class Table:
         return balanced.sortWithinPartitions(*order) if order else balanced
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
-        schema = self.layout.schema
-        if not partitions:
-            return with_declared_columns(self.spark.range(0).limit(0).select(), schema)
+        if partitions:
+            return with_declared_columns(self._files(root, partitions), self.layout.schema)
+        known = {field.name: field.dataType for field in [*self.layout.schema, *(self._noted_schema or [])]}
+        return with_declared_columns(self.spark.range(0).limit(0).select(), struct(**known))
+
+    def _files(self, root: str, partitions: list[str]) -> DataFrame:
+        """Only a table that something else wrote has its schema merged from its files."""
+        schema = self._noted_schema if self.layout.keeps_extras else self.layout.schema
         reader = self.spark.read if partitions == _WHOLE else self.spark.read.option("basePath", root)
-        reader = reader.option("mergeSchema", True) if self.layout.keeps_extras else reader.schema(schema)
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
         rows = lower_case_names(reader.parquet(*(f"{root}/{name}" for name in partitions)))
-        return with_declared_columns(rows.drop(*filter(_BUCKET.match, rows.columns)), schema)
+        return rows.drop(*filter(_BUCKET.match, rows.columns))
 
-    @cached_property
+    @property
     def _partitioning(self) -> dict[str, Column]:
         """The partition columns, with the expression that gives each."""
         column = self.layout.partition_by
         columns = {column: F.col(column)} if column else {}
-        buckets = self._buckets() if self.layout.bucket_by else 1
-        if buckets > 1:
-            columns[f"bucket_of_{buckets}"] = F.pmod(F.hash(self.layout.bucket_by), F.lit(buckets))
+        if self.buckets > 1:
+            columns[f"bucket_of_{self.buckets}"] = F.pmod(F.hash(self.layout.bucket_by), F.lit(self.buckets))
         return columns
 
-    def _buckets(self) -> int:
-        """The folder names record the bucket count, so a table keeps the one it was created with."""
-        parents = filesystem.entries(self.spark, self.path) if self.layout.partition_by else _WHOLE
-        for parent in parents:
-            for name in filesystem.entries(self.spark, f"{self.path}/{parent}"):
+    def _buckets_in(self, root: str) -> int:
+        for parent in filesystem.entries(self.spark, root) if self.layout.partition_by else _WHOLE:
+            for name in filesystem.entries(self.spark, f"{root}/{parent}"):
                 bucket = _BUCKET.match(name)
                 return int(bucket[1]) if bucket else 1
         return self._buckets_if_new
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` belong in: at most seasons x buckets short names."""
-        if not self._partitioning:
-            return _WHOLE
-        values = rows.select(*self._partitioning.values()).distinct().collect()
-        return ["/".join(f"{name}={value}" for name, value in zip(self._partitioning, row)) for row in values]
-
     def _partitions_in(self, root: str, within: Iterable[str] | None = None) -> list[str]:
         """The partition folders under ``root``, looking only ``within`` some top-level ones if given."""
         names = sorted(filesystem.entries(self.spark, root))
@@ -188,8 +281,15 @@ class Table:
         return [f"{name}/{inner}" for name in names for inner in filesystem.entries(self.spark, f"{root}/{name}")]
 
     def _stored_partitions_of(self, keys: DataFrame) -> list[str]:
+        """At most seasons x buckets short names. Keys without the column ``partition_by`` fall into all its values."""
         if not self.exists():
             return []
-        wanted = set(self._partitions_of(keys))
-        stored = self._partitions_in(self.path, within={name.partition("/")[0] for name in wanted})
-        return [name for name in stored if name in wanted]
+        unknown = {self.layout.partition_by} - set(keys.columns)
+        told = {name: value for name, value in self._partitioning.items() if name not in unknown}
+        if not told:
+            return self._partitions_in(self.path)
+        values = keys.select(*told.values()).distinct().collect()
+        wanted = {tuple(f"{name}={value}" for name, value in zip(told, row)) for row in values}
+        within = {folders[0] for folders in wanted} if len(told) == len(self._partitioning) else None
+        stored = self._partitions_in(self.path, within)
+        return [name for name in stored if tuple(name.split("/")[-len(told) :]) in wanted]

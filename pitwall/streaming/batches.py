@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pitwall.schemas import LANDED_FILE, SOURCE_ID
+from pitwall.sources.damage import damaged_lap_files, without_files
 from pitwall.sources.lake import Lake
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -16,13 +20,21 @@ def drain(lake: Lake, name: str, stream: DataFrame, merge: Callable[[Lake, DataF
     """Pass every new micro-batch to ``merge``, then stop. Progress is saved in the lake under ``name``.
 
     A batch counts as consumed only once ``merge`` returns. If it raises, so does this, and the next
-    call starts with the same batch.
+    call starts with the same batch. A stream that tolerates damaged files passes on none of their rows.
     """
 
+    @cache
+    def damaged() -> dict[str, str]:
+        """Asked during the first batch, when the files of all this run's batches have landed."""
+        reader = lake.spark.read.schema(stream.drop(SOURCE_ID, LANDED_FILE).schema)
+        return damaged_lap_files(reader.parquet(stream.schema[LANDED_FILE].metadata["table"]), lake)
+
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream runs in its own copy of the session, where Spark may have turned adaptive
         # execution off. The merges are batch queries and rely on it for skew and file sizes.
         batch.sparkSession.conf.set(_ADAPTIVE, lake.spark.conf.get(_ADAPTIVE))
+        if LANDED_FILE in batch.columns:
+            batch = without_files(batch, F.col(LANDED_FILE), damaged()).drop(LANDED_FILE)
         merge(replace(lake, spark=batch.sparkSession), batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", lake.checkpoint(name))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import floor_to_minutes, seconds_between
-from pitwall.operators.joins import look_up, with_keys
+from pitwall.functions.clock import day_of, floor_to_minutes, seconds_between
+from pitwall.operators.joins import look_up
 from pitwall.schemas import SESSION
 from pitwall.sources.lake import FAILED_FETCHES, FEED_OUTAGES, SESSION_READINESS, SILVER, Lake
 from pitwall.sources.scratch import Scratch
@@ -83,9 +83,27 @@ def _merge_successes(lake: Lake, batch: DataFrame) -> None:
 
 
 def _merge_failures(lake: Lake, batch: DataFrame) -> None:
-    failures = lake.table(SILVER, FAILED_FETCHES)
+    """Regroup only the outages that a new failure falls into or next to, from the failures of their months."""
+    failures, stored = lake.table(SILVER, FAILED_FETCHES), lake.table(SILVER, FEED_OUTAGES)
+    gap = f"INTERVAL {OUTAGE_GAP_MINUTES} MINUTES"
     with Scratch(lake.spark, "outages") as scratch:
-        new = scratch.pin(batch)
-        failures.replace(new.select("season", "series_id", "fetch_id"), new)
-        feeds = new.select(*_FEED).distinct()
-        lake.table(SILVER, FEED_OUTAGES).replace(feeds, outages(with_keys(failures.read(), feeds)))
+        new = scratch.pin(batch.withColumn("month", _month("landed_at")))
+        failures.replace(new.select("month", "series_id", "fetch_id"), new)
+
+        fresh = scratch.pin(outages(new))
+        adjoins = f"own.started_at <= other.ended_at + {gap} AND own.ended_at >= other.started_at - {gap}"
+        touched = scratch.pin(fresh.unionByName(_matching(stored.read_around(fresh), fresh, _FEED, adjoins)))
+        months = touched.withColumn("month", F.explode(F.sequence(_month("started_at"), _month("ended_at"))))
+        inside = "own.landed_at BETWEEN other.started_at AND other.ended_at"
+        regrouped = outages(_matching(failures.read_around(months), months, [*_FEED, "month"], inside))
+        stored.replace(touched.select(*_FEED, "started_at"), regrouped)
+
+
+def _month(timestamp: str) -> Column:
+    """Months counted on through the years."""
+    return F.year(day_of(timestamp)) * 12 + F.month(day_of(timestamp)) - 1
+
+
+def _matching(own: DataFrame, other: DataFrame, keys: list[str], condition: str) -> DataFrame:
+    on = " AND ".join([*(f"own.{key} = other.{key}" for key in keys), condition])
+    return own.alias("own").join(other.alias("other"), F.expr(on), "left_semi")

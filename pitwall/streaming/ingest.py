@@ -2,33 +2,54 @@
 
 Unlike a collection, a stream does not stop at a missing race: it sees only new files, and cannot
 tell a race that is missing from one that is late.
+
+It also reads each file only once. Rows whose session the schedule does not know yet are therefore
+parked in a staging table, and every run begins by releasing those that it knows by now.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.operators.event_details import lap_details, result_details
 from pitwall.operators.season_walk import Selection
-from pitwall.plans.careers import update_careers
+from pitwall.plans.careers import read_careers, update_careers
 from pitwall.plans.merge import merge_sessions
-from pitwall.schemas import SOURCE_ID
-from pitwall.sources.lake import BRONZE, CAREERS, LAPS, RESULTS, SILVER, Lake
+from pitwall.schemas import DELIVERY, SESSION, SOURCE_ID
+from pitwall.sources.lake import BRONZE, CAREERS, LAPS, PARKED_LAPS, PARKED_RESULTS, RESULTS, STAGING, Lake
+from pitwall.sources.scratch import Scratch
 from pitwall.streaming.batches import drain
 
+log = logging.getLogger(__name__)
+
 
 def ingest_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
     """Merge newly landed results of scheduled sessions, all or a selection, and return bronze.
 
-    Each file is read once. To take in rows that it passed over, because their session was scheduled
-    later or the selection has grown, run the batch merge.
+    The report ``parked_results`` lists the sessions that wait for the schedule. To take in rows that an
+    earlier, narrower selection passed over, run the batch merge.
     """
-    return _ingest(lake, RESULTS, selection.narrow(landed) if selection else landed, result_details(schedule))
+
+    def store(current: Lake, rows: DataFrame) -> None:
+        merge_sessions(current.table(BRONZE, RESULTS), rows, result_details(schedule))
+
+    _ingest(lake, RESULTS, PARKED_RESULTS, selection.narrow(landed) if selection else landed, schedule, store)
+    return lake.read(BRONZE, RESULTS).drop(SOURCE_ID)
 
 
 def ingest_laps(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
-    """``ingest_results`` for lap timing."""
-    return _ingest(lake, LAPS, selection.narrow(landed) if selection else landed, lap_details(schedule))
+    """``ingest_results`` for lap timing, with the report ``parked_laps``."""
+
+    def store(current: Lake, rows: DataFrame) -> None:
+        merge_sessions(current.table(BRONZE, LAPS), rows, lap_details(schedule))
+
+    _ingest(lake, LAPS, PARKED_LAPS, selection.narrow(landed) if selection else landed, schedule, store)
+    return lake.read(BRONZE, LAPS).drop(SOURCE_ID)
 
 
 def ingest_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -36,10 +57,32 @@ def ingest_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFr
 
     Run it in place of ``ingest_results``, not beside it: it learns what changed by merging bronze.
     """
-    drain(lake, CAREERS, landed, lambda current, batch: update_careers(current, batch, schedule))
-    return lake.read(SILVER, CAREERS)
+    _ingest(lake, CAREERS, PARKED_RESULTS, landed, schedule, partial(update_careers, schedule=schedule))
+    return read_careers(lake)
+
+
+def _ingest(lake: Lake, name: str, parking: str, landed: DataFrame, schedule: DataFrame, store: Callable) -> None:
+    """``store`` takes a lake and rows, and merges those of scheduled sessions."""
+    known = schedule.select(*SESSION)
+
+    def store_or_park(current: Lake, batch: DataFrame) -> None:
+        with Scratch(current.spark, "batch") as scratch:
+            # A micro-batch decodes all its columns on every use, and a merge mostly needs just the keys.
+            rows = scratch.pin(batch)
+            unknown = rows.join(known, SESSION, "left_anti")
+            if not unknown.isEmpty():
+                merge_sessions(current.table(STAGING, parking), unknown)
+            store(current, rows)
 
+    parked = lake.table(STAGING, parking)
+    if parked.exists():
+        with Scratch(lake.spark, "release") as scratch:
+            due = scratch.pin(parked.read().join(known, SESSION, "left_semi"))
+            if not due.isEmpty():
+                store(lake, due)
+                parked.delete(due.select(*SESSION).distinct())
 
-def _ingest(lake: Lake, name: str, landed: DataFrame, details: DataFrame) -> DataFrame:
-    drain(lake, name, landed, lambda current, batch: merge_sessions(current.table(BRONZE, name), batch, details))
-    return lake.read(BRONZE, name).drop(SOURCE_ID)
+    drain(lake, name, landed, store_or_park)
+    waiting = lake.read(STAGING, parking).groupBy(*DELIVERY).agg(F.count("*").alias("parked_rows"))
+    if not lake.report(parking, waiting).isEmpty():
+        log.warning("Some sessions are not scheduled and stay parked; see the report %s", parking)

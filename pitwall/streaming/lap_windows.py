@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import floor_to_minutes
 from pitwall.functions.laps import pitted, valid_time
-from pitwall.schemas import LAP, SESSION
+from pitwall.schemas import LANDED_FILE, LAP, SESSION
 from pitwall.sources.lake import LAP_WINDOWS, NEWEST_LAPS, SILVER, Lake
 from pitwall.sources.scratch import Scratch
 from pitwall.streaming.batches import drain
@@ -23,7 +23,8 @@ def track_pace(lake: Lake, landed_laps: DataFrame) -> DataFrame:
     Each lap counts once, as the highest delivery that holds it has it. A correction can move a lap
     to another window, so the laps are kept too and every touched session is counted again.
     """
-    laps = landed_laps.select(*LAP, "delivery", "lap_start", valid_time(), pitted())
+    origin = {LANDED_FILE} & set(landed_laps.columns)
+    laps = landed_laps.select(*LAP, "delivery", "lap_start", valid_time(), pitted(), *origin)
     drain(lake, LAP_WINDOWS, laps, _merge_batch)
     return lake.read(SILVER, LAP_WINDOWS)
 

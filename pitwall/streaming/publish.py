@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER, is_session_file, object_key
-from pitwall.operators.parallelism import spread
-from pitwall.operators.staged_files import newest_writes, write_order
-from pitwall.plans.publish import PUBLISH_RECEIPTS
-from pitwall.sources.lake import BRONZE, PUBLISHED_FILES, STAGING, Lake
-from pitwall.sources.objects import put_objects
+
+from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER, is_session_file
+from pitwall.plans.publish import publish_files, published_files
+from pitwall.sources.lake import BRONZE, PUBLISHED_FILES, Lake
 from pitwall.streaming.batches import drain
 
 
@@ -21,28 +17,16 @@ class PublishError(RuntimeError):
 def publish_writes(lake: Lake, writes: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
     """Copy each results and laps file's newest write to the destination, and list what is there.
 
-    A table remembers which write each published file came from, so an older write that arrives
-    late cannot overwrite a newer one.
+    It shares the ledger of the batch job, so an older write that arrives late cannot overwrite a newer
+    one, and neither sends again what the other has sent.
     """
     if not destination:
         raise ValueError("Name the destination root to publish to")
-    sessions = writes.where(F.col("folder").isin(RESULTS_FOLDER, LAPS_FOLDER) & is_session_file())
-    keyed = sessions.withColumn("object_key", object_key(prefix))
-    drain(lake, PUBLISHED_FILES, keyed, lambda current, batch: _publish_batch(current, batch, destination))
-    return lake.read(STAGING, PUBLISHED_FILES)
-
-
-def _publish_batch(lake: Lake, writes: DataFrame, destination: str) -> None:
-    published = lake.table(STAGING, PUBLISHED_FILES)
-    held = published.read_around(writes).select("object_key", write_order().alias("held"))
-    due = (
-        newest_writes(writes)
-        .join(held, "object_key", "left")
-        .where(F.col("held").isNull() | (write_order() > F.col("held")))
-        .select(*published.layout.schema.names, "content")
-    )
-    receipts = lake.report(f"stream_{PUBLISH_RECEIPTS}", put_objects(spread(due, "object_key"), destination))
-    arrived = receipts.where("error IS NULL").drop("error")
-    published.replace(arrived.select("series_id", "object_key"), arrived)
-    if failure := receipts.where("error IS NOT NULL").first():
-        raise PublishError(f"Could not publish {failure.object_key}, and perhaps others: {failure.error}")
+
+    def publish_batch(current: Lake, batch: DataFrame) -> None:
+        receipts = publish_files(current, batch, destination, prefix, (RESULTS_FOLDER, LAPS_FOLDER))
+        if failure := receipts.where("error IS NOT NULL").first():
+            raise PublishError(f"Could not publish {failure.object_key}, and perhaps others: {failure.error}")
+
+    drain(lake, PUBLISHED_FILES, writes.where(is_session_file()), publish_batch)
+    return published_files(lake, destination)

@@ -27,8 +27,8 @@ def stream_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_laps_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of bronze laps after streaming in all lap timing.
 
-    One row per scheduled session, with the size of its newest delivery and its event. Unreadable files
-    are skipped.
+    One row per scheduled session, with the size of its newest delivery and its event. A file that cannot
+    be read in full is skipped whole.
     """
     inputs = Inputs(spark, data_dir)
     landed = inputs.as_streams().landed_laps(tolerant=True)
@@ -63,7 +63,7 @@ def stream_lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     No lap is dropped for being late: the stored windows of its session are revised instead.
     """
     inputs = Inputs(spark, data_dir)
-    return lap_windows.track_pace(Lake.fresh(inputs), inputs.as_streams().landed_laps())
+    return lap_windows.track_pace(Lake.fresh(inputs), inputs.as_streams().landed_laps(tolerant=True))
 
 
 def stream_session_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

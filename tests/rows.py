@@ -82,10 +82,12 @@ def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
-def damaged_inside(table: str, rows: list[dict], column: str) -> bytes:
-    """Made up for the tests: a Parquet file that is sound but for one column, whose bytes are blanked."""
-    content = bytearray(parquet_bytes(**dict(zip(TABLES[table].names, arrow_table(TABLES[table], rows).columns))))
-    chunk = pq.read_metadata(io.BytesIO(content)).row_group(0).column(TABLES[table].names.index(column))
+def damaged_inside(table: str, rows: list[dict], column: str, row_group: int = 0) -> bytes:
+    """Made up for the tests: a Parquet file in groups of four rows, in one of which a column's bytes are blanked."""
+    sink = io.BytesIO()
+    pq.write_table(arrow_table(TABLES[table], rows), sink, row_group_size=4)
+    content = bytearray(sink.getvalue())
+    chunk = pq.read_metadata(io.BytesIO(content)).row_group(row_group).column(TABLES[table].names.index(column))
     start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
     content[start : start + size] = bytes(size)
     return bytes(content)

@@ -115,11 +115,32 @@ def test_a_failed_copy_from_a_real_folder_fails_the_command(run, tmp_path):
     obstacle.rmdir()
     run(*command)
     assert obstacle.read_text() == "hello"
+    copied_at = obstacle.stat().st_mtime_ns
+    run(*command)
+    assert obstacle.stat().st_mtime_ns == copied_at
+
+
+def test_all_commands_share_one_bucket_count_which_compaction_changes(run, lake, inputs):
+    for line in ("collect results --years 2021 --buckets 5", "promote results", "build-careers"):
+        run(line)
+    run("admit-files", "--files", inputs)
+    assert [table.buckets for table in lake.tables() if table.exists()] == [5] * 5
+    run("compact results --buckets 2")
+    assert {table.buckets for table in lake.tables()} == {2}
+    assert set(bag(lake.read(BRONZE, tables.RESULTS), "driverid")) == {"ann", "bob", "cy"}
+
+
+def test_history_is_kept_archived_replayed_and_caught_up_with(spark, run, lake, tmp_path):
+    for line in ("keep-landed results", "archive results 2030-01-01", "import", "repair-ids", "catch-up"):
+        run(line)
+    assert lake.read(SILVER, tables.POINT_IN_TIME_FEATURES).count() == 6
+    run("as-of 2021-03-08T20:00", "--output", tmp_path / "then")
+    assert slots(spark.read.parquet(str(tmp_path / "then"))) == {"1S"}
 
 
 def test_streams_fill_their_tables(run, lake):
     for line in ("stream-ingest results --years 2021 --modes S", "stream-ingest laps", "stream-pace", "stream-health"):
-        run(line)
+        run(f"{line} --files-per-batch 1")
     assert slots(lake.read(BRONZE, tables.RESULTS)) == {"1S"}
     assert lake.read(BRONZE, tables.LAPS).count() == 2
     for name in (tables.LAP_WINDOWS, tables.SESSION_READINESS, tables.FEED_OUTAGES):

@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.requests import season_cutoffs
 from pitwall.operators.season_walk import Selection
-from pitwall.plans.collect import (
-    DAMAGED_LAP_FILES,
-    LAPS_WITHOUT_DATA,
-    REJECTED_REQUESTS,
-    serve_requests,
-    stage_laps,
-    stage_results,
-)
+from pitwall.plans.collect import LAPS_WITHOUT_DATA, REJECTED_REQUESTS, serve_requests, stage_laps, stage_results
 from pitwall.plans.refresh import refresh_laps
 from pitwall.plans.validate import quarantine_results
 from pitwall.schemas import STRING, SchemaError, struct
+from pitwall.sources.damage import DAMAGED_LAP_FILES
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import ACCEPTED_RESULTS, QUARANTINED_RESULTS, REPORTS, RESULTS, STAGING
 from tests.comparison import assert_same_rows
@@ -152,3 +146,10 @@ def test_validation_names_absent_and_mistyped_columns(spark, lake):
     complaint = "points should be double but is string; status should be string but is absent"
     with pytest.raises(SchemaError, match=complaint):
         quarantine_results(lake, rows, calendar(spark, "1R"))
+
+
+def test_validation_names_a_single_file_that_lacks_columns(spark, lake, tmp_path):
+    land(tmp_path, "raw_results", [landed()])
+    feed(spark, landed("2R")).drop("points", "position").write.mode("append").parquet(f"{tmp_path}/raw_results.parquet")
+    with pytest.raises(SchemaError, match=r"snappy.parquet lacks position, points"):
+        quarantine_results(lake, Inputs(spark, str(tmp_path)).unchecked_results(), calendar(spark, "1R", "2R"))

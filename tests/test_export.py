@@ -14,7 +14,7 @@ from pitwall.plans.export import as_lap_files, as_result_files, export_files, ex
 from pitwall.plans.session_files import load_lap_files, load_result_files
 from pitwall.sources.inputs import Inputs
 from tests.comparison import assert_same_rows
-from tests.rows import NOON, bag, frame, stored
+from tests.rows import NOON, bag, frame, lap, stored
 
 
 def as_writes(files):
@@ -53,3 +53,13 @@ def test_a_row_repeated_very_often_is_written_out_in_full(spark, lake):
 def test_exporting_needs_a_destination(spark, lake):
     with pytest.raises(ValueError, match="destination"):
         export_files(lake, as_result_files(frame(spark, "driver_results", [])), "")
+
+
+def test_exported_laps_have_the_columns_of_a_staged_file_and_failures_are_listed(spark, lake, tmp_path):
+    (tmp_path / "bronze/1/laps/2021_02_R.parquet").mkdir(parents=True)
+    files = as_lap_files(frame(spark, "raw_laps", [lap(3, compound="SOFT"), lap(slot="2R")]))
+    manifest = export_manifest(export_files(lake, files, str(tmp_path)), str(tmp_path))
+    assert bag(manifest, "roundnumber", "file_rows", "error IS NULL") == {(1, 1, True): 1, (2, 0, False): 1}
+    staged_columns = ["DriverId", "LapNumber", "LapTime", "Compound"]
+    file = pd.read_parquet(tmp_path / "bronze/1/laps/2021_01_R.parquet")[staged_columns]
+    assert file.values.tolist() == [["ann", 3.0, 90_000_000_000, "SOFT"]] and file.LapNumber.dtype == float

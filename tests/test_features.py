@@ -12,10 +12,13 @@ from pitwall.features.snapshots import lifetime_snapshots, point_in_time_snapsho
 from pitwall.functions.statistics import STATISTIC_COLUMNS
 from pitwall.plans import silver
 from pitwall.plans.merge import import_results
+from pitwall.schemas import SchemaError
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import LIFETIME_FEATURES, SILVER
+from pitwall.sources.lake import BRONZE, LIFETIME_FEATURES, POINT_IN_TIME_FEATURES, RESULTS, SILVER
+from pitwall.sources.table import Table
 from tests.comparison import assert_same_rows
-from tests.rows import bag, data_files, frame, stored
+from tests.faults import interrupted_on
+from tests.rows import bag, data_files, frame, landed, scheduled, stored
 
 CASE = [
     ("a", "Race", "2000-03-12", 1, 1, 10, "Finished"),
@@ -109,9 +112,10 @@ def test_an_expired_result_leaves_no_trace_in_the_trailing_year(spark, expired):
     assert bag(snapshots.where("year_ref = 2022"), "total_points") == {2.0: 1, 0.0: 1}
 
 
-@pytest.mark.parametrize(
-    "build", [silver.build_lifetime_table, silver.build_point_in_time_table, silver.build_team_table]
-)
+BUILDERS = [silver.build_lifetime_table, silver.build_point_in_time_table, silver.build_team_table]
+
+
+@pytest.mark.parametrize("build", BUILDERS)
 def test_building_a_table_again_adds_no_rows(spark, lake, build):
     rows = [dated("2003-05-01", teamid="red"), dated("2007-05-01", teamid="red")]
     import_results(lake, frame(spark, "driver_results", rows))
@@ -132,3 +136,41 @@ def test_rebuilding_a_year_leaves_the_files_of_the_others(spark, lake):
         ("2004-07-01", 3),
     }
     assert data_files(earlier) == files
+
+
+@pytest.mark.parametrize("build", [*BUILDERS, lambda lake: silver.rebuild_lifetime_years(lake, 2020, 2021)])
+def test_a_year_whose_only_day_moved_away_is_emptied(spark, lake, build):
+    for day in (datetime(2021, 1, 3), datetime(2020, 12, 20)):
+        finale = stored(season=2020, date=day, year=day.year, teamid="red")
+        import_results(lake, frame(spark, "driver_results", [finale]))
+        assert bag(build(lake), "date_ref") == {day.date(): 1}
+
+
+def test_years_without_days_are_logged(spark, lake, caplog):
+    silver.build_lifetime_table(import_results(lake, frame(spark, "driver_results", [stored()])), 2020, 2021)
+    assert "in 2020" in caplog.text and "in 2021" not in caplog.text
+
+
+@pytest.mark.parametrize("build", BUILDERS)
+def test_absent_bronze_and_absent_columns_are_refused(spark, lake, build):
+    with pytest.raises(FileNotFoundError):
+        build(lake)
+    frame(spark, "driver_results", [stored()]).drop("points").write.parquet(lake.path(BRONZE, RESULTS))
+    with pytest.raises(SchemaError, match="points"):
+        build(lake)
+
+
+def test_catching_up_equals_a_rebuild_after_a_restart_and_leaves_earlier_years(spark, lake):
+    """The only session of 2022 moves into 2021, and its driver is replaced."""
+    rows = [stored(season=2020), stored("1R"), stored("9R", "gone", date=datetime(2022, 1, 2), year=2022)]
+    silver.build_point_in_time_table(import_results(lake, frame(spark, "driver_results", rows)))
+    early = data_files(f"{lake.path(SILVER, POINT_IN_TIME_FEATURES)}/year_ref=2020")
+    correction = frame(spark, "raw_results", [landed("9R", "new", delivery=2)])
+    news = correction, frame(spark, "session_schedule", [scheduled("9R")])
+
+    with interrupted_on(Table, "replace", RESULTS):
+        silver.catch_up_point_in_time(lake, *news)
+    assert silver.catch_up_point_in_time(lake, *news) == date(2021, 5, 3)
+    bronze, files = lake.read(BRONZE, RESULTS), data_files(lake.root)
+    assert_same_rows(lake.read(SILVER, POINT_IN_TIME_FEATURES), point_in_time_snapshots(bronze, snapshot_days(bronze)))
+    assert silver.catch_up_point_in_time(lake, *news) is None and early < files == data_files(lake.root)

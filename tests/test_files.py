@@ -14,13 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.catalog import QUERIES
-from pitwall.plans.publish import publish_files, stage_files
-from pitwall.plans.session_files import load_lap_files, load_result_files
-from pitwall.sources.lake import FILES, REPORTS, STAGING
+from pitwall.plans.merge import import_results
+from pitwall.plans.publish import publish_files, waiting_files
+from pitwall.plans.session_files import admission_outcomes, admit_files, load_lap_files, load_result_files
+from pitwall.sources.lake import BRONZE, QUARANTINED_FILES, REPORTS, RESULTS, STAGING
 from pitwall.sources.objects import read_staging_folders
 from pitwall.sources.table import Table
 from tests.faults import interrupted
-from tests.rows import bag, file_write, frame, parquet_bytes
+from tests.rows import bag, damaged_inside, file_write, frame, lap, parquet_bytes, stored
 
 
 def writes(spark, *rows):
@@ -31,8 +32,8 @@ def tree(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
 
-def waiting(lake) -> set[str]:
-    return set(bag(lake.read(STAGING, FILES), "file_name"))
+def waiting(lake, files, destination, prefix="bronze") -> set[str]:
+    return set(bag(waiting_files(lake, files, str(destination), prefix), "file_name"))
 
 
 @pytest.fixture
@@ -43,50 +44,54 @@ def bucket(tmp_path) -> Path:
 def test_names_and_bytes_arrive_unchanged_and_subfolders_stay(spark, lake, bucket):
     names = [".hidden", "_empty", "résumé 100%.csv", "archive.gz"]
     rows = [file_write(number, name, b"x" * number) for number, name in enumerate(names)]
-    stage_files(lake, writes(spark, *rows, file_write(9, "laps", b"1", folder="data/laps")))
-    publish_files(lake, str(bucket), prefix="raw/results/")
+    files = writes(spark, *rows, file_write(9, "laps", b"1", folder="data/laps"))
+    publish_files(lake, files, str(bucket), prefix="raw/results/")
     assert tree(bucket) == {f"raw/results/1/{name}": b"x" * number for number, name in enumerate(names)}
-    assert waiting(lake) == {"laps"}
+    assert waiting(lake, files, bucket, "raw/results/") == {"laps"}
 
 
-def test_a_resent_file_replaces_the_published_one(spark, lake, bucket):
-    for content in (b"first", b"second"):
-        stage_files(lake, writes(spark, file_write(1, "a", content, minutes=1), file_write(2, "a", b"older")))
-        publish_files(lake, str(bucket))
-        assert tree(bucket) == {"bronze/1/a": content}
+def test_a_rewritten_file_is_sent_again_and_no_other(spark, lake, bucket, tmp_path):
+    log = [file_write(1, "a", b"first", minutes=1), file_write(2, "a", b"older"), file_write(3, "b", b"same")]
+    assert bag(publish_files(lake, writes(spark, *log), str(bucket)), "file_id") == {1: 1, 3: 1}
+    assert publish_files(lake, writes(spark, *log), str(bucket)).count() == 0
+    assert tree(bucket) == {"bronze/1/a": b"first", "bronze/1/b": b"same"}
+
+    files = writes(spark, *log, file_write(4, "a", b"second", minutes=2))
+    assert bag(publish_files(lake, files, str(bucket)), "file_id", "replaced_file_id") == {(4, 1): 1}
+    assert tree(bucket) == {"bronze/1/a": b"second", "bronze/1/b": b"same"}
+    assert waiting(lake, files, tmp_path / "elsewhere") == {"a", "b"}
 
 
 def test_a_failed_copy_stays_staged_and_does_not_stop_the_others(spark, lake, bucket):
     obstacle = bucket / "bronze/1/blocked"
     obstacle.mkdir(parents=True)
-    stage_files(lake, writes(spark, file_write(1, "blocked", b"1"), file_write(2, "free", b"2")))
-    receipts = publish_files(lake, str(bucket))
+    files = writes(spark, file_write(1, "blocked", b"1"), file_write(2, "free", b"2"))
+    receipts = publish_files(lake, files, str(bucket))
     assert bag(receipts, "file_name", "error IS NULL") == {("blocked", False): 1, ("free", True): 1}
-    assert (waiting(lake), tree(bucket)) == ({"blocked"}, {"bronze/1/free": b"2"})
+    assert (waiting(lake, files, bucket), tree(bucket)) == ({"blocked"}, {"bronze/1/free": b"2"})
 
     obstacle.rmdir()
-    assert bag(publish_files(lake, str(bucket)), "file_name", "error") == {("blocked", None): 1}
-    assert (waiting(lake), tree(bucket)) == (set(), {"bronze/1/blocked": b"1", "bronze/1/free": b"2"})
+    assert bag(publish_files(lake, files, str(bucket)), "file_name", "error") == {("blocked", None): 1}
+    assert (waiting(lake, files, bucket), tree(bucket)) == (set(), {"bronze/1/blocked": b"1", "bronze/1/free": b"2"})
 
 
 def test_a_name_cannot_escape_the_destination(spark, lake, bucket, tmp_path):
-    stage_files(lake, writes(spark, file_write(1, "../../../escaped", b"1")))
-    assert publish_files(lake, str(bucket)).first().error
+    assert publish_files(lake, writes(spark, file_write(1, "../../../escaped", b"1")), str(bucket)).first().error
     assert not list(tmp_path.rglob("escaped"))
 
 
 def test_a_run_stopped_after_copying_ends_the_same_when_restarted(spark, lake, bucket):
-    stage_files(lake, writes(spark, file_write(1, "a", b"1")))
-    with interrupted(Table, "delete"):
-        publish_files(lake, str(bucket))
-    assert waiting(lake) == {"a"}
-    publish_files(lake, str(bucket))
-    assert (waiting(lake), tree(bucket)) == (set(), {"bronze/1/a": b"1"})
+    files = writes(spark, file_write(1, "a", b"1"))
+    with interrupted(Table, "append"):
+        publish_files(lake, files, str(bucket))
+    assert waiting(lake, files, bucket) == {"a"}
+    publish_files(lake, files, str(bucket))
+    assert (waiting(lake, files, bucket), tree(bucket)) == (set(), {"bronze/1/a": b"1"})
 
 
-def test_publishing_needs_a_destination(lake):
+def test_publishing_needs_a_destination(spark, lake):
     with pytest.raises(ValueError, match="destination"):
-        publish_files(lake, "")
+        publish_files(lake, writes(spark), "")
 
 
 def test_real_staging_folders_are_listed_without_entering_subfolders(spark, bucket):
@@ -127,12 +132,69 @@ def test_drifting_files_become_one_table_and_the_rest_are_reported(spark, lake):
         ("ann", "R", 1.0, moment, 2.0, None, None),
         ("bob", "S", None, None, 0.5, None, None),
         ("cy", "R", None, None, None, timedelta(hours=1), "[1, 2]"),
+        (None, "R", None, None, None, None, None),
     }
     assert set(bag(lake.read(REPORTS, "rejected_driver_results_files"), "file_name", "split(problem, ':')[0]")) == {
         ("2018_04_R.parquet", "unreadable"),
-        ("2018_05_R.parquet", "unreadable"),
         ("notes.txt", "not named after a session"),
     }
+    unfit = lake.read(REPORTS, "unfit_driver_results_values")
+    assert bag(unfit, "file_name", "column", "count") == {("2018_05_R.parquet", "position", 1): 1}
+
+
+@pytest.mark.parametrize("loads", [[[0, 1]], [[0], [1]], [[1], [0]]], ids=str)
+def test_conflicting_types_lose_no_row_and_no_digit_in_any_order(spark, lake, loads):
+    files = [
+        file_write(1, "2018_01_R.parquet", parquet_bytes(Laps=[57.5, 9], Grip=[2, 3], Stamp=[1700000000123456789, 1])),
+        file_write(2, "2019_01_R.parquet", parquet_bytes(Laps=[7], Grip=[0.5], Stamp=[1.5])),
+    ]
+    for load in loads:
+        load_result_files(lake, writes(spark, *(files[number] for number in load)))
+    assert set(bag(lake.read(BRONZE, RESULTS), "laps", "grip", "stamp")) == {
+        (None, 2.0, "1700000000123456789"),
+        (9, 3.0, "1"),
+        (7, 0.5, "1.5"),
+    }
+
+
+def test_a_file_does_not_replace_a_higher_delivery(spark, lake):
+    held = [stored("1R", "new", delivery=7), stored("2R", "old", delivery=0)]
+    files = [file_write(number, f"2021_0{number}_R.parquet", parquet_bytes(DriverId=["filed"])) for number in (1, 2)]
+    bronze = load_result_files(import_results(lake, frame(spark, "driver_results", held)), writes(spark, *files))
+    assert bag(bronze, "driverid", "delivery") == {("new", 7): 1, ("filed", 0): 1}
+    rejected = lake.read(REPORTS, "rejected_driver_results_files")
+    assert bag(rejected, "problem") == {"older than the stored delivery 7": 1}
+
+
+@pytest.mark.parametrize("batches", [[range(6)], [[1, 3, 5], [0, 2, 4], [1, 0]]], ids=["at_once", "torn"])
+def test_admission_keeps_the_last_sound_write_however_the_writes_arrive(spark, lake, batches):
+    name, laps = "2018_01_R.parquet", [lap(number) for number in range(1, 9)]
+    log = [
+        file_write(0, name, parquet_bytes(DriverId=["ann"])),
+        file_write(1, name, parquet_bytes(DriverId=["ann", "bob"])),
+        file_write(2, name, parquet_bytes(DriverId=pa.array([], pa.string()))),
+        file_write(3, name, damaged_inside("raw_laps", laps, "lap_time_ms", row_group=1), "data/laps", minutes=5),
+        file_write(4, name, parquet_bytes(LapNumber=[1.0] * 3), "data/laps"),
+        file_write(5, "notes.txt", b""),
+    ]
+    for batch in batches:
+        admit_files(lake, writes(spark, *(log[number] for number in batch)))
+    assert set(bag(admission_outcomes(lake), "file_id", "verdict", "file_rows", "stored_file_id", "stored_rows")) == {
+        (0, "superseded", 1, 1, 2),
+        (1, "loaded", 2, 1, 2),
+        (2, "empty", None, 1, 2),
+        (3, "unreadable", None, 4, 3),
+        (4, "loaded", 3, 4, 3),
+        (5, "misnamed", None, None, 0),
+    }
+    assert bag(lake.read(STAGING, QUARANTINED_FILES), "file_id") == {2: 1, 3: 1, 5: 1}
+
+
+def test_every_loaded_write_is_stored_in_full(spark, sample_dir):
+    outcomes = QUERIES["quarantine_session_files"](spark, sample_dir)
+    loaded = outcomes.where("verdict = 'loaded'")
+    assert set(bag(loaded, "file_rows = stored_rows AND file_id = stored_file_id")) == {True}
+    assert {"misnamed", "unreadable"} < set(bag(outcomes, "verdict"))
 
 
 def test_laps_written_by_pandas_load(spark, lake):

@@ -10,7 +10,7 @@ import pytest
 from pitwall.features.careers import statistics_by
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import refresh
-from pitwall.plans.careers import build_careers, update_careers
+from pitwall.plans.careers import build_careers, read_careers, update_careers
 from pitwall.plans.collect import stage_results
 from pitwall.plans.maintenance import CompactionError, compact, restamp_details
 from pitwall.plans.merge import import_results, merge_landed_results
@@ -93,7 +93,7 @@ def test_merging_again_finds_everything_stale(stocked, news, schedule):
 def test_updated_careers_equal_a_full_rebuild(spark, lake, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     update_careers(import_results(lake, inputs.results()), inputs.landed_results(), inputs.schedule())
-    assert_same_rows(lake.read(SILVER, CAREERS), statistics_by(lake.read(BRONZE, RESULTS), "driverid"))
+    assert_same_rows(read_careers(lake), statistics_by(lake.read(BRONZE, RESULTS), "driverid"))
 
 
 @pytest.mark.parametrize("table", [SEASON_TALLIES, CAREERS, RESULTS])
@@ -106,6 +106,16 @@ def test_an_interrupted_update_still_deletes_the_driver_left_without_rows(stocke
     assert careers == {("ann", 1): 1, ("cy", 1): 1, ("eve", 2): 1, ("old", 1): 1}
 
 
+def test_an_update_leaves_the_files_of_other_seasons_and_of_the_retired(spark, stocked, news, schedule):
+    build_careers(stocked)
+    old = {file for file in data_files(stocked.folder(SILVER)) if "season=2020" in str(file)}
+    update_careers(stocked, news, schedule)
+    assert len(old) == 2 and old < data_files(stocked.folder(SILVER))
+
+    update_careers(stocked, frame(spark, "raw_results", [landed("1R", "old", season=2022)]), schedule)
+    assert_same_rows(read_careers(stocked), statistics_by(stocked.read(BRONZE, RESULTS), "driverid"))
+
+
 def test_restamping_changes_only_event_details_and_only_once(spark, lake, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     assert restamp_details(import_results(lake, inputs.results()), inputs.schedule()).count() > 0

@@ -14,6 +14,7 @@ from pitwall.features import snapshots
 from pitwall.features.calendar import snapshot_days
 from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.season_walk import Selection
+from pitwall.plans import silver
 from pitwall.plans.merge import import_results
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, RESULTS
@@ -125,3 +126,17 @@ def test_large_inputs_get_bucketed_tables_and_the_same_result(spark, awkward_dir
     rows = QUERIES[name](spark, awkward_dir)
     assert any("bucket_of_3=" in file for file in rows.inputFiles())
     assert_same_rows(rows, open_database(awkward_dir).sql(definition("plans", name)))
+
+
+@pytest.mark.parametrize("build", [snapshots.lifetime_snapshots, snapshots.point_in_time_snapshots])
+def test_snapshot_writers_grow_with_the_rows_and_share_them_evenly(spark, sample_dir, monkeypatch, build):
+    monkeypatch.setattr(snapshots, "ROWS_PER_WRITER", 20_000)
+    results = Inputs(spark, sample_dir).results()
+    writers = build(results, snapshot_days(results)).groupBy(F.spark_partition_id()).count()
+    sizes = [count for _, count in writers.collect()]
+    assert len(sizes) > sum(sizes) / 25_000 and max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+def test_the_newest_snapshot_opens_one_year(spark, lake, awkward_dir, plan_of):
+    silver.build_lifetime_table(import_results(lake, Inputs(spark, awkward_dir).results()))
+    assert re.search(r"PartitionFilters: .*year_ref#\d+ = 20", plan_of(silver.newest_snapshot(lake)))

@@ -84,7 +84,7 @@ def test_shuffled_batches_with_a_failure_match_the_statement(spark, lake, stream
     run(lake, streams, schedule)
     land(tmp_path, source, rows[1::3])
     land(tmp_path, source, rows[2::3])
-    with interrupted_on(Table, "_overwrite", last_table):
+    with interrupted_on(Table, "append" if last_table == tables.PUBLISHED_FILES else "_overwrite", last_table):
         run(lake, streams, schedule)
     assert_same_rows(run(lake, streams, schedule), open_database(awkward_dir).sql(definition("streaming", name)))
 
@@ -133,3 +133,30 @@ def test_a_late_failure_joins_two_outages(lake, streams, tmp_path):
     assert bag(run_outages(lake, streams, None), "failures") == {1: 2}
     land(tmp_path, "feed_deliveries", [fetch(3, 30, error=""), fetch(4, 31)])
     assert bag(run_outages(lake, streams, None), "failures", "sessions") == {(3, 2): 1}
+
+
+def test_a_new_failure_is_grouped_without_the_failures_of_other_months(lake, streams, tmp_path):
+    land(tmp_path, "feed_deliveries", [fetch(1, 0, error="down")])
+    run_outages(lake, streams, None)
+    # Made up for the test: junk in place of the stored failures, which any read of them would trip over.
+    min(data_files(lake.path(tables.SILVER, tables.FAILED_FETCHES))).write_bytes(b"junk")
+    land(tmp_path, "feed_deliveries", [fetch(2, 100_000, error="down")])
+    assert bag(run_outages(lake, streams, None), "failures") == {1: 2}
+
+
+@pytest.mark.parametrize(
+    "run, source, row, size",
+    [
+        (run_results, "raw_results", landed, "1"),
+        (run_careers, "raw_results", landed, "total_sessions"),
+        (run_laps, "raw_laps", lap, "lap_rows"),
+    ],
+)
+def test_a_session_scheduled_late_is_parked_and_released(spark, lake, streams, tmp_path, run, source, row, size):
+    parking = tables.PARKED_LAPS if source == "raw_laps" else tables.PARKED_RESULTS
+    land(tmp_path, source, [row(slot="1R"), row(slot="2R", delivery=2), row(slot="2R", delivery=1)])
+    land(tmp_path, source, [row(slot="2R", delivery=2)])
+    for known, stored_rows, parked in ((["1R"], 1, {(2, 2): 1}), (["1R", "2R"], 3, {})):
+        table = run(lake, streams, frame(spark, "session_schedule", list(map(scheduled, known))))
+        assert table.selectExpr(f"sum({size})").first()[0] == stored_rows
+        assert bag(lake.read(tables.REPORTS, parking), "delivery", "parked_rows") == parked

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.schemas import SESSION
-from pitwall.sources.lake import BRONZE, FILES, REPORTS, RESULTS, STAGING, Lake
+from pitwall.sources.lake import BRONZE, QUARANTINED_FILES, REPORTS, RESULTS, STAGING, Lake
 from pitwall.sources.scratch import Scratch, shared_folder
 from pitwall.sources.table import Table
 from tests.faults import Interrupted, interrupted
@@ -48,7 +48,7 @@ def test_deleting_can_empty_a_partition(spark, bronze):
 
 
 def test_deleting_can_empty_an_unpartitioned_table(spark, lake):
-    table, files = lake.table(STAGING, FILES), frame(spark, "staged_files", [file_write(1, "a", b"1")])
+    table, files = lake.table(STAGING, QUARANTINED_FILES), frame(spark, "staged_files", [file_write(1, "a", b"1")])
     table.write(files)
     table.delete(files.select("file_id"))
     assert table.read().count() == 0
@@ -90,13 +90,13 @@ def test_a_table_keeps_its_bucket_count_and_rewrites_one_bucket(spark, tmp_path)
 
 def test_a_table_without_seasons_rewrites_one_bucket_too(spark, tmp_path):
     files = frame(spark, "staged_files", [file_write(series, "a", b"1", series_id=series) for series in range(40)])
-    Lake(spark, str(tmp_path), buckets=4).table(STAGING, FILES).write(files)
-    table = Lake(spark, str(tmp_path)).table(STAGING, FILES)
+    Lake(spark, str(tmp_path), buckets=4).table(STAGING, QUARANTINED_FILES).write(files)
+    table = Lake(spark, str(tmp_path)).table(STAGING, QUARANTINED_FILES)
     before = data_files(table.path)
     table.delete(files.where("series_id = 7").select("series_id"))
     assert (len(before), len(before & data_files(table.path)), table.read().count()) == (4, 3, 39)
     table.delete(files.select("series_id"))
-    assert (table.read().columns, table.read().count()) == (files.columns, 0)
+    assert (table.read().columns, table.read().count()) == ([*files.columns, "problem"], 0)
 
 
 def test_extra_columns_survive_a_writer_that_does_not_know_them(spark, bronze):
@@ -146,3 +146,20 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_rebucketing_keeps_every_row_even_if_it_is_cut_off(spark, tmp_path, buckets):
+    lake = Lake(spark, str(tmp_path), buckets=2)
+    lake.table(BRONZE, RESULTS).write(results(spark, *(stored(series_id=series) for series in range(20))))
+    with interrupted(Table, "_overwrite"):
+        lake.table(BRONZE, RESULTS).rebucket(buckets)
+    table = lake.table(BRONZE, RESULTS)
+    assert (table.buckets, len(data_files(table.path))) == (buckets, buckets)
+    assert bag(table.read(), "series_id") == dict.fromkeys(range(20), 1)
+
+
+def test_reading_one_season_opens_no_file_of_another(bronze):
+    # Made up for the test: junk in place of a stored file.
+    min(data_files(f"{bronze.path}/season=2020")).write_bytes(b"junk")
+    assert bronze.read().where("season = 2021").count() == 4
