@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm.corpus import Workspace, read_table, tokenizer_path, whole_row
+from pitwall.llm.corpus import Workspace, columns_except, read_table, tokenizer_path, whole_row
 from pitwall.llm.exact_dedup import drop_exact_copies
 from pitwall.llm.jaccard_join import drop_near_copies
 from pitwall.llm.language_id import keep_known_languages, learn_languages
@@ -45,7 +45,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     packed = docs.select("doc_id", "text", "source", whole_row(docs, "text").alias("rest"))
     drawn = mix_sources(packed).documents
-    return drawn.select(*(drawn["text"] if name == "text" else drawn["rest"][name].alias(name) for name in docs.columns))
+    return drawn.select("text", "rest.*").select(*columns_except(docs))
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     previous = None
     for name, stage in STAGES:
-        folder = Workspace(spark, name)
+        folder = Workspace(spark, name).until_exit()
         docs = folder.pin(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
