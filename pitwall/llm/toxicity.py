@@ -37,6 +37,8 @@ _FRAME_HEAD, _FRAME_TAIL = b"\x01\x02\x03", b" " * 24
 _DICTIONARY_WINDOWS = 2000
 _DICTIONARY_BYTES = 128 << 10
 _LEVEL = 6
+# One byte can be saved merely because a match lies nearer in one dictionary than in the other.
+_MIN_SAVING_BYTES = 2
 # A window counts as toxic if it is this many times as frequent in toxic documents, if the log-likelihood
 # ratio of that is this large, and if it carries on average this share of the evidence in its documents.
 _MIN_RATE_RATIO, _MIN_EVIDENCE, _MIN_SHARE = 16, 5.0, 0.02
@@ -52,13 +54,13 @@ class Dictionaries:
     floor: int
 
     def distances(self, windows: list[str]) -> list[int]:
-        """Each window's distance from toxic text in bytes: ``FAR`` at most, and if ordinary text is as near."""
+        """Each window's distance from toxic text in bytes, or ``FAR`` unless ordinary text is clearly farther."""
         as_toxic, as_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
 
         def distance(framed: bytes) -> int:
-            size = len(as_toxic(framed))
-            suspect = size - self.floor < FAR and size < len(as_ordinary(framed))
-            return max(size - self.floor, 0) if suspect else FAR
+            excess = max(len(as_toxic(framed)) - self.floor, 0)
+            suspect = excess < FAR and len(as_ordinary(framed)) - self.floor >= excess + _MIN_SAVING_BYTES
+            return excess if suspect else FAR
 
         return [distance(_framed(window)) for window in windows]
 
