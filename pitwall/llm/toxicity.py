@@ -190,7 +190,8 @@ def _train_dictionary(windows: list[bytes]) -> bytes:
     sample = b"".join(windows) + _FRAME_TAIL
     if len(sample) < 1024:
         return sample  # Too little to train on. Any bytes can serve as a dictionary as they are.
-    options = {"k": 1024, "d": 8, "f": 20, "split_point": 1.0, "level": _LEVEL}
+    # The trainer picks segments of k bytes, and a window at the edge of one would be cut in two.
+    options = {"k": min(len(sample), _DICTIONARY_BYTES // 2), "d": 8, "f": 20, "split_point": 1.0, "level": _LEVEL}
     return zstandard.train_dictionary(_DICTIONARY_BYTES, [sample] * 8, **options).as_bytes()
 
 
