@@ -67,11 +67,11 @@ def publish_files(
 
 def waiting_files(lake: Lake, writes: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
     """The newest write of each file, without its bytes, unless it or a newer one has been published."""
-    held = published_files(lake, destination).select("object_key", write_order().alias("held"))
+    held = published_files(lake, destination).select(*FILE, "object_key", write_order().alias("held"))
     return (
         last_writes(writes)
         .withColumn("object_key", object_key(prefix))
-        .join(held, "object_key", "left")
+        .join(held, [*FILE, "object_key"], "left")
         .where(F.col("held").isNull() | (write_order() > F.col("held")))
         .withColumn("replaced_file_id", F.col("held.file_id"))
         .drop("held")
