@@ -18,6 +18,7 @@ from pitwall.llm.corpus import WHITE_SPACE, Workspace, columns_except, one_row_p
 from pitwall.sources.scratch import pinned
 
 _LOCAL_BYTES = 16 << 20
+_IDS_PER_SALT = 1024
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -69,18 +70,18 @@ def _find_copies(documents: DataFrame, salts: int, digest: Callable[[Column], Co
 
 def _combine(texts: DataFrame, digests: DataFrame, salts: int) -> DataFrame:
     """A row for each distinct text whose digest occurs twice. It keeps its ``content`` only if digests collide."""
-
-    def salt_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(salts))
+    # The salt follows from the id alone, so a repeated task sends each document where it went before, however
+    # its rows are batched. Neighbouring ids share a salt, so that copies in one batch can be combined.
+    salt = F.pmod(F.xxhash64(F.expr(f"doc_id div {_IDS_PER_SALT}")), F.lit(salts)).alias("salt")
 
     def merged(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys, "content").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
 
-    singles = texts.select("digest", "content", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
-    local = singles.mapInArrow(_combine_locally, singles.schema).withColumn("salt", salt_of("keep_id"))
+    singles = texts.select("digest", salt, "content", F.col("doc_id").alias("keep_id"), F.expr("1L AS copies"))
+    local = singles.mapInArrow(_combine_locally, singles.schema)
 
     # A text whose digest is unique has no copy, so it leaves at the first shuffle and is spared the second.
-    per_digest = digests.groupBy("digest").agg(F.count("*").alias("n"), F.collect_set(salt_of("doc_id")).alias("salts"))
+    per_digest = digests.groupBy("digest").agg(F.count("*").alias("n"), F.collect_set(salt).alias("salts"))
     repeated = per_digest.where("n > 1").select("digest", F.explode("salts").alias("salt"))
     salt_winners = merged(local.join(repeated, ["digest", "salt"], "left_semi"), "digest", "salt")
 
@@ -92,9 +93,9 @@ def _combine(texts: DataFrame, digests: DataFrame, salts: int) -> DataFrame:
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["content"], _LOCAL_BYTES):
-            equal = pa.table(batch[part]).group_by(["digest", "content"], use_threads=False)
+            equal = pa.table(batch[part]).group_by(["digest", "salt", "content"], use_threads=False)
             winners = equal.aggregate([("keep_id", "min"), ("copies", "sum")])
-            in_order = winners.select(["digest", "content", "keep_id_min", "copies_sum"])
+            in_order = winners.select(["digest", "salt", "content", "keep_id_min", "copies_sum"])
             yield from in_order.rename_columns(batch.schema.names).to_batches()
 
 

@@ -25,7 +25,7 @@ def test_groups_follow_the_whole_content_whatever_the_digest(spark, digest):
     kinds = [*ODD_TEXTS * 2, "a b", "a\t\r\n b", "a  b", " a b", "A b", *["hot"] * 300]
     kinds += [long + "x", long + "x", long + "y"]
     random.Random(1).shuffle(kinds)
-    texts = dict(enumerate(kinds, -5))
+    texts = {100 * n: text for n, text in enumerate(kinds, -5)}
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
