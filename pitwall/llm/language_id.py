@@ -105,8 +105,11 @@ def keep_known_languages(
     """The rows, unchanged, that are identified as one of ``languages``, by default any that the model knows.
 
     Texts without letters go, and so do those that score below ``min_score``. Its default is about what a
-    text reaches by chance, in 2048 dimensions, when it shares no trigram with any language.
+    text reaches by chance, in 2048 dimensions, when it shares no trigram with any language. A model that
+    has learned no language has no ground to reject a text with letters.
     """
+    if not model.languages and languages is None:
+        return documents.where(text_or_empty().rlike(r"\p{L}"))
     packed = documents.select(whole_row(documents).alias("row"), "text")
     wanted = F.col("lang_pred").isin(list(model.languages) if languages is None else languages)
     accepted = wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)

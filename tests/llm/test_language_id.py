@@ -50,3 +50,4 @@ def test_the_filter_keeps_rows_of_known_languages_unchanged(spark, model):
     assert bag(kept, "doc_id", "lang_pred") == {(1, None): 2, (None, None): 1}
     assert kept.columns == documents.columns and clashing_columns_survive(kept)
     assert bag(keep_known_languages(documents, model, ["cc"]), "doc_id") == {None: 1}
+    assert bag(keep_known_languages(documents, learn_languages(documents)), "doc_id") == {1: 2, None: 1, 4: 1}
