@@ -67,7 +67,7 @@ def publish_files(
 
 def waiting_files(lake: Lake, writes: DataFrame, destination: str, prefix: str = BRONZE) -> DataFrame:
     """The newest write of each file, without its bytes, unless it or a newer one has been published."""
-    held = published_files(lake, destination).select(*FILE, "object_key", write_order().alias("held"))
+    held = published_files(lake, destination, around=writes).select(*FILE, "object_key", write_order().alias("held"))
     return (
         last_writes(writes)
         .withColumn("object_key", object_key(prefix))
@@ -78,10 +78,11 @@ def waiting_files(lake: Lake, writes: DataFrame, destination: str, prefix: str =
     )
 
 
-def published_files(lake: Lake, destination: str) -> DataFrame:
-    """Each file at the destination with the write that it came from, by the ledger."""
-    there = F.col("destination") == filesystem.qualify(lake.spark, destination)
-    files = lake.read(STAGING, PUBLISHED_FILES).where(there).groupBy(*FILE, "object_key")
+def published_files(lake: Lake, destination: str, around: DataFrame | None = None) -> DataFrame:
+    """Each file at the destination with the write that it came from; if given, only in the buckets ``around`` some."""
+    ledger = lake.table(STAGING, PUBLISHED_FILES)
+    sent = ledger.read() if around is None else ledger.read_around(around)
+    files = sent.where(F.col("destination") == filesystem.qualify(lake.spark, destination)).groupBy(*FILE, "object_key")
     return files.agg(F.max(write_order()).alias("last")).select(*FILE, "object_key", "last.*")
 
 

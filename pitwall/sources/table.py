@@ -69,7 +69,13 @@ class Table:
     @cached_property
     def buckets(self) -> int:
         """The folder names record the bucket count, so a table keeps its own until it is rebucketed."""
-        return self._buckets_in(self.path) if self.layout.bucket_by else 1
+        if not self.layout.bucket_by:
+            return 1
+        for parent in filesystem.entries(self.spark, self.path) if self.layout.partition_by else _WHOLE:
+            for name in filesystem.entries(self.spark, f"{self.path}/{parent}"):
+                bucket = _BUCKET.match(name)
+                return int(bucket[1]) if bucket else 1
+        return self._buckets_if_new
 
     def exists(self) -> bool:
         return any(filesystem.entries(self.spark, self.path))
@@ -81,7 +87,7 @@ class Table:
     def require(self, *columns: str) -> DataFrame:
         """``read`` for jobs that must not take a wrong path for an empty table, or an absent column for nulls."""
         found = self._found_schema()
-        if found is None:
+        if found is None or not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"No table at {self.path}")
         if absent := [name for name in columns if name not in found.names]:
             raise SchemaError(f"{self.path} lacks the columns {', '.join(absent)}")
@@ -260,13 +266,6 @@ class Table:
             columns[f"bucket_of_{self.buckets}"] = F.pmod(F.hash(self.layout.bucket_by), F.lit(self.buckets))
         return columns
 
-    def _buckets_in(self, root: str) -> int:
-        for parent in filesystem.entries(self.spark, root) if self.layout.partition_by else _WHOLE:
-            for name in filesystem.entries(self.spark, f"{root}/{parent}"):
-                bucket = _BUCKET.match(name)
-                return int(bucket[1]) if bucket else 1
-        return self._buckets_if_new
-
     def _partitions_in(self, root: str, within: Iterable[str] | None = None) -> list[str]:
         """The partition folders under ``root``, looking only ``within`` some top-level ones if given."""
         names = sorted(filesystem.entries(self.spark, root))
