@@ -13,6 +13,9 @@ from pitwall.sources.scratch import Scratch
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A table of up to this many ids, some tens of megabytes in memory, is sent to every executor.
+MOST_BROADCAST_IDS = 1_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,6 +45,11 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return chosen.union(documents.where(F.col("doc_id").isNull()))
 
 
+def broadcast_if_few(per_id: DataFrame) -> DataFrame:
+    """Count a narrow, cheaply read table, so that a join with it shuffles the texts only if it is long."""
+    return F.broadcast(per_id) if per_id.count() <= MOST_BROADCAST_IDS else per_id
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows``, however they are spelled, but for ``names``."""
     left_out = {name.lower() for name in names}

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import Words, list_array, ngram_hashes, offsets_of, ranges, with_computed
-from pitwall.llm.corpus import Workspace, columns_except, one_row_per_id
+from pitwall.llm.corpus import Workspace, broadcast_if_few, columns_except, one_row_per_id
 from pitwall.llm.divide_skip import InvertedIndex
 from pitwall.operators.components import connected_components
 from pitwall.operators.joins import look_up
@@ -59,7 +59,7 @@ def drop_near_copies(
     """The document with the smallest id of each component of ``join_similar``, with its columns unchanged."""
     documents = one_row_per_id(documents)
     copies = _join(documents, shingle_words, threshold, block_sets).where("component_id <> doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*columns_except(documents))
+    return documents.join(broadcast_if_few(copies), "doc_id", "left_anti").select(*columns_except(documents))
 
 
 def _join(documents: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
@@ -69,7 +69,7 @@ def _join(documents: DataFrame, shingle_words: int, threshold: float, block_sets
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     with Workspace(documents.sparkSession, "jaccard-join") as work:
         sizes = _screen(texts, shingle_words, similarity, work)
-        suspects = texts.join(sizes.where("suspect"), "doc_id", "left_semi")
+        suspects = texts.join(broadcast_if_few(sizes.where("suspect").select("doc_id")), "doc_id", "left_semi")
         classes, members = _classes(suspects, shingle_words, work)
         routes = work.pin(_routes(classes, similarity))
         cliques = work.pin(_cliques(classes, routes, similarity, block_sets, work))
