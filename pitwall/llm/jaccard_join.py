@@ -182,28 +182,26 @@ def _cliques(
 
     shared = F.size(F.array_intersect("shingles", "centre"))
     near = _reaches(shared, F.col("size") + F.size("centre") - shared, (1 + similarity) / 2)
-    core = look_up(residents, consensus, "home").where(near).select("class_id", "home", "copies")
-    totals = core.groupBy("home").agg(
-        F.min("class_id").alias("clique"), F.count("*").alias("clique_sets"), F.sum("copies").alias("total")
-    )
-    cliques = look_up(core, totals, "home")
-    return cliques.selectExpr("class_id", "clique", "clique_sets", "total - copies AS clique_links")
+    core = work.pin(look_up(residents, consensus, "home").where(near).select("class_id", "home", "copies"))
+    totals = core.groupBy("home").agg(F.min("class_id").alias("clique"), F.sum("copies").alias("total"))
+    return look_up(core, totals, "home").selectExpr("class_id", "clique", "total - copies AS clique_links")
 
 
 def _search(classes: DataFrame, routes: DataFrame, similarity: Fraction, block_sets: int) -> DataFrame:
     """For each class and tile in which it has links: their number, and a ``root`` that they lead to."""
     visits = routes.withColumn("leader", F.explode("leaders"))
-    largest_clique = F.max(F.struct("clique_sets", "clique"))["clique"].alias("main_clique")
-    groups = visits.groupBy("leader").agg(F.count("*").alias("sets"), largest_clique).where("sets > 1")
-    in_core = F.coalesce(F.col("clique") == F.col("main_clique"), F.lit(False))
-    visits = look_up(visits, groups, "leader").withColumn("core", in_core)
-
-    def blocks_for(chosen: Column) -> Column:
-        load = F.greatest(F.col("size") / _BLOCK_SHINGLES_PER_SET, F.lit(1.0))
-        return F.ceil(F.sum(F.when(chosen, F.ceil(load)).otherwise(0)) / block_sets).cast("int")
+    load = F.sum(F.ceil(F.col("size") / _BLOCK_SHINGLES_PER_SET)).alias("load")
+    parties = visits.groupBy("leader", "clique").agg(load, F.count("*").alias("sets"))
+    largest_clique = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("main")
+    groups = parties.groupBy("leader").agg(F.sum("load").alias("load"), F.sum("sets").alias("sets"), largest_clique)
+    blocks = groups.where("sets > 1").selectExpr(
+        "leader",
+        "main.clique AS main_clique",
+        f"int(ceil((load - nvl(main.load, 0)) / {block_sets})) AS `outer`",
+        f"int(ceil(nvl(main.load, 0) / {block_sets})) AS `inner`",
+    )
 
-    core = F.col("core")
-    blocks = visits.groupBy("leader").agg(blocks_for(~core).alias("outer"), blocks_for(core).alias("inner"))
+    core = F.col("clique") == F.col("main_clique")
     # The blocks of a group's main clique come after the others, and never have to meet each other.
     draw = F.hash("class_id")
     block = F.when(core, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
