@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pitwall.llm.batches import as_strings, code_points, list_array, offsets_of, ranges, with_computed
+from pitwall.llm.batches import as_strings, code_points, list_array, offsets_of, slices, with_computed
 from pitwall.llm.double_array import NO_KEY, DoubleArrayTrie
 
 SPACE_MARKER = "▁"
@@ -33,6 +33,8 @@ UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _BEYOND_UNICODE = 0x110000
+# A lattice takes about a hundred times the memory of its words, so it is built for this many bytes at a time.
+_LATTICE_BYTES = 128 << 10
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -114,10 +116,9 @@ class UnigramModel:
         """Each distinct word of the texts is segmented once, and its ids are copied to where it stands."""
         words, first_words = self._split([self._normalise(text).encode() for text in as_strings(texts)])
         distinct = words.dictionary_encode()
-        ids, offsets = self._segment(distinct.dictionary)
-        codes = distinct.indices.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        return list_array(offsets_of(lengths)[first_words], ids[ranges(offsets[codes], lengths)])
+        parts = [self._segment(distinct.dictionary[part]) for part in slices(distinct.dictionary, _LATTICE_BYTES)]
+        ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(distinct.indices)
+        return list_array(ids.offsets.to_numpy()[first_words], ids.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Join the pieces, and take off the space that encoding put before the first word."""
@@ -154,8 +155,8 @@ class UnigramModel:
         words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
         return words, np.searchsorted(offsets, text_offsets)
 
-    def _segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in one array, and where each word's begin."""
+    def _segment(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
         # A code point that no piece has follows each word, so that no match runs into the next.
         offsets = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         points = code_points(" ".join([*as_strings(words), ""])).copy()
@@ -175,7 +176,7 @@ class UnigramModel:
             spelled = points[places[unknown]].tobytes().decode("utf-32-le").encode()
             ids = np.repeat(ids, repeats)
             ids[np.repeat(unknown, repeats)] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
-        return ids, offsets_of(repeats)[np.searchsorted(places, offsets)]
+        return list_array(offsets_of(repeats)[np.searchsorted(places, offsets)], ids)
 
     def _viterbi(self, points: np.ndarray) -> np.ndarray:
         """For each character, the piece of the best segmentation that ends with it, or ``NO_KEY``.

@@ -71,4 +71,4 @@ def test_ids_that_no_encoding_gives_still_decode(spark):
     the, broken_byte = model().normaliser.piece_to_id(["▁the", "<0xC3>"])
     rows = [(None,), ([],), ([1, the, the, 2],), ([None, 10**6],), ([broken_byte],)]
     decoded = decode_documents(spark.createDataFrame(rows, "token_ids array<int>"), tokenizer_path(PIECE_MODEL))
-    assert bag(decoded, "text") == {"": 2, "the the": 1, " ⁇  ⁇ ": 1, "�": 1}
+    assert bag(decoded, "text") == {"": 2, "the the": 1, " ⁇  ⁇ ": 1, "\ufffd": 1}

@@ -19,8 +19,8 @@ from tests.rows import bag
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # What a cut can break: special strings, contractions, composed characters, and runs without any boundary.
 FRAGMENTS = [
-    *"a Z 7 ' 's 're ! <| |> <|endoftext|> <|startoftext|> é ̣ ̸ = İ 語 🦜 ᄒ ᅡ ᆫ".split(),
-    *(" ", "\n", " ", " word", " " * 40, "x" * 70, "!" * 50, "́" * 30),
+    *"a Z 7 ' 's 're ! <| |> <|endoftext|> <|startoftext|> e\u0301 \u0323 \u0338 = İ 語 🦜 \u1112 \u1161 \u11ab".split(),
+    *(" ", "\n", "\u00a0", " word", " " * 40, "x" * 70, "!" * 50, "\u0301" * 30),
 ]
 
 

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "one",
     "  two  words\n",
     "12 345 !?",
-    "nul\x00byte and no-break spaces\x1cstay",
-    "é é İ ß ẞ ΟΔΟΣ 한글 語 🦜 \U0010ffff",
+    "nul\x00byte and\u00a0no-break\u2003spaces\x1cstay",
+    "e\u0301 é İ ß ẞ ΟΔΟΣ 한글 語 🦜 \U0010ffff",
     "it's <|endoftext|> <s> ▁marker",
 ]
 
