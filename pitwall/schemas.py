@@ -27,7 +27,7 @@ FILE = ["series_id", "folder", "file_name"]
 
 # Streamed rows carry this column, a hash of the landed file that they came from.
 SOURCE_ID = "source_id"
-# Where damaged files are tolerated they also carry that file's URI. The column's metadata names their table.
+# Where damaged files are tolerated they also carry that file's URI. The column's metadata describes their table.
 LANDED_FILE = "landed_file"
 
 RACE = "R"

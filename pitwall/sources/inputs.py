@@ -79,7 +79,8 @@ class Inputs:
         if not self.streaming:
             return rows
         file = F.col("_metadata.file_path")
-        origin = [file.alias(schemas.LANDED_FILE, metadata={"table": self._path(name)})] if tolerant else []
+        table = {"path": self._path(name), "schema": schema.toDDL()}
+        origin = [file.alias(schemas.LANDED_FILE, metadata=table)] if tolerant else []
         return rows.select("*", F.xxhash64(file).alias(schemas.SOURCE_ID), *origin)
 
     def _read(self, name: str, schema: StructType, tolerant: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.schemas import LANDED_FILE, SOURCE_ID
+from pitwall.schemas import LANDED_FILE
 from pitwall.sources.damage import damaged_lap_files, without_files
 from pitwall.sources.lake import Lake
 
@@ -26,8 +26,8 @@ def drain(lake: Lake, name: str, stream: DataFrame, merge: Callable[[Lake, DataF
     @cache
     def damaged() -> dict[str, str]:
         """Asked during the first batch, when the files of all this run's batches have landed."""
-        reader = lake.spark.read.schema(stream.drop(SOURCE_ID, LANDED_FILE).schema)
-        return damaged_lap_files(reader.parquet(stream.schema[LANDED_FILE].metadata["table"]), lake)
+        table = stream.schema[LANDED_FILE].metadata
+        return damaged_lap_files(lake.spark.read.schema(table["schema"]).parquet(table["path"]), lake)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream runs in its own copy of the session, where Spark may have turned adaptive

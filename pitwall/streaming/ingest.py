@@ -73,6 +73,7 @@ def _ingest(lake: Lake, name: str, parking: str, landed: DataFrame, schedule: Da
             if not unknown.isEmpty():
                 merge_sessions(current.table(STAGING, parking), unknown)
             store(current, rows)
+        _report_parked(current, parking)
 
     parked = lake.table(STAGING, parking)
     if parked.exists():
@@ -81,8 +82,12 @@ def _ingest(lake: Lake, name: str, parking: str, landed: DataFrame, schedule: Da
             if not due.isEmpty():
                 store(lake, due)
                 parked.delete(due.select(*SESSION).distinct())
+                _report_parked(lake, parking)
 
     drain(lake, name, landed, store_or_park)
+
+
+def _report_parked(lake: Lake, parking: str) -> None:
     waiting = lake.read(STAGING, parking).groupBy(*DELIVERY).agg(F.count("*").alias("parked_rows"))
     if not lake.report(parking, waiting).isEmpty():
         log.warning("Some sessions are not scheduled and stay parked; see the report %s", parking)
