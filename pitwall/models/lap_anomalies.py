@@ -9,6 +9,8 @@ from pitwall.functions.laps import is_racing, sectors_disagree
 from pitwall.operators.deliveries import current_laps
 from pitwall.schemas import LAP, SESSION, SESSION_DRIVER
 
+KINDS = ("timing_fault", "driving_error", "damage")
+
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 _LEAST_SIGMA = 0.002
@@ -17,12 +19,13 @@ _LEAST_CARS = 5
 _MOST_LAPS_APART = 3
 
 
-def find_anomalies(landed_laps: DataFrame, threshold: float = 5.0) -> DataFrame:
+def find_anomalies(landed_laps: DataFrame, threshold: float = 3.5) -> DataFrame:
     """One row per suspicious lap, with the ``anomaly`` that it suggests and the ``evidence``.
 
     Normal is learnt per session from medians, which the anomalies themselves cannot drag: the pace
     of the field on each lap, each driver's offset from it, and the scatter that remains. ``score``
-    is a racing lap's distance from ``expected_ms`` in units of that scatter.
+    is a racing lap's distance from ``expected_ms`` in units of that scatter. The default
+    ``threshold`` balances precision and recall on the labelled races before 2022.
 
     - ``timing_fault``: the row contradicts itself or the clock, or no car could have set its time.
     - ``damage``: the car was slow on consecutive racing laps, with at most two other laps between.
@@ -62,6 +65,20 @@ def find_anomalies(landed_laps: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
+def compare_with_labels(labelled_laps: DataFrame) -> DataFrame:
+    """For each kind of incident, and for ``any``: how well the flags agree with people's labels.
+
+    Only laps that someone looked at are counted, each once.
+    """
+    flags = find_anomalies(labelled_laps.withColumn("delivery", F.lit(0))).select(*LAP, "anomaly")
+    judged = labelled_laps.where("incident IS NOT NULL").select(*LAP, "incident").distinct().join(flags, LAP, "left")
+    pairs = judged.groupBy("incident", "anomaly").count().withColumn("kind", F.explode(F.lit(["any", *KINDS])))
+    labelled, flagged = (f"({name} = kind OR kind = 'any' AND {name} <> 'none')" for name in ("incident", "anomaly"))
+    counted = {"labelled": labelled, "flagged": flagged, "agreed": f"{labelled} AND {flagged}"}
+    totals = pairs.groupBy("kind").agg(*(F.expr(f"sum(if({rule}, count, 0)) {name}") for name, rule in counted.items()))
+    return totals.selectExpr("*", "try_divide(agreed, flagged) AS precision", "try_divide(agreed, labelled) AS recall")
+
+
 def _with_scores(laps: DataFrame) -> DataFrame:
     """Add ``expected_ms`` and ``score`` to timed racing laps; other laps have no normal to compare with."""
     session, same_lap = Window.partitionBy(*SESSION), Window.partitionBy(*SESSION, "lapnumber")

@@ -140,6 +140,14 @@ def lap_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_anomalies.find_anomalies(Inputs(spark, data_dir).landed_laps())
 
 
+def lap_anomaly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of the anomaly flags, by kind, on the races that people have labelled.
+
+    The labels are opinions and miss incidents too, so neither figure can reach 1.
+    """
+    return lap_anomalies.compare_with_labels(Inputs(spark, data_dir).reviewed_laps())
+
+
 def tyre_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much slower a lap gets with each lap of tyre age, by venue and compound.
 

@@ -23,6 +23,7 @@ TABLES = {
     "feed_deliveries": schemas.FETCH_LOG,
     "staged_files": schemas.FILE_WRITES,
     "collect_requests": schemas.REQUESTS,
+    "reviewed_laps": schemas.REVIEWED_LAPS,
 }
 SESSION_NAMES = {"R": "Race", "S": "Sprint", "Q": "Qualifying"}
 NOON = datetime(2021, 6, 1, 12)

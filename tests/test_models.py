@@ -223,10 +223,8 @@ def test_slow_laps_far_apart_are_no_damage_whatever_lies_between(spark):
 
 
 def test_anomalies_agree_with_the_incidents_that_people_labelled(spark, sample_dir):
-    labelled = Inputs(spark, sample_dir).reviewed_laps().withColumn("delivery", F.lit(0))
-    judged = labelled.where("incident IS NOT NULL").distinct().join(lap_anomalies.find_anomalies(labelled), LAP, "left")
-    outcomes = bag(judged, "incident <> 'none'", "anomaly IS NOT NULL")
-    assert outcomes[True, True] > 3 * outcomes[False, True] and outcomes[True, True] > outcomes[True, False]
+    overall = QUERIES["lap_anomaly_accuracy"](spark, sample_dir).where("kind = 'any'").first()
+    assert overall.precision > 0.75 and overall.recall > 0.5
 
     found = QUERIES["lap_anomaly_detection"](spark, sample_dir)
     assert set(bag(found, "anomaly")) == {"timing_fault", "driving_error", "damage"}
