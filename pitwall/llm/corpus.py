@@ -35,13 +35,15 @@ def text_or_empty(column: str = "text") -> Column:
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key: rows that share an id are one document, the one with the greatest text.
 
-    Rows without an id all stay. No result could name them, so they are compared with nothing and no
-    filter removes them. The ids are checked first, so that sound input is not shuffled.
+    Ties go by the other columns. Rows without an id all stay. No result could name them, so they are compared
+    with nothing and no filter removes them. The ids are checked first, so that sound input is not shuffled.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     if named.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
         return documents
-    chosen = named.groupBy("doc_id").agg(F.max_by(whole_row(named), text_or_empty()).alias("row")).select("row.*")
+    row = whole_row(named)
+    greatest = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
+    chosen = named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
     return chosen.union(documents.where(F.col("doc_id").isNull()))
 
 

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import WordCache, Words, as_strings, list_array, offsets_of, owners_of, ranges, with_computed
-from pitwall.llm.corpus import Workspace, text_or_empty
+from pitwall.llm.corpus import Workspace, broadcast_if_few, text_or_empty
 
 FAR = 5
 FOLDS = 3
-BROADCAST_LABELS = 1_000_000
 
 # Zstandard looks for no matches in a few bytes, nor in the last eight of its input. A frame around each
 # window gives it room, and lets a match say that it spans the word from its first letter to its last.
@@ -119,8 +118,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts. Copies fall into the same fold, so that none is measured by what was learned from it."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
-    known = F.broadcast(known) if labels.count() <= BROADCAST_LABELS else known
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(known, "doc_id")
+    texts = documents.select("doc_id", text_or_empty().alias("text")).join(broadcast_if_few(known), "doc_id")
     draw = F.xxhash64("text")
     return texts.select("text", "toxic", draw.alias("draw"), F.pmod(draw, F.lit(FOLDS)).alias("fold"))
 
