@@ -8,14 +8,13 @@ The automata that most text has to meet are broadcast, up to a fixed number of w
 would send the corpus through one machine, so each further shard is built in the tasks that its readers
 are shuffled to. Both ways give the same spans.
 
-Words are compared as they are, so nothing is ever removed for a hash. Hashes only choose the shard. A
-collision of two among 64-bit hashes could at worst hide one window of a passage that is very common.
+Words are compared as they are, so nothing is ever removed for a hash. Hashes only choose the shard,
+and a collision in their 64 bits could at worst hide one window of a very common passage.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -89,8 +88,7 @@ def _match_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     broadcast = passages.sparkSession.sparkContext.broadcast(tables)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = defaultdict(lambda: SuffixAutomaton.of([]))
-        automata.update((shard, SuffixAutomaton(*parts)) for shard, parts in broadcast.value.items())
+        automata = {shard: SuffixAutomaton(*parts) for shard, parts in broadcast.value.items()}
         for batch in batches:
             yield from _spans(pa.table(batch), automata.__getitem__, min_words).to_batches()
 
