@@ -1,7 +1,9 @@
 """From raw documents to token ids: identify languages, drop copies, mix the sources and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts of any length, takes a null text for an empty one, and gives no rows for none. Rows that repeat an id
+pass the first stage as they are and leave the second as one, the one with the greatest text.
 """
 
 from __future__ import annotations
