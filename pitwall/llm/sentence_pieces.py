@@ -13,7 +13,10 @@ merging would give.
 from __future__ import annotations
 
 import itertools
+import operator
 import re
+from array import array
+from collections import deque
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -33,8 +36,10 @@ UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _BEYOND_UNICODE = 0x110000
-# A lattice takes about a hundred times the memory of its words, so it is built for this many bytes at a time.
-_LATTICE_BYTES = 128 << 10
+# A lattice takes about a hundred bytes for each character, so it is built for this many at a time.
+_LATTICE_CHARS = 128 << 10
+# Stretches beyond this length, such as runs of one character, are too few to gain by advancing together.
+_LONG_STRETCH = 1024
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -78,6 +83,7 @@ class UnigramModel:
     byte_ids: np.ndarray | None
     dummy_prefix_ids: np.ndarray
     words_are_separate: bool
+    longest_piece: int
 
     @classmethod
     def load(cls, model_file: str) -> UnigramModel:
@@ -110,13 +116,14 @@ class UnigramModel:
             byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32) if byte_ids else None,
             dummy_prefix_ids=np.array([n for piece, n in pieces.items() if adds_prefix and piece[0] == " "], int),
             words_are_separate=not any(re.search("[^ ] ", piece) for piece in pieces),
+            longest_piece=max(map(len, pieces)),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each distinct word of the texts is segmented once, and its ids are copied to where it stands."""
         words, first_words = self._split([self._normalise(text).encode() for text in as_strings(texts)])
         distinct = words.dictionary_encode()
-        parts = [self._segment(distinct.dictionary[part]) for part in slices(distinct.dictionary, _LATTICE_BYTES)]
+        parts = [self._segment(distinct.dictionary[part]) for part in slices(distinct.dictionary, _LATTICE_CHARS)]
         ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(distinct.indices)
         return list_array(ids.offsets.to_numpy()[first_words], ids.values)
 
@@ -181,16 +188,35 @@ class UnigramModel:
     def _viterbi(self, points: np.ndarray) -> np.ndarray:
         """For each character, the piece of the best segmentation that ends with it, or ``NO_KEY``.
 
-        Boundaries that no piece crosses cut the lattice into independent stretches, and all stretches
-        advance together, one character at a time. Of equally good paths, the longer last piece wins.
+        Boundaries that no piece crosses cut the text into independent stretches, so even a text without spaces
+        needs only a bounded lattice at a time. Of equally good paths, the longer last piece wins.
         """
-        lattice, cuts = self._lattice(points)
-        longest_first = np.argsort(-np.diff(cuts), kind="stable")
-        starts, lengths = cuts[:-1][longest_first], np.diff(cuts)[longest_first]
+        chosen = np.empty(len(points), np.int32)
+        done = 0
+        while done < len(points):
+            lattice, cuts = self._lattice(points, done, _LATTICE_CHARS)
+            solved = self._solve(points[done:], lattice, cuts) if len(cuts) else self._walk(points[done:])
+            chosen[done : done + len(solved)] = solved
+            done += len(solved)
+        return chosen
+
+    def _solve(self, points: np.ndarray, lattice: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Solve the stretches that end at ``cuts``."""
+        lengths = np.diff(cuts, prepend=0)
+        starts, short = cuts - lengths, lengths <= _LONG_STRETCH
+        chosen = self._advance_together(lattice[: cuts[-1] + 1], starts[short], lengths[short])
+        for start, end in zip(starts[~short], cuts[~short]):
+            chosen[start:end] = self._walk(points[start:end])
+        return chosen
+
+    def _advance_together(self, lattice: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Solve many stretches of one lattice at once, a character at a time."""
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[longest_first], lengths[longest_first]
         reaching = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), side="right")
 
-        best = np.zeros(len(points) + 1)
-        last_length = np.zeros(len(points) + 1, np.int64)
+        best = np.zeros(len(lattice))
+        last_length = np.zeros(len(lattice), np.int64)
         for step, (active, going_on) in enumerate(itertools.pairwise([*reaching.tolist(), 0]), 1):
             ends = starts[:active] + step
             sizes = np.arange(min(step, lattice.shape[1]), 0, -1)
@@ -200,7 +226,7 @@ class UnigramModel:
             # Where a stretch ends the next one begins, whose score has to stay 0.
             best[ends[:going_on]] = paths[np.arange(going_on), winners[:going_on]]
 
-        chosen = np.full(len(points), NO_KEY, np.int32)
+        chosen = np.full(len(lattice) - 1, NO_KEY, np.int32)
         ends = starts + lengths
         while len(ends):
             chosen[ends - 1] = lattice[ends, last_length[ends] - 1]
@@ -208,8 +234,34 @@ class UnigramModel:
             starts, ends = starts[ends > starts], ends[ends > starts]
         return chosen
 
-    def _lattice(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece of each length that ends at each boundary, and the boundaries that no piece crosses."""
+    def _walk(self, points: np.ndarray) -> np.ndarray:
+        """Solve the first stretch of ``points``, however long, holding only a back pointer for each character."""
+        best_newest_first = deque([0.0], self.longest_piece)
+        last_piece, last_length = array("i"), array("H")
+        cuts = []
+        while not len(cuts):
+            lattice, cuts = self._lattice(points, len(last_piece), _LONG_STRETCH)
+            rows = lattice[1 : cuts[0] + 1 if len(cuts) else None]
+            for pieces, scores in zip(rows.tolist(), self.scores[rows].tolist()):
+                score, length = max(zip(map(operator.add, best_newest_first, scores), itertools.count(1)))
+                best_newest_first.appendleft(score)
+                last_piece.append(pieces[length - 1])
+                last_length.append(length)
+
+        chosen = np.full(len(last_piece), NO_KEY, np.int32)
+        place = len(chosen) - 1
+        while place >= 0:
+            chosen[place] = last_piece[place]
+            place -= last_length[place]
+        return chosen
+
+    def _lattice(self, points: np.ndarray, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lattice of ``size`` characters from ``start`` on, with boundaries counted from there.
+
+        Returns the piece of each length that ends at each boundary, and the later boundaries that no piece crosses.
+        """
+        before = min(start, self.longest_piece)
+        points = points[start - before : start + size + self.longest_piece]
         by_length = list(self.trie.matches(points))
         lattice = np.full((len(points) + 1, max(len(by_length), 1)), NO_KEY, np.int32)
         lattice[:, 0] = self.unknown_id
@@ -218,7 +270,7 @@ class UnigramModel:
             lattice[starts + length, length - 1] = ids
             reach[starts] = starts + length
         uncrossed = np.maximum.accumulate(reach) == np.arange(1, len(points) + 1)
-        return lattice, np.flatnonzero(np.append(True, uncrossed))
+        return lattice[before : before + size + 1], np.flatnonzero(uncrossed[before : before + size]) + 1
 
 
 def _log_scores(scores: np.ndarray) -> np.ndarray:

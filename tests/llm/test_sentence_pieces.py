@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from pitwall.llm import sentence_pieces
 from pitwall.llm.batches import code_points
 from pitwall.llm.corpus import tokenizer_path
 from pitwall.llm.double_array import DoubleArrayTrie
@@ -59,6 +61,26 @@ def test_a_unigram_model_gives_the_ids_of_the_library(tmp_path, byte_fallback):
     assert ids.to_pylist() == SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts)
 
 
+@pytest.mark.parametrize(("lattice_chars", "long_stretch"), [(1, 1), (7, 3), (40, 100), (500, 17)])
+def test_the_ids_do_not_depend_on_where_the_lattice_is_cut(monkeypatch, lattice_chars, long_stretch):
+    dice = random.Random(3)
+    fragments = ["=" * 53, "a" * 40, " " * 35, "-" * 17, "international", "the", "語", "𝔘", " "]
+    texts = pa.array(["".join(dice.choices(fragments, k=8)) for _ in range(12)])
+    whole = model().encode(texts)
+    monkeypatch.setattr(sentence_pieces, "_LATTICE_CHARS", lattice_chars)
+    monkeypatch.setattr(sentence_pieces, "_LONG_STRETCH", long_stretch)
+    assert model().encode(texts) == whole
+
+
+def test_a_huge_text_without_spaces_needs_no_lattice_of_its_size():
+    text, encoder = "".join(random.Random(4).choices("abcdefghij0123+/", k=2_000_000)), model()
+    tracemalloc.start()
+    ids = encoder.encode(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(text) and encoder.decode(ids).to_pylist() == [text]
+
+
 def test_odd_and_long_documents_decode_to_their_texts(spark):
     texts = dict(enumerate([*ODD_TEXTS, babble(random.Random(2), "ka lo mi é", 100_000), "a" * 5000, "語" * 50_000]))
     encoded = encode_documents(with_clashing_columns(corpus(spark, texts)), tokenizer_path(PIECE_MODEL))
