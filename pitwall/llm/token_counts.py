@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
 from pitwall.llm.batches import WordCache, Words, as_strings, offsets_of, slices, with_computed
+from pitwall.llm.word_boundaries import encodes_words_alone
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 
-# One word of each kind that pre-tokenizers tell apart.
-_KINDS_OF_WORD = ("word", "Word", "é", "語", "7", "42", "'s", "?!", "\u0301")
-
 
 def count_tokens(
     documents: DataFrame, tokenizer_file: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
@@ -82,7 +80,7 @@ class TokenCounter:
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         # How far a cut reaches: it can break a special string, a contraction or a composed character.
         self._margin = max([4, *map(len, special)])
-        self._known_words = WordCache(self._lengths) if self._ignores_white_space(special) else None
+        self._known_words = WordCache(self._lengths) if encodes_words_alone(tokenizer) else None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
@@ -137,13 +135,3 @@ class TokenCounter:
         batches = (texts[start : start + 1024] for start in range(0, len(texts), 1024))
         encode = self._tokenizer.encode_batch_fast
         return [len(encoding) for batch in batches for encoding in encode(batch, add_special_tokens=False)]
-
-    def _ignores_white_space(self, special: list[str]) -> bool:
-        """Whether words of all kinds, around each kind of white space, are encoded as they are alone."""
-
-        def ids(text: str) -> list[int]:
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-        cases = itertools.product(("", *_KINDS_OF_WORD), (*" \t\n\v\f\r", "  "), ("", *_KINDS_OF_WORD))
-        unbroken = all(token.split() == [token] for token in special)
-        return unbroken and all(ids(one + gap + other) == ids(one) + ids(other) for one, gap, other in cases)

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from pitwall.llm.corpus import tokenizer_path
 from pitwall.llm.token_counts import TokenCounter, count_tokens
+from pitwall.llm.word_boundaries import encodes_words_alone
 from tests.llm.texts import ODD_TEXTS, by_id, clashing_columns_survive, corpus, prose, with_clashing_columns
 from tests.rows import bag
 
@@ -53,6 +54,25 @@ def test_odd_and_huge_documents_are_counted_exactly(spark, name):
     assert by_id(counted, "n_tokens") == {doc_id: whole(name, text) for doc_id, text in texts.items()}
 
 
+def test_only_a_tokenizer_that_drops_white_space_is_counted_word_by_word():
+    assert [encodes_words_alone(library(name)) for name in TOKENIZERS] == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("part", "step"),
+    [
+        ("normalizer", normalizers.Replace("can not", "cannot")),
+        ("pre_tokenizer", pre_tokenizers.Split(Regex(r"can not|[^\s]+"), "removed", invert=True)),
+        ("pre_tokenizer", pre_tokenizers.Split(Regex(r"(?<=can )n|[^\s]+"), "removed", invert=True)),
+    ],
+)
+def test_rules_that_reach_across_white_space_are_counted_exactly(part, step):
+    tokenizer, text = Tokenizer.from_file(tokenizer_path(TOKENIZERS[0])), "we can not go"
+    setattr(tokenizer, part, step)
+    assert not encodes_words_alone(tokenizer)
+    assert TokenCounter(tokenizer).count(pa.array([text])).tolist() == [len(tokenizer.encode(text))]
+
+
 def test_repeated_and_unnamed_rows_keep_their_columns(spark):
     documents = with_clashing_columns(corpus(spark, [(1, "a b"), (1, "a b"), (None, "a")]))
     counted = count_tokens(documents.withColumnRenamed("lang", "N_TOKENS"), tokenizer_path(TOKENIZERS[0]))
