@@ -10,6 +10,8 @@ passes through one task. The rows themselves are shuffled twice and arrive ready
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,25 +20,36 @@ from pitwall.operators.parallelism import spread
 from pitwall.sources.scratch import pinned
 
 
-def assign_shards(documents: DataFrame, shards: int, seed: int = 0, source: str = "source") -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int, seed: int = 0, source: str = "source", told_apart_by: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` in it, gapless from 0.
 
     The shards' row counts are at most one apart; with fewer rows than shards some stay empty. The result
-    depends on the rows and the seed, not on their partitioning. Null is a source of its own. Repeated
-    rows and rows without an id each get a slot, in the order of their texts' hashes. Sources that tie
+    depends on the rows and the seed, not on their partitioning. Null is a source of its own. Sources that tie
     for a fraction go in the order of their names.
+
+    Every row gets a slot. Rows are shuffled by their id, or by their text if they have none. Where ids repeat,
+    ``told_apart_by`` names further columns to shuffle by, such as a mixture's ``epoch``. Rows that still tie
+    follow each other within their source, in the order of their texts' hashes.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     total = documents.count()
     bits = cell_bits(total)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "doc_id"), 1)
-    shuffled = documents.select(
-        whole_row(documents, "shard", "slot").alias("row"),
-        F.array(source).alias("stratum"),
-        draw.alias("draw"),
-        F.shiftright(draw, 63 - bits).alias("cell"),
-    )
+
+    def dealt(rows: DataFrame, identity: str) -> DataFrame:
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), identity, *told_apart_by), 1)
+        return rows.select(
+            whole_row(rows, "shard", "slot").alias("row"),
+            F.array(source).alias("stratum"),
+            draw.alias("draw"),
+            F.shiftright(draw, 63 - bits).alias("cell"),
+        )
+
+    # With a scan for each kind of row, counting the cells reads no text where Parquet's statistics show no null id.
+    named = F.col("doc_id").isNotNull()
+    shuffled = dealt(documents.where(named), "doc_id").union(dealt(documents.where(~named), "text"))
 
     in_source = Window.partitionBy("stratum")
     counted = shuffled.groupBy("stratum", "cell").count()
@@ -57,9 +70,16 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0, source: str
     return cut.select("row.*", F.col("shard").cast("int"), slot.alias("slot"))
 
 
-def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0, source: str = "source") -> None:
+def write_shards(
+    documents: DataFrame,
+    path: str,
+    shards: int,
+    seed: int = 0,
+    source: str = "source",
+    told_apart_by: Sequence[str] = (),
+) -> None:
     """Write a folder ``shard=N`` of Parquet files for each shard, each file in slot order. ``path`` must be new."""
-    assigned = assign_shards(documents, shards, seed, source)
+    assigned = assign_shards(documents, shards, seed, source, told_apart_by)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

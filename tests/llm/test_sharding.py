@@ -50,5 +50,18 @@ def test_odd_repeated_and_unnamed_rows_each_get_a_slot_without_python(spark, cap
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_epochs_of_a_document_are_shuffled_apart(spark):
+    mixture = corpus(spark, ROWS[:200]).selectExpr("*", "explode(array(0, 1, 2)) AS epoch")
+    assigned = assign_shards(mixture, 10, told_apart_by=["epoch"])
+    assert len(bag(assigned, "doc_id", "shard")) > 500
+    assert bag(assigned, "shard", "slot") == {(shard, slot): 1 for shard in range(10) for slot in range(60)}
+
+
+def test_rows_without_an_id_are_shuffled_by_the_seed(spark):
+    documents = corpus(spark, [(None, f"text {n}") for n in range(200)])
+    one, other = (bag(assign_shards(documents, 4, seed), "text", "shard") for seed in (1, 2))
+    assert one.total() == other.total() == 200 and len(one & other) < 80
+
+
 def test_fewer_rows_than_shards_get_a_shard_each(spark):
     assert bag(assign_shards(corpus(spark, ROWS[:2]), 16), "shard", "slot") == {(0, 0): 1, (8, 0): 1}
