@@ -66,11 +66,12 @@ def mix_sources(
     """Draw documents so that every source meets its quota to within half a document.
 
     ``tokens`` gives a document's length, by default in words. One is added for the separator that ends
-    it, so null and empty texts weigh 1. Null is a source of its own. Repeated rows and rows without an id
-    are documents like any other; ties in the seeded order go by the hash of the text.
+    it, so null and empty texts weigh 1. Null is a source of its own. Repeated rows are documents like any
+    other, and ties in the seeded order go by the hash of the text. Rows without an id are dealt by their text.
     """
     length = F.regexp_count(text_or_empty(), F.lit(WORD)) if tokens is None else tokens
-    draw = F.xxhash64(F.lit(seed).cast("long"), F.lit("mixing"), "doc_id")
+    unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = F.xxhash64(F.lit(seed).cast("long"), F.lit("mixing"), "doc_id", unnamed_text)
     dealt = documents.select(
         whole_row(documents, "epoch", "mix_tokens", "mix_position").alias("row"),
         F.array(source).alias("stratum"),

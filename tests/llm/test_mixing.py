@@ -60,6 +60,12 @@ def test_each_source_meets_its_quota_and_uses_its_documents_evenly(spark):
     assert draw(partitions=7, seed=0) == uses != draw(partitions=3, seed=1)
 
 
+def test_rows_without_an_id_are_dealt_by_the_seed(spark):
+    documents = corpus(spark, [(None, f"text {n}") for n in range(200)])
+    one, other = (bag(mix_sources(documents, Target(budget=150), seed).documents, "text") for seed in (1, 2))
+    assert one.total() == other.total() == 50 and len(one & other) < 25
+
+
 def test_one_source_of_odd_and_repeated_rows_comes_back_as_it_is(spark):
     rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in [*ODD_TEXTS, "long " * 100_000]]
     documents = with_clashing_columns(corpus(spark, rows))
