@@ -11,7 +11,7 @@ repeats drown out the rest. Case is ignored, and each run of other characters th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,7 @@ MAX_LANGUAGES = 2000
 _BLANK = ord(" ")
 _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 1024
+_PIECE_CHARS = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, UNDETERMINED], object)
 
         def identify(texts: pa.Array) -> list:
-            trigrams, owners = _trigrams(texts)
+            trigrams, counts = _counts_by_text(texts)
             if not model.languages or not len(trigrams):
                 return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-            encoded = pa.array(trigrams).dictionary_encode()
-            width = len(encoded.dictionary)
-            counts = np.bincount(owners * width + encoded.indices.to_numpy(), minlength=len(texts) * width)
-            counts = counts.reshape(len(texts), width)
-            cosines = _unit(space.bundle(encoded.dictionary.to_numpy(), counts)) @ model.prototypes.T
+            cosines = _unit(space.bundle(trigrams, counts)) @ model.prototypes.T
             nearest = np.where(counts.any(axis=1), cosines.round(9).argmax(axis=1), -1)
             return [names[nearest], cosines.max(axis=1).round(9).clip(0, 1)]
 
@@ -153,30 +150,73 @@ class _Space:
         return profiles
 
 
+def _counts_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a slice of texts, and a row of their counts for each. A huge text comes alone."""
+    if len(texts) == 1:
+        trigrams, counts = _count_in_pieces(texts[0].as_py())
+        return trigrams, counts[None, :]
+    trigrams, owners = _trigrams(texts)
+    encoded = pa.array(trigrams).dictionary_encode()
+    width = len(encoded.dictionary)
+    counts = np.bincount(owners * width + encoded.indices.to_numpy(), minlength=len(texts) * width)
+    return encoded.dictionary.to_numpy(), counts.reshape(len(texts), width)
+
+
+def _total_counts(texts: pa.Array) -> Sequence:
+    """The distinct trigrams of a slice of texts, and their counts in all of them together."""
+    return _count_in_pieces(texts[0].as_py()) if len(texts) == 1 else pc.value_counts(_trigrams(texts)[0]).flatten()
+
+
+def _count_in_pieces(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count one text's trigrams in bounded memory. Each piece goes on from the last two letters before it."""
+    trigrams = counts = np.zeros(0, np.int64)
+    letters, padded = np.array([_BLANK]), f"{text} "
+    for start in range(0, len(padded), _PIECE_CHARS):
+        letters = np.append(letters[-2:], _folded(padded[start : start + _PIECE_CHARS]))
+        letters = letters[_first_of_blanks(letters)]
+        found, times = np.unique(_packed(letters), return_counts=True)
+        trigrams, which = np.unique(np.append(trigrams, found), return_inverse=True)
+        counts = np.bincount(which, np.append(counts, times)).astype(np.int64)
+    return trigrams, counts
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every trigram of the texts as one integer, and the number of its text. A text without letters has none."""
-    points = code_points("".join(f" {text} " for text in as_strings(texts)))
+    """Every trigram of the texts, and the number of its text. A text without letters has none."""
+    letters = _folded("".join(f" {text} " for text in as_strings(texts)))
     owners = owners_of(pc.utf8_length(texts).to_numpy() + 2)
+    shown = _first_of_blanks(letters)
+    shown[1:] |= owners[1:] != owners[:-1]
+    letters, owners = letters[shown], owners[shown]
+    inside = owners[:-2] == owners[2:]
+    return _packed(letters)[inside], owners[2:][inside]
+
+
+def _folded(text: str) -> np.ndarray:
+    """The code point of each letter in lower case, and a blank for every other character."""
+    points = code_points(text)
     folded = np.full(points.max() + 1, _BLANK, np.int64)
     for point in np.flatnonzero(np.bincount(points)).tolist():
         if chr(point).isalpha():
             folded[point] = ord(chr(point).lower()[0])
-    letters = folded[points]
+    return folded[points]
 
-    shown = letters != _BLANK
-    shown[1:] |= shown[:-1] | (owners[1:] != owners[:-1])
-    shown[0] = True
-    letters, owners = letters[shown], owners[shown]
-    inside = owners[:-2] == owners[2:]
-    trigrams = (letters[:-2] << 2 * _LETTER_BITS) | (letters[1:-1] << _LETTER_BITS) | letters[2:]
-    return trigrams[inside], owners[2:][inside]
+
+def _first_of_blanks(letters: np.ndarray) -> np.ndarray:
+    """Selects all letters, and the first blank of each run."""
+    is_letter = letters != _BLANK
+    return np.append(True, is_letter[1:] | is_letter[:-1])
+
+
+def _packed(letters: np.ndarray) -> np.ndarray:
+    """Every three consecutive letters as one integer."""
+    return (letters[:-2] << 2 * _LETTER_BITS) | (letters[1:-1] << _LETTER_BITS) | letters[2:]
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in _by_language(batch):
             for part in slices(rows["text"], 1 << 20):
-                trigrams, counts = pc.value_counts(_trigrams(rows["text"][part])[0]).flatten()
+                trigrams, counts = _total_counts(rows["text"][part])
                 yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "trigram": trigrams, "count": counts})
 
 

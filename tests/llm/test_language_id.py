@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from pitwall.llm import language_id
 from pitwall.llm.language_id import identify_languages, keep_known_languages, learn_languages
 from tests.llm.texts import ODD_TEXTS, babble, by_id, clashing_columns_survive, corpus, with_clashing_columns
 from tests.rows import bag
@@ -37,6 +43,18 @@ def test_scores_do_not_depend_on_the_partitioning(spark, model):
     assert by_id(one, "lang_score") == by_id(many, "lang_score")
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aB語 ,7", max_size=30), min_size=1, max_size=2), st.integers(1, 9))
+def test_trigrams_are_counted_alike_together_and_in_pieces(texts, piece_chars):
+    with mock.patch.object(language_id, "_PIECE_CHARS", piece_chars):
+        trigrams, counts = language_id._counts_by_text(pa.array(texts))
+    spelled = ["".join(chr(trigram >> shift & 0x1FFFFF) for shift in (42, 21, 0)) for trigram in trigrams.tolist()]
+    for text, row in zip(texts, counts.tolist(), strict=True):
+        words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+        plain = " ".join(["", *words, ""])
+        assert +Counter(dict(zip(spelled, row))) == Counter(plain[n : n + 3] for n in range(len(plain) - 2))
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     texts = dict(enumerate([*ODD_TEXTS, "x", "語"]))
     found = by_id(identify_languages(corpus(spark, texts), model), "lang_pred = 'und'", "lang_score BETWEEN 0 AND 1")
