@@ -4,9 +4,9 @@ The reference is the corpus itself, narrowed to the passages that may be repeate
 shards, each indexed by a suffix automaton. Passages are streamed through the automaton of their topic's
 shard for matching statistics, and the maximal spans that reach the length threshold are removed.
 
-The automata that most text has to meet are broadcast, up to a fixed number of words. Broadcasting all
-would send the corpus through one machine, so each further shard is built in the tasks that its readers
-are shuffled to. Both ways give the same spans.
+The automata that most text has to meet are broadcast, up to a fixed number of words and of bytes.
+Broadcasting all would send the corpus through one machine, so each further shard is built in the tasks
+that its readers are shuffled to. Both ways give the same spans.
 
 Words are compared as they are, so nothing is ever removed for a hash. Hashes only choose the shard,
 and a collision in their 64 bits could at worst hide one window of a very common passage.
@@ -15,7 +15,7 @@ and a collision in their 64 bits could at worst hide one window of a very common
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from pitwall.sources.scratch import pinned
 _SPANS = "doc_id long, start int, end int"
 _READERS_PER_REFERENCE_WORD = 8
 _RANKED_TOPICS = 10_000
+# A word can be of any length, so their number alone would not bound a broadcast.
+MOST_BROADCAST_BYTES = 16 << 20
 
 
 def remove_repeated_spans(
@@ -63,15 +65,12 @@ def remove_repeated_spans(
 
 
 def _match(passages: DataFrame, min_words: int, shard_words: int, broadcast_words: int, work: Workspace) -> DataFrame:
-    indexed = F.sum(F.when(F.col("reference"), F.col("n_words")).otherwise(0)).alias("indexed")
-    topics = work.pin(passages.groupBy("topic").agg(indexed, F.sum("n_words").alias("streamed")))
+    loads = ["sum(if(reference, n_words, 0))", "sum(if(reference, octet_length(text), 0))", "sum(n_words)"]
+    topics = passages.groupBy("topic").agg(*map(F.expr, loads))
+    topics = work.pin(topics.toDF("topic", "indexed", "indexed_bytes", "streamed"))
 
     most_read = topics.orderBy((F.col("indexed") - F.col("streamed")), "topic").limit(_RANKED_TOPICS)
-    shard_of, used = {}, 0
-    for topic, words, _ in most_read.collect():
-        if used + words <= broadcast_words:
-            shard_of[topic] = used // shard_words
-            used += words
+    shard_of = broadcast_shards(most_read.drop("streamed").collect(), shard_words, broadcast_words)
     table = pa.table({"topic": pa.array(shard_of, pa.int64()), "shard": pa.array(shard_of.values(), pa.int64())})
     chosen = F.broadcast(passages.sparkSession.createDataFrame(table))
 
@@ -80,6 +79,16 @@ def _match(passages: DataFrame, min_words: int, shard_words: int, broadcast_word
     return in_place.unionByName(_match_shuffled(*others, min_words, shard_words))
 
 
+def broadcast_shards(topics: Iterable[tuple[int, int, int]], shard_words: int, broadcast_words: int) -> dict[int, int]:
+    """The shard of each topic that still fits the broadcast, given the topics with their words and bytes in turn."""
+    shard_of, used_words, used_bytes = {}, 0, 0
+    for topic, words, size in topics:
+        if used_words + words <= broadcast_words and used_bytes + size <= MOST_BROADCAST_BYTES:
+            shard_of[topic] = used_words // shard_words
+            used_words, used_bytes = used_words + words, used_bytes + size
+    return shard_of
+
+
 def _match_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     """Stream passages, where they lie, through automata whose reference is known to be small."""
     reference = passages.where("reference").toArrow()

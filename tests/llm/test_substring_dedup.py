@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pitwall.llm.substring_dedup import remove_repeated_spans
+from pitwall.llm.substring_dedup import MOST_BROADCAST_BYTES, broadcast_shards, remove_repeated_spans
 from pitwall.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.brute_force import kept_words, words
 from tests.llm.texts import ODD_TEXTS, by_id, clashing_columns_survive, corpus, edited, prose, with_clashing_columns
@@ -62,3 +62,8 @@ def test_spans_are_maximal_and_the_rest_keeps_its_white_space(spark):
         (3, "", "[]"): 1,
     }
     assert cut.columns[:-3] == documents.columns and clashing_columns_survive(cut)
+
+
+def test_topics_of_too_many_or_too_long_words_are_not_broadcast():
+    topics = [(1, 30, 200), (2, 20, MOST_BROADCAST_BYTES), (3, 90, 500), (4, 40, 300)]
+    assert broadcast_shards(topics, shard_words=25, broadcast_words=100) == {1: 0, 4: 1}
