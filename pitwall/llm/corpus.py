@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.scratch import Scratch, sealed_folders
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,9 +78,28 @@ class Workspace(Scratch):
     """Scratch space for a chain of large steps, each of which frees its shuffle files once it is written."""
 
     def pin(self, rows: DataFrame) -> DataFrame:
-        before = self.spark.conf.get(_RELEASE_SHUFFLES)
-        self.spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(self.spark):
             return super().pin(rows)
-        finally:
-            self.spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``compute`` as Parquet in a subfolder of ``folder``, or those that an earlier run completed there.
+
+    Each attempt writes a subfolder of its own and seals it last. What a failed one left is neither read nor removed.
+    """
+    if not sealed_folders(spark, folder):
+        attempt, rows = Scratch.timestamped(spark, folder), compute()
+        with _releasing_shuffles(spark):
+            rows.write.parquet(attempt.path)
+        attempt.seal()
+    return spark.read.parquet(sealed_folders(spark, folder)[-1])
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
