@@ -8,15 +8,19 @@ pass the first stage as they are and leave the second as one, the one with the g
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm.corpus import Workspace, columns_except, read_table, tokenizer_path, whole_row
+from pitwall.llm.corpus import Workspace, columns_except, read_table, stored_once, tokenizer_path, whole_row
 from pitwall.llm.exact_dedup import drop_exact_copies
 from pitwall.llm.jaccard_join import drop_near_copies
 from pitwall.llm.language_id import keep_known_languages, learn_languages
 from pitwall.llm.mixing import mix_sources
 from pitwall.llm.queries import PIECE_MODEL
 from pitwall.llm.sentence_pieces import encode_documents
+from pitwall.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +79,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result under ``output``, and return them by name.
+
+    After a failure, the same call goes on with the first stage that was not completed. Other documents
+    therefore need another ``output``.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{output.rstrip('/')}/{number}_{name}"
+        docs = results[name] = stored_once(spark, folder, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' results are kept; a rerun resumes there")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(build_session(), options.inputs, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
