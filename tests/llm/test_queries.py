@@ -75,3 +75,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert set(ids["mixing"]) < set(ids["near_dedup"]) and max(ids["mixing"].values()) > 1
     assert ids["sentence_pieces"] == ids["mixing"] and set(bag(docs, "lossless")) == {True}
     assert clashing_columns_survive(docs)
+
+
+def test_a_failed_pipeline_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    corpus(spark, {1: "a", 2: "b", 3: None}).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def steady(spark, docs, sf_dir):
+        calls.append("steady")
+        return docs.where("text IS NOT NULL")
+
+    def shaky(spark, docs, sf_dir):
+        calls.append("shaky")
+        return docs.where("doc_id > 1" if calls.count("shaky") > 1 else "assert_true(doc_id > 1) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("steady", steady), ("shaky", shaky)])
+    arguments = ["--inputs", str(tmp_path), "--output", str(tmp_path / "prepared")]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["steady", "shaky", "shaky"]
+    assert capsys.readouterr().out == "steady: 2 rows\nshaky: 1 rows\n"
