@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER, object_key, session_file_name
 from pitwall.schemas import INT, SESSION, struct
 from pitwall.sources.lake import BRONZE, Lake
-from pitwall.sources.objects import get_objects, put_objects
+from pitwall.sources.objects import few_files_at_a_time, get_objects, put_objects
+from pitwall.sources.scratch import pinned
 from pitwall.sources.session_files import decode_files, encode_files
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,8 @@ def export_files(lake: Lake, files: DataFrame, destination: str, prefix: str = B
     if not destination:
         raise ValueError("Name the destination root to export to")
     outgoing = files.select(*SESSION, object_key(prefix).alias("object_key"), "content")
-    receipts = lake.report(EXPORT_RECEIPTS, put_objects(outgoing, destination))
+    with few_files_at_a_time(files.sparkSession):
+        receipts = lake.report(EXPORT_RECEIPTS, put_objects(outgoing, destination))
     if failed := receipts.where("error IS NOT NULL").count():
         log.error("%d sessions could not be exported; see the report %s", failed, EXPORT_RECEIPTS)
     return receipts
@@ -85,7 +87,9 @@ def export_manifest(receipts: DataFrame, destination: str) -> DataFrame:
         F.count_if(F.col("problem").isNull()).alias("file_rows"),
         F.max("problem").alias("error"),
     )
-    return arrived.unionByName(receipts.where("error IS NOT NULL"), allowMissingColumns=True).fillna({"file_rows": 0})
+    manifest = arrived.unionByName(receipts.where("error IS NOT NULL"), allowMissingColumns=True)
+    with few_files_at_a_time(receipts.sparkSession):
+        return pinned(manifest.fillna({"file_rows": 0}), "manifest")
 
 
 def _as_files(rows: DataFrame, folder: str, names: dict[str, str]) -> DataFrame:

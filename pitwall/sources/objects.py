@@ -11,7 +11,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,10 +22,18 @@ from pyspark.sql import functions as F
 from pitwall.functions.file_names import LAPS_FOLDER, RESULTS_FOLDER
 from pitwall.operators.parallelism import spread
 from pitwall.schemas import BINARY, FILE, FILE_WRITES, STRING, struct
+from pitwall.session import setting
 from pitwall.sources import filesystem
 
 # File systems on which a half-written file is visible, and on which folders must be created.
 _HIERARCHICAL = ("local", "hdfs")
+# A batch of files ends with the one that takes it to this size.
+_BYTES_PER_BATCH = 1 << 20
+
+
+def few_files_at_a_time(spark: SparkSession) -> AbstractContextManager:
+    """For jobs that hand files to Python, where a worker would otherwise hold several batches of thousands."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BYTES_PER_BATCH)
 
 
 def put_objects(files: DataFrame, root: str) -> DataFrame:
@@ -129,7 +137,7 @@ def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _read_in_chunks(store: fs.FileSystem, paths: list[str], limit: int = 32 << 20) -> Iterator[list[bytes]]:
+def _read_in_chunks(store: fs.FileSystem, paths: list[str], limit: int = _BYTES_PER_BATCH) -> Iterator[list[bytes]]:
     chunk, size = [], 0
     for path in paths:
         with store.open_input_stream(path, compression=None) as source:

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.season_walk import Selection
+from pitwall.plans import export
 from pitwall.plans.collect import stage_laps, stage_results
 from pitwall.plans.export import as_lap_files, as_result_files, export_files, export_manifest
 from pitwall.plans.session_files import load_lap_files, load_result_files
 from pitwall.sources.inputs import Inputs
 from tests.comparison import assert_same_rows
-from tests.rows import NOON, bag, frame, lap, stored
+from tests.rows import NOON, bag, frame, lap, parquet_bytes, stored
 
 
 def as_writes(files):
@@ -63,3 +64,22 @@ def test_exported_laps_have_the_columns_of_a_staged_file_and_failures_are_listed
     staged_columns = ["DriverId", "LapNumber", "LapTime", "Compound"]
     file = pd.read_parquet(tmp_path / "bronze/1/laps/2021_01_R.parquet")[staged_columns]
     assert file.values.tolist() == [["ann", 3.0, 90_000_000_000, "SOFT"]] and file.LapNumber.dtype == float
+
+
+def test_python_holds_only_a_few_exported_files_at_a_time(spark, lake, monkeypatch):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    def watched(step):
+        return lambda files, *others: step(files.mapInArrow(refuse_large, files.schema), *others)
+
+    for name in ("put_objects", "decode_files"):
+        monkeypatch.setattr(export, name, watched(getattr(export, name)))
+    sessions = frame(spark, "driver_results", [stored(series_id=series) for series in range(300)])
+    files = as_result_files(sessions).withColumn("content", F.lit(parquet_bytes(delivery=list(range(20_000)))))
+    settings = spark.conf.getAll
+    manifest = export_manifest(export_files(lake, files.coalesce(1), lake.root), lake.root)
+    assert bag(manifest, "file_rows") == {20_000: 300} and spark.conf.getAll == settings
