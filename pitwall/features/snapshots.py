@@ -45,7 +45,9 @@ def lifetime_snapshots(results: DataFrame, calendar: DataFrame | Calendar) -> Da
 def point_in_time_snapshots(results: DataFrame, calendar: DataFrame | Calendar) -> DataFrame:
     """Every driver's statistics as they stood at the end of each day of ``calendar``, from their debut on."""
     debuts = results.where("date IS NOT NULL").groupBy("driverid").agg(F.min(day_of("date")).alias("debut"))
-    return _on_days(_states_to_date(results, "driverid"), calendar, debuts.groupBy("debut").count().collect())
+    calendar = Calendar.of(calendar)
+    states = _states_to_date(_as_seen_from(results, calendar), "driverid")
+    return _on_days(states, calendar, debuts.groupBy("debut").count().collect())
 
 
 def trailing_snapshots(results: DataFrame, calendar: DataFrame, days: int = 365) -> DataFrame:
@@ -60,6 +62,14 @@ def team_snapshots(results: DataFrame) -> DataFrame:
     return states.select(day.alias("date_ref"), "teamid", *STATISTIC_COLUMNS.names, F.year(day).alias("year_ref"))
 
 
+def _as_seen_from(results: DataFrame, calendar: Calendar) -> DataFrame:
+    """Results up to the calendar's last day. Earlier ones than its first count as of that, and need no states."""
+    if not calendar.years:
+        return results
+    first, last = min(year.first for year in calendar.years), max(year.last for year in calendar.years)
+    return results.where(day_of("date") <= last).withColumn("date", F.greatest(day_of("date"), F.lit(first)))
+
+
 def _daily_tallies(results: DataFrame, entity: str) -> DataFrame:
     """After this, even a team or driver with a third of the table has about one row per calendar day."""
     return tallies_by(results.where("date IS NOT NULL"), entity, day_of("date").alias("day"))

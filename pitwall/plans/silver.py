@@ -29,6 +29,7 @@ from pitwall.sources.lake import (
     TEAM_FEATURES,
     Lake,
 )
+from pitwall.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,8 @@ def catch_up_point_in_time(lake: Lake, landed: DataFrame, schedule: DataFrame) -
         if since is not None:
             before = _results(lake, "driverid")
             after = without_keys(before, merge.sessions).unionByName(merge.added, allowMissingColumns=True)
-            _rewrite_since(lake, since, before, after)
+            with Scratch(lake.spark, "catch-up") as scratch:
+                _rewrite_since(lake, since, before, scratch.pin(after.select("driverid", "date", *RESULT_INPUTS)))
     return since
 
 

@@ -19,6 +19,7 @@ from pitwall.plans.merge import import_results
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, RESULTS
 from tests.comparison import assert_same_rows, open_database
+from tests.rows import bag, frame, stored
 
 READING_PACKAGES = ("features", "quality", "analytics")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
@@ -140,3 +141,12 @@ def test_snapshot_writers_grow_with_the_rows_and_share_them_evenly(spark, sample
 def test_the_newest_snapshot_opens_one_year(spark, lake, awkward_dir, plan_of):
     silver.build_lifetime_table(import_results(lake, Inputs(spark, awkward_dir).results()))
     assert re.search(r"PartitionFilters: .*year_ref#\d+ = 20", plan_of(silver.newest_snapshot(lake)))
+
+
+def test_snapshots_of_one_year_need_no_states_of_the_others(spark, monkeypatch):
+    races = [stored(f"{number}R", season=season) for season in (2019, 2020, 2021, 2022) for number in (1, 2, 3)]
+    results, on_days, states = frame(spark, "driver_results", races), snapshots._on_days, []
+    monkeypatch.setattr(snapshots, "_on_days", lambda rows, *others: states.append(rows) or on_days(rows, *others))
+    year = snapshots.point_in_time_snapshots(results, snapshot_days(results, 2021, 2021))
+    assert bag(year, "total_sessions", "seasons_count") == {(7, 3): 1, (8, 3): 1, (9, 3): 1}
+    assert states[0].count() == 3
