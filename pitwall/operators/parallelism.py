@@ -5,14 +5,24 @@ Adaptive execution sizes tasks by the bytes that they read, so it would run such
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# So many rows fit a few hundred megabytes, even where one task sorts them several times over.
+ROWS_PER_TASK = 250_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: one per shuffle partition, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A task for every ``ROWS_PER_TASK`` rows, and at least one per core. ``rows`` should be cheap to count."""
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over ``task_count`` tasks, which adaptive execution will not merge."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
