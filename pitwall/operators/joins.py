@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**30
+# The size of the bitmap that ``sift`` sends to every task, however many keys there are.
+SIEVE_BITS = 2**24
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -28,6 +30,22 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match(rows, keys, "left_anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split ``rows`` into those that may equal a row of ``keys`` and those that cannot.
+
+    Only the first need to go through a join. Each key sets one bit of a bitmap, so the more keys there
+    are, the more other rows are among the first. Equal values hash alike only in columns of one type.
+    """
+    kinds = dict(rows.dtypes)
+    hashed = F.xxhash64(F.lit(0), *(name for name, kind in keys.dtypes if kinds.get(name) == kind))
+    slot = F.pmod(hashed, F.lit(SIEVE_BITS)).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+
+
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     condition = " AND ".join(f"candidate.{name} <=> wanted.{name}" for name in keys.columns)
     return look_up(rows.alias("candidate"), keys.alias("wanted"), F.expr(condition), how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.cleaning import lower_case_names, nan_to_null
 from pitwall.operators.deliveries import newer_than_stored, newest_deliveries, rows_of, supersedes_stored
 from pitwall.operators.event_details import result_details
-from pitwall.operators.joins import with_keys, without_keys
+from pitwall.operators.joins import sift, with_keys, without_keys
 from pitwall.schemas import DELIVERY, SESSION, SOURCE_ID
 from pitwall.sources.lake import BRONZE, RESULTS, Lake
 from pitwall.sources.scratch import Scratch
@@ -43,7 +43,9 @@ def import_results(lake: Lake, results: DataFrame) -> Lake:
 
 
 @contextmanager
-def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None) -> Iterator[Merge]:
+def merging(
+    table: Table, delivered: DataFrame, details: DataFrame | None = None, appending: bool = False
+) -> Iterator[Merge]:
     """Work out which sessions are new or newer than stored, and merge them when the block ends.
 
     With ``details``, only the sessions listed there are taken, and they gain its columns. The
@@ -52,6 +54,9 @@ def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None
     A stream may meet one delivery in several files, batches apart. Where both the stored and the
     delivered rows know their source, an equal delivery is therefore taken too, and the stored rows
     from other files stay with it. A file that comes again only replaces its own rows.
+
+    With ``appending``, a merge that brings only new sessions rewrites nothing. That leaves more files, so
+    it is for merges that are rare.
     """
     offers = newest_deliveries(delivered)
     if details is not None:
@@ -63,18 +68,24 @@ def merging(table: Table, delivered: DataFrame, details: DataFrame | None = None
 
     with Scratch(table.spark, "merge") as scratch:
         accepted = scratch.pin(newer_than_stored(offers, rivals))
-        added = rows_of(delivered, accepted)
-        if in_parts:
-            other_files = without_keys(stored, delivered.select(*SESSION, SOURCE_ID).distinct())
+        sessions, deliveries = accepted.select(*SESSION), accepted.select(*DELIVERY)
+        all_new = appending and with_keys(sessions, stored.select(*SESSION).distinct()).isEmpty()
+        candidates, _ = sift(delivered, deliveries)
+        added = rows_of(candidates, accepted)
+        if in_parts and not all_new:
+            earlier_parts, _ = sift(stored, deliveries)
+            other_files = without_keys(earlier_parts, delivered.select(*SESSION, SOURCE_ID).distinct())
             added = added.unionByName(other_files.join(accepted, DELIVERY, "left_semi"), allowMissingColumns=True)
-        merge = Merge(accepted.select(*SESSION), added, stored)
+        merge = Merge(sessions, added, stored)
         yield merge
-        table.replace(merge.sessions, merge.added)
+        table.replace(merge.sessions, merge.added, all_new)
 
 
-def merge_sessions(table: Table, delivered: DataFrame, details: DataFrame | None = None) -> None:
+def merge_sessions(
+    table: Table, delivered: DataFrame, details: DataFrame | None = None, appending: bool = False
+) -> None:
     """Replace or add each session whose highest delivery beats the stored one. Repeating it is free."""
-    with merging(table, delivered, details):
+    with merging(table, delivered, details, appending):
         pass
 
 

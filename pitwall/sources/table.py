@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,9 +20,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitwall.functions.cleaning import lower_case_names, with_declared_columns
+from pitwall.functions.cleaning import lower_case_names, quoted, with_declared_columns
 from pitwall.operators.joins import with_keys, without_keys
 from pitwall.schemas import SchemaError, struct
+from pitwall.session import setting
 from pitwall.sources import filesystem
 from pitwall.sources.journal import Journal
 from pitwall.sources.notes import Note
@@ -33,7 +36,14 @@ _BUCKET = re.compile(r"bucket_of_(\d+)")
 _EMPTIED = "_emptied"
 # Marks a journal entry that replaces the whole table, and brings its own buckets and column types.
 _EVERYTHING = "_everything"
+# Mark a journal entry whose rows join the stored ones, and that some of them may have done so already.
+_ADDITION = "_addition"
+_BEGUN = "_begun"
+# Types that Spark cannot compare.
+_INCOMPARABLE = re.compile(r"\b(map<|variant\b)")
 _PARTITIONS_EMPTIED_AT_ONCE = 32
+# A task that meets more partitions than this sorts the rest of its rows.
+_MOST_OPEN_FILES = 40
 # Repeated rows compress to almost nothing, so size alone would let any number of them into one file.
 _MOST_ROWS_PER_FILE = 10_000_000
 
@@ -126,16 +136,20 @@ class Table:
         """Drop all rows with these values of ``partition_by``."""
         self._empty(self._partitions_in(self.path, [f"{self.layout.partition_by}={value}" for value in values]))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, all_new: bool = False) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, and keep all others.
 
         A key without new rows is thereby deleted. ``keys`` is read twice, so it should be cheap.
+        Pass ``all_new`` if no stored row matches, to put new files beside the old ones instead of rewriting those.
         """
         rows = self._admit(rows)
         touched = self._stored_partitions_of(keys)
         if not touched:
             self.write(rows)
             return
+        if all_new and not any(_INCOMPARABLE.search(kind) for _, kind in self._scan(self.path, []).dtypes):
+            self._add(rows)
+            return
         kept = without_keys(self._scan(self.path, touched), keys)
         self._rewrite(kept.unionByName(rows, allowMissingColumns=True), touched)
 
@@ -212,15 +226,41 @@ class Table:
 
         self._journal.submit(write_entry)
 
+    def _add(self, rows: DataFrame) -> None:
+        """Append rows that equal no stored one. They are journalled, so that a cut-off append is completed."""
+
+        def write_entry(entry: str) -> None:
+            self._writer(self._arrange(rows)).parquet(entry)
+            filesystem.touch(self.spark, f"{entry}/{_ADDITION}")
+
+        self._journal.submit(write_entry)
+
     def _install(self, entry: str) -> None:
-        if filesystem.exists(self.spark, f"{entry}/{_EVERYTHING}"):
-            self.buckets, schema = json.loads(filesystem.read_text(self.spark, f"{entry}/{_EVERYTHING}"))
-            self._note({field.name: field.dataType for field in StructType.fromJson(schema)})
-            self._overwrite(self._scan(entry, _WHOLE).withColumns(self._partitioning), partitions="static")
-        elif any(filesystem.entries(self.spark, entry)):
-            self._overwrite(self.spark.read.parquet(entry))
+        with self._unsorted_writes(self.spark):
+            if filesystem.exists(self.spark, f"{entry}/{_EVERYTHING}"):
+                self.buckets, schema = json.loads(filesystem.read_text(self.spark, f"{entry}/{_EVERYTHING}"))
+                self._note({field.name: field.dataType for field in StructType.fromJson(schema)})
+                self._overwrite(self._scan(entry, _WHOLE).withColumns(self._partitioning), partitions="static")
+            elif filesystem.exists(self.spark, f"{entry}/{_ADDITION}"):
+                self._install_addition(entry)
+            elif any(filesystem.entries(self.spark, entry)):
+                self._overwrite(self.spark.read.parquet(entry))
         self._empty(self._partitions_in(f"{entry}/{_EMPTIED}"))
 
+    def _install_addition(self, entry: str) -> None:
+        rows = self._scan(entry, self._partitions_in(entry))
+        if filesystem.exists(self.spark, f"{entry}/{_BEGUN}"):
+            rows = rows.exceptAll(self.read_around(rows).select(*map(quoted, rows.columns)))
+        filesystem.touch(self.spark, f"{entry}/{_BEGUN}")
+        writer = self._writer(rows.withColumns(self._partitioning)).mode("append")
+        # Appends under one attempt number would also commit the files that a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
+
+    @staticmethod
+    def _unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+        """For rows that are arranged already. With one open file, Spark would sort, and spill, them by partition."""
+        return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MOST_OPEN_FILES)
+
     def _empty(self, partitions: list[str]) -> None:
         """A dynamic overwrite passes over partitions whose new content is empty, so each takes a write of its own."""
 
@@ -238,8 +278,12 @@ class Table:
         return rows.write.option("maxRecordsPerFile", _MOST_ROWS_PER_FILE).partitionBy(*self._partitioning)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing merges small partitions and splits large ones, which gives evenly sized files."""
-        balanced = rows.withColumns(self._partitioning).hint("rebalance", *self._partitioning)
+        """Rebalancing merges small partitions and splits large ones, which gives evenly sized files.
+
+        Without partitions it goes by ``bucket_by``, because rows that are dealt out singly compress badly.
+        """
+        keys = self._partitioning or filter(None, [self.layout.bucket_by])
+        balanced = rows.withColumns(self._partitioning).hint("rebalance", *keys)
         order = [*self._partitioning, *self.layout.sort_by]
         return balanced.sortWithinPartitions(*order) if order else balanced
 

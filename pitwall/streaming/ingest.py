@@ -35,20 +35,22 @@ def ingest_results(lake: Lake, landed: DataFrame, schedule: DataFrame, selection
     earlier, narrower selection passed over, run the batch merge.
     """
 
-    def store(current: Lake, rows: DataFrame) -> None:
-        merge_sessions(current.table(BRONZE, RESULTS), rows, result_details(schedule))
+    def store(current: Lake, rows: DataFrame, appending: bool = False) -> None:
+        merge_sessions(current.table(BRONZE, RESULTS), rows, result_details(schedule), appending)
 
-    _ingest(lake, RESULTS, PARKED_RESULTS, selection.narrow(landed) if selection else landed, schedule, store)
+    wanted = selection.narrow(landed) if selection else landed
+    _ingest(lake, RESULTS, PARKED_RESULTS, wanted, schedule, store, release=partial(store, appending=True))
     return lake.read(BRONZE, RESULTS).drop(SOURCE_ID)
 
 
 def ingest_laps(lake: Lake, landed: DataFrame, schedule: DataFrame, selection: Selection | None = None) -> DataFrame:
     """``ingest_results`` for lap timing, with the report ``parked_laps``."""
 
-    def store(current: Lake, rows: DataFrame) -> None:
-        merge_sessions(current.table(BRONZE, LAPS), rows, lap_details(schedule))
+    def store(current: Lake, rows: DataFrame, appending: bool = False) -> None:
+        merge_sessions(current.table(BRONZE, LAPS), rows, lap_details(schedule), appending)
 
-    _ingest(lake, LAPS, PARKED_LAPS, selection.narrow(landed) if selection else landed, schedule, store)
+    wanted = selection.narrow(landed) if selection else landed
+    _ingest(lake, LAPS, PARKED_LAPS, wanted, schedule, store, release=partial(store, appending=True))
     return lake.read(BRONZE, LAPS).drop(SOURCE_ID)
 
 
@@ -57,31 +59,38 @@ def ingest_careers(lake: Lake, landed: DataFrame, schedule: DataFrame) -> DataFr
 
     Run it in place of ``ingest_results``, not beside it: it learns what changed by merging bronze.
     """
-    _ingest(lake, CAREERS, PARKED_RESULTS, landed, schedule, partial(update_careers, schedule=schedule))
+    store = partial(update_careers, schedule=schedule)
+    _ingest(lake, CAREERS, PARKED_RESULTS, landed, schedule, store, release=store)
     return read_careers(lake)
 
 
-def _ingest(lake: Lake, name: str, parking: str, landed: DataFrame, schedule: DataFrame, store: Callable) -> None:
-    """``store`` takes a lake and rows, and merges those of scheduled sessions."""
+def _ingest(
+    lake: Lake, name: str, parking: str, landed: DataFrame, schedule: DataFrame, store: Callable, release: Callable
+) -> None:
+    """``store`` takes a lake and new rows, and merges those of scheduled sessions; ``release`` does so for parked rows.
+
+    What to park and to release is decided on the sessions' keys, so the rows are shuffled only to be merged.
+    """
     known = schedule.select(*SESSION)
 
     def store_or_park(current: Lake, batch: DataFrame) -> None:
         with Scratch(current.spark, "batch") as scratch:
             # A micro-batch decodes all its columns on every use, and a merge mostly needs just the keys.
             rows = scratch.pin(batch)
-            unknown = rows.join(known, SESSION, "left_anti")
+            unknown = scratch.pin(rows.select(*SESSION).distinct().join(known, SESSION, "left_anti"))
             if not unknown.isEmpty():
-                merge_sessions(current.table(STAGING, parking), unknown)
+                merge_sessions(current.table(STAGING, parking), rows, unknown)
             store(current, rows)
         _report_parked(current, parking)
 
     parked = lake.table(STAGING, parking)
     if parked.exists():
         with Scratch(lake.spark, "release") as scratch:
-            due = scratch.pin(parked.read().join(known, SESSION, "left_semi"))
+            waiting = parked.read()
+            due = scratch.pin(waiting.select(*SESSION).distinct().join(known, SESSION, "left_semi"))
             if not due.isEmpty():
-                store(lake, due)
-                parked.delete(due.select(*SESSION).distinct())
+                release(lake, waiting)
+                parked.delete(due)
                 _report_parked(lake, parking)
 
     drain(lake, name, landed, store_or_park)

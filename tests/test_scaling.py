@@ -12,14 +12,19 @@ from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
 from pitwall.features import snapshots
 from pitwall.features.calendar import snapshot_days
+from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import silver
 from pitwall.plans.merge import import_results
+from pitwall.schemas import SESSION
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import BRONZE, RESULTS
+from pitwall.sources.lake import BRONZE, PARKED_RESULTS, RESULTS, STAGING
+from pitwall.sources.table import Table
+from pitwall.streaming.ingest import ingest_results
 from tests.comparison import assert_same_rows, open_database
-from tests.rows import bag, frame, stored
+from tests.faults import interrupted
+from tests.rows import bag, data_files, frame, landed, scheduled, stored, write_tables
 
 READING_PACKAGES = ("features", "quality", "analytics")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
@@ -150,3 +155,35 @@ def test_snapshots_of_one_year_need_no_states_of_the_others(spark, monkeypatch):
     year = snapshots.point_in_time_snapshots(results, snapshot_days(results, 2021, 2021))
     assert bag(year, "total_sessions", "seasons_count") == {(7, 3): 1, (8, 3): 1, (9, 3): 1}
     assert states[0].count() == 3
+
+
+def test_releasing_a_parked_session_leaves_the_stored_files_alone(spark, lake, tmp_path):
+    folder = write_tables(tmp_path, raw_results=[landed(slot) for slot in ("1R", "2R", "2R", "3R")])
+    stream = Inputs(spark, folder).as_streams().landed_results()
+    ingest_results(lake, stream, frame(spark, "session_schedule", [scheduled("1R")]))
+    files = data_files(lake.path(BRONZE, RESULTS))
+    bronze = ingest_results(lake, stream, frame(spark, "session_schedule", [scheduled("1R"), scheduled("2R")]))
+    assert bag(bronze, "roundnumber") == {1: 1, 2: 2} and files < data_files(lake.path(BRONZE, RESULTS))
+    assert bag(lake.read(STAGING, PARKED_RESULTS), "roundnumber") == {3: 1}
+
+
+def test_an_addition_that_was_cut_off_is_completed_without_doubling_a_row(spark, lake):
+    table = import_results(lake, frame(spark, "driver_results", [stored("1R")])).table(BRONZE, RESULTS)
+    new = frame(spark, "driver_results", [stored("2R"), stored("3R", season=2022)] * 2)
+    with interrupted(Table, "_empty"):
+        table.replace(new.select(*SESSION), new, all_new=True)
+    # Made up for the test: one file lies where a job that is killed while committing leaves it.
+    (file,) = data_files(f"{table.path}/season=2022")
+    uncommitted = file.parents[1] / "_temporary/0/task_1_0001_m_000000/season=2022"
+    uncommitted.mkdir(parents=True)
+    file.rename(uncommitted / file.name)
+    assert bag(lake.read(BRONZE, RESULTS), "roundnumber") == {1: 1, 2: 2, 3: 2}
+
+
+@pytest.mark.parametrize("bits, kind, most", [(joins.SIEVE_BITS, "bigint", 3), (64, "bigint", 99), (64, "int", 1000)])
+def test_sifting_loses_no_match_and_no_row(spark, monkeypatch, bits, kind, most):
+    monkeypatch.setattr(joins, "SIEVE_BITS", bits)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS id")
+    keys = rows.where("id IS NULL OR id < 3").select(F.col("id").cast(kind))
+    candidates, others = (bag(part, "id") for part in joins.sift(rows, keys))
+    assert {None, 1, 2} <= set(candidates) and len(candidates) <= most and candidates + others == bag(rows, "id")
