@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pitwall.functions.clock import day_of
 from pitwall.models.training import Forecast, LinearModel, Outcome, share_of_weekend, with_features, with_score
 from pitwall.operators.entries import race_entries
-from pitwall.operators.history import earlier_totals, with_totals
+from pitwall.operators.history import with_earlier_totals, with_window_totals
+from pitwall.operators.parallelism import tasks_for
 from pitwall.schemas import RACE_ENTRY, SEASON, WEEKEND
 from pitwall.sources.lake import Lake
-from pitwall.sources.scratch import Scratch
+from pitwall.sources.scratch import Scratch, pinned
 
 log = logging.getLogger(__name__)
 
@@ -55,23 +56,29 @@ def race_cases(results: DataFrame) -> DataFrame:
     """One row per dated race entry, with its outcome and with features known before the start.
 
     The features use the race's grid and line-up, and results of strictly earlier days: the driver's
-    over two years, and those of the team's car in the same series and season.
+    over two years, and those of the team's car in the same series and season. Only the driver's
+    reach beyond that season, so all later steps share one shuffle.
     """
     from_pit_lane = F.when(F.col("gridposition") == 0, F.col("field")).otherwise(F.col("gridposition"))
+    start, finish = _scaled(from_pit_lane), _scaled(F.col("position"))
     entered = (
         race_entries(results, "teamid", "position", "gridposition", required=["driverid", "date"])
         .withColumns({"day": day_of("date"), "field": F.count("*").over(Window.partitionBy(*WEEKEND))})
-        .withColumns({"start": _scaled(from_pit_lane), "finish": _scaled(F.col("position"))})
+        .drop("mode_code", "date")
     )
-    cases = entered
-    for who, keys, days in (("driver", ["driverid"], FORM_DAYS), ("car", [*SEASON, "teamid"], None)):
-        tallies = [
-            F.sum("finish").alias(f"{who}_finishes"),
-            F.count("finish").alias(f"{who}_placed"),
-            F.sum("start").alias(f"{who}_starts"),
-            F.count("start").alias(f"{who}_qualified"),
-        ]
-        cases = with_totals(cases, earlier_totals(entered, keys, tallies, within_days=days), keys)
+
+    def tallies(who: str) -> dict[str, Column]:
+        return {
+            f"{who}_finishes": F.sum(finish),
+            f"{who}_placed": F.count(finish),
+            f"{who}_starts": F.sum(start),
+            f"{who}_qualified": F.count(start),
+        }
+
+    entered = pinned(entered, "entries")
+    cases = with_earlier_totals(entered, ["driverid"], tallies("driver"), within_days=FORM_DAYS)
+    cases = with_window_totals(cases.repartition(tasks_for(entered), *SEASON), [*SEASON, "teamid"], tallies("car"))
+    cases = cases.withColumns({"start": start, "finish": finish})
     return with_features(with_features(cases, _FORM), _FEATURES).select(
         *RACE_ENTRY,
         "driverid",

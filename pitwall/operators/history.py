@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.parallelism import tasks_for
+
+# A key with more rows than this is busy, and its rows are too many to leave to one window.
+MOST_ROWS_PER_WINDOW = 20_000
+
 
 def earlier_totals(
     history: DataFrame,
@@ -55,3 +60,34 @@ def with_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Data
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in on))
     answers = totals.withColumn("as_of", F.struct(*on)).drop(*on)
     return rows.join(answers, complete & (F.struct(*on) == F.col("as_of")), "left").drop("as_of")
+
+
+def with_earlier_totals(
+    rows: DataFrame, keys: list[str], tallies: Mapping[str, Column], within_days: int | None = None
+) -> DataFrame:
+    """``with_totals`` of the rows' own ``earlier_totals``. ``rows`` is read several times, so it should be cheap.
+
+    That join takes four shuffles, and only the rows of the few busy keys need it. All others take one.
+    """
+    busy = F.broadcast(rows.groupBy(*keys).count().where(F.col("count") > MOST_ROWS_PER_WINDOW))
+    many, few = rows.join(busy, keys, "left_semi"), rows.join(busy, keys, "left_anti")
+    totals = earlier_totals(many, keys, [tally.alias(name) for name, tally in tallies.items()], within_days=within_days)
+    windowed = with_window_totals(few.repartition(tasks_for(rows), *keys), keys, tallies, within_days)
+    return windowed.unionByName(with_totals(many, totals, keys))
+
+
+def with_window_totals(
+    rows: DataFrame, keys: Sequence[str], tallies: Mapping[str, Column], within_days: int | None = None
+) -> DataFrame:
+    """``with_earlier_totals`` where no key can be busy. Rows partitioned by some of the keys are not shuffled."""
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("day_number"))
+    same_day = in_order.rangeBetween(0, 0)
+    earlier = in_order.rangeBetween(-within_days if within_days else Window.unboundedPreceding, -1)
+    opens_day = ~F.lag("day").over(in_order).eqNullSafe(F.col("day"))
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "day"]))
+    return (
+        rows.withColumn("day_number", F.unix_date("day"))
+        .withColumns({name: F.when(opens_day, tally.over(same_day)) for name, tally in tallies.items()})
+        .withColumns({name: F.when(complete, F.sum(name).over(earlier)) for name in tallies})
+        .drop("day_number")
+    )

@@ -12,6 +12,7 @@ from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
 from pitwall.features import snapshots
 from pitwall.features.calendar import snapshot_days
+from pitwall.models.race_outcomes import race_cases
 from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.season_walk import Selection
@@ -187,3 +188,10 @@ def test_sifting_loses_no_match_and_no_row(spark, monkeypatch, bits, kind, most)
     keys = rows.where("id IS NULL OR id < 3").select(F.col("id").cast(kind))
     candidates, others = (bag(part, "id") for part in joins.sift(rows, keys))
     assert {None, 1, 2} <= set(candidates) and len(candidates) <= most and candidates + others == bag(rows, "id")
+
+
+def test_the_form_of_ordinary_drivers_and_cars_takes_no_shuffled_join(spark, awkward_dir, plan_of):
+    with configured(spark, AS_IF_LARGE):
+        cases = race_cases(Inputs(spark, awkward_dir).results())
+        assert cases.collect()
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(cases).partition("== Initial Plan ==")[0])
