@@ -15,6 +15,7 @@ from pitwall.features.calendar import snapshot_days
 from pitwall.models.race_outcomes import race_cases
 from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
+from pitwall.operators.history import earlier_totals, with_earlier_totals, with_totals
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import silver
 from pitwall.plans.merge import import_results
@@ -195,3 +196,12 @@ def test_the_form_of_ordinary_drivers_and_cars_takes_no_shuffled_join(spark, awk
         cases = race_cases(Inputs(spark, awkward_dir).results())
         assert cases.collect()
     assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(cases).partition("== Initial Plan ==")[0])
+
+
+@pytest.mark.parametrize("within_days", [None, 3])
+def test_totals_from_a_window_equal_joined_ones(spark, within_days):
+    day = "date_add(DATE '2021-01-01', int(nullif(id % 7, 0))) AS day"
+    rows = spark.range(100).selectExpr("nullif(id % 4, 0) AS driver", day, "id", "nullif(id % 5, 0) / 10 AS finish")
+    tallies = {"finishes": F.sum("finish"), "placed": F.count("finish")}
+    totals = earlier_totals(rows, ["driver"], [tally.alias(name) for name, tally in tallies.items()], None, within_days)
+    assert_same_rows(with_earlier_totals(rows, ["driver"], tallies, within_days), with_totals(rows, totals, ["driver"]))
