@@ -205,3 +205,13 @@ def test_totals_from_a_window_equal_joined_ones(spark, within_days):
     tallies = {"finishes": F.sum("finish"), "placed": F.count("finish")}
     totals = earlier_totals(rows, ["driver"], [tally.alias(name) for name, tally in tallies.items()], None, within_days)
     assert_same_rows(with_earlier_totals(rows, ["driver"], tallies, within_days), with_totals(rows, totals, ["driver"]))
+
+
+def test_the_rows_of_a_busy_driver_get_their_totals_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pitwall.operators.history.MOST_ROWS_PER_WINDOW", 100)
+    rows = spark.range(450).selectExpr("id >= 50 AS driver", "date_from_unix_date(int(id % 50)) AS day")
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_earlier_totals(rows, ["driver"], {"races": F.count("*")})
+        found = totals.withColumns({"task": F.spark_partition_id(), "day": F.unix_date("day")}).collect()
+    assert len(found) == 450 and all((row.races or 0) == row.day * (8 if row.driver else 1) for row in found)
+    assert len({row.task for row in found if row.driver}) > 4
