@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators.joins import look_up
+from pitwall.operators.parallelism import tasks_for
 from pitwall.schemas import DELIVERY, LAP, SESSION
 
 
@@ -51,6 +52,8 @@ def current_laps(landed_laps: DataFrame, *columns: str | Column) -> DataFrame:
     """Each lap of each session's highest delivery once, with its key and ``columns``.
 
     Only those columns are shuffled, and repeats are folded before they leave the scanning task.
-    What remains of a session is bounded by its cars, laps and deliveries.
+    What remains of a session is bounded by its cars, laps and deliveries. Laps compress so well that
+    tasks sized by shuffled bytes would sort millions each, so the tasks are sized by rows.
     """
-    return only_newest(landed_laps.select(*LAP, "delivery", *columns).distinct())
+    laps = landed_laps.select(*LAP, "delivery", *columns).distinct()
+    return only_newest(laps.repartition(tasks_for(landed_laps), *SESSION))

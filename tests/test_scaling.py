@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.analytics.race_flow import overtakes
 from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
 from pitwall.features import snapshots
@@ -26,7 +27,7 @@ from pitwall.sources.table import Table
 from pitwall.streaming.ingest import ingest_results
 from tests.comparison import assert_same_rows, open_database
 from tests.faults import interrupted
-from tests.rows import bag, data_files, frame, landed, scheduled, stored, write_tables
+from tests.rows import bag, data_files, frame, landed, lap, scheduled, stored, write_tables
 
 READING_PACKAGES = ("features", "quality", "analytics")
 READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
@@ -215,3 +216,20 @@ def test_the_rows_of_a_busy_driver_get_their_totals_in_many_tasks(spark, monkeyp
         found = totals.withColumns({"task": F.spark_partition_id(), "day": F.unix_date("day")}).collect()
     assert len(found) == 450 and all((row.races or 0) == row.day * (8 if row.driver else 1) for row in found)
     assert len({row.task for row in found if row.driver}) > 4
+
+
+@pytest.fixture
+def largest_share(monkeypatch):
+    """The share of some rows that their largest task makes, if a task is meant to take ten input rows."""
+    monkeypatch.setattr("pitwall.operators.parallelism.ROWS_PER_TASK", 10, raising=False)
+
+    def measure(rows) -> float:
+        tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
+        return max(map(tasks.count, set(tasks))) / len(tasks)
+
+    return measure
+
+
+def test_more_laps_get_more_tasks_to_count_their_passes(spark, largest_share):
+    laps = frame(spark, "raw_laps", [lap(series_id=series, position=1) for series in range(400)])
+    assert largest_share(overtakes(laps)) < 0.07
