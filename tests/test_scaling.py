@@ -14,6 +14,7 @@ from pitwall.definitions import definition
 from pitwall.features import snapshots
 from pitwall.features.calendar import snapshot_days
 from pitwall.models.race_outcomes import race_cases
+from pitwall.models.season_outcomes import title_cases
 from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.history import earlier_totals, with_earlier_totals, with_totals
@@ -233,3 +234,12 @@ def largest_share(monkeypatch):
 def test_more_laps_get_more_tasks_to_count_their_passes(spark, largest_share):
     laps = frame(spark, "raw_laps", [lap(series_id=series, position=1) for series in range(400)])
     assert largest_share(overtakes(laps)) < 0.07
+
+
+@pytest.fixture
+def many_series(spark):
+    return frame(spark, "driver_results", [stored(driverid=f"d{series}", series_id=series) for series in range(400)])
+
+
+def test_more_results_get_more_tasks_for_their_title_cases(many_series, largest_share):
+    assert largest_share(title_cases(many_series)) < 0.07
