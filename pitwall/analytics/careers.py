@@ -10,6 +10,7 @@ from pitwall.features.careers import some_statistics_by
 from pitwall.functions.aggregates import most_frequent
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators.entries import entries, race_entries
+from pitwall.operators.parallelism import tasks_for
 from pitwall.schemas import RACE, STRING, WEEKEND
 from pitwall.sources.scratch import pinned
 
@@ -100,6 +101,7 @@ def streaks(results: DataFrame) -> DataFrame:
     career = Window.partitionBy(*_IN_SERIES).orderBy(F.desc("season"), F.desc("roundnumber"))
     races = (
         race_entries(results, "position", "points", "status", required=["driverid"])
+        .repartition(tasks_for(results), *_IN_SERIES)
         .withColumn("races_ago", F.dense_rank().over(career))
         .groupBy(*_IN_SERIES, "races_ago", "season", "roundnumber")
         .agg(F.array(*(F.when(F.bool_or(F.expr(test)), kind) for kind, test in STREAKS.items())).alias("kinds"))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.analytics.careers import streaks
 from pitwall.analytics.race_flow import overtakes
 from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
@@ -243,3 +244,7 @@ def many_series(spark):
 
 def test_more_results_get_more_tasks_for_their_title_cases(many_series, largest_share):
     assert largest_share(title_cases(many_series)) < 0.07
+
+
+def test_more_results_get_more_tasks_for_their_streaks(many_series, largest_share):
+    assert largest_share(streaks(many_series)) < 0.07
