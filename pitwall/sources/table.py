@@ -115,10 +115,14 @@ class Table:
         """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table.
 
         ``rows`` must not be read from this table. Pass ``arranged`` if each task already holds a
-        good share of a few partitions, to save the shuffle that sizes the files.
+        good share of a few partitions, to save the shuffle that sizes the files and the sort within them.
         """
         rows = self._admit(rows)
-        self._overwrite(rows.withColumns(self._partitioning) if arranged else self._arrange(rows))
+        if not arranged:
+            self._overwrite(self._arrange(rows))
+            return
+        with self._unsorted_writes(rows.sparkSession):
+            self._overwrite(rows.withColumns(self._partitioning))
 
     def write_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from this table."""

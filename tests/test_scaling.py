@@ -24,7 +24,7 @@ from pitwall.plans import silver
 from pitwall.plans.merge import import_results
 from pitwall.schemas import SESSION
 from pitwall.sources.inputs import Inputs
-from pitwall.sources.lake import BRONZE, PARKED_RESULTS, RESULTS, STAGING
+from pitwall.sources.lake import BRONZE, LIFETIME_FEATURES, PARKED_RESULTS, RESULTS, SILVER, STAGING
 from pitwall.sources.table import Table
 from pitwall.streaming.ingest import ingest_results
 from tests.comparison import assert_same_rows, open_database
@@ -248,3 +248,17 @@ def test_more_results_get_more_tasks_for_their_title_cases(many_series, largest_
 
 def test_more_results_get_more_tasks_for_their_streaks(many_series, largest_share):
     assert largest_share(streaks(many_series)) < 0.07
+
+
+def test_arranged_rows_are_written_without_being_sorted_again(spark, lake, monkeypatch):
+    def plan_write(_table, rows):
+        rows.createOrReplaceTempView("arranged")
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_year SELECT * FROM arranged").first()[0])
+
+    plans, settings = [], spark.conf.getAll
+    monkeypatch.setattr(Table, "_overwrite", plan_write)
+    rows = spark.range(4).selectExpr("string(id) AS driverid", "int(2020 + id % 2) AS year_ref")
+    rows.write.partitionBy("year_ref").parquet(f"{lake.root}/by_year")
+    spark.read.parquet(f"{lake.root}/by_year").createOrReplaceTempView("by_year")
+    lake.table(SILVER, LIFETIME_FEATURES).write(rows, arranged=True)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0] and spark.conf.getAll == settings
