@@ -18,7 +18,7 @@ from pitwall.features.calendar import Calendar
 from pitwall.features.careers import statistics_by, tallies_by
 from pitwall.functions.clock import day_of
 from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
-from pitwall.operators.parallelism import spread, task_count
+from pitwall.operators.parallelism import spread, task_count, tasks_for
 from pitwall.schemas import BIGINT
 
 # A calendar of up to this many days, over five centuries and a few megabytes, is sent to every task.
@@ -71,8 +71,14 @@ def _as_seen_from(results: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _daily_tallies(results: DataFrame, entity: str) -> DataFrame:
-    """After this, even a team or driver with a third of the table has about one row per calendar day."""
-    return tallies_by(results.where("date IS NOT NULL"), entity, day_of("date").alias("day"))
+    """After this, even a team or driver with a third of the table has about one row per calendar day.
+
+    Tallies are hardly fewer than results and many times as wide, so a scanning task could not hold those of
+    its files. The results are shuffled first, to tasks sized by rows. The tallies come partitioned by ``entity``.
+    """
+    tasks = tasks_for(results)
+    dated = results.where("date IS NOT NULL").withColumn("day", day_of("date"))
+    return tallies_by(dated.repartition(tasks, entity, "day", "year"), entity, "day").repartition(tasks, entity)
 
 
 def _states_to_date(results: DataFrame, entity: str) -> DataFrame:

@@ -262,3 +262,10 @@ def test_arranged_rows_are_written_without_being_sorted_again(spark, lake, monke
     spark.read.parquet(f"{lake.root}/by_year").createOrReplaceTempView("by_year")
     lake.table(SILVER, LIFETIME_FEATURES).write(rows, arranged=True)
     assert "WriteFiles" in plans[0] and "Sort" not in plans[0] and spark.conf.getAll == settings
+
+
+def test_wide_daily_tallies_are_not_built_by_the_scanning_tasks(spark, awkward_dir, plan_of):
+    results = Inputs(spark, awkward_dir).results()
+    plan = plan_of(snapshots.point_in_time_snapshots(results, snapshot_days(results)))
+    earlier_stages, _, scanning_stage = plan.partition("Scan parquet")[0].rpartition("Exchange")
+    assert "Aggregate" in earlier_stages and "Aggregate" not in scanning_stage
