@@ -18,7 +18,7 @@ from pitwall.features.calendar import Calendar
 from pitwall.features.careers import statistics_by, tallies_by
 from pitwall.functions.clock import day_of
 from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
-from pitwall.operators.parallelism import spread, task_count, tasks_for
+from pitwall.operators.parallelism import task_count, tasks_for
 from pitwall.schemas import BIGINT
 
 # A calendar of up to this many days, over five centuries and a few megabytes, is sent to every task.
@@ -94,7 +94,7 @@ def _trailing_states(results: DataFrame, entity: str, days: int) -> DataFrame:
     would leave a residue, so sums are added up afresh for every state.
     """
     changes = (
-        spread(_daily_tallies(results, entity), entity)
+        _daily_tallies(results, entity)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("day", F.expr(f"if(sign = 1, day, date_add(day, {days}))"))
     )

@@ -269,3 +269,7 @@ def test_wide_daily_tallies_are_not_built_by_the_scanning_tasks(spark, awkward_d
     plan = plan_of(snapshots.point_in_time_snapshots(results, snapshot_days(results)))
     earlier_stages, _, scanning_stage = plan.partition("Scan parquet")[0].rpartition("Exchange")
     assert "Aggregate" in earlier_stages and "Aggregate" not in scanning_stage
+
+
+def test_more_results_get_more_tasks_for_their_trailing_snapshots(many_series, largest_share):
+    assert largest_share(snapshots.trailing_snapshots(many_series, snapshot_days(many_series))) < 0.07
