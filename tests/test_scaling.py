@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.careers import streaks
 from pitwall.analytics.race_flow import overtakes
+from pitwall.analytics.standings import standings_by_round
 from pitwall.catalog import QUERIES
 from pitwall.definitions import definition
 from pitwall.features import snapshots
@@ -273,3 +274,7 @@ def test_wide_daily_tallies_are_not_built_by_the_scanning_tasks(spark, awkward_d
 
 def test_more_results_get_more_tasks_for_their_trailing_snapshots(many_series, largest_share):
     assert largest_share(snapshots.trailing_snapshots(many_series, snapshot_days(many_series))) < 0.07
+
+
+def test_more_results_get_more_tasks_for_their_standings(many_series, largest_share):
+    assert largest_share(standings_by_round(many_series)) < 0.07
