@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.event_details import result_details
-from pitwall.operators.joins import look_up
+from pitwall.operators.joins import look_up, sift
 from pitwall.schemas import RESULT_DETAILS, SESSION
 from pitwall.sources.lake import BRONZE, RESULTS, Lake
 
@@ -61,6 +61,7 @@ def restamp_details(lake: Lake, schedule: DataFrame) -> DataFrame:
     )
 
     outdated = scheduled.join(changes, SESSION, "left_semi")
-    rows = look_up(bronze.read_around(changes), outdated, SESSION, "left")
-    bronze.rewrite(rows.withColumns(restamped).drop("scheduled"))
+    candidates, unchanged = sift(bronze.read_around(changes), changes.select(*SESSION))
+    rows = look_up(candidates, outdated, SESSION, "left")
+    bronze.rewrite(rows.withColumns(restamped).drop("scheduled").unionByName(unchanged))
     return changes

@@ -21,7 +21,7 @@ from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
 from pitwall.operators.history import earlier_totals, with_earlier_totals, with_totals
 from pitwall.operators.season_walk import Selection
-from pitwall.plans import silver
+from pitwall.plans import maintenance, silver
 from pitwall.plans.merge import import_results
 from pitwall.schemas import SESSION
 from pitwall.sources.inputs import Inputs
@@ -278,3 +278,16 @@ def test_more_results_get_more_tasks_for_their_trailing_snapshots(many_series, l
 
 def test_more_results_get_more_tasks_for_their_standings(many_series, largest_share):
     assert largest_share(standings_by_round(many_series)) < 0.07
+
+
+def counting(join, sizes: list[int]):
+    """``join``, which also notes how many rows it is given."""
+    return lambda rows, *others: sizes.append(rows.count()) or join(rows, *others)
+
+
+def test_restamping_joins_only_the_rows_of_changed_sessions(spark, lake, many_series, monkeypatch):
+    joined = []
+    monkeypatch.setattr(maintenance, "look_up", counting(joins.look_up, joined))
+    schedule = frame(spark, "session_schedule", [scheduled(location="Park"), scheduled(series_id=2)])
+    maintenance.restamp_details(import_results(lake, many_series), schedule)
+    assert joined == [1] and bag(lake.read(BRONZE, RESULTS), "location") == {"Park": 1, "Ring": 399}
