@@ -41,9 +41,7 @@ def solve_fixed_point(nodes: DataFrame, weights: DataFrame, scratch: Scratch, ma
         has_hubs = not links.groupBy("source").count().where(F.col("count") > MOST_LINKS_PER_TASK).isEmpty()
         state = numbered.selectExpr("id", "tolerance", "0D AS value", "CAST(constant AS DOUBLE) AS r0")
         for cycle in range(max_cycles):
-            for step in range(_STEPS_PER_CYCLE):
-                state = _with_next_residual(state, links, step, has_hubs)
-            state = cycles.pin(state)
+            state = cycles.pin(_with_residuals(state, links, has_hubs))
             state = _advance(state, _best_mix(state))
             worst = state.agg(F.max(F.abs("r0") / F.col("tolerance"))).first()[0] or 0.0
             log.debug("After cycle %d the worst residual is %.3g times its tolerance", cycle + 1, worst)
@@ -53,24 +51,27 @@ def solve_fixed_point(nodes: DataFrame, weights: DataFrame, scratch: Scratch, ma
 
 
 def _numbered_links(numbered: DataFrame, weights: DataFrame) -> DataFrame:
-    """The weights between node numbers, which shuffle faster than names, and a loop for every node."""
+    """The weights between node numbers, which shuffle faster than names."""
     for end in ("source", "target"):
         numbers = numbered.selectExpr(f"node AS {end}", "id")
         weights = weights.join(numbers, end).withColumn(end, F.col("id")).drop("id")
-    loops = numbered.selectExpr("id AS source", "id AS target", "0D AS weight", "true AS is_loop")
-    return loops.union(weights.selectExpr("source", "target", "weight", "false"))
+    return weights.select("source", "target", "weight")
 
 
-def _with_next_residual(state: DataFrame, links: DataFrame, step: int, has_hubs: bool) -> DataFrame:
-    """Add the column r[step + 1] = W r[step], in one shuffle, or in two if hubs have to be split.
+def _with_residuals(state: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
+    """Add a cycle's columns r[k] = W r[k - 1], each in one shuffle, or in two if hubs have to be split.
 
-    A node's other columns travel along its weightless loop. The state is thus read only once per
-    step, and the plan of a cycle grows in a line instead of doubling.
+    A step shuffles one number per node and link. The columns are put side by side only at the end, from
+    those same shuffles, so that none has to travel through the later steps.
     """
-    carried = [F.expr(f"sum(if(is_loop, {name}, NULL)) AS {name}") for name in state.columns[1:]]
-    sources, on = state.hint("shuffle_hash"), F.col("id") == F.col("source")
-    sent = look_up(links, sources, on) if has_hubs else links.join(sources, on)
-    return sent.groupBy(F.col("target").alias("id")).agg(*carried, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
+    residual, columns = state.selectExpr("id", "r0 AS residual"), list(state.columns)
+    for step in range(1, _STEPS_PER_CYCLE + 1):
+        sources, on = residual.hint("shuffle_hash"), F.col("id") == F.col("source")
+        sent = look_up(links, sources, on) if has_hubs else links.join(sources, on)
+        residual = sent.groupBy(F.col("target").alias("id")).agg(F.expr("sum(weight * residual) AS residual"))
+        state = state.join(residual.toDF("id", f"r{step}").hint("shuffle_hash"), "id", "left")
+        columns.append(f"coalesce(r{step}, 0D) AS r{step}")
+    return state.selectExpr(*columns)
 
 
 def _best_mix(state: DataFrame) -> np.ndarray:
