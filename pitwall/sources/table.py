@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.functions.cleaning import lower_case_names, quoted, with_declared_columns
-from pitwall.operators.joins import with_keys, without_keys
+from pitwall.operators.joins import sift, with_keys, without_keys
 from pitwall.schemas import SchemaError, struct
 from pitwall.session import setting
 from pitwall.sources import filesystem
@@ -143,7 +143,7 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame, all_new: bool = False) -> None:
         """Swap the stored rows that match a row of ``keys`` for ``rows``, and keep all others.
 
-        A key without new rows is thereby deleted. ``keys`` is read twice, so it should be cheap.
+        A key without new rows is thereby deleted. ``keys`` is read several times, so it should be cheap.
         Pass ``all_new`` if no stored row matches, to put new files beside the old ones instead of rewriting those.
         """
         rows = self._admit(rows)
@@ -154,7 +154,8 @@ class Table:
         if all_new and not any(_INCOMPARABLE.search(kind) for _, kind in self._scan(self.path, []).dtypes):
             self._add(rows)
             return
-        kept = without_keys(self._scan(self.path, touched), keys)
+        candidates, others = sift(self._scan(self.path, touched), keys)
+        kept = others.unionByName(without_keys(candidates, keys))
         self._rewrite(kept.unionByName(rows, allowMissingColumns=True), touched)
 
     def delete(self, keys: DataFrame) -> None:

@@ -291,3 +291,11 @@ def test_restamping_joins_only_the_rows_of_changed_sessions(spark, lake, many_se
     schedule = frame(spark, "session_schedule", [scheduled(location="Park"), scheduled(series_id=2)])
     maintenance.restamp_details(import_results(lake, many_series), schedule)
     assert joined == [1] and bag(lake.read(BRONZE, RESULTS), "location") == {"Park": 1, "Ring": 399}
+
+
+def test_replacing_a_session_joins_only_its_own_rows(spark, lake, many_series, monkeypatch):
+    joined = []
+    monkeypatch.setattr("pitwall.sources.table.without_keys", counting(joins.without_keys, joined))
+    corrected = frame(spark, "driver_results", [stored(delivery=2)])
+    import_results(lake, many_series).table(BRONZE, RESULTS).replace(corrected.select(*SESSION), corrected)
+    assert joined == [1] and bag(lake.read(BRONZE, RESULTS), "delivery") == {1: 399, 2: 1}
