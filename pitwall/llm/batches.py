@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,9 +17,31 @@ from pyspark.sql.types import StructType
 from pitwall.llm.corpus import columns_except, text_or_empty
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python about a slice at a time, unless the session has a limit of its own.
+
+    By default a batch holds up to 64 MB, of which each task keeps several copies outside the JVM's heap.
+    The setting stays, because Spark reads it only when a DataFrame is run. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts: in small batches, by workers that give their memory back afterwards."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(mapped, schema)
+
+
 def with_computed(
     rows: DataFrame,
     schema: str,
@@ -33,6 +55,7 @@ def with_computed(
     ``start_worker`` runs once in each Python worker and returns the function that maps a slice of texts to
     one array per column. Only those inputs leave the JVM. Bytes that are not UTF-8 arrive as U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
     # A worker keeps its copy of a broadcast from task to task, and with it the function's caches.
@@ -47,6 +70,7 @@ def with_computed(
                 columns = function(*batch[part].flatten())
                 typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(compute, result)(F.struct(F.make_valid_utf8(text_or_empty()).alias("text"), *others))
     # Unpacking with a generator keeps a later filter from being pushed down into a second evaluation.

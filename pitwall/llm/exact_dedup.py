@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import slices
+from pitwall.llm.batches import map_batches, slices
 from pitwall.llm.corpus import WHITE_SPACE, Workspace, columns_except, one_row_per_id, text_or_empty
 from pitwall.sources.scratch import pinned
 
@@ -78,7 +78,7 @@ def _combine(texts: DataFrame, digests: DataFrame, salts: int) -> DataFrame:
         return rows.groupBy(*keys, "content").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
 
     singles = texts.select("digest", salt, "content", F.col("doc_id").alias("keep_id"), F.expr("1L AS copies"))
-    local = singles.mapInArrow(_combine_locally, singles.schema)
+    local = map_batches(singles, _combine_locally, singles.schema)
 
     # A text whose digest is unique has no copy, so it leaves at the first shuffle and is spared the second.
     per_digest = digests.groupBy("digest").agg(F.count("*").alias("n"), F.collect_set(salt).alias("salts"))

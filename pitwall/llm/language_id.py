@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import as_strings, code_points, owners_of, slices, with_computed
+from pitwall.llm.batches import as_strings, code_points, map_batches, owners_of, slices, with_computed
 from pitwall.llm.corpus import text_or_empty, whole_row
 
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def learn_languages(documents: DataFrame, dimensions: int = 2048, seed: int = 0)
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     examples = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string").alias("lang"), text)
-    counts = examples.mapInArrow(_count_trigrams, "lang string, trigram long, count long")
+    counts = map_batches(examples, _count_trigrams, "lang string, trigram long, count long")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("count").alias("count"))
     parts = totals.mapInArrow(bundle, "lang string, axis long, value double")
     axes = parts.groupBy("lang", "axis").agg(F.sum("value").alias("value"))
