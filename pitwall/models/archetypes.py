@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.entries import race_entries
+from pitwall.operators.entries import unfolded_entries
+from pitwall.schemas import RACE
 from pitwall.sources.scratch import pinned
 
 RATES = {
@@ -22,8 +23,11 @@ RATES = {
 def career_rates(results: DataFrame, min_races: int = 10) -> DataFrame:
     """For each driver with enough races, the share of them that meets each test in ``RATES``."""
     shares = [F.expr(f"count_if({test}) / count(*)").alias(name) for name, test in RATES.items()]
+    races = results.where(F.col("mode_code") == RACE)
+    # k-means draws its first centres by row order, so folding season by season would give other clusters.
     return (
-        race_entries(results, "position", "gridposition", "points", "status", required=["driverid"])
+        unfolded_entries(races, "position", "gridposition", "points", "status", required=["driverid"])
+        .distinct()
         .groupBy("driverid")
         .agg(F.count("*").alias("races"), *shares)
         .where(F.col("races") >= min_races)

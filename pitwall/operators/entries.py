@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import nan_to_null
-from pitwall.schemas import RACE, SESSION, SPRINT
+from pitwall.operators.parallelism import distinct_by_group
+from pitwall.schemas import RACE, SEASON, SESSION, SPRINT
 
 
 def entries(results: DataFrame, *columns: str, required: Sequence[str] = ()) -> DataFrame:
     """The session key, ``drivernumber``, the never-null ``required`` columns and ``columns``.
 
     Rows of one session and car number are copies of each other, so folding these few columns is
-    the same as folding whole rows. NaN becomes null.
+    the same as folding whole rows. NaN becomes null. Each season of a series comes whole in one task,
+    so steps that stay within it need no further shuffle.
     """
+    return distinct_by_group(unfolded_entries(results, *columns, required=required), *SEASON)
+
+
+def unfolded_entries(results: DataFrame, *columns: str, required: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``entries``, each as often as it is stored."""
     for name in required:
         results = results.where(F.col(name).isNotNull())
-    return nan_to_null(results.select(*SESSION, "drivernumber", *required, *columns)).distinct()
+    return nan_to_null(results.select(*SESSION, "drivernumber", *required, *columns))
 
 
 def race_entries(results: DataFrame, *columns: str, required: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # So many rows fit a few hundred megabytes, even where one task sorts them several times over.
 ROWS_PER_TASK = 250_000
@@ -20,7 +21,26 @@ def task_count(spark: SparkSession) -> int:
 
 def tasks_for(rows: DataFrame) -> int:
     """A task for every ``ROWS_PER_TASK`` rows, and at least one per core. ``rows`` should be cheap to count."""
-    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return _tasks(rows.sparkSession, rows.count())
+
+
+def distinct_by_group(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``rows``, partitioned by ``keys`` into tasks sized by rows. ``rows`` should be cheap to read.
+
+    A plain ``distinct`` has each scanning task hold all the rows of its files, and spill them once those are
+    large. Here only groups that outgrow a task are folded that early, so that no task is sent masses of copies.
+    """
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if total and largest > ROWS_PER_TASK:
+        swollen = F.broadcast(sizes.where(F.col("count") > ROWS_PER_TASK))
+        many, few = (rows.join(swollen, list(keys), how) for how in ("left_semi", "left_anti"))
+        rows = few.union(many.distinct()).select(rows.columns)
+    return rows.repartition(_tasks(rows.sparkSession, total or 0), *keys).distinct()
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -299,3 +299,15 @@ def test_replacing_a_session_joins_only_its_own_rows(spark, lake, many_series, m
     corrected = frame(spark, "driver_results", [stored(delivery=2)])
     import_results(lake, many_series).table(BRONZE, RESULTS).replace(corrected.select(*SESSION), corrected)
     assert joined == [1] and bag(lake.read(BRONZE, RESULTS), "delivery") == {1: 399, 2: 1}
+
+
+def folds_after_its_only_shuffle(plan: str) -> bool:
+    later_stages, _, scanning_stage = plan.partition("Scan parquet")[0].rpartition("Exchange")
+    return "Aggregate" in later_stages and "Exchange" not in later_stages and "Aggregate" not in scanning_stage
+
+
+def test_race_entries_are_folded_and_counted_after_one_shuffle(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr("pitwall.models.race_outcomes.pinned", lambda rows, _: plans.append(plan_of(rows)) or rows)
+    race_cases(Inputs(spark, awkward_dir).results())
+    assert folds_after_its_only_shuffle(plans[0])
