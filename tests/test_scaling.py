@@ -19,6 +19,7 @@ from pitwall.models.race_outcomes import race_cases
 from pitwall.models.season_outcomes import title_cases
 from pitwall.operators import joins
 from pitwall.operators.deliveries import newest_deliveries, rows_of
+from pitwall.operators.entries import race_entries
 from pitwall.operators.history import earlier_totals, with_earlier_totals, with_totals
 from pitwall.operators.season_walk import Selection
 from pitwall.plans import maintenance, silver
@@ -311,3 +312,10 @@ def test_race_entries_are_folded_and_counted_after_one_shuffle(spark, awkward_di
     monkeypatch.setattr("pitwall.models.race_outcomes.pinned", lambda rows, _: plans.append(plan_of(rows)) or rows)
     race_cases(Inputs(spark, awkward_dir).results())
     assert folds_after_its_only_shuffle(plans[0])
+
+
+def test_masses_of_copies_are_folded_and_the_entries_shared_among_tasks(spark, many_series, largest_share):
+    copies = frame(spark, "driver_results", [stored(driverid="d7", series_id=7)] * 200)
+    folded = race_entries(many_series.union(copies), "position", required=["driverid"])
+    assert_same_rows(folded, many_series.select(*SESSION, "drivernumber", "driverid", "position"))
+    assert largest_share(folded) < 0.07
