@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.cleaning import nan_to_null
 from pitwall.operators.entries import scoring_entries
-from pitwall.operators.parallelism import tasks_for
 from pitwall.schemas import DELIVERY, RACE, SEASON, SESSION, SPRINT, WEEKEND
 
 # Points for first place, second place and so on, by mode code.
@@ -70,12 +69,11 @@ def rank_teams(results: DataFrame) -> DataFrame:
 def standings_by_round(results: DataFrame) -> DataFrame:
     """The drivers' table after every round. A driver who misses a round keeps their total.
 
-    Every step stays within one season of one series, so they all share one shuffle. Each sorts the rows
-    again, so the tasks are sized by rows and not by their few shuffled bytes.
+    Every step stays within one season of one series, so they all run in the tasks that fold the entries.
+    Those are sized by rows, which bounds the memory of the fold and of each sort after it.
     """
     scored = (
         scoring_entries(results, "points", required=["driverid"])
-        .repartition(tasks_for(results), *SEASON)
         .groupBy(*SEASON, "driverid", F.col("roundnumber").alias("entered"))
         .agg(F.sum("points").alias("scored"))
         .withColumn("rounds", F.collect_set("entered").over(Window.partitionBy(*SEASON)))

@@ -319,3 +319,7 @@ def test_masses_of_copies_are_folded_and_the_entries_shared_among_tasks(spark, m
     folded = race_entries(many_series.union(copies), "position", required=["driverid"])
     assert_same_rows(folded, many_series.select(*SESSION, "drivernumber", "driverid", "position"))
     assert largest_share(folded) < 0.07
+
+
+def test_standings_by_round_hold_no_rows_in_the_scanning_tasks(spark, awkward_dir, plan_of):
+    assert folds_after_its_only_shuffle(plan_of(standings_by_round(Inputs(spark, awkward_dir).results())))
