@@ -18,7 +18,7 @@ from pitwall.features.calendar import Calendar
 from pitwall.features.careers import statistics_by, tallies_by
 from pitwall.functions.clock import day_of
 from pitwall.functions.statistics import SEASONS_COUNT, STATISTIC_COLUMNS, TALLY_COLUMNS, from_tallies
-from pitwall.operators.parallelism import task_count, tasks_for
+from pitwall.operators.parallelism import in_full_waves, task_count, tasks_for
 from pitwall.schemas import BIGINT
 
 # A calendar of up to this many days, over five centuries and a few megabytes, is sent to every task.
@@ -166,8 +166,8 @@ def _shared_among_writers(states: DataFrame, rows_by_year: dict[int, float]) ->
     The years are laid end to end, each as long as its rows, and a driver's hash picks a point in the year.
     A task takes one stretch of that line, so it writes a part of one large year or a few small ones.
     """
-    total = sum(rows_by_year.values())
-    writers = max(task_count(states.sparkSession), math.ceil(total / ROWS_PER_WRITER))
+    spark, total = states.sparkSession, sum(rows_by_year.values())
+    writers = in_full_waves(spark, max(task_count(spark), math.ceil(total / ROWS_PER_WRITER)))
     widths = [writers * rows / total for rows in rows_by_year.values()]
 
     def of_year(values) -> str:

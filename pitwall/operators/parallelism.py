@@ -43,6 +43,12 @@ def _tasks(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def in_full_waves(spark: SparkSession, tasks: int) -> int:
+    """``tasks`` rounded up to a multiple of the cores, so that none idles while the last of equally long tasks run."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(tasks / cores)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over ``task_count`` tasks, which adaptive execution will not merge."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

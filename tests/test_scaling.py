@@ -25,6 +25,7 @@ from pitwall.operators.season_walk import Selection
 from pitwall.plans import maintenance, silver
 from pitwall.plans.merge import import_results
 from pitwall.schemas import SESSION
+from pitwall.session import setting
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, LIFETIME_FEATURES, PARKED_RESULTS, RESULTS, SILVER, STAGING
 from pitwall.sources.table import Table
@@ -323,3 +324,10 @@ def test_masses_of_copies_are_folded_and_the_entries_shared_among_tasks(spark, m
 
 def test_standings_by_round_hold_no_rows_in_the_scanning_tasks(spark, awkward_dir, plan_of):
     assert folds_after_its_only_shuffle(plan_of(standings_by_round(Inputs(spark, awkward_dir).results())))
+
+
+def test_the_last_snapshot_writers_leave_no_core_idle(spark, sample_dir):
+    results, cores = Inputs(spark, sample_dir).results(), spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", cores + 1):
+        rows = snapshots.lifetime_snapshots(results, snapshot_days(results))
+        assert rows.select(F.spark_partition_id()).distinct().count() == 2 * cores
