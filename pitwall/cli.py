@@ -364,13 +364,14 @@ def _train(call: Call) -> None:
     """Fit a model to earlier seasons, and save it in a new folder."""
     forecast = FORECASTS[call.options.forecast]
     with Scratch(call.spark, "training") as scratch:
-        forecast.train(scratch.pin(forecast.cases(call.inputs)), call.options.model, call.options.split)
+        forecast.train(forecast.pin_cases(call.inputs, scratch), call.options.model, call.options.split)
 
 
 def _predict(call: Call) -> None:
     """Predict later seasons with a saved model."""
     forecast = FORECASTS[call.options.forecast]
-    call.deliver(forecast.predict(forecast.cases(call.inputs), call.options.model, call.options.split))
+    with forecast.sized_scans(call.inputs):
+        call.deliver(forecast.predict(forecast.cases(call.inputs), call.options.model, call.options.split))
 
 
 def _backtest(call: Call) -> None:

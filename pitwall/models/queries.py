@@ -27,7 +27,7 @@ from pitwall.sources.scratch import Scratch
 def _train_and_predict(forecast: Forecast, inputs: Inputs) -> DataFrame:
     """Fitting passes over the cases several times, so they are written down first."""
     scratch = Scratch(inputs.spark, "model")
-    cases, path = scratch.pin(forecast.cases(inputs)), f"{scratch.path}/fitted"
+    cases, path = forecast.pin_cases(inputs, scratch), f"{scratch.path}/fitted"
     forecast.train(cases, path)
     return forecast.predict(cases, path)
 

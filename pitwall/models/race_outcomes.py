@@ -15,8 +15,9 @@ from pitwall.functions.clock import day_of
 from pitwall.models.training import Forecast, LinearModel, Outcome, share_of_weekend, with_features, with_score
 from pitwall.operators.entries import race_entries
 from pitwall.operators.history import with_earlier_totals, with_window_totals
-from pitwall.operators.parallelism import tasks_for
+from pitwall.operators.parallelism import scans_sized_for, tasks_for
 from pitwall.schemas import RACE_ENTRY, SEASON, WEEKEND
+from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import Lake
 from pitwall.sources.scratch import Scratch, pinned
 
@@ -109,19 +110,23 @@ PODIUM = Forecast(
     model=LinearModel(tuple(_FEATURES), "podium", Outcome.CHANCE),
     answer=_podium_chances,
     split=2022,
+    sized_by=Inputs.results,
 )
 FINISH = Forecast(
     cases=lambda inputs: race_cases(inputs.results()),
     model=LinearModel(tuple(_FEATURES), "finish", Outcome.QUANTITY),
     answer=_finishing_places,
     split=2022,
+    sized_by=Inputs.results,
 )
 
 
 def run_backtest(lake: Lake, results: DataFrame, seasons: Sequence[int] = BACKTEST_SEASONS) -> DataFrame:
     """Backtest the winner model and return its chances. They are kept as a report, as are its errors."""
     with Scratch(lake.spark, "backtest") as scratch:
-        chances = lake.report(BACKTEST_CHANCES, backtest_wins(scratch.pin(race_cases(results)), seasons))
+        with scans_sized_for(results):
+            cases = scratch.pin(race_cases(results))
+        chances = lake.report(BACKTEST_CHANCES, backtest_wins(cases, seasons))
     for errors in sorted(lake.report(BACKTEST_ERRORS, backtest_errors(chances)).collect()):
         log.info("Season %d, %d entries: squared error %.5f, against %.5f for equal chances", *errors)
     return chances

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from enum import Enum
 
@@ -14,8 +15,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.parallelism import scans_sized_for
 from pitwall.schemas import WEEKEND
 from pitwall.sources.inputs import Inputs
+from pitwall.sources.scratch import Scratch
 
 
 class Outcome(Enum):
@@ -56,12 +59,23 @@ class Forecast:
 
     ``cases`` gives a row of features per thing to predict, and ``answer`` turns scored cases into
     the result. By default the seasons before ``split`` are learnt from and the others predicted.
+    ``sized_by`` gives the input table, if any, whose rows decide how many tasks read files for the cases.
     """
 
     cases: Callable[[Inputs], DataFrame]
     model: LinearModel
     answer: Callable[[DataFrame], DataFrame]
     split: int
+    sized_by: Callable[[Inputs], DataFrame] | None = None
+
+    def sized_scans(self, inputs: Inputs) -> AbstractContextManager[None]:
+        """The block in which to run a job that computes the cases."""
+        return scans_sized_for(self.sized_by(inputs)) if self.sized_by else nullcontext()
+
+    def pin_cases(self, inputs: Inputs, scratch: Scratch) -> DataFrame:
+        """Compute the cases once, and return them as a table in ``scratch``."""
+        with self.sized_scans(inputs):
+            return scratch.pin(self.cases(inputs))
 
     def train(self, cases: DataFrame, path: str, split: int | None = None) -> None:
         """Fit to the earlier seasons, and save the model in the new folder ``path``."""

@@ -6,10 +6,13 @@ Adaptive execution sizes tasks by the bytes that they read, so it would run such
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.session import setting
+
 # So many rows fit a few hundred megabytes, even where one task sorts them several times over.
 ROWS_PER_TASK = 250_000
 
@@ -24,6 +27,15 @@ def tasks_for(rows: DataFrame) -> int:
     return _tasks(rows.sparkSession, rows.count())
 
 
+def scans_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Have the jobs within the block read their files in ``tasks_for(rows)`` tasks, as far as those can be split.
+
+    Spark packs millions of narrow rows into one scanning task. Once the shuffle that it feeds has over 200
+    partitions, that task holds all its rows to sort them, and spills them.
+    """
+    return setting(rows.sparkSession, "spark.sql.files.minPartitionNum", tasks_for(rows))
+
+
 def distinct_by_group(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct ``rows``, partitioned by ``keys`` into tasks sized by rows. ``rows`` should be cheap to read.
 

@@ -28,6 +28,7 @@ from pitwall.schemas import SESSION
 from pitwall.session import setting
 from pitwall.sources.inputs import Inputs
 from pitwall.sources.lake import BRONZE, LIFETIME_FEATURES, PARKED_RESULTS, RESULTS, SILVER, STAGING
+from pitwall.sources.scratch import Scratch
 from pitwall.sources.table import Table
 from pitwall.streaming.ingest import ingest_results
 from tests.comparison import assert_same_rows, open_database
@@ -322,6 +323,22 @@ def test_masses_of_copies_are_folded_and_the_entries_shared_among_tasks(spark, m
     assert largest_share(folded) < 0.07
 
 
+@pytest.mark.parametrize("name", ["podium_model", "finish_position_model", "win_model_backtest"])
+def test_more_results_get_more_tasks_to_scan_for_race_cases(
+    spark, many_series, largest_share, tmp_path, monkeypatch, name
+):
+    def measured_pin(scratch, rows):
+        shares.append(largest_share(spark.read.parquet(*rows.inputFiles())))
+        return pin(scratch, rows)
+
+    folder, shares, pin, settings = write_tables(tmp_path), [], Scratch.pin, spark.conf.getAll
+    many_series.repartition(40).write.parquet(f"{folder}/driver_results.parquet", mode="overwrite")
+    monkeypatch.setattr(Scratch, "pin", measured_pin)
+    QUERIES[name](spark, folder)
+    of_results, of_entries = shares[:2]
+    assert of_results < 0.07 and of_entries < 0.07 and spark.conf.getAll == settings
+
+
 def test_standings_by_round_hold_no_rows_in_the_scanning_tasks(spark, awkward_dir, plan_of):
     assert folds_after_its_only_shuffle(plan_of(standings_by_round(Inputs(spark, awkward_dir).results())))
 
